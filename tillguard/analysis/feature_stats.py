@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillguard.operators.scan import running_totals
 from tillguard.schema import FEATURES, LABEL
-from tillguard.storage.scratch import materialize
+from tillguard.storage.scratch import materialize, stage_table
 
 LARGE_AMOUNT = 220
 
@@ -20,8 +20,8 @@ _DRIFT_BINS = 10
 def profile(features: DataFrame) -> DataFrame:
     """Each feature's scale, spread and number of zeros, by class."""
     return (
-        _one_row_per_feature(features, LABEL)
-        .groupBy("feature", LABEL)
+        _by_slot(features, FEATURES, LABEL)
+        .groupBy("slot", LABEL)
         .agg(
             F.expr("count(*) AS transactions"),
             F.expr("count_if(value = 0) AS zero_rows"),
@@ -30,23 +30,22 @@ def profile(features: DataFrame) -> DataFrame:
             F.expr("avg(value) AS mean_value"),
             F.expr("stddev_pop(value) AS std_value"),
         )
+        .transform(_name_slots)
     )
 
 
 def quantiles(features: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)) -> DataFrame:
     """Each feature's percentiles by class, from sketches that err by under 0.1% of the rows."""
     shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    sketches = [
-        F.expr(f"approx_percentile(double({name}), array({shares}), {_SKETCH_ACCURACY}) AS {name}")
-        for name in FEATURES
-    ]
+    sketch = f"approx_percentile(value, array({shares}), {_SKETCH_ACCURACY})"
     return (
-        features.groupBy(LABEL)
-        .agg(F.expr("count(*) AS transactions"), *sketches)
-        .unpivot([LABEL, "transactions"], list(FEATURES), "feature", "estimate")
+        _by_slot(features, FEATURES, LABEL)
+        .groupBy("slot", LABEL)
+        .agg(F.expr("count(*) AS transactions"), F.expr(f"{sketch} AS estimate"))
         .withColumn("pct", F.lit(list(percents)))
-        .selectExpr("feature", LABEL, "transactions", "inline(arrays_zip(pct, estimate))")
-        .select("feature", LABEL, "pct", "transactions", "estimate")
+        .selectExpr("slot", LABEL, "transactions", "inline(arrays_zip(pct, estimate))")
+        .select("slot", LABEL, "pct", "transactions", "estimate")
+        .transform(_name_slots)
     )
 
 
@@ -74,56 +73,53 @@ def drift(features: DataFrame) -> DataFrame:
     The bins are the exact deciles of the first month. Half a row is added to every bin, so that an
     empty one has a share too. Values are compared to six decimals.
     """
-    monthly = materialize(
+    monthly = stage_table(
         features.selectExpr(
             "trunc(tx_date, 'month') AS month_start",
             *(f"rint({name} * 1e6) / 1e6 AS {name}" for name in FEATURES),
         )
     )
     edges = _baseline_edges(monthly)
-    binned = monthly.selectExpr(
-        "month_start",
-        *(
-            f"struct({len(edges[name]) + 1} AS bins, {_bin_of(name, edges[name])} AS bin) AS {name}"
-            for name in FEATURES
-        ),
-    )
+    bins = [_bin_of(name, edges[slot]) for slot, name in enumerate(FEATURES)]
+    bin_counts = F.lit([len(edges[slot]) + 1 for slot in range(len(FEATURES))])
     share = "(coalesce(sizes[bin], 0) + 0.5D) / (transactions + 0.5D * bins)"
     terms = "zip_with(shares, baseline, (p, q) -> (p - q) * ln(p / q))"
-    from_first_month = Window.partitionBy("feature").orderBy("month_start")
+    from_first_month = Window.partitionBy("slot").orderBy("month_start")
     return (
-        _one_row_per_feature(binned, "month_start")
-        .groupBy("feature", "month_start", "value.bins", "value.bin")
+        _by_slot(monthly, bins, "month_start")
+        .groupBy("slot", "month_start", "value")
         .count()
-        .groupBy("feature", "month_start", "bins")
+        .groupBy("slot", "month_start")
         .agg(
             F.expr("sum(count) AS transactions"),
-            F.expr("map_from_entries(collect_list(struct(bin, count))) AS sizes"),
+            F.expr("map_from_entries(collect_list(struct(value, count))) AS sizes"),
         )
+        .withColumn("bins", F.get(bin_counts, "slot"))
         .withColumn("shares", F.expr(f"transform(sequence(0, bins - 1), bin -> {share})"))
         .withColumn("baseline", F.first("shares").over(from_first_month))
         .withColumn("stability_index", F.expr(f"aggregate({terms}, 0D, (sum, term) -> sum + term)"))
-        .select("feature", "month_start", "transactions", "bins", "stability_index")
+        .select("slot", "month_start", "transactions", "bins", "stability_index")
+        .transform(_name_slots)
     )
 
 
-def _baseline_edges(monthly: DataFrame) -> dict[str, list[float]]:
-    """Each feature's distinct deciles in the first month: at most nine values per feature."""
+def _baseline_edges(monthly: DataFrame) -> dict[int, list[float]]:
+    """The distinct deciles of the first month: at most nine values for each slot."""
     edges = defaultdict(list)
     baseline = monthly.groupBy("month_start").count().orderBy("month_start").first()
     if baseline is None:
         return edges
     first_month, size = baseline
     counts = materialize(
-        _one_row_per_feature(monthly.where(F.col("month_start") == first_month))
-        .groupBy("feature", "value")
+        _by_slot(monthly.where(F.col("month_start") == first_month), FEATURES)
+        .groupBy("slot", "value")
         .count()
     )
     ranks = (-(-step * size // _DRIFT_BINS) for step in range(1, _DRIFT_BINS))
     holds_rank = " OR ".join(f"{rank} BETWEEN last_rank - count + 1 AND last_rank" for rank in ranks)
-    ranked = running_totals(counts, ["feature"], ["value"], {"last_rank": "count"})
-    for feature, value in ranked.where(holds_rank).select("feature", "value").collect():
-        edges[feature].append(value)
+    ranked = running_totals(counts, ["slot"], ["value"], {"last_rank": "count"})
+    for slot, value in ranked.where(holds_rank).select("slot", "value").collect():
+        edges[slot].append(value)
     return edges
 
 
@@ -131,5 +127,11 @@ def _bin_of(feature: str, edges: list[float]) -> str:
     return " + ".join(f"int({feature} > double('{edge!r}'))" for edge in edges) or "0"
 
 
-def _one_row_per_feature(features: DataFrame, *kept: str) -> DataFrame:
-    return features.unpivot(list(kept), list(FEATURES), "feature", "value")
+def _by_slot(rows: DataFrame, values: Sequence[str], *kept: str) -> DataFrame:
+    """One row per ``slot`` and ``value``. Slots are much cheaper to group by than names."""
+    return rows.selectExpr(*kept, f"posexplode(array({', '.join(values)})) AS (slot, value)")
+
+
+def _name_slots(rows: DataFrame) -> DataFrame:
+    name = F.get(F.lit(list(FEATURES)), "slot")
+    return rows.withColumn("slot", name).withColumnRenamed("slot", "feature")

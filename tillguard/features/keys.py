@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillguard.operators.rolling import Statistic
+from tillguard.operators.sliding import Statistic
 from tillguard.schema import LABEL
 
 AMOUNT_PERIOD = timedelta(days=7)

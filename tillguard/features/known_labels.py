@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillguard.features.keys import FRAUD_PERIOD
 from tillguard.functions.values import binary_label, is_fraud
 from tillguard.operators.joins import salted_join
-from tillguard.operators.rolling import Statistic, Timeline
+from tillguard.operators.rolling import Timeline
 from tillguard.operators.scan import preceding_value, running_totals
+from tillguard.operators.sliding import Statistic
 from tillguard.operators.stratify import DEFAULT_SEED, DEFAULT_TEST_SHARE, stratified_split
 from tillguard.schema import LABEL
 from tillguard.sources.reports import verdict_changes

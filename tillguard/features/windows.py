@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillguard.functions.times import micros_between
 from tillguard.functions.values import finite
-from tillguard.operators.rolling import Statistic, Timeline
+from tillguard.operators.rolling import Timeline
 from tillguard.operators.scan import preceding_value
+from tillguard.operators.sliding import Statistic
 
 TIME_ORDER = ("tx_datetime", "transaction_id")
 

@@ -29,6 +29,11 @@ def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
+def interval_sql(length: timedelta) -> str:
+    """A period as a SQL literal."""
+    return f"INTERVAL {micros(length)} MICROSECONDS"
+
+
 def micros_between(earlier: str, later: str) -> Column:
     """Microseconds from one ``timestamp_ntz`` to another, with every day 24 hours long."""
     return F.expr(f"({later} - {earlier}) div INTERVAL '0.000001' SECOND")

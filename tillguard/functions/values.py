@@ -1,5 +1,8 @@
 """Cleaning of amounts, labels and ids."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +32,8 @@ def binary_label() -> Column:
 def prefixed_id(column: str, prefix: str) -> Column:
     """The number N in text that is exactly ``prefix`` and N in plain decimal, otherwise null."""
     return F.regexp_extract(column, rf"\A\Q{prefix}\E(0|-?[1-9][0-9]*)\z", 1).try_cast("bigint")
+
+
+def long_array(numbers: Iterable[int]) -> Column:
+    """A constant array, sent to the JVM in one piece however long it is."""
+    return F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>")

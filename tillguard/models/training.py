@@ -16,7 +16,7 @@ from tillguard.functions.metrics import (
 from tillguard.models.classifier import Classifier, Recipe
 from tillguard.models.ensemble import TreeEnsemble
 from tillguard.schema import LABEL, TRANSACTIONS
-from tillguard.storage.scratch import materialize
+from tillguard.storage.scratch import stage_table
 
 Model = Classifier | TreeEnsemble
 
@@ -40,7 +40,7 @@ class TrainedModel:
 def prepared_features(transactions: DataFrame) -> FeatureTable:
     """The feature table, materialized for the many passes that training makes over it."""
     table = build_feature_table(transactions.select(*TRANSACTIONS.names))
-    return FeatureTable(materialize(table.rows.select(*FEATURE_TABLE_COLUMNS)), table.codes)
+    return FeatureTable(stage_table(table.rows.select(*FEATURE_TABLE_COLUMNS)), table.codes)
 
 
 def train_on_split(rows: DataFrame, codes: IdCodes, recipe: Recipe) -> TrainedModel:

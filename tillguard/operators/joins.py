@@ -44,7 +44,7 @@ def salted_join(
     ``spread_by`` is a column of ``rows`` that tells the rows of one key apart. Busy keys are
     looked for in ``outline``, if the same rows are at hand in a form that is cheaper to read.
     """
-    slicing = Slicing.plan(rows if outline is None else outline, key, [spread_by])
+    slicing = Slicing(rows if outline is None else outline, key, [spread_by])
     return slicing.join(slicing.assign(rows), table, how).drop(SLICE)
 
 

@@ -1,12 +1,12 @@
 """Gapless positions over a whole table, without sorting it in one task."""
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillguard.functions.values import long_array
 from tillguard.storage.scratch import materialize
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
@@ -27,6 +27,5 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(ranged.groupBy(partition).count().collect())
     earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    offsets = json.dumps(list(accumulate(earlier, initial=start)))
-    offset = F.from_json(F.lit(offsets), "array<bigint>")[partition]
+    offset = long_array(accumulate(earlier, initial=start))[partition]
     return ranged.withColumn(name, offset + F.col(name) % 2**_PLACE_BITS)

@@ -4,48 +4,29 @@ Spark's ``RANGE`` frame does not fit this job: it takes in later rows that tie i
 whole frame again for every row, and keeps a key in one task. Here Spark shuffles and sorts the
 rows, and each task slides the window over its Arrow batches.
 
-A busy key is cut into slices of its timeline. A row *enters* the window at its own time and *exits*
-one period later, and the cuts balance both events. So that it can be worked on alone, each slice
-is given some context from before it:
+A busy key is cut into slices of its timeline. A row *enters* the window at its own time and
+*exits* one period later, and the cuts balance both events. So that it can be worked on alone, each
+slice is given some context from before it:
 
 * a copy of every row that exits during the slice;
-* one summary of the rows that stay in the window throughout the slice;
-* one summary of the rows that are gone, but were in the window of the last row before the slice.
+* one summary of the rows that are *staying* in the window throughout the slice;
+* the *anchor*, an empty row at the time of the last member before the slice;
+* one summary of the rows that were in the anchor's window but are *gone* when the slice begins.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
 from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillguard.functions.values import finite
+from tillguard.functions.times import interval_sql
 from tillguard.operators import sliding
 from tillguard.operators.slicing import SLICE, Slicing
-
-_IS_MEMBER = "_is_member"
-_CONTEXT = "_context"
-
-
-@dataclass(frozen=True)
-class Statistic:
-    """The ``count``, ``sum``, ``min`` or ``max`` of a column's finite values over a period.
-
-    The result is a double. Without values the count and sum are 0 and the extremes are null.
-    """
-
-    function: str
-    column: str
-    period: timedelta
-
-    def __post_init__(self) -> None:
-        if self.function not in sliding.REDUCERS:
-            raise ValueError(f"Unknown rolling function {self.function!r}.")
-        if self.period <= timedelta(0):
-            raise ValueError(f"A rolling period must be positive, not {self.period}.")
+from tillguard.operators.sliding import CONTEXT, IS_MEMBER, Statistic
+from tillguard.storage.scratch import materialize
 
 
 class Timeline:
@@ -70,17 +51,15 @@ class Timeline:
         row_id: str = "transaction_id",
         row_count: int | None = None,
     ):
-        self._key, self._time, self._row_id = list(key), time, row_id
-        self._statistics = dict(statistics)
+        self._key, self._time, self._statistics = list(key), time, dict(statistics)
         conditions = [f"({is_member})", *(f"{name} IS NOT NULL" for name in key)]
         self._is_member = F.expr(" AND ".join(conditions))
-        self._outline = outline.withColumn(_IS_MEMBER, self._is_member)
+        self._outline = outline.withColumn(IS_MEMBER, self._is_member)
 
-        order = [time, _IS_MEMBER, row_id]
-        exits = self._exits(self._outline).where("_has_value")
-        events = self._outline.select(*key, *order).union(exits.select(*key, *order))
         event_count = 2 * (outline.count() if row_count is None else row_count)
-        self._slicing = Slicing.plan(events, key, order, event_count)
+        events = self._exits(self._outline, and_entries=True)
+        self._slicing = Slicing(events, key, [time, IS_MEMBER, row_id], event_count)
+        self._context = self._find_context() if self._slicing.has_cuts else None
 
     def with_own_window(self, rows: DataFrame) -> DataFrame:
         """Add the statistics of each member's own window. They are null for probes."""
@@ -98,145 +77,125 @@ class Timeline:
         return self._slide(by_slice, lagged=True)
 
     def _by_slice(self, rows: DataFrame) -> DataFrame:
-        assigned = self._slicing.assign(rows.withColumn(_IS_MEMBER, self._is_member))
-        if self._slicing.cut_count:
-            assigned = assigned.unionByName(self._context(), allowMissingColumns=True)
+        assigned = self._slicing.assign(rows.withColumn(IS_MEMBER, self._is_member))
+        if self._context is not None:
+            # Spark converts a column of mostly null arrays to Arrow in quadratic time.
+            own = assigned.withColumn(CONTEXT, F.array().cast("array<double>"))
+            assigned = own.unionByName(self._context, allowMissingColumns=True)
         return assigned.repartition(*self._slicing.partition_columns)
 
     def _slide(self, by_slice: DataFrame, lagged: bool) -> DataFrame:
         group, time, statistics = self._slicing.partition_columns, self._time, self._statistics
-        added = {name: F.expr("double(NULL)") for name in statistics}
-        schema = by_slice.drop(SLICE, _IS_MEMBER, _CONTEXT).withColumns(added).schema
+        added = dict.fromkeys(statistics, F.expr("double(NULL)"))
+        schema = by_slice.drop(SLICE, IS_MEMBER, CONTEXT).withColumns(added).schema
 
         def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in sliding.whole_groups(batches, group):
-                yield _add_statistics(rows, group, time, statistics, lagged).select(schema.names)
+                measured = sliding.add_statistics(rows, group, time, statistics, lagged)
+                yield measured.select(schema.names)
 
         # Context rows have no id, which puts them before the slice's own rows at the same time.
         return by_slice.sortWithinPartitions(*group, *self._slicing.order).mapInArrow(slide, schema)
 
-    def _exits(self, rows: DataFrame) -> DataFrame:
-        """Each member once per period, placed where it exits, with what it adds to that period."""
-        statistics = self._statistics.values()
-
-        def exit_after(period: timedelta) -> Column:
-            terms = [_term(each) if each.period == period else F.lit(None) for each in statistics]
-            return F.struct(
-                F.lit(period).alias("_period"),
-                F.array(*terms).alias(_CONTEXT),
-                F.coalesce(*terms).isNotNull().alias("_has_value"),
-            )
+    @property
+    def _terms(self) -> list[str]:
+        """What an exit takes out of each statistic. It is null if that is nothing."""
+        return [
+            f"CASE WHEN _period = {interval_sql(statistic.period)} THEN {statistic.term_sql} END"
+            for statistic in self._statistics.values()
+        ]
 
-        exits = F.array(*map(exit_after, sorted({each.period for each in statistics})))
+    def _exits(self, rows: DataFrame, and_entries: bool = False) -> DataFrame:
+        """Each member once per ``_period`` that it adds something to, moved to where it exits."""
+        time, no_delay = self._time, interval_sql(timedelta(0))
+        periods = {interval_sql(statistic.period) for statistic in self._statistics.values()}
+        delays = sorted(periods | {no_delay} if and_entries else periods)
+        adds_something = " OR ".join(f"{term} IS NOT NULL" for term in self._terms)
         return (
-            rows.where(_IS_MEMBER)
-            .select("*", F.expr(f"{self._time} AS _entry_time"), F.inline(exits))
-            .withColumns({self._time: F.expr("_entry_time + _period"), _IS_MEMBER: F.lit(False)})
+            rows.withColumn("_period", F.expr(f"explode(array({', '.join(delays)}))"))
+            .where(f"_period = {no_delay} OR ({IS_MEMBER} AND ({adds_something}))")
+            .withColumns(
+                {
+                    "_entry_time": F.expr(time),
+                    time: F.expr(f"IF(_period = {no_delay}, {time}, {time} + _period)"),
+                    IS_MEMBER: F.expr(f"{IS_MEMBER} AND _period = {no_delay}"),
+                }
+            )
         )
 
-    def _context(self) -> DataFrame:
-        """The copies and summaries that make each slice of a busy key self-contained."""
+    def _find_context(self) -> DataFrame:
+        """The copies, anchors and summaries that make each slice of a busy key self-contained."""
         slicing, key = self._slicing, self._key
-        members = slicing.assign(self._outline.where(slicing.is_busy).where(_IS_MEMBER))
+        members = slicing.assign(self._outline.where(slicing.is_busy).where(IS_MEMBER))
         exits = slicing.assign(self._exits(members.withColumnRenamed(SLICE, "_entry_slice")))
-        copies = exits.where(f"_has_value AND _entry_slice < {SLICE}").select(
-            *key, SLICE, "_entry_time", _CONTEXT
+        copies = exits.where(f"_entry_slice < {SLICE}").selectExpr(
+            *key, SLICE, "_entry_time", f"array({', '.join(self._terms)}) AS {CONTEXT}"
+        )
+        slice_ends = materialize(
+            members.groupBy(*key, SLICE).agg(F.max(self._time).alias("_slice_end"))
         )
         functions = [statistic.function for statistic in self._statistics.values()]
+
+        def summarize(runs: pa.Table, ends: pa.Table) -> pa.Table:
+            return _summaries(runs, ends, key, functions)
+
+        ends = slice_ends.withColumn("_last_slice", slicing.slice_range[1])
         summaries = (
-            self._runs(members, exits)
-            .groupBy(*key, "_period")
-            .applyInArrow(lambda runs: _summaries(runs, key, functions), copies.schema.toNullable())
+            self._runs(exits, slice_ends)
+            .groupBy(*key)
+            .cogroup(ends.toDF(*ends.columns).groupBy(*key))
+            .applyInArrow(summarize, copies.schema.toNullable())
         )
         return (
             copies.union(summaries)
             .withColumnRenamed("_entry_time", self._time)
-            .withColumn(_IS_MEMBER, F.lit(True))
+            .withColumn(IS_MEMBER, F.lit(True))
         )
 
-    def _runs(self, members: DataFrame, exits: DataFrame) -> DataFrame:
-        """Add up the rows that no summary has to tell apart: at most four runs per slice."""
+    def _runs(self, exits: DataFrame, slice_ends: DataFrame) -> DataFrame:
+        """Add up the rows that no summary has to tell apart: a few runs per slice and period."""
         by_slice = self._slicing.partition_columns
-        slice_ends = members.groupBy(*by_slice).agg(F.max(self._time).alias("_slice_end"))
         outlasts_slice = F.expr(f"{self._time} > _slice_end AS _outlasts_slice")
         totals = [
-            F.expr(f"{each.function}({_CONTEXT}[{index}]) AS _total_{index}")
-            for index, each in enumerate(self._statistics.values())
+            F.expr(f"{statistic.function}({self._terms[index]}) AS _total_{index}")
+            for index, statistic in enumerate(self._statistics.values())
         ]
+        # There is one end per slice of a busy key, so at most two per cut.
         return (
             exits.join(F.broadcast(slice_ends), by_slice, "left")
             .groupBy(*by_slice, "_period", "_entry_slice", outlasts_slice)
             .agg(F.max("_entry_time").alias("_entry_time"), *totals)
-            .withColumn("_last_slice", self._slicing.last_slice)
         )
 
 
-def _term(statistic: Statistic) -> Column:
-    """What one row adds to a statistic."""
-    value = finite(statistic.column).cast("double")
-    return F.when(value.isNotNull(), 1.0) if statistic.function == "count" else value
-
-
-def _summaries(runs: pa.Table, key: list[str], functions: list[str]) -> pa.Table:
-    """Merge one busy key's runs into the "gone" and "staying" summaries of each of its slices."""
+def _summaries(runs: pa.Table, ends: pa.Table, key: list[str], functions: list[str]) -> pa.Table:
+    """The anchor and the summaries of every slice of one busy key that has a member before it."""
+    ends = ends.sort_by(SLICE)
     runs = runs.sort_by([(name, "ascending") for name in ("_entry_slice", SLICE, "_entry_time")])
-    entry_slices, exit_slices = np.asarray(runs["_entry_slice"]), np.asarray(runs[SLICE])
-    times, period = np.asarray(runs["_entry_time"]), np.asarray(runs["_period"])[0]
-    slices = np.arange(entry_slices[0], runs["_last_slice"][0].as_py(), dtype=np.int32) + 1
-
-    staying_stop = np.searchsorted(entry_slices, slices)
-    staying_start = np.minimum(np.searchsorted(exit_slices, slices, "right"), staying_stop)
-    gone_stop = np.searchsorted(exit_slices, slices)
-    gone_start = np.searchsorted(times, times[staying_stop - 1] - period, "right")
-    has_gone = gone_start < gone_stop
-    starts = np.concatenate([staying_start, gone_start[has_gone]])
-    stops = np.concatenate([staying_stop, gone_stop[has_gone]])
-
-    totals = [
-        sliding.reduce_ranges(function, np.asarray(runs[f"_total_{index}"], float), starts, stops)
-        for index, function in enumerate(functions)
-    ]
+    slices = np.arange(ends[SLICE][0].as_py(), ends["_last_slice"][0].as_py(), dtype=np.int32) + 1
+    anchors = np.asarray(ends["_slice_end"])[np.searchsorted(np.asarray(ends[SLICE]), slices) - 1]
+    parts = [(slices, anchors, np.full((len(slices), len(functions)), np.nan))]
+
+    for period in np.unique(runs["_period"]):
+        own = runs.filter(np.asarray(runs["_period"]) == period)
+        exit_slices, times = np.asarray(own[SLICE]), np.asarray(own["_entry_time"])
+        totals = [(name, np.asarray(own[f"_total_{n}"], float)) for n, name in enumerate(functions)]
+        gone = times.searchsorted(anchors - period, "right"), exit_slices.searchsorted(slices)
+        staying = (
+            exit_slices.searchsorted(slices, "right"),
+            np.asarray(own["_entry_slice"]).searchsorted(slices),
+        )
+        for starts, stops in (gone, staying):
+            filled = starts < stops
+            merged = sliding.reduce_ranges(totals, starts[filled], stops[filled])
+            parts.append((slices[filled], times[stops[filled] - 1], np.column_stack(merged)))
+
+    slices, times, terms = map(np.concatenate, zip(*parts, strict=True))
     return pa.table(
         {
-            **{name: pa.repeat(runs[name][0], len(starts)) for name in key},
-            SLICE: np.concatenate([slices, slices[has_gone]]),
-            "_entry_time": times[stops - 1],
-            _CONTEXT: pa.array(list(np.column_stack(totals)), pa.list_(pa.float64())),
+            **{name: pa.repeat(ends[name][0], len(slices)) for name in key},
+            SLICE: slices,
+            "_entry_time": times,
+            CONTEXT: pa.array(list(terms), pa.list_(pa.float64())),
         }
     )
-
-
-def _add_statistics(
-    rows: pa.RecordBatch,
-    group: list[str],
-    time: str,
-    statistics: dict[str, Statistic],
-    lagged: bool,
-) -> pa.RecordBatch:
-    """Slide the windows over whole, sorted slices, and drop their context rows."""
-    is_member = np.asarray(rows[_IS_MEMBER])
-    members_before = np.cumsum(is_member) - is_member
-    first_member = members_before[sliding.group_starts(rows, group)]
-    if lagged:
-        source = pa.array(members_before - 1, mask=members_before == first_member)
-    else:
-        source = pa.array(members_before, mask=~is_member)
-
-    has_context = _CONTEXT in rows.schema.names
-    context = rows[_CONTEXT] if has_context else pa.nulls(rows.num_rows, pa.list_(pa.float64()))
-    is_context = np.asarray(context.is_valid())
-    context_terms = np.asarray(context.flatten()).reshape(-1, len(statistics))
-
-    times = np.asarray(rows[time])[is_member]
-    stops = np.arange(len(times)) + 1
-    starts = {
-        period: sliding.window_starts(times, first_member[is_member], np.timedelta64(period))
-        for period in {statistic.period for statistic in statistics.values()}
-    }
-    for index, (name, each) in enumerate(statistics.items()):
-        values = np.asarray(rows[each.column], float)
-        terms = np.where(np.isfinite(values), 1.0 if each.function == "count" else values, np.nan)
-        terms[is_context] = context_terms[:, index]
-        results = sliding.reduce_ranges(each.function, terms[is_member], starts[each.period], stops)
-        rows = rows.append_column(name, pa.array(results, from_pandas=True).take(source))
-    return rows.filter(context.is_null()) if has_context else rows

@@ -1,8 +1,9 @@
 """Cutting busy keys into ordered slices, so that no key has to fit in one task."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Sequence
 from functools import cached_property
+from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,104 +11,110 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillguard import settings
+from tillguard.functions.values import long_array
 
 SLICE = "_slice"
 
+# Several slices make up one task's share, so that hashing them to tasks evens out.
+_SLICES_PER_SHARE = 4
 _SAMPLES_PER_SLICE = 64
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-@dataclass(frozen=True)
 class Slicing:
     """Where the rows of each busy key are cut.
 
-    A slice is a run of one key's rows in ``order``. Slice numbers rise by one along that order,
-    and a key that is not cut has the single slice 0. The cuts come from a sample, but they decide
-    only where a row is processed, never a result. They are constants of the query plan, so a task
-    that is run again after a failure sends each row to the same slice.
-    """
+    A slice is a run of one key's rows in ``order``, which should tell those rows apart because
+    equal rows cannot be separated. Slice numbers rise by one along that order, and a key that is
+    not cut has the single slice 0.
 
-    key: tuple[str, ...]
-    order: tuple[str, ...]
-    cut_count: int = 0
-    cuts: Column | None = None
-    is_busy: Column | None = None
+    The cuts come from a sample, but they decide only where a row is processed, never a result.
+    ``settings.MAX_BUSY_KEYS`` bounds their number whatever the size of the table. They are
+    constants of the plan, so a task that is run again after a failure gives each row the same slice.
+    """
 
-    @classmethod
-    def plan(
-        cls,
+    def __init__(
+        self,
         rows: DataFrame,
         key: Sequence[str],
         order: Sequence[str],
         row_count: int | None = None,
-    ) -> "Slicing":
-        """Find the keys that are too large for one task, and cuts that divide them evenly.
-
-        ``order`` should tell a key's rows apart, because equal rows cannot be separated.
-        ``row_count`` saves counting ``rows`` and may be rough. Only the cuts are collected, and
-        ``settings.MAX_SLICES`` bounds their number whatever the size of the table.
-        """
-        key, order = tuple(key), tuple(order)
-        total = rows.count() if row_count is None else row_count
-        slice_rows = settings.slice_rows(rows.sparkSession, total)
-        if total <= slice_rows:
-            return cls(key, order)
+    ):
+        """Sample ``rows`` for keys that are too large. A rough ``row_count`` saves counting them."""
+        self.key, self.order = list(key), list(order)
+        self._rows = rows
+        self._key_hash = f"xxhash64({', '.join(key)})"
+        self._position = f"struct({self._key_hash} AS _key_hash, {', '.join(order)})"
+        found = sorted(self._sample_cuts(rows.count() if row_count is None else row_count))
+        self._cuts = [cut for _, _, cut in found]
+        self._cuts_per_key = Counter(key_hash for key_hash, _, _ in found)
 
-        stride = ceil(slice_rows / _SAMPLES_PER_SLICE)
-        positions = rows.select(*key, *order)
-        found = (
-            positions.where(F.xxhash64(*key, *order) % stride == 0)
-            .withColumn("_nth", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-            .where(f"_nth % {ceil(slice_rows / stride)} = 0")
-            .select(F.xxhash64(*key), F.to_json(F.struct(*key, *order), _EXACT_TIMES))
-            .collect()
-        )
-        if not found:
-            return cls(key, order)
-
-        key_hashes, cuts = zip(*found, strict=True)
-        parsed = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema), _EXACT_TIMES)
-        hash_list = ", ".join(f"{key_hash}L" for key_hash in sorted(set(key_hashes)))
-        is_busy = F.expr(f"xxhash64({', '.join(key)}) IN ({hash_list})")
-        return cls(key, order, len(cuts), F.sort_array(parsed), is_busy)
+    @property
+    def has_cuts(self) -> bool:
+        return bool(self._cuts)
 
     @property
     def partition_columns(self) -> list[str]:
         """The columns whose values identify one slice of one key."""
-        return [*self.key, SLICE] if self.cut_count else list(self.key)
+        return [*self.key, SLICE] if self.has_cuts else self.key
 
-    @property
-    def first_slice(self) -> Column:
-        """The lowest slice number of a row's key, if that key is busy."""
-        return self._count_cuts(lambda cut: cut.dropFields(*self.order) < F.struct(*self.key))
+    @cached_property
+    def is_busy(self) -> Column:
+        """Whether a row's key is cut."""
+        return F.expr(f"{self._key_hash} IN ({', '.join(f'{n}L' for n in self._cuts_per_key)})")
 
-    @property
-    def last_slice(self) -> Column:
-        """The highest slice number of a row's key, if that key is busy."""
-        return self._count_cuts(lambda cut: cut.dropFields(*self.order) <= F.struct(*self.key))
+    @cached_property
+    def slice_range(self) -> tuple[Column, Column]:
+        """The first and the last slice of a row's key, if that key is busy."""
+        borders = long_array(accumulate(self._cuts_per_key.values(), initial=0))
+        place = F.array_position(long_array(self._cuts_per_key), F.expr(self._key_hash)).cast("int")
+        return F.get(borders, place - 1).cast("int"), F.get(borders, place).cast("int")
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Give each row its slice. Without any cut there is nothing to add."""
-        return rows.withColumn(SLICE, self._own_slice) if self.cut_count else rows
+        """Give each row its slice, by a binary search that is unrolled to stay in generated code."""
+        if not self.has_cuts:
+            return rows
+        rows = rows.withColumns(
+            {"_position": F.when(self.is_busy, F.expr(self._position)), SLICE: F.lit(0)}
+        )
+        for halving in self._halvings:
+            rows = rows.withColumn(SLICE, halving)
+        # Filters cannot be pushed through a generator, so they never inline the whole search.
+        return rows.drop("_position").withColumn(SLICE, F.explode(F.array(SLICE)))
 
     def join(self, assigned: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
         """Join a table with one row per key, repeating a busy key's row for each of its slices."""
-        if self.cut_count:
-            slices = F.when(self.is_busy, F.sequence(self.first_slice, self.last_slice))
-            table = table.withColumn(SLICE, F.explode(slices.otherwise(F.lit([0]))))
+        if self.has_cuts:
+            slices = F.when(self.is_busy, F.sequence(*self.slice_range)).otherwise(F.lit([0]))
+            table = table.withColumn(SLICE, F.explode(slices))
         return assigned.join(table, self.partition_columns, how)
 
-    @cached_property
-    def _own_slice(self) -> Column:
-        passed = self._count_cuts(lambda cut: cut < F.struct(*self.key, *self.order))
-        return F.when(self.is_busy, passed).otherwise(0)
-
-    def _count_cuts(self, is_before: Callable[[Column], Column]) -> Column:
-        """Count the leading cuts that satisfy ``is_before``, by binary search."""
-        steps = [2**power for power in reversed(range(self.cut_count.bit_length()))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            cut = F.try_element_at(self.cuts, passed + step)
-            return F.when(cut.isNotNull() & is_before(cut), passed + step).otherwise(passed)
+    def _sample_cuts(self, total: int) -> list[tuple[int, int, str]]:
+        """Each cut as its key's hash, its rank in that key's sample and its position in JSON."""
+        busy_rows = settings.busy_rows(self._rows.sparkSession, total)
+        if total <= busy_rows:
+            return []
+        slice_rows = ceil(busy_rows / _SLICES_PER_SHARE)
+        stride = ceil(slice_rows / _SAMPLES_PER_SLICE)
+        in_order = Window.partitionBy(*self.key).orderBy(*self.order)
+        found = (
+            self._rows.where(f"xxhash64({', '.join([*self.key, *self.order])}) % {stride} = 0")
+            .withColumn("_rank", F.row_number().over(in_order))
+            .where(f"_rank % {ceil(slice_rows / stride)} = 0")
+            .select(F.expr(self._key_hash), "_rank", F.to_json(F.expr(self._position), _EXACT_TIMES))
+            .collect()
+        )
+        per_key = Counter(key_hash for key_hash, _, _ in found)
+        return [cut for cut in found if per_key[cut[0]] >= _SLICES_PER_SHARE]
 
-        return F.coalesce(F.aggregate(F.lit(steps), F.lit(0), advance), F.lit(0))
+    @cached_property
+    def _halvings(self) -> list[Column]:
+        """The steps of the search. Each adds one binary digit to the slice number."""
+        cut_list = ArrayType(self._rows.selectExpr(self._position).schema[0].dataType)
+        halvings = []
+        for power in reversed(range(len(self._cuts).bit_length())):
+            middles = ",".join(self._cuts[2**power - 1 :: 2 ** (power + 1)])
+            middle = F.get(F.from_json(F.lit(f"[{middles}]"), cut_list, _EXACT_TIMES), SLICE)
+            digit = F.when(middle < F.col("_position"), 1).otherwise(0)
+            halvings.append(F.expr(f"2 * {SLICE}") + digit)
+        return halvings

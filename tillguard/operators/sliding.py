@@ -1,13 +1,21 @@
-"""The array arithmetic that ``rolling`` runs inside a task, on rows that Spark has sorted."""
+"""The part of ``rolling`` that runs inside a task, on Arrow batches that Spark has sorted."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# How partial results of each statistic are merged, and the result for no values.
-REDUCERS = {
+from tillguard.functions.times import micros
+
+IS_MEMBER = "_is_member"
+# Empty for an input row. For a context row, what it adds to each statistic.
+CONTEXT = "_context"
+
+# How partial results of each function are merged, and the result for no values.
+_REDUCERS = {
     "count": (np.add, 0.0),
     "sum": (np.add, 0.0),
     "min": (np.fmin, np.nan),
@@ -15,25 +23,40 @@ REDUCERS = {
 }
 
 
-def group_starts(rows: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
-    """For each row, the index at which its run of equal ``columns`` begins."""
-    is_start = np.zeros(rows.num_rows, dtype=bool)
-    for name in columns:
-        this, previous = rows[name][1:], rows[name][:-1]
-        one_is_null = pc.xor(this.is_null(), previous.is_null())
-        is_start[1:] |= np.asarray(pc.coalesce(pc.not_equal(this, previous), one_is_null))
-    return np.maximum.accumulate(np.arange(rows.num_rows) * is_start)
+@dataclass(frozen=True)
+class Statistic:
+    """The ``count``, ``sum``, ``min`` or ``max`` of a column's finite values over a period.
+
+    The result is a double. Without values the count and sum are 0 and the extremes are null.
+    """
+
+    function: str
+    column: str
+    period: timedelta
+
+    def __post_init__(self) -> None:
+        if self.function not in _REDUCERS:
+            raise ValueError(f"Unknown rolling function {self.function!r}.")
+        if self.period <= timedelta(0):
+            raise ValueError(f"A rolling period must be positive, not {self.period}.")
+
+    @property
+    def term_sql(self) -> str:
+        """What one row adds, as SQL. It is null if the row makes no difference."""
+        value = f"double({self.column})"
+        term = {"count": "1D", "sum": f"nullif({value}, 0D)"}.get(self.function, value)
+        return f"CASE WHEN abs({value}) < double('infinity') THEN {term} END"
 
 
 def whole_groups(
-    batches: Iterable[pa.RecordBatch], columns: Sequence[str]
+    batches: Iterable[pa.RecordBatch], group: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Re-cut sorted batches so that no run of equal ``columns`` spans two of them."""
+    """Re-cut sorted batches so that no run of equal ``group`` columns spans two of them."""
     pending = []
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        last_start = group_starts(batch, columns)[-1]
+        last_start = _group_starts(batch, group)[-1]
         if last_start:
             yield pa.concat_batches([*pending, batch[:last_start]])
             pending = []
@@ -42,32 +65,94 @@ def whole_groups(
         yield pa.concat_batches(pending)
 
 
-def window_starts(times: np.ndarray, floors: np.ndarray, period: np.timedelta64) -> np.ndarray:
-    """For each row, the first index from its floor on whose time is less than a period older."""
-    starts, too_old = np.arange(len(times)), times - period
-    longest = int((starts - floors).max(initial=0))
-    for power in reversed(range(longest.bit_length())):
-        further = np.maximum(starts - 2**power, floors)
-        starts = np.where(times[further] > too_old, further, starts)
-    return starts
+def add_statistics(
+    rows: pa.RecordBatch,
+    group: Sequence[str],
+    time: str,
+    statistics: Mapping[str, Statistic],
+    lagged: bool,
+) -> pa.RecordBatch:
+    """Give the rows of whole groups their own window, or their previous member's if ``lagged``.
+
+    Context rows count like members, and are then dropped.
+    """
+    is_member = np.asarray(rows[IS_MEMBER])
+    members_before = np.cumsum(is_member) - is_member
+    first_member = members_before[_group_starts(rows, group)]
+    if lagged:
+        source = pa.array(members_before - 1, mask=members_before == first_member)
+    else:
+        source = pa.array(members_before, mask=~is_member)
+
+    all_terms, is_context = _terms(rows, list(statistics.values()))
+    terms = dict(zip(statistics, all_terms.compress(is_member, axis=1), strict=True))
+    times = np.asarray(rows[time]).view(np.int64)[is_member]
+    for period in {statistic.period for statistic in statistics.values()}:
+        names = [name for name, statistic in statistics.items() if statistic.period == period]
+        results = reduce_ranges(
+            [(statistics[name].function, terms[name]) for name in names],
+            starts=_window_starts(times, first_member[is_member], micros(period)),
+            stops=np.arange(len(times)) + 1,
+        )
+        for name, result in zip(names, results, strict=True):
+            rows = rows.append_column(name, pa.array(result, from_pandas=True).take(source))
+    return rows.filter(~is_context) if is_context.any() else rows
 
 
 def reduce_ranges(
-    function: str, values: np.ndarray, starts: np.ndarray, stops: np.ndarray
-) -> np.ndarray:
-    """Reduce each ``values[start:stop]``, in one step per binary digit of the longest range.
+    columns: Sequence[tuple[str, np.ndarray]], starts: np.ndarray, stops: np.ndarray
+) -> list[np.ndarray]:
+    """For each pair of function and partial results, merge every ``[start:stop]``, skipping NaN.
 
-    NaN stands for a missing value. Nothing is subtracted, so a huge value leaves no floating-point
-    residue in the ranges after it.
+    A range is made up of blocks of 1, 2, 4, ... values, one for each binary digit of its length.
+    Nothing is subtracted, so a huge value leaves no floating-point residue in later ranges.
     """
-    merge, empty = REDUCERS[function]
-    values = np.where(np.isnan(values), empty, values)
-    results = np.full(len(starts), empty)
-    lengths, starts = stops - starts, starts.copy()
+    merges, empties = zip(*(_REDUCERS[function] for function, _ in columns), strict=True)
+    results = [np.full(len(starts), empty) for empty in empties]
+    # Block 0 stays empty. It is what a range takes for a digit that is 0.
+    blocks = [
+        np.append(empty, np.where(np.isnan(values), empty, values))
+        for empty, (_, values) in zip(empties, columns, strict=True)
+    ]
+    lengths, next_block = stops - starts, starts + 1
     for power in range(int(lengths.max(initial=0)).bit_length()):
-        width = 2**power
-        takers = np.flatnonzero((lengths & width) != 0)
-        results[takers] = merge(results[takers], values[starts[takers]])
-        starts[takers] += width
-        values = merge(values[:-width], values[width:])
+        width, digits = 2**power, (lengths >> power) & 1
+        taken = next_block * digits
+        next_block += digits << power
+        for merge, result, block in zip(merges, results, blocks, strict=True):
+            merge(result, block.take(taken), out=result)
+            block[1:-width] = merge(block[1:-width], block[1 + width :])
     return results
+
+
+def _group_starts(rows: pa.RecordBatch, group: Sequence[str]) -> np.ndarray:
+    """For each row, the index at which its run of equal ``group`` columns begins."""
+    is_start = np.zeros(rows.num_rows, dtype=bool)
+    for name in group:
+        this, previous = rows[name][1:], rows[name][:-1]
+        one_is_null = pc.xor(this.is_null(), previous.is_null())
+        is_start[1:] |= np.asarray(pc.coalesce(pc.not_equal(this, previous), one_is_null))
+    return np.maximum.accumulate(np.arange(rows.num_rows) * is_start)
+
+
+def _window_starts(times: np.ndarray, floors: np.ndarray, period: int) -> np.ndarray:
+    """For each row, the first index from its floor on whose time is less than a period older."""
+    starts, too_old = np.arange(len(times)), times - period
+    longest = int((starts - floors).max(initial=0))
+    for power in reversed(range(longest.bit_length())):
+        step = np.minimum(starts - floors, 2**power)
+        starts -= step * (times.take(starts - step) > too_old)
+    return starts
+
+
+def _terms(rows: pa.RecordBatch, statistics: list[Statistic]) -> tuple[np.ndarray, np.ndarray]:
+    """What each row adds to each statistic, NaN for nothing, and which rows are context."""
+    terms = np.array([np.asarray(rows[each.column], float) for each in statistics])
+    is_missing = ~np.isfinite(terms)
+    terms[[each.function == "count" for each in statistics]] = 1.0
+    terms[is_missing] = np.nan
+    if CONTEXT not in rows.schema.names:
+        return terms, np.zeros(rows.num_rows, dtype=bool)
+    is_context = np.asarray(rows[CONTEXT].value_lengths()) > 0
+    terms[:, is_context] = np.asarray(rows[CONTEXT].flatten()).reshape(-1, len(statistics)).T
+    return terms, is_context

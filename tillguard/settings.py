@@ -4,30 +4,29 @@ from math import ceil
 
 from pyspark.sql import SparkSession
 
-MIN_SLICE_ROWS = "spark.tillguard.minSliceRows"
+MIN_BUSY_ROWS = "spark.tillguard.minBusyRows"
 MAX_BROADCAST_BYTES = "spark.tillguard.maxBroadcastBytes"
 
-MAX_SLICES = 262_144
+MAX_BUSY_KEYS = 65_536
 
-_SLICES_PER_TASK = 4
-_COMFORTABLE_SLICE_ROWS = 8_000_000
+_COMFORTABLE_KEY_ROWS = 16_000_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def slice_rows(spark: SparkSession, total_rows: int) -> int:
-    """How many rows of one key may stay together in a table of ``total_rows``.
+def busy_rows(spark: SparkSession, total_rows: int) -> int:
+    """From how many rows on a key is divided between tasks, in a table of ``total_rows``.
 
-    Several slices go to each task, so that hashing evens them out, and there are never more
-    than ``MAX_SLICES`` of them.
+    That is one task's even share of the table, unless so few rows are not worth dividing or so
+    many would not be comfortable to hold.
     """
-    even_share = ceil(total_rows / (_SLICES_PER_TASK * shuffle_partitions(spark)))
+    even_share = ceil(total_rows / shuffle_partitions(spark))
     return max(
-        min(even_share, _COMFORTABLE_SLICE_ROWS),
-        int(spark.conf.get(MIN_SLICE_ROWS, "65536")),
-        ceil(total_rows / MAX_SLICES),
+        min(even_share, _COMFORTABLE_KEY_ROWS),
+        int(spark.conf.get(MIN_BUSY_ROWS, "65536")),
+        ceil(total_rows / MAX_BUSY_KEYS),
     )
 
 

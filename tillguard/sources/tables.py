@@ -56,6 +56,12 @@ def directly_in(files: DataFrame, folder: str) -> DataFrame:
     return files.where(f"regexp_count(_metadata.file_path, '[^/]+') = {depth + 1}")
 
 
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Ahead of costly work per row, spread a scan that has fewer tasks than there are cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def require_columns(rows: DataFrame, schema: StructType, what: str) -> None:
     """Fail unless ``rows`` has every column that ``schema`` names."""
     _require_names(rows.schema, schema, what)

@@ -34,3 +34,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, store them reliably and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage_table(rows: DataFrame) -> DataFrame:
+    """Materialize as Parquet, which suits a large table whose later passes read few columns."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
