@@ -47,10 +47,12 @@ def test_hand_computed_features(payments):
     assert vectors(model_features(payments)) == EXPECTED
 
 
-def test_text_ids_have_the_same_history_but_sort_as_text(payments):
-    ids = {name: F.col(name).cast("string") for name in ("customer_id", "terminal_id")}
+def test_text_ids_and_times_give_the_same_history_but_ids_sort_as_text(spark, payments, tmp_path):
+    names = ("tx_datetime", "customer_id", "terminal_id")
+    as_text = payments.withColumns({name: F.col(name).cast("string") for name in names})
+    as_text.write.parquet(f"{tmp_path}/in")
     flipped = [(*row[:-2], 1 - row[-2], 1 - row[-1]) for row in EXPECTED]
-    assert vectors(model_features(payments.withColumns(ids))) == flipped
+    assert vectors(build_features(spark, f"{tmp_path}/in", f"{tmp_path}/out")) == flipped
 
 
 def test_given_codes_are_kept_and_unknown_ids_get_minus_one(payments):
@@ -88,7 +90,7 @@ def test_the_table_is_shuffled_once_per_key_even_without_broadcasts(payments, co
 
 def test_a_cold_request_depends_only_on_amount_and_time(spark, tmp_path):
     monday = datetime(2024, 1, 15, 14, 30)
-    rows = [(1, monday, monday, 250.0, "C_1", "T_100"), (2, monday, monday, 250.0, "", None)]
+    rows = [(1, monday, 250.0, "C_1", "T_100"), (2, monday, 250.0, "", None)]
     requests = spark.read.parquet(write_parquet(tmp_path / "requests", rows, REQUESTS))
     assert with_cold_start_features(requests).select(*FEATURES).collect() == [
         (250, 0, 0, 0, 0, 0, 0, 0, 14, 0, 0),

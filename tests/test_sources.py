@@ -12,7 +12,7 @@ from tests.untidy_data import read_rows, write_parquet
 from tillguard.errors import InputError
 from tillguard.jobs import ingest
 from tillguard.plans.ingest import ingest_pickled_batches
-from tillguard.schema import LOADED_TRANSACTIONS, REQUEST_LINES, TRANSACTIONS
+from tillguard.schema import LOADED_TRANSACTIONS, REQUEST_LINES, REQUESTS, TRANSACTIONS
 from tillguard.sources.tables import read_table
 from tillguard.storage.stored_table import StoredTable
 
@@ -123,7 +123,7 @@ def test_request_lines_are_held_to_standard_json(spark, tmp_path):
 
     found = sorted(ingest.ingest_request_lines(spark, path, f"{tmp_path}/out").collect())
     assert dict(zip(expected, (row[1:] for row in found), strict=True)) == expected
-    assert stored(spark, tmp_path / "out/accepted").count() == len(accepted)
+    assert read_table(spark, f"{tmp_path}/out/accepted", REQUESTS).count() == len(accepted)
     assert_same_rows(
         stored(spark, tmp_path / "out/quarantine").select("status", "body"),
         [(status, body) for status in faults for body in faults[status]],
@@ -135,6 +135,7 @@ def test_a_batch_folder_is_read_by_column_name_and_without_recursion(spark, tmp_
         write_parquet(tmp_path / "in" / name, [PAYMENT], LOADED_TRANSACTIONS)
     write_parquet(tmp_path / "in/reversed.parquet", [PAYMENT[::-1]], LOADED_TRANSACTIONS[::-1])
     write_parquet(tmp_path / "in/short.parquet", [PAYMENT[:5]], LOADED_TRANSACTIONS[:5])
+    (tmp_path / "in/old/never-opened.parquet").write_text("not Parquet")
     loaded = ingest.load_batches(spark, f"{tmp_path}/in/", f"{tmp_path}/table")
     assert_same_rows(loaded, [PAYMENT, PAYMENT, (*PAYMENT[:5], None, None)])
 

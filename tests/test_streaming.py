@@ -84,7 +84,7 @@ def test_retried_requests_are_answered_once(spark, run_with_a_stop, untidy_data,
 
 def live_features(request, history, reports):
     """A request's six history features, by brute force over the rows that have arrived."""
-    _, _, asked_at, _, customer, terminal = request
+    _, asked_at, _, customer, terminal, _ = request
 
     def window(id_text, prefix, column, days):
         named = re.fullmatch(rf"{prefix}(0|[1-9][0-9]*)", id_text or "")
@@ -116,7 +116,7 @@ def test_live_requests_see_what_has_arrived_and_nothing_later(run_with_a_stop, u
     requests, history, reports = (read_rows(untidy_data, name) for name in sources)
     first_batch = {row[0]: (row, history[::2], reports[::2]) for row in requests[::2]}
     answered_with = {row[0]: (row, history, reports) for row in requests} | first_batch
-    expected = [(key, *live_features(*known)) for key, known in answered_with.items() if known[0][2]]
+    expected = [(key, *live_features(*known)) for key, known in answered_with.items() if known[0][1]]
 
     verdicts = run_with_a_stop(partial(scoring.answer_live, **published), sources, "reports", "verdicts")
     assert_same_rows(verdicts.select("request_id", *HISTORY_FEATURES), expected)

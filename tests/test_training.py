@@ -121,6 +121,17 @@ def test_batch_and_stream_give_the_same_cold_verdicts(spark, untidy_data, model_
     assert_same_rows(StoredTable(spark, f"{output}/untimed").read(), untimed)
 
 
+def test_exported_trees_give_the_same_probabilities(spark, model_path, trained, features, tmp_path):
+    for _ in range(2):
+        trees = models.export_trees(spark, model_path, str(tmp_path), model_version=4).collect()
+    assert len(trees) == 20 and all(tree.split_slot.count(-1) <= 32 for tree in trees)
+    exported, original = (
+        model.score(features).select("transaction_id", "fraud_probability").collect()
+        for model in (store.load_model(spark, str(tmp_path)), trained.classifier)
+    )
+    assert_same_rows(exported, original)
+
+
 def test_importances_are_ranked_shares(spark, trained):
     ranked = experiments.rank_features(spark, trained.classifier).orderBy("importance_rank").collect()
     shares = [row.importance for row in ranked]

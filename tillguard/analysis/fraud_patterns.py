@@ -1,5 +1,6 @@
-"""How frauds hang together: in spells at one terminal, and in chains across keys."""
+"""How frauds come: in spells at one terminal, in chains across keys, and reported late."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,31 @@ def terminal_spells(transactions: DataFrame) -> DataFrame:
     )
 
 
+def reporting_delays(
+    transactions: DataFrame, reports: DataFrame, waits: Sequence[int] = (1, 3, 7, 14, 28, 56)
+) -> DataFrame:
+    """For each month and wait in days, the share of frauds reported within less than that wait.
+
+    It shows how long payments have to age before their labels are complete enough to train on.
+    """
+    first_reports = (
+        reports.where("verdict = 1")
+        .groupBy("transaction_id")
+        .agg(F.expr("min(reported_at) AS reported_at"))
+    )
+    return (
+        transactions.where(is_fraud())
+        .join(first_reports, "transaction_id", "left")
+        .withColumn("wait_days", F.explode(F.lit(list(waits))))
+        .groupBy(F.expr("trunc(date(tx_datetime), 'month') AS month_start"), "wait_days")
+        .agg(
+            F.expr("count(*) AS frauds"),
+            F.expr("count_if(reported_at < tx_datetime + make_dt_interval(wait_days)) AS reported"),
+        )
+        .withColumn("reported_share", F.expr("reported / frauds"))
+    )
+
+
 def linked_groups(transactions: DataFrame) -> DataFrame:
     """Gather frauds into cases, each named by its smallest transaction id.
 

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.functions.metrics import quality_ratios
+from tillguard.functions.values import finite, or_zero
 from tillguard.operators.joins import lookup
 from tillguard.operators.scan import running_totals
 from tillguard.schema import LABEL
 from tillguard.storage.scratch import materialize
 
+DEFAULT_REVIEW_COST = 5.0
+
 _CLASS_COUNTS = (f"count_if({LABEL} = 1) AS frauds", f"count_if({LABEL} = 0) AS legitimate")
 
 
@@ -53,6 +56,39 @@ def cutoffs_for_recall(scores: DataFrame, targets: Sequence[int] = (50, 80, 90,
     )
 
 
+def cheapest_cutoffs(scores: DataFrame, review_cost: float = DEFAULT_REVIEW_COST) -> DataFrame:
+    """Each model's cutoff at which reviews and missed frauds together cost least.
+
+    Every row at or above the cutoff costs ``review_cost``, and every fraud below it its amount.
+    Equal costs go to the higher cutoff. It is null if flagging nothing is cheapest.
+    """
+    # Whole cents add up exactly in any order, so equal costs really are equal.
+    fraud_cents = F.sum(or_zero(F.rint(finite("tx_amount") * 100)) * F.col(LABEL))
+    by_score = materialize(
+        scores.groupBy("model_name", "score").agg(
+            F.expr("count(*) AS payments"), fraud_cents.alias("fraud_cents")
+        )
+    )
+    totals = {"reviews": "payments", "caught_cents": "fraud_cents"}
+    saved = f"caught_cents - reviews * rint({review_cost}D * 100)"
+    return (
+        running_totals(by_score, ["model_name"], ["score"], totals, backward=True)
+        .withColumn("option", F.expr(f"struct({saved} AS saved, score, reviews, caught_cents)"))
+        .groupBy("model_name")
+        .agg(
+            F.expr("max(option) FILTER (WHERE option.saved > 0) AS best"),
+            F.expr("sum(fraud_cents) AS all_cents"),
+        )
+        .selectExpr(
+            "model_name",
+            "best.score AS cutoff",
+            "coalesce(best.reviews, 0) AS reviews",
+            "(all_cents - coalesce(best.caught_cents, 0)) / 100 AS missed_amount",
+            "(all_cents - coalesce(best.saved, 0)) / 100 AS total_cost",
+        )
+    )
+
+
 def ranking_metrics(scores: DataFrame) -> DataFrame:
     """Each model's exact area under the ROC curve and average precision, without binning."""
     pairs_in_order = "sum(legitimate * (tp - frauds / 2))"

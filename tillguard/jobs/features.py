@@ -14,14 +14,14 @@ from tillguard.operators.latest import overlay
 from tillguard.schema import KEY_IDS, TRANSACTIONS
 from tillguard.session import concurrently
 from tillguard.sources import feed
-from tillguard.sources.tables import read_table
+from tillguard.sources.tables import read_table, read_transactions
 from tillguard.storage.scratch import materialize
 from tillguard.storage.stored_table import StoredTable
 
 
 def build_features(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write the table ``features``, with all input columns, and both id tables under ``codes``."""
-    table = build_feature_table(read_table(spark, input_path, TRANSACTIONS, keep_extra=True))
+    table = build_feature_table(read_transactions(spark, input_path, keep_extra=True))
     stored, _ = concurrently(
         spark,
         lambda: StoredTable(spark, f"{output_path}/features").replace(table.rows),

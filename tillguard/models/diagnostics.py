@@ -1,6 +1,6 @@
 """Measuring given tree models, and variations of them, in one pass over the feature table."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.features.requests import with_cold_start_features
-from tillguard.functions.metrics import CELLS, quality_ratios, summed_cells
+from tillguard.functions.metrics import CELLS, quality_ratios, sigmoid, summed_cells
 from tillguard.models.ensemble import TreeEnsemble, feature_blocks
 from tillguard.models.training import Model, with_verdicts
 from tillguard.schema import FEATURES, LABEL
 
-_TALLY = "tn bigint, fp bigint, fn bigint, tp bigint, loss double"
-
 
 def compare_versions(features: DataFrame, models: Sequence[TreeEnsemble]) -> DataFrame:
     """Confusion counts, precision, recall and F1 of each model version."""
@@ -22,8 +20,8 @@ def compare_versions(features: DataFrame, models: Sequence[TreeEnsemble]) -> Dat
     def margins(rows: np.ndarray) -> np.ndarray:
         return np.column_stack([model.margins(rows) for model in models])
 
-    versions = {"model_version": pa.array([model.version for model in models], pa.int32())}
-    tallied = _tally(features, margins, versions, "model_version int")
+    versions = pa.array([model.version for model in models], pa.int32())
+    tallied = _tally(features, margins, pa.table({"model_version": versions}))
     return tallied.drop("log_loss").withColumns(quality_ratios())
 
 
@@ -35,22 +33,45 @@ def trace_boosting(features: DataFrame, models: Sequence[TreeEnsemble]) -> DataF
 
     stages = [(model.version, used + 1) for model in models for used in range(len(model.trees))]
     versions, trees_used = (pa.array(column, pa.int32()) for column in zip(*stages, strict=True))
-    names = {"model_version": versions, "trees_used": trees_used}
-    return _tally(features, margins, names, "model_version int, trees_used int")
+    names = pa.table({"model_version": versions, "trees_used": trees_used})
+    return _tally(features, margins, names)
 
 
 def ablate_features(features: DataFrame, model: TreeEnsemble) -> DataFrame:
     """What the model loses when one feature is 0 in every row; 'none' changes nothing."""
-    kept_features = np.vstack([np.ones(len(FEATURES), bool), ~np.eye(len(FEATURES), dtype=bool)])
-
-    def margins(rows: np.ndarray) -> np.ndarray:
-        return np.column_stack([model.margins(np.where(kept, rows, 0)) for kept in kept_features])
-
-    tallied = _tally(features, margins, {"feature": pa.array(["none", *FEATURES])}, "feature string")
+    names = pa.table({"feature": ["none", *FEATURES]})
+    tallied = _tally(features, model.margins_without_each, names)
     ratios = quality_ratios()
     return tallied.withColumns(ratios).select("feature", *CELLS, *ratios, "log_loss")
 
 
+def explain_flags(features: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """The flagged rows, each with the feature that the verdict owes most to.
+
+    ``main_reason`` is the feature whose replacement by 0 lowers the probability most, down to
+    ``probability_without``. Both are null if no single feature lowers it.
+    """
+
+    @F.arrow_udf("array<double>")
+    def margins(*columns: pa.Array) -> pa.Array:
+        found = np.vstack([model.margins_without_each(rows) for rows in feature_blocks(columns)])
+        return pa.array(list(found), pa.list_(pa.float64()))
+
+    slot = F.expr("int(array_position(margins, array_min(margins))) - 2")
+    return (
+        with_verdicts(model, features)
+        .where("is_flagged")
+        .withColumn("margins", margins(*FEATURES))
+        .select(
+            "transaction_id",
+            "tx_date",
+            "fraud_probability",
+            F.get(F.lit(list(FEATURES)), slot).alias("main_reason"),
+            F.when(slot >= 0, sigmoid(F.array_min("margins"))).alias("probability_without"),
+        )
+    )
+
+
 def compare_cold_start(features: DataFrame, model: Model) -> DataFrame:
     """How verdicts change when history and id codes are replaced by placeholders.
 
@@ -74,19 +95,15 @@ def compare_cold_start(features: DataFrame, model: Model) -> DataFrame:
 
 
 def _tally(
-    features: DataFrame,
-    margins: Callable[[np.ndarray], np.ndarray],
-    names: dict[str, pa.Array],
-    name_columns: str,
+    features: DataFrame, margins: Callable[[np.ndarray], np.ndarray], names: pa.Table
 ) -> DataFrame:
-    """Mean log loss and confusion counts for each column of ``margins``, labelled by ``names``.
+    """Mean log loss and confusion counts for each column of ``margins``, one per row of ``names``.
 
     Each task adds up its own rows, so only one row per task and variation is shuffled.
     """
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        variations = pa.record_batch(names).num_rows
-        cells, loss = np.zeros((2, 2, variations), np.int64), np.zeros(variations)
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, loss = np.zeros((2, 2, len(names)), np.int64), np.zeros(len(names))
         for batch in batches:
             for block in feature_blocks(batch.columns):
                 found, labels = margins(block[:, :-1]), block[:, -1]
@@ -95,13 +112,16 @@ def _tally(
                     flagged = (own > 0).sum(axis=0)
                     cells[label] += [len(own) - flagged, flagged]
                     loss += np.logaddexp(0, sign * own).sum(axis=0)
-        counts = dict(zip(CELLS, cells.reshape(len(CELLS), -1), strict=True))
-        yield pa.record_batch({**names, **counts, "loss": loss})
+        columns = [*names.columns, *cells.reshape(len(CELLS), -1), loss]
+        yield from pa.table(columns, [*names.column_names, *CELLS, "loss"]).to_batches()
 
+    # The tally of no rows gives the schema, and every variation a row even if the table is empty.
+    zeros = features.sparkSession.createDataFrame(pa.Table.from_batches(tally([])))
     log_loss = F.expr("try_divide(sum(loss), sum(tn + fp + fn + tp)) AS log_loss")
     return (
         features.select(*FEATURES, LABEL)
-        .mapInArrow(tally, f"{name_columns}, {_TALLY}")
-        .groupBy(*names)
+        .mapInArrow(tally, zeros.schema)
+        .union(zeros)
+        .groupBy(*names.column_names)
         .agg(log_loss, *summed_cells())
     )

@@ -50,6 +50,11 @@ class TreeEnsemble:
     def margins(self, features: np.ndarray) -> np.ndarray:
         return self.leaf_values(features).sum(axis=1)
 
+    def margins_without_each(self, features: np.ndarray) -> np.ndarray:
+        """Each row's margin as it is, followed by its margin with each feature in turn set to 0."""
+        is_zeroed = np.eye(len(FEATURES) + 1, len(FEATURES), k=-1, dtype=bool)
+        return np.column_stack([self.margins(np.where(mask, 0, features)) for mask in is_zeroed])
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``fraud_probability`` to rows that have the eleven features."""
 

@@ -9,7 +9,7 @@ TABLES = {
     "tx_history": schema.LOADED_TRANSACTIONS,
     "tx_feed": schema.FEED,
     "batch_files": schema.BATCH_FILES,
-    "scoring_requests": schema.REQUESTS,
+    "scoring_requests": schema.RECEIVED_REQUESTS,
     "request_lines": schema.REQUEST_LINES,
     "fraud_reports": schema.REPORTS,
     "score_log": schema.SCORE_LOG,

@@ -36,6 +36,11 @@ def threshold_for_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.cutoffs_for_recall(_scores(spark, data_dir))
 
 
+def threshold_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cutoff at which each model loses least money, if reviewing a payment costs 5."""
+    return thresholds.cheapest_cutoffs(_scores(spark, data_dir))
+
+
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's area under the ROC curve and average precision."""
     return thresholds.ranking_metrics(_scores(spark, data_dir))

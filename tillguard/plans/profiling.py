@@ -42,6 +42,12 @@ def terminal_fraud_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud_patterns.terminal_spells(table(spark, data_dir, "tx_history"))
 
 
+def label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's frauds that was reported within 1, 3, 7, 14, 28 and 56 days."""
+    history, reports = (table(spark, data_dir, name) for name in ("tx_history", "fraud_reports"))
+    return fraud_patterns.reporting_delays(history, reports)
+
+
 def linked_fraud_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fraud with the case that shared customers and terminals chain it into."""
     return fraud_patterns.linked_groups(table(spark, data_dir, "tx_history"))

@@ -60,6 +60,12 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.ablate_features(model_features(table(spark, data_dir, "tx_history")), model)
 
 
+def explain_flagged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction that the newest tree model flags, with the main reason for the flag."""
+    model = TreeEnsemble.newest(table(spark, data_dir, "model_trees"))
+    return diagnostics.explain_flags(model_features(table(spark, data_dir, "tx_history")), model)
+
+
 def cold_start_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the newest tree model's verdicts change when it is given no history."""
     model = TreeEnsemble.newest(table(spark, data_dir, "model_trees"))

@@ -65,13 +65,14 @@ BATCH_FILES = _table(file_name=StringType(), content=BinaryType())
 
 REQUESTS = _table(
     request_id=LongType(),
-    received_at=TimestampNTZType(),
     tx_datetime=TimestampNTZType(),
     tx_amount=DoubleType(),
     customer_id=StringType(),
     terminal_id=StringType(),
 )
 
+RECEIVED_REQUESTS = StructType([*REQUESTS, StructField("received_at", TimestampNTZType())])
+
 REQUEST_LINES = _table(line_id=LongType(), body=StringType())
 
 REPORTS = _table(

@@ -1,10 +1,16 @@
 """Reading Parquet inputs against a declared schema."""
 
+import re
+from collections.abc import Collection, Iterator
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillguard.errors import InputError
+from tillguard.functions.times import parse_iso_time
+from tillguard.schema import KEY_IDS, TRANSACTIONS
 from tillguard.storage.files import Location
 from tillguard.storage.stored_table import StoredTable
 
@@ -17,23 +23,43 @@ _READABLE_FROM = {
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: StructType, *, keep_extra: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    *,
+    keep_extra: bool = False,
+    may_be_text: Collection[str] = (),
 ) -> DataFrame:
     """Read a Parquet file, a folder of them or a ``StoredTable``, with the columns of ``schema``.
 
-    Column names match in any case. ``keep_extra`` passes further columns through.
+    Column names match in any case. ``keep_extra`` passes further columns through, and the columns
+    in ``may_be_text`` stay text if they are stored as text.
     """
+
+    def checked(found: StructType) -> StructType:
+        extra = [field for field in found if keep_extra and field.name.lower() not in schema.names]
+        return StructType([*_required_fields(found, schema, path, may_be_text), *extra])
+
     location = Location(spark, path)
     if not location.exists():
         raise InputError(f"The input {path} does not exist.")
     if location.is_folder() and (stored := StoredTable(spark, path)).exists():
         rows = stored.read()
-        return rows.to(_checked(rows.schema, schema, path, keep_extra))
+        return rows.to(checked(rows.schema))
 
     found = _stored_schema(spark, path, every_file=False)
     if _absent(found, schema):
         found = _stored_schema(spark, path, every_file=True)
-    return spark.read.schema(_checked(found, schema, path, keep_extra)).parquet(path)
+    return spark.read.schema(checked(found)).parquet(path)
+
+
+def read_transactions(spark: SparkSession, path: str, *, keep_extra: bool = False) -> DataFrame:
+    """Read labelled transactions. Ids may be numbers or text, and times may be ISO text."""
+    may_be_text = ["tx_datetime", *KEY_IDS.names]
+    rows = read_table(spark, path, TRANSACTIONS, keep_extra=keep_extra, may_be_text=may_be_text)
+    if rows.schema["tx_datetime"].dataType == StringType():
+        return rows.withColumn("tx_datetime", parse_iso_time(F.col("tx_datetime")))
+    return rows
 
 
 def read_batch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -52,7 +78,7 @@ def read_batch_folder(spark: SparkSession, folder: str, schema: StructType) -> D
 
 def directly_in(files: DataFrame, folder: str) -> DataFrame:
     """Leave out the sub-folders of a file scan. Spark skips their files without opening them."""
-    depth = Location(files.sparkSession, folder).depth()
+    depth = len(re.findall("[^/]+", Location(files.sparkSession, folder).address()))
     return files.where(f"regexp_count(_metadata.file_path, '[^/]+') = {depth + 1}")
 
 
@@ -86,15 +112,16 @@ def _require_names(found: StructType, wanted: StructType, what: str) -> None:
         raise InputError(f"Required columns are missing from {what}: {', '.join(absent)}.")
 
 
-def _checked(found: StructType, wanted: StructType, path: str, keep_extra: bool) -> StructType:
+def _required_fields(
+    found: StructType, wanted: StructType, path: str, may_be_text: Collection[str]
+) -> Iterator[StructField]:
     _require_names(found, wanted, path)
-    extra = []
-    for field in found:
-        if field.name.lower() not in wanted.names:
-            extra.append(field)
-            continue
-        actual = field.dataType.simpleString()
-        declared = wanted[field.name.lower()].dataType.simpleString()
-        if actual != declared and actual not in _READABLE_FROM.get(declared, ()):
+    stored_types = {field.name.lower(): field.dataType.simpleString() for field in found}
+    for field in wanted:
+        actual, declared = stored_types[field.name], field.dataType.simpleString()
+        if actual == declared or actual in _READABLE_FROM.get(declared, ()):
+            yield field
+        elif actual == "string" and field.name in may_be_text:
+            yield StructField(field.name, StringType())
+        else:
             raise InputError(f"Column {field.name} of {path} is {actual}, but must be {declared}.")
-    return StructType([*wanted, *extra]) if keep_extra else wanted

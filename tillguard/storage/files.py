@@ -22,10 +22,9 @@ class Location:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
-    def depth(self) -> int:
-        """The number of parts in the full address, the scheme and host included."""
-        address = self._system.makeQualified(self._path).toString()
-        return sum(1 for part in address.split("/") if part)
+    def address(self) -> str:
+        """The path in full, with its scheme and host."""
+        return self._system.makeQualified(self._path).toString()
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

@@ -1,9 +1,16 @@
-"""Streams that answer scoring requests. Each appends to the tables ``verdicts`` and ``untimed``."""
+"""Streams that answer scoring requests. Each appends to the tables ``verdicts`` and ``untimed``.
+
+Ids get the codes that are saved with the model or, given a ``codes_path``, the ones stored there
+when a micro-batch begins.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillguard.errors import InputError
 from tillguard.features import requests as request_features
 from tillguard.features.history import payments_by_key
 from tillguard.features.id_codes import IdCodes
@@ -12,7 +19,7 @@ from tillguard.features.keys import TERMINAL
 from tillguard.features.known_labels import known_frauds_at_requests
 from tillguard.functions.metrics import DEFAULT_THRESHOLD
 from tillguard.jobs.scoring import VERDICT, cold_start_verdicts
-from tillguard.models.store import load_model
+from tillguard.models.store import load_model, saved_codes
 from tillguard.models.training import with_verdicts
 from tillguard.schema import FEATURES, REPORTS, REQUESTS, TRANSACTIONS
 from tillguard.session import concurrently
@@ -42,19 +49,19 @@ def answer_from_snapshot(
     inbox: str,
     model_path: str,
     snapshot_path: str,
-    codes_path: str,
     output_path: str,
+    codes_path: str | None = None,
     threshold: float = DEFAULT_THRESHOLD,
     every_seconds: int | None = None,
 ) -> StreamingQuery:
-    """Score each request once, with the snapshot and id codes that are published at the time."""
-    model = load_model(spark, model_path)
+    """Score each request once, with the snapshot that is published at the time."""
+    model, current_codes = load_model(spark, model_path), _codes(spark, model_path, codes_path)
 
     def answer(batch: MicroBatch) -> None:
         features = request_features.snapshot_features(
             _unanswered(batch, batch.rows),
             StoredTable(batch.spark, snapshot_path).read(),
-            IdCodes.load(batch.spark, codes_path),
+            current_codes(),
         )
         verdicts = with_verdicts(model, features, threshold).select("request_id", *VERDICT)
         _write_answers(batch, batch.rows, verdicts)
@@ -68,8 +75,8 @@ def answer_live(
     transactions_inbox: str,
     reports_inbox: str,
     model_path: str,
-    codes_path: str,
     output_path: str,
+    codes_path: str | None = None,
     threshold: float = DEFAULT_THRESHOLD,
     every_seconds: int | None = None,
 ) -> StreamingQuery:
@@ -80,7 +87,7 @@ def answer_live(
     arrived and stood at the request's time. The features are kept with each verdict, because later
     arrivals would change them.
     """
-    model = load_model(spark, model_path)
+    model, current_codes = load_model(spark, model_path), _codes(spark, model_path, codes_path)
 
     def answer(batch: MicroBatch) -> None:
         arrived = batch.part("requests")
@@ -90,8 +97,8 @@ def answer_live(
             lambda: batch.append("transactions", batch.part("transactions")).read(),
             lambda: batch.append("reports", batch.part("reports")).read(),
         )
-        codes = IdCodes.load(batch.spark, codes_path)
-        verdicts = with_verdicts(model, _live_features(requests, transactions, reports, codes), threshold)
+        features = _live_features(requests, transactions, reports, current_codes())
+        verdicts = with_verdicts(model, features, threshold)
         _write_answers(batch, arrived, verdicts.select("request_id", *VERDICT, *FEATURES))
 
     streams = interleave(
@@ -102,6 +109,15 @@ def answer_live(
     return for_each_batch(streams, answer, output_path, every_seconds)
 
 
+def _codes(spark: SparkSession, model_path: str, codes_path: str | None) -> Callable[[], IdCodes]:
+    if codes_path:
+        return lambda: IdCodes.load(spark, codes_path)
+    own_codes = saved_codes(spark, model_path)
+    if own_codes is None:
+        raise InputError(f"The model at {model_path} has no id codes, so a codes path is needed.")
+    return lambda: own_codes
+
+
 def _live_features(
     requests: DataFrame, transactions: DataFrame, reports: DataFrame, codes: IdCodes
 ) -> DataFrame:
