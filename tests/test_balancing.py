@@ -5,7 +5,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, run_sql
 from tillguard.errors import TooFewRowsError
-from tillguard.operators import cells
+from tillguard.operators.cells import Points, nearest
 from tillguard.operators.neighbors import nearest_neighbors
 from tillguard.operators.smote import oversample
 from tillguard.plans import sampling
@@ -20,8 +20,8 @@ def brute_force(ids, points, k=5):
     ids, points = np.array(ids), np.array(points, float)
     for own_id, point in zip(ids.tolist(), points, strict=True):
         distances = np.sqrt(((points - point) ** 2).sum(axis=1))
-        nearest = [index for index in np.lexsort([ids, distances])[: k + 1] if ids[index] != own_id]
-        for rank, index in enumerate(nearest[:k], start=1):
+        others = [index for index in np.lexsort([ids, distances])[: k + 1] if ids[index] != own_id]
+        for rank, index in enumerate(others[:k], start=1):
             yield own_id, rank, int(ids[index]), float(distances[index])
 
 
@@ -74,9 +74,9 @@ def test_neighbors_equal_brute_force(spark, awkward_points, as_if_huge):
 
 
 def test_the_search_inside_a_task_equals_brute_force(awkward_points):
-    ids, points = np.array(awkward_points[0]), awkward_points[1]
-    found_ids, _ = cells.nearest(ids, points, ids, points, 5)
-    assert found_ids.ravel().tolist() == [row[2] for row in brute_force(ids, points)]
+    points = Points(*map(np.array, awkward_points))
+    found_ids, _ = nearest(points, points, 5)
+    assert found_ids.ravel().tolist() == [row[2] for row in brute_force(*awkward_points)]
 
 
 def test_approximate_neighbors_stay_within_the_allowance(spark):

@@ -13,7 +13,7 @@ _NO_ID = np.iinfo(np.int64).max
 
 @dataclass(frozen=True)
 class Cells:
-    """A k-d partition: either one numbered cell, or two halves divided at ``limit`` on ``axis``."""
+    """A k-d partition: one numbered cell, or two halves that meet at ``limit`` on ``axis``."""
 
     number: int | None = None
     axis: int = 0
@@ -21,19 +21,23 @@ class Cells:
     halves: tuple["Cells", ...] = ()
 
     @classmethod
-    def fit(cls, points: np.ndarray, capacity: int, numbers: Iterator[int] | None = None) -> "Cells":
+    def fit(cls, points: np.ndarray, capacity: int) -> "Cells":
         """Halve the points along their widest axis until at most ``capacity`` are in each cell."""
-        numbers = count() if numbers is None else numbers
-        if len(points) <= capacity or not np.ptp(points, axis=0).any():
-            return cls(next(numbers))
-        ordered = np.sort(points, axis=0)
-        least, lower, middle, upper, most = ordered[np.linspace(0, len(points) - 1, 5).astype(int)]
-        # The quartiles decide, so that a few extreme amounts cannot choose the axis.
-        axis = int(np.lexsort([most - least, upper - lower])[-1])
-        values = points[:, axis]
-        limit = min(middle[axis], values[values < most[axis]].max())
-        halves = (points[values <= limit], points[values > limit])
-        return cls(None, axis, limit, tuple(cls.fit(half, capacity, numbers) for half in halves))
+        numbers = count()
+
+        def divide(inside: np.ndarray) -> "Cells":
+            if len(inside) <= capacity or not np.ptp(inside, axis=0).any():
+                return cls(next(numbers))
+            quartiles = np.linspace(0, len(inside) - 1, 5).astype(int)
+            least, lower, middle, upper, most = np.sort(inside, axis=0)[quartiles]
+            # The quartiles decide, so that a few extreme amounts cannot choose the axis.
+            axis = int(np.lexsort([most - least, upper - lower])[-1])
+            values = inside[:, axis]
+            limit = min(middle[axis], values[values < most[axis]].max())
+            halves = divide(inside[values <= limit]), divide(inside[values > limit])
+            return cls(None, axis, limit, halves)
+
+        return divide(points)
 
     def homes(self, points: np.ndarray) -> np.ndarray:
         """The number of the cell that each point lies in."""
@@ -44,65 +48,91 @@ class Cells:
                 found[inside] = half.homes(points[inside])
         return found
 
-    def within_reach(self, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each cell's number with the indices of the points whose radius reaches into it."""
+    def within_reach(
+        self, points: np.ndarray, radii: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each cell's number, the points whose radius reaches into it, and their distance to it."""
         pending = [(self, np.arange(len(points)), np.zeros_like(points))]
         while pending:
             cell, indices, gaps = pending.pop()
             if not cell.halves:
-                yield cell.number, indices
+                yield cell.number, indices, _least_distance(gaps)
                 continue
             beyond = points[indices, cell.axis] - cell.limit
             for half, gap in zip(cell.halves, (beyond, -beyond), strict=True):
                 widened = gaps.copy()
                 widened[:, cell.axis] = np.maximum(gaps[:, cell.axis], gap)
-                reaches = np.linalg.norm(widened, axis=1) <= radii[indices] * _ROUNDING_SLACK
+                reaches = _least_distance(widened) <= radii[indices]
                 if reaches.any():
                     pending.append((half, indices[reaches], widened[reaches]))
 
 
+@dataclass(frozen=True)
+class Points:
+    """Rows of coordinates, each with an id."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+
+    def __getitem__(self, indices: np.ndarray) -> "Points":
+        return Points(self.ids[indices], self.vectors[indices])
+
+
 def nearest(
-    ids: np.ndarray, points: np.ndarray, other_ids: np.ndarray, others: np.ndarray, k: int
+    points: Points, others: Points, k: int, radii: np.ndarray | float = np.inf
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and distances of each point's ``k`` nearest ``others``, never the point itself.
+    """The ids and distances of each point's ``k`` nearest ``others`` within its radius.
 
-    Ties go to the smaller id, and places that cannot be filled have an infinite distance. The
-    others are cut into small blocks, and a point skips those beyond its k-th nearest so far.
+    Ties go to the smaller id, a point never finds itself, and places that cannot be filled have an
+    infinite distance. The others are cut into small blocks, of which a point skips all that lie
+    beyond its k-th nearest so far.
     """
-    by_id = np.argsort(other_ids)
-    other_ids, others = other_ids[by_id], others[by_id]
-    blocks = Cells.fit(others, _BLOCK_POINTS)
-    residents = _indices_by_cell(blocks.homes(others))
-    best_ids, best = np.full((len(ids), k), _NO_ID), np.full((len(ids), k), np.inf)
-
-    def compare(block: int, visitors: np.ndarray) -> None:
-        block_ids, block_points = other_ids[residents[block]], others[residents[block]]
-        for part in np.array_split(visitors, len(visitors) // _BLOCK_POINTS + 1):
-            distances = _distances(points[part], block_points)
-            distances[ids[part, None] == block_ids] = np.inf
-            closest = np.argsort(distances, axis=1, kind="stable")[:, :k]
-            merged = np.hstack([best[part], np.take_along_axis(distances, closest, axis=1)])
-            merged_ids = np.hstack([best_ids[part], block_ids[closest]])
-            kept = np.lexsort([merged_ids, merged])[:, :k]
-            best[part] = np.take_along_axis(merged, kept, axis=1)
-            best_ids[part] = np.take_along_axis(merged_ids, kept, axis=1)
-
-    homes = blocks.homes(points)
-    for block, visitors in _indices_by_cell(homes).items():
-        compare(block, visitors)
-    for block, visitors in blocks.within_reach(points, best[:, -1]):
-        compare(block, visitors[homes[visitors] != block])
-    return best_ids, best
-
-
-def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    squared = np.zeros((len(points), len(others)))
-    for axis in range(points.shape[1]):
-        squared += np.subtract.outer(points[:, axis], others[:, axis]) ** 2
-    return np.sqrt(squared)
-
-
-def _indices_by_cell(homes: np.ndarray) -> dict[int, np.ndarray]:
+    others = others[np.argsort(others.ids)]
+    layout = Cells.fit(others.vectors, _BLOCK_POINTS)
+    blocks = {number: others[own] for number, own in _by_cell(layout.homes(others.vectors))}
+    best_ids = np.full((len(points.ids), k), _NO_ID)
+    best = np.broadcast_to(np.reshape(radii, (-1, 1)), best_ids.shape).copy()
+
+    def compare(block: Points, visitors: np.ndarray) -> None:
+        vectors = points.vectors[visitors]
+        gaps = vectors - vectors.clip(block.vectors.min(axis=0), block.vectors.max(axis=0))
+        visitors = visitors[_least_distance(gaps) <= best[visitors, -1]]
+        for start in range(0, len(visitors), _BLOCK_POINTS):
+            part = visitors[start : start + _BLOCK_POINTS]
+            found_ids, found = _nearest_in_block(points[part], block, k)
+            ids, distances = np.hstack([best_ids[part], found_ids]), np.hstack([best[part], found])
+            kept = np.lexsort([ids, distances])[:, :k]
+            best_ids[part] = np.take_along_axis(ids, kept, axis=1)
+            best[part] = np.take_along_axis(distances, kept, axis=1)
+
+    homes = layout.homes(points.vectors)
+    for number, visitors in _by_cell(homes):
+        compare(blocks[number], visitors)
+    for number, visitors, _ in layout.within_reach(points.vectors, best[:, -1]):
+        compare(blocks[number], visitors[homes[visitors] != number])
+    return best_ids, np.where(best_ids == _NO_ID, np.inf, best)
+
+
+def _nearest_in_block(points: Points, block: Points, k: int) -> tuple[np.ndarray, np.ndarray]:
+    squared = np.zeros((len(points.ids), len(block.ids)))
+    for own, other in zip(points.vectors.T.copy(), block.vectors.T.copy(), strict=True):
+        squared += np.subtract.outer(own, other) ** 2
+    distances = np.where(points.ids[:, None] == block.ids, np.inf, np.sqrt(squared))
+    every_point, ids, found = np.arange(len(distances)), [], []
+    for _ in range(k):
+        closest = distances.argmin(axis=1)
+        ids.append(block.ids[closest])
+        found.append(distances[every_point, closest])
+        distances[every_point, closest] = np.inf
+    return np.column_stack(ids), np.column_stack(found)
+
+
+def _least_distance(gaps: np.ndarray) -> np.ndarray:
+    """The length of each row of gaps, a little short so that it is safe to prune by."""
+    return np.sqrt(np.einsum("ij,ij->i", gaps, gaps)) / _ROUNDING_SLACK
+
+
+def _by_cell(homes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(homes, kind="stable")
     cells, starts = np.unique(homes[order], return_index=True)
-    return dict(zip(cells.tolist(), np.split(order, starts)[1:], strict=True))
+    return zip(cells.tolist(), np.split(order, starts)[1:], strict=True)

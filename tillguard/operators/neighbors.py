@@ -1,8 +1,8 @@
 """Each row's nearest other rows, as a spatial join that never compares all pairs.
 
 1. Rows with equal vectors are thinned to the few that can be anybody's neighbour.
-2. A bounded sample divides the space into cells of similar size, and each cell is searched in a
-   task of its own. A row's k-th distance there bounds how far its true neighbours can be.
+2. A bounded sample divides the space into cells of similar size, and each cell is searched on its
+   own. A row's k-th distance there bounds how far its true neighbours can be.
 3. A row visits only the other cells that lie within this bound, and the best finds are kept.
 """
 
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tillguard import settings
 from tillguard.errors import TooFewRowsError
-from tillguard.operators.cells import Cells, nearest
+from tillguard.operators.cells import Cells, Points, nearest
 from tillguard.operators.joins import salted_join
+from tillguard.operators.slicing import Slicing
 from tillguard.storage.scratch import materialize
 
 _MIN_CELL_POINTS = 128
@@ -25,7 +26,7 @@ _COMFORTABLE_CELL_POINTS = 250_000
 _MAX_CELLS = 32_768
 _SAMPLES_PER_CELL = 32
 
-_FINDS = "id bigint, finds array<struct<distance: double, neighbor_id: bigint>>"
+_FINDS = "finds array<struct<distance: double, neighbor_id: bigint>>"
 
 
 def nearest_neighbors(
@@ -46,20 +47,17 @@ def nearest_neighbors(
         raise ValueError(f"At least one neighbour must be asked for, not {k}.")
     vector = f"array({', '.join(f'double({name})' for name in columns)})"
     points = rows.selectExpr(f"{row_id} AS id", f"{vector} AS vector")
-    candidates = materialize(
-        points.withColumn("copy", F.row_number().over(Window.partitionBy("vector").orderBy("id")))
-        .where(f"copy <= {k + 1}")
-    )
+    copy_number = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    # Spark applies this limit in every task before the shuffle.
+    candidates = materialize(points.withColumn("copy", copy_number).where(f"copy <= {k + 1}"))
     size, most_copies = candidates.selectExpr("count(*)", "max(copy)").first()
     if size <= k:
         raise TooFewRowsError(f"Finding {k} neighbours takes at least {k + 1} rows; got {size}.")
 
-    finds = _search(candidates.drop("copy"), size, k, allowed_misses)
+    found = _search(candidates.drop("copy"), size, k, allowed_misses)
     if most_copies > k:
-        finds = finds.unionByName(_surplus_copies(points, candidates, k))
-    return finds.selectExpr(f"id AS {row_id}", "posexplode(finds) AS (place, find)").selectExpr(
-        row_id, "place + 1 AS neighbor_rank", "find.neighbor_id", "find.distance"
-    )
+        found = found.union(_surplus_copies(points, candidates, k))
+    return found.selectExpr(f"id AS {row_id}", "neighbor_rank", "find.neighbor_id", "find.distance")
 
 
 def _search(points: DataFrame, size: int, k: int, allowed_misses: float) -> DataFrame:
@@ -73,32 +71,22 @@ def _search(points: DataFrame, size: int, k: int, allowed_misses: float) -> Data
     def search_home(residents: pa.Table) -> pa.Table:
         return _search_home(residents, cells, k, allowed_misses)
 
-    def search_away(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        found_ids, distances = _nearest_residents(visitors, residents, k)
-        return visitors.select(["id"]).append_column("finds", _finds(found_ids, distances))
-
+    searched = f"id bigint, vector array<double>, cell int, {_FINDS}, visits array<int>"
     at_home = materialize(
         points.withColumn("cell", home("vector"))
         .repartition(tasks, "cell")
         .groupBy("cell")
-        .applyInArrow(search_home, f"{_FINDS}, vector array<double>, cell int, visits array<int>")
-    )
-    visitors = at_home.selectExpr("id", "vector", "explode(visits) AS cell")
-    away = (
-        visitors.groupBy("cell")
-        .cogroup(at_home.select("id", "vector", "cell").groupBy("cell"))
-        .applyInArrow(search_away, _FINDS)
+        .applyInArrow(search_home, searched)
     )
-    best_first = Window.partitionBy("id").orderBy("find")
-    return (
-        at_home.select("id", "finds")
-        .union(away)
+    merged = (
+        at_home.where("size(visits) > 0")
+        .select("id", "finds")
+        .union(_search_away(at_home, k, tasks))
         .selectExpr("id", "explode(finds) AS find")
-        .withColumn("place", F.row_number().over(best_first))
-        .where(f"place <= {k}")
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list("find")).alias("finds"))
+        .withColumn("neighbor_rank", F.row_number().over(Window.partitionBy("id").orderBy("find")))
+        .where(f"neighbor_rank <= {k}")
     )
+    return _ranked(at_home.where("size(visits) = 0")).union(merged)
 
 
 def _plan_cells(points: DataFrame, size: int, tasks: int) -> Cells:
@@ -110,65 +98,72 @@ def _plan_cells(points: DataFrame, size: int, tasks: int) -> Cells:
     return Cells.fit(_matrix(sample["vector"].combine_chunks()), _SAMPLES_PER_CELL)
 
 
+def _search_away(at_home: DataFrame, k: int, tasks: int) -> DataFrame:
+    """What rows find in the cells that they visit. A much visited cell is served by many tasks."""
+
+    def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        hosts = _points(residents if len(visitors) else residents[:0])
+        found = nearest(_points(visitors), hosts, k, np.asarray(visitors["radius"]))
+        return visitors.select(["id"]).append_column("finds", _finds(*found))
+
+    radius = f"coalesce(get(finds, {k - 1}).distance, double('infinity')) AS radius"
+    visitors = at_home.selectExpr("id", "vector", radius, "explode(visits) AS cell")
+    slicing = Slicing(visitors, ["cell"], ["id"])
+    guests, hosts = (
+        side.repartition(tasks, *slicing.partition_columns).groupBy(*slicing.partition_columns)
+        for side in (slicing.assign(visitors), slicing.repeat(at_home.drop("finds", "visits")))
+    )
+    return guests.cogroup(hosts).applyInArrow(search, f"id bigint, {_FINDS}")
+
+
 def _surplus_copies(points: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """The rows that were thinned out. Their neighbours are the first copies of their own vector."""
-    first_copies = f"slice(sort_array(collect_list(struct(0D AS distance, id AS neighbor_id))), 1, {k})"
-    crowded = (
-        candidates.groupBy("vector")
-        .agg(F.expr(f"{first_copies} AS finds"), F.expr(f"max(IF(copy > {k}, id, NULL)) AS last_kept"))
-        .where("last_kept IS NOT NULL")
+    kept_copies = "sort_array(collect_list(struct(0D AS distance, id AS neighbor_id)))"
+    crowded = candidates.groupBy("vector").agg(F.expr(f"{kept_copies} AS kept"))
+    copies = salted_join(
+        points, crowded.where(f"size(kept) > {k}"), ["vector"], spread_by="id", how="inner"
     )
-    copies = salted_join(points, crowded, ["vector"], spread_by="id", how="inner")
-    return copies.where("id > last_kept").select("id", "finds")
+    surplus = copies.where(f"id > get(kept, {k}).neighbor_id")
+    return _ranked(surplus.selectExpr("id", f"slice(kept, 1, {k}) AS finds"))
+
+
+def _ranked(rows: DataFrame) -> DataFrame:
+    exploded = rows.selectExpr("id", "posexplode(finds) AS (place, find)")
+    return exploded.selectExpr("id", "find", "place + 1 AS neighbor_rank")
 
 
 def _search_home(residents: pa.Table, cells: Cells, k: int, allowed_misses: float) -> pa.Table:
     """Search one cell, and list for each of its points the other cells that it has to visit."""
     residents = residents.sort_by("id")
-    found_ids, distances = _nearest_residents(residents, residents, k)
-    points, own_cell = _matrix(residents["vector"].combine_chunks()), residents["cell"][0].as_py()
-    radii = distances[:, -1].copy()
-    if allowed_misses:
-        radii[_may_stay(cells, own_cell, points, distances, allowed_misses)] = -1.0
-    visits = [[] for _ in radii]
-    for cell, visitors in cells.within_reach(points, radii):
+    points, own_cell = _points(residents), residents["cell"][0].as_py()
+    found_ids, distances = nearest(points, points, k)
+
+    visits, clearance = [[] for _ in points.ids], np.full(len(residents), np.inf)
+    for cell, visitors, gaps in cells.within_reach(points.vectors, distances[:, -1]):
         if cell != own_cell:
+            clearance[visitors] = np.minimum(clearance[visitors], gaps)
             for index in visitors:
                 visits[index].append(cell)
+    for index in _may_stay(distances, clearance, allowed_misses):
+        visits[index] = []
     return residents.append_column("finds", _finds(found_ids, distances)).append_column(
         "visits", pa.array(visits, pa.list_(pa.int32()))
     )
 
 
-def _may_stay(
-    cells: Cells, own_cell: int, points: np.ndarray, distances: np.ndarray, allowed_misses: float
-) -> np.ndarray:
+def _may_stay(distances: np.ndarray, clearance: np.ndarray, allowed_misses: float) -> np.ndarray:
     """As many points as can skip their visits while the doubtful finds stay within the allowance.
 
-    A find is beyond doubt when no other cell comes as close to the point as the find does.
+    A find is beyond doubt when it is nearer than the ``clearance``, the distance to any other cell.
     """
-    is_doubtful = np.zeros(distances.shape, dtype=bool)
-    for place in range(distances.shape[1]):
-        for cell, visitors in cells.within_reach(points, distances[:, place]):
-            if cell != own_cell:
-                is_doubtful[visitors, place] = True
-    risk = np.where(np.isfinite(distances[:, -1]), is_doubtful.sum(axis=1), np.inf)
+    doubtful = (distances >= clearance[:, None]).sum(axis=1)
+    risk = np.where(np.isfinite(distances[:, -1]), doubtful, np.inf)
     safest_first = np.argsort(risk, kind="stable")
     return safest_first[np.cumsum(risk[safest_first]) <= allowed_misses * distances.size]
 
 
-def _nearest_residents(
-    visitors: pa.Table, residents: pa.Table, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    if visitors.num_rows == 0:
-        return np.empty((0, k), dtype=np.int64), np.empty((0, k))
-    return nearest(
-        np.asarray(visitors["id"]),
-        _matrix(visitors["vector"].combine_chunks()),
-        np.asarray(residents["id"]),
-        _matrix(residents["vector"].combine_chunks()),
-        k,
-    )
+def _points(rows: pa.Table) -> Points:
+    return Points(np.asarray(rows["id"]), _matrix(rows["vector"].combine_chunks()))
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

@@ -82,12 +82,16 @@ class Slicing:
         # Filters cannot be pushed through a generator, so they never inline the whole search.
         return rows.drop("_position").withColumn(SLICE, F.explode(F.array(SLICE)))
 
+    def repeat(self, table: DataFrame) -> DataFrame:
+        """Give each row of another table once to every slice of its key."""
+        if not self.has_cuts:
+            return table
+        slices = F.when(self.is_busy, F.sequence(*self.slice_range)).otherwise(F.lit([0]))
+        return table.withColumn(SLICE, F.explode(slices))
+
     def join(self, assigned: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
-        """Join a table with one row per key, repeating a busy key's row for each of its slices."""
-        if self.has_cuts:
-            slices = F.when(self.is_busy, F.sequence(*self.slice_range)).otherwise(F.lit([0]))
-            table = table.withColumn(SLICE, F.explode(slices))
-        return assigned.join(table, self.partition_columns, how)
+        """Join rows that have their slices to a table with one row per key."""
+        return assigned.join(self.repeat(table), self.partition_columns, how)
 
     def _sample_cuts(self, total: int) -> list[tuple[int, int, str]]:
         """Each cut as its key's hash, its rank in that key's sample and its position in JSON."""
