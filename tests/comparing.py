@@ -52,5 +52,6 @@ def _sort_key(row: tuple) -> tuple:
 
 def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12) or (isnan(found) and isnan(wanted))
+        both_nan = isnan(found) and isnan(wanted)
+        return both_nan or isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return found == wanted

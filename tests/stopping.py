@@ -18,6 +18,6 @@ def stopped_before_publishing(output: str) -> Iterator[None]:
             raise RuntimeError("stopped on purpose")
         publish(folder, manifest)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(VersionedFolder, "publish", publish_or_stop)
         yield

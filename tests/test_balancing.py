@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -30,10 +31,16 @@ def point_table(spark, ids, points):
     return small_table(spark, rows, "transaction_id bigint, x double, y double, z double")
 
 
+def two_classes(spark, legitimate, frauds):
+    return spark.range(legitimate + frauds).selectExpr(
+        "id AS transaction_id", "sin(id) AS x", f"int(id < {frauds}) AS tx_fraud"
+    )
+
+
 def assert_mostly_nearest(found, ids, points):
     places = dict(zip(ids, np.array(points, float), strict=True))
     reach = {own: distance for own, rank, _, distance in brute_force(ids, points) if rank == 5}
-    assert sorted(row[:2] for row in found) == [(own, n + 1) for own in sorted(ids) for n in range(5)]
+    assert sorted(row[:2] for row in found) == sorted(product(ids, range(1, 6)))
     assert len({(own, other) for own, _, other, _ in found if own != other}) == len(found)
     assert sorted(found) == sorted(found, key=lambda row: (row[0], row[3], row[1]))
     for own, _, other, distance in found:
@@ -120,12 +127,12 @@ def test_synthetic_rows_lie_between_true_neighbors(spark, small_data, features,
 
 
 def test_either_label_can_be_the_minority_and_layout_does_not_matter(spark):
-    rows = spark.range(40).selectExpr("id AS transaction_id", "sin(id) AS x", "int(id > 9) AS tx_fraud")
+    rows = two_classes(spark, legitimate=10, frauds=30)
     balanced = oversample(rows, neighbors=2, features=["x"]).collect()
     assert [row.tx_fraud for row in balanced if row.is_synthetic] == [0] * 20
     assert_same_rows(oversample(rows.repartition(3, "x"), neighbors=2, features=["x"]), balanced)
 
 
 def test_equal_classes_get_no_new_rows(spark):
-    rows = spark.range(12).selectExpr("id AS transaction_id", "sin(id) AS x", "int(id % 2) AS tx_fraud")
+    rows = two_classes(spark, legitimate=6, frauds=6)
     assert [row.is_synthetic for row in oversample(rows, features=["x"]).collect()] == [False] * 12

@@ -76,7 +76,7 @@ def test_a_preceding_value_is_found_across_empty_slices(frame, rows, at_any_size
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_lookup_equals_the_plain_join(spark, frame, at_any_size, how):
-    names = small_table(spark, [(7, "busy"), (150, "quiet"), (8, "idle")], "key bigint, name string")
+    names = small_table(spark, [(7, "busy"), (150, "quiet"), (8, "idle")], "key int, name string")
     result = lookup(frame, names, ["key"], spread_by="place", how=how)
     assert_same_rows(result, frame.join(names, "key", how).collect())
 

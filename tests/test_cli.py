@@ -25,13 +25,14 @@ def test_a_batch_job_takes_typed_options(spark, small_data, tmp_path, capsys):
 
 def test_a_stream_job_works_off_its_inbox(spark, small_data, tmp_path):
     write_parquet(tmp_path / "inbox/0.parquet", read_rows(small_data, "tx_feed"), FEED)
-    assert main(["follow-feed", "--inbox", f"{tmp_path}/inbox", "--output-path", f"{tmp_path}/o"]) == 0
-    assert not StoredTable(spark, f"{tmp_path}/o/transactions").read().isEmpty()
+    options = ["--inbox", f"{tmp_path}/inbox", "--output-path", f"{tmp_path}/output"]
+    assert main(["follow-feed", *options]) == 0
+    assert not StoredTable(spark, f"{tmp_path}/output/transactions").read().isEmpty()
 
 
 def test_a_named_query_can_be_stored(spark, small_data, tmp_path):
-    options = ["--name", "confusion_matrix", "--data-dir", small_data, "--output-path", str(tmp_path)]
-    assert main(["query", *options]) == 0
+    options = ["--name", "confusion_matrix", "--data-dir", small_data]
+    assert main(["query", *options, "--output-path", str(tmp_path)]) == 0
     assert StoredTable(spark, str(tmp_path)).read().where("model_name = 'live'").count() == 4
 
 

@@ -25,7 +25,8 @@ def test_quantiles_are_within_a_thousandth_of_their_rank(spark, medium_data):
     for feature, label, percent, size, estimate in estimates:
         values = sorted(features[features.tx_fraud == label][feature])
         # The two engines add in different orders, so their means differ in the last digits.
-        first, last = bisect_left(values, estimate - 1e-9) + 1, bisect_right(values, estimate + 1e-9)
+        first = bisect_left(values, estimate - 1e-9) + 1
+        last = bisect_right(values, estimate + 1e-9)
         slack = 0.001 * size + 1
         assert size == len(values) and first <= last
         assert first - slack <= size * percent / 100 <= last + slack
@@ -46,7 +47,9 @@ def test_id_counts_are_within_five_percent(spark, untidy_data):
 
 def test_id_counts_of_a_large_day_without_terminals(spark):
     rows = spark.range(300_000).selectExpr(
-        "TIMESTAMP_NTZ '2024-01-01' AS tx_datetime", "id AS customer_id", "bigint(NULL) AS terminal_id"
+        "TIMESTAMP_NTZ '2024-01-01' AS tx_datetime",
+        "id AS customer_id",
+        "bigint(NULL) AS terminal_id",
     )
     assert id_counts(rows).first()[2:] == pytest.approx((300_000, 0, 300_000, 0), rel=0.05)
 
@@ -69,7 +72,8 @@ def assert_optimal(fit, scores, labels):
     assert [residuals.mean(), (residuals * (x - x.mean()) / x.std()).mean()] == pytest.approx(
         [0, 0], abs=1e-9
     )
-    assert fit.log_loss == pytest.approx(np.logaddexp(0, (1 - 2 * labels) * margins).mean(), rel=1e-9)
+    losses = np.logaddexp(0, (1 - 2 * labels) * margins)
+    assert fit.log_loss == pytest.approx(losses.mean(), rel=1e-9)
 
 
 def test_corrections_of_logged_scores_are_optimal(spark, untidy_data):
@@ -93,7 +97,8 @@ def test_corrections_of_awkward_scores_are_optimal(spark):
         "useless": ([0.2, 0.2, 0.8, 0.8], [0, 1, 0, 1]),
     }
     rows = [(name, *row) for name in models for row in zip(*models[name], strict=True)]
-    fits = fit_corrections(small_table(spark, rows, "model_name string, score double, tx_fraud int"))
+    scores = small_table(spark, rows, "model_name string, score double, tx_fraud int")
+    fits = fit_corrections(scores)
     assert fits.count() == len(models)
     for fit in fits.collect():
         assert_optimal(fit, *models[fit.model_name])

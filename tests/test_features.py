@@ -1,4 +1,5 @@
 from datetime import date, datetime, timedelta
+from operator import attrgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tillguard.errors import InputError
 from tillguard.features.id_codes import IdCodes
 from tillguard.features.requests import with_cold_start_features
 from tillguard.features.table import build_feature_table, model_features
+from tillguard.features.windows import TIME_ORDER
 from tillguard.jobs.features import build_features
 from tillguard.plans.features import label_leak_audit
 from tillguard.plans.sampling import stratified_split
@@ -62,7 +64,7 @@ def test_given_codes_are_kept_and_unknown_ids_get_minus_one(payments):
 
 
 def test_the_job_stores_extra_columns_and_both_code_tables(spark, payments, tmp_path):
-    payments.withColumn("Card notes", F.array(F.lit(date(2020, 1, 1)))).write.parquet(f"{tmp_path}/in")
+    payments.withColumn("Card notes", F.lit([date(2020, 1, 1)])).write.parquet(f"{tmp_path}/in")
     stored = build_features(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert [row["Card notes"] for row in stored.collect()] == [[date(2020, 1, 1)]] * len(PAYMENTS)
     assert_same_rows(
@@ -99,12 +101,16 @@ def test_a_cold_request_depends_only_on_amount_and_time(spark, tmp_path):
 
 
 def test_label_leaks_equal_brute_force(spark, untidy_data, as_if_huge):
-    splits = {row.transaction_id: row.split for row in stratified_split(spark, untidy_data).collect()}
-    history = sorted(read_rows(untidy_data, "tx_history"), key=lambda row: (row[1], row[0]))
+    splits = dict(stratified_split(spark, untidy_data).drop("tx_fraud").collect())
+    history = sorted(read_rows(untidy_data, "tx_history"), key=attrgetter(*TIME_ORDER))
     expected = []
     for index, (own_id, _, _, terminal, *_) in enumerate(history):
-        past = [row for row in history[:index] if row[3] == terminal is not None]
-        frauds = [row[0] for row in past if row[5] == 1 and past[-1][1] - row[1] < timedelta(days=28)]
+        past = [row for row in history[:index] if row.terminal_id == terminal is not None]
+        frauds = [
+            row.transaction_id
+            for row in past
+            if row.tx_fraud == 1 and past[-1].tx_datetime - row.tx_datetime < timedelta(days=28)
+        ]
         seen = sum(splits[fraud] == "test" for fraud in frauds)
         split = splits[own_id]
         expected.append((own_id, split, len(frauds), seen, split == "train" and seen > 0))

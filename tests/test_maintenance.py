@@ -40,7 +40,7 @@ def mark_as_untouched(spark, history_path):
     table.replace(table.read().withColumns(dict.fromkeys(HISTORY_FEATURES, F.lit(UNTOUCHED))))
 
 
-def test_checking_a_feed_keeps_rejected_values_as_they_came(spark, untidy_data, source, path, stored):
+def test_rejected_deliveries_are_kept_as_they_came(spark, untidy_data, source, path, stored):
     ingest.check_feed(spark, source("tx_feed"), path("checked"))
     joined = f"FROM tx_feed f JOIN ({statement('validate_feed')}) v USING (delivery_id)"
     assert_matches_sql(
@@ -77,8 +77,9 @@ def test_merging_survives_a_stop_and_a_rerun(spark, untidy_data, source, path, s
 
 def test_reports_change_stored_labels_once(spark, untidy_data, source, path, stored):
     ingest.store_transactions(spark, source("tx_history"), path("table"))
-    apply = partial(ingest.apply_reports, spark, source("fraud_reports"), path("table"), path("lost"))
-    with stopped_before_publishing("lost"):
+    paths = source("fraud_reports"), path("table"), path("unmatched")
+    apply = partial(ingest.apply_reports, spark, *paths)
+    with stopped_before_publishing("unmatched"):
         apply()
     assert apply().where("is_changed").isEmpty()
     assert_matches_sql(
@@ -87,7 +88,7 @@ def test_reports_change_stored_labels_once(spark, untidy_data, source, path, sto
         untidy_data,
     )
     assert_matches_sql(
-        stored("lost").select("report_id"),
+        stored("unmatched").select("report_id"),
         "SELECT DISTINCT report_id FROM fraud_reports ANTI JOIN tx_history USING (transaction_id)",
         untidy_data,
     )
@@ -106,7 +107,8 @@ def test_a_refresh_recomputes_only_touched_keys_and_survives_a_stop(spark, path,
     features.build_history(spark, path("table"), path("history"))
     mark_as_untouched(spark, path("history"))
 
-    refresh = partial(features.refresh_history, spark, feed, path("table"), path("history"), path("q"))
+    paths = feed, path("table"), path("history"), path("quarantine")
+    refresh = partial(features.refresh_history, spark, *paths)
     with stopped_before_publishing("table"):
         refresh()
     refresh()
@@ -130,7 +132,8 @@ def test_a_backfill_replaces_only_its_dates(spark, source, path, stored):
     for dates in [(first, last), (first, last), (date(2030, 1, 1), date(2030, 1, 2))]:
         features.backfill_history(spark, source("tx_history"), path("history"), *dates)
     expected = [
-        row if first <= row.tx_datetime.date() <= last else (*row[:2], *[UNTOUCHED] * 6) for row in full
+        row if first <= row.tx_datetime.date() <= last else (*row[:2], *[UNTOUCHED] * 6)
+        for row in full
     ]
     assert_same_rows(stored("history"), expected)
 
@@ -148,7 +151,8 @@ def test_extending_codes_again_adds_nothing(spark, untidy_data, source, path):
 
 
 def test_rescoring_replaces_only_its_own_model_version(spark, source, path, stored):
-    spark.read.parquet(source("model_trees")).where("model_version = 3").write.parquet(path("older"))
+    trees = spark.read.parquet(source("model_trees"))
+    trees.where("model_version = 3").write.parquet(path("older"))
     for model in (path("older"), source("model_trees"), path("older")):
         size = scoring.rescore(spark, source("tx_history"), model, path("scores")).count()
     assert_same_rows(stored("scores").groupBy("model_version").count(), [(3, size), (7, size)])

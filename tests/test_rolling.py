@@ -1,5 +1,7 @@
 import math
+from collections import namedtuple
 from datetime import timedelta
+from operator import attrgetter
 from random import Random
 
 import numpy as np
@@ -14,7 +16,10 @@ from tillguard.operators.rolling import Timeline
 from tillguard.operators.sliding import Statistic, reduce_ranges
 from tillguard.session import small_table
 
-COLUMNS = "transaction_id bigint, shop string, tx_datetime timestamp_ntz, amount double, counts boolean"
+COLUMNS = """
+    transaction_id bigint, shop string, tx_datetime timestamp_ntz, amount double, counts boolean
+"""
+Payment = namedtuple("Payment", "id shop time amount counts")
 WEEK = timedelta(days=7)
 STATISTICS = {
     "n": Statistic("count", "amount", WEEK),
@@ -31,22 +36,20 @@ FUNCTIONS = {
 
 
 def brute_force(rows, lagged):
-    def place(row):
-        return row[2], row[4], row[0]
-
-    for row in rows:
-        timeline = [each for each in rows if each[4] and each[1] == row[1] is not None]
-        past = [each for each in timeline if place(each) < place(row) or (each is row and not lagged)]
-        if not past or not (lagged or row[4]):
-            yield row[0], *[None] * len(STATISTICS)
-            continue
-        anchor = max(each[2] for each in past)
-        usable = [each for each in past if each[3] is not None and math.isfinite(each[3])]
-        windows = (
-            FUNCTIONS[wanted.function]([each[3] for each in usable if anchor - each[2] < wanted.period])
-            for wanted in STATISTICS.values()
-        )
-        yield row[0], *windows
+    ordered = sorted(map(Payment._make, rows), key=attrgetter("time", "counts", "id"))
+    for index, row in enumerate(ordered):
+        visible = ordered[: index if lagged else index + 1]
+        past = [each for each in visible if each.counts and each.shop == row.shop is not None]
+        if past and (lagged or row.counts):
+            yield row.id, *(last_window(past, wanted) for wanted in STATISTICS.values())
+        else:
+            yield row.id, *[None] * len(STATISTICS)
+
+
+def last_window(past, statistic):
+    amounts = [each.amount for each in past if past[-1].time - each.time < statistic.period]
+    finite = [amount for amount in amounts if amount is not None and math.isfinite(amount)]
+    return FUNCTIONS[statistic.function](finite)
 
 
 @pytest.mark.parametrize("lagged", [False, True])
@@ -58,7 +61,7 @@ def test_windows_equal_brute_force(spark, at_any_size, lagged):
         for number, shop in enumerate(random.choices(shops, k=700))
         for share in [0.05 if shop == "mostly probed" else 0.8]
     ]
-    rows += [(1_000 + number, "no values", random_time(random), None, True) for number in range(300)]
+    rows += [(number, "no values", random_time(random), None, True) for number in range(700, 1_000)]
     frame = small_table(spark, rows, COLUMNS)
     timeline = Timeline(frame, ["shop"], STATISTICS, is_member="counts", row_count=200)
     result = timeline.with_previous_window(frame) if lagged else timeline.with_own_window(frame)
@@ -75,7 +78,7 @@ def test_a_burst_at_one_instant_enters_in_id_order_and_exits_together(spark, as_
 
 def test_a_huge_amount_leaves_nothing_behind(spark):
     amounts = [1e300, 0.1, 0.0]
-    rows = [(week, "shop", START + week * WEEK, amount, True) for week, amount in enumerate(amounts)]
+    rows = [(n, "shop", START + n * WEEK, amount, True) for n, amount in enumerate(amounts)]
     result = rolling_summary(small_table(spark, rows, COLUMNS), "shop", "amount", WEEK, "paid")
     assert [row.paid_sum for row in sorted(result.collect())] == amounts
 

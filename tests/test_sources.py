@@ -56,7 +56,7 @@ def pickle_folder(tmp_path):
     return str(folder)
 
 
-def test_a_folder_of_pickles_becomes_one_numbered_table(spark, pickle_folder, tmp_path, at_any_size):
+def test_pickles_become_one_numbered_table(spark, pickle_folder, tmp_path, at_any_size):
     for _ in range(2):
         rows = ingest.ingest_pickles(spark, pickle_folder, f"{tmp_path}/out", trusted=True)
     assert sorted(rows.collect()) == [
@@ -85,8 +85,8 @@ def test_the_sample_pickles_equal_their_concatenation(spark, medium_data):
     for name, content in sorted(read_rows(medium_data, "batch_files")):
         if name.endswith(".pkl") and "/" not in name:
             with suppress(pickle.UnpicklingError, EOFError):
-                frame = pd.read_pickle(io.BytesIO(content)).rename(columns=str.lower)
-                frames.append(frame.astype(object).assign(file_name=name, file_row=range(len(frame))))
+                frame = pd.read_pickle(io.BytesIO(content)).rename(columns=str.lower).astype(object)
+                frames.append(frame.assign(file_name=name, file_row=range(len(frame))))
     result = ingest_pickled_batches(spark, medium_data)
     expected = pd.concat(frames, ignore_index=True)[result.columns[1:]]
     expected["tx_datetime"] = pd.to_datetime(expected["tx_datetime"], format="ISO8601")

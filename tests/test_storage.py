@@ -5,9 +5,16 @@ from pyspark.errors import PySparkException
 
 from tests.comparing import assert_same_rows
 from tillguard.errors import InputError, SetupError
-from tillguard.session import small_table
+from tillguard.session import concurrently, small_table
 from tillguard.storage import stored_table
-from tillguard.storage.scratch import CHECKPOINT_DIR, scratch_folder, shared_folder, stage_table
+from tillguard.storage.files import Location
+from tillguard.storage.scratch import (
+    CHECKPOINT_DIR,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+    stage_table,
+)
 from tillguard.storage.stored_table import StoredTable
 from tillguard.storage.versions import VersionedFolder
 
@@ -38,13 +45,15 @@ def test_changes_apply_in_order(table, rows):
 
 def test_a_reader_is_not_disturbed_by_a_replacement(table, rows):
     before = table().replace(rows(("old", 1))).read()
-    assert table().replace(before.selectExpr("'new' AS note", "id")).read().collect() == [("new", 1)]
-    assert before.collect() == [("old", 1)]
+    table().replace(before.selectExpr("'new' AS note", "id"))
+    assert (before.collect(), table().read().collect()) == ([("old", 1)], [("new", 1)])
+    (unused,) = table().unused_folders()
+    assert all(unused in file for file in before.inputFiles())
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, rows):
     table().replace(rows(("kept", 1)))
-    failing = spark.range(8).selectExpr("IF(id < 7, 'x', raise_error('stop')) AS note", "int(id) AS id")
+    failing = spark.range(8).selectExpr("IF(id < 7, 'x', raise_error('stop')) AS note", "id")
     with pytest.raises(PySparkException):
         table().replace(failing)
     assert table().read().collect() == [("kept", 1)]
@@ -82,3 +91,12 @@ def test_scratch_data_goes_to_the_shared_folder(spark, rows):
     shared = spark.conf.get(CHECKPOINT_DIR, None) or shared_folder(spark)
     assert shared in scratch_folder(spark, "label") != scratch_folder(spark, "label")
     assert all(shared in file for file in stage_table(rows(("a", 1))).inputFiles())
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    before = scratch_folder(spark, "before")
+    with scratch_scope():
+        (inside,) = concurrently(spark, lambda: scratch_folder(spark, "inside"))
+    after = scratch_folder(spark, "after")
+    remaining = [path for path in (before, inside, after) if Location(spark, path).exists()]
+    assert remaining == [before, after]

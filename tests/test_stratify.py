@@ -7,11 +7,14 @@ from tillguard.plans import sampling
 
 
 def labelled(spark, size, frauds):
-    return spark.range(size).selectExpr("3 * id AS transaction_id", f"int(id < {frauds}) AS tx_fraud")
+    return spark.range(size).selectExpr(
+        "3 * id AS transaction_id", f"int(id < {frauds}) AS tx_fraud"
+    )
 
 
 def sizes(rows, part):
-    return {(label, name): size for label, name, size in rows.groupBy("tx_fraud", part).count().collect()}
+    counts = rows.groupBy("tx_fraud", part).count().collect()
+    return {(label, name): size for label, name, size in counts}
 
 
 def held_out(split):

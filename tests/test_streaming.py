@@ -1,9 +1,10 @@
-"""Streams whose rows arrive in any order, with copies in different batches, and which are stopped."""
+"""Streams that are stopped, and whose rows and their copies arrive in any order."""
 
 import math
 import re
 from datetime import timedelta
 from functools import partial
+from operator import attrgetter
 from statistics import fmean
 
 import pytest
@@ -22,7 +23,7 @@ from tillguard.streaming import features, ingest, monitoring, scoring
 
 @pytest.fixture
 def run_with_a_stop(spark, untidy_data, tmp_path):
-    """Delivers alternate rows in two batches, and stops the second just before it writes a table."""
+    """Delivers alternate rows in two batches, stopping the second before it writes a table."""
 
     def run(job, sources, stop_at, result):
         inboxes = [f"{tmp_path}/{name}" for name in sources]
@@ -61,10 +62,11 @@ def test_reports_match_once_whichever_side_comes_first(run_with_a_stop, untidy_d
 
 def test_late_transactions_correct_earlier_features(run_with_a_stop, untidy_data):
     history = run_with_a_stop(features.follow_history, ["tx_history"], "history", "history")
-    assert_matches_sql(history.drop("tx_datetime"), statement("stream_history_features"), untidy_data)
+    expected = statement("stream_history_features")
+    assert_matches_sql(history.drop("tx_datetime"), expected, untidy_data)
 
 
-def test_pruning_old_payments_does_not_change_the_snapshot(run_with_a_stop, untidy_data, monkeypatch):
+def test_pruning_does_not_change_the_snapshot(run_with_a_stop, untidy_data, monkeypatch):
     monkeypatch.setattr(features, "PRUNE_EVERY_BATCHES", 1)
     snapshot = run_with_a_stop(features.follow_snapshot, ["tx_history"], "snapshot", "snapshot")
     assert_matches_sql(snapshot, statement("feature_snapshot"), untidy_data)
@@ -75,7 +77,7 @@ def test_scores_count_once_across_batches(run_with_a_stop, untidy_data):
     assert_matches_sql(metrics, statement("stream_rolling_metrics"), untidy_data)
 
 
-def test_retried_requests_are_answered_once(spark, run_with_a_stop, untidy_data, published, tmp_path):
+def test_retries_are_answered_once(spark, run_with_a_stop, untidy_data, published, tmp_path):
     publish_snapshot(spark, table_path(untidy_data, "tx_history"), f"{tmp_path}/snapshot")
     job = partial(scoring.answer_from_snapshot, snapshot_path=f"{tmp_path}/snapshot", **published)
     verdicts = run_with_a_stop(job, ["scoring_requests"], "untimed", "verdicts")
@@ -88,38 +90,45 @@ def live_features(request, history, reports):
 
     def window(id_text, prefix, column, days):
         named = re.fullmatch(rf"{prefix}(0|[1-9][0-9]*)", id_text or "")
-        past = [row for row in history if named and row[column] == int(named[1]) and row[1] < asked_at]
-        latest = max((row[1] for row in past), default=None)
-        return [row for row in past if latest - row[1] < timedelta(days=days)]
+        own = [row for row in history if named and row[column] == int(named[1])]
+        past = [row for row in own if row.tx_datetime < asked_at]
+        latest = max((row.tx_datetime for row in past), default=None)
+        return [row for row in past if latest - row.tx_datetime < timedelta(days=days)]
 
     def amounts(rows):
-        return [row[4] for row in rows if row[4] is not None and math.isfinite(row[4])]
+        given = [row.tx_amount for row in rows if row.tx_amount is not None]
+        return list(filter(math.isfinite, given))
 
     standing = {
-        transaction_id: verdict
-        for _, transaction_id, reported_at, verdict in sorted(reports, key=lambda row: (row[2], row[0]))
-        if verdict is not None and reported_at < asked_at
+        report.transaction_id: report.verdict
+        for report in sorted(reports, key=attrgetter("reported_at", "report_id"))
+        if report.verdict is not None and report.reported_at < asked_at
     }
-    spent, taken = amounts(window(customer, "C_", 2, 7)), amounts(window(terminal, "T_", 3, 7))
+    spent = amounts(window(customer, "C_", "customer_id", 7))
+    taken = amounts(window(terminal, "T_", "terminal_id", 7))
+    recent = window(terminal, "T_", "terminal_id", 28)
     return (
         fmean(spent or [0]),
         fmean(taken or [0]),
         float(len(spent)),
         max(spent, default=0.0),
         min(spent, default=0.0),
-        float(sum(standing.get(row[0], 0) for row in window(terminal, "T_", 3, 28))),
+        float(sum(standing.get(row.transaction_id, 0) for row in recent)),
     )
 
 
-def test_live_requests_see_what_has_arrived_and_nothing_later(run_with_a_stop, untidy_data, published):
+def test_live_requests_see_only_what_has_arrived(run_with_a_stop, untidy_data, published):
     sources = ["scoring_requests", "tx_history", "fraud_reports"]
     requests, history, reports = (read_rows(untidy_data, name) for name in sources)
-    first_batch = {row[0]: (row, history[::2], reports[::2]) for row in requests[::2]}
-    answered_with = {row[0]: (row, history, reports) for row in requests} | first_batch
-    expected = [(key, *live_features(*known)) for key, known in answered_with.items() if known[0][1]]
-
-    verdicts = run_with_a_stop(partial(scoring.answer_live, **published), sources, "reports", "verdicts")
-    assert_same_rows(verdicts.select("request_id", *HISTORY_FEATURES), expected)
+    expected = {}
+    for batch, known in enumerate([(history[::2], reports[::2]), (history, reports)]):
+        for request in requests[batch::2]:
+            if request.tx_datetime and request.request_id not in expected:
+                expected[request.request_id] = (request.request_id, *live_features(request, *known))
+
+    job = partial(scoring.answer_live, **published)
+    verdicts = run_with_a_stop(job, sources, "reports", "verdicts")
+    assert_same_rows(verdicts.select("request_id", *HISTORY_FEATURES), expected.values())
     assert verdicts.where("is_flagged <> (fraud_probability > 0.5)").isEmpty()
 
 

@@ -7,6 +7,7 @@ from math import ceil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.stopping import stopped_before_publishing
@@ -70,10 +71,20 @@ def test_training_counts_every_stage_and_finds_held_out_frauds(spark, medium_dat
     assert report.tn + report.fp + report.fn + report.tp == report.test_rows
     assert report.fn + report.tp == report.test_frauds
     assert report.recall >= 0.35 and report.precision >= 0.1
-    assert_same_rows(trained.holdout, split.where("split = 'test'").select("transaction_id").collect())
+    test_ids = split.where("split = 'test'").select("transaction_id")
+    assert_same_rows(trained.holdout, test_ids.collect())
 
 
-def test_a_reloaded_model_repeats_its_figures_even_after_new_rows(spark, source, model_path, tmp_path):
+def test_a_planted_rule_is_learned_from_untidy_rows(spark, untidy_data, tmp_path):
+    large_amount = "IF(tx_fraud IS NULL, NULL, int(tx_amount BETWEEN 240 AND 1e6))"
+    planted = table(spark, untidy_data, "tx_history").withColumn("tx_fraud", F.expr(large_amount))
+    planted.write.parquet(f"{tmp_path}/planted")
+    report = models.train(spark, f"{tmp_path}/planted", f"{tmp_path}/model", 0.3, trees=3).first()
+    assert report.test_rows == ceil(0.3 * report.loaded_rows)
+    assert report.recall >= 0.9 and report.precision >= 0.7
+
+
+def test_reloading_repeats_the_figures_even_after_new_rows(spark, source, model_path, tmp_path):
     history = spark.read.parquet(source("tx_history"))
     newcomers = history.where("customer_id > 0 AND terminal_id > 0").selectExpr(
         "-transaction_id", "tx_datetime", "-customer_id", "-terminal_id", *history.columns[4:]
@@ -81,8 +92,9 @@ def test_a_reloaded_model_repeats_its_figures_even_after_new_rows(spark, source,
     history.union(newcomers).write.parquet(f"{tmp_path}/grown")
     files_before = {file: file.stat().st_mtime for file in Path(model_path).rglob("*")}
 
-    stages = {row[0]: row[1:] for row in models.evaluate(spark, f"{tmp_path}/grown", model_path).collect()}
-    assert stages["reloaded"] == stages["trained"]
+    reloaded, original = sorted(models.evaluate(spark, f"{tmp_path}/grown", model_path).collect())
+    assert (reloaded.stage, original.stage) == ("reloaded", "trained")
+    assert reloaded[1:] == original[1:]
     assert {file: file.stat().st_mtime for file in Path(model_path).rglob("*")} == files_before
 
 
@@ -133,7 +145,8 @@ def test_exported_trees_give_the_same_probabilities(spark, model_path, trained,
 
 
 def test_importances_are_ranked_shares(spark, trained):
-    ranked = experiments.rank_features(spark, trained.classifier).orderBy("importance_rank").collect()
+    ranking = experiments.rank_features(spark, trained.classifier)
+    ranked = ranking.orderBy("importance_rank").collect()
     shares = [row.importance for row in ranked]
     assert sum(shares) == pytest.approx(1) and shares == sorted(shares, reverse=True)
     assert sorted(row.slot for row in ranked) == list(range(11))

@@ -50,4 +50,5 @@ def test_ratios_describe_the_fraud_class_and_are_zero_without_flags(spark):
 
     sizes = [size for _, _, size in cells]
     assert measured(verdicts) == pytest.approx((*sizes, 0.5446, 0.8208, 0.6548), abs=5e-5)
-    assert measured(verdicts.withColumn("is_flagged", F.lit(False))) == (347_895, 0, 2_936, 0, 0, 0, 0)
+    never_flagged = verdicts.withColumn("is_flagged", F.lit(False))
+    assert measured(never_flagged) == (347_895, 0, 2_936, 0, 0, 0, 0)

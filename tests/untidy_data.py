@@ -13,6 +13,7 @@ from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import Row
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,9 +31,9 @@ def write_parquet(path: Path | str, rows: Iterable[Sequence], schema: StructType
     return str(path)
 
 
-def read_rows(data_dir: str, name: str) -> list[tuple]:
+def read_rows(data_dir: str, name: str) -> list[Row]:
     table = pq.read_table(table_path(data_dir, name), columns=TABLES[name].names)
-    return [tuple(row.values()) for row in table.to_pylist()]
+    return [Row(**row) for row in table.to_pylist()]
 
 
 def write_untidy_folder(folder: Path, seed: int = 1) -> str:
@@ -100,7 +101,8 @@ def _time_text(random: Random) -> str | None:
     time = random_time(random)
     broken = [None, "", "2024-02-30 10:00:00", "0000-01-01 00:00:00", "2024-03-01 24:00:00"]
     broken += ["2024-03-01 10:00:60", "2024-03-01", f"{time}Z", f"{time}\n", f"\t{time}"]
-    return random.choice([str(time), str(time), time.isoformat(), f" {time}  ", random.choice(broken)])
+    valid = [str(time), str(time), time.isoformat(), f" {time}  "]
+    return random.choice([*valid, random.choice(broken)])
 
 
 def _delivery(random: Random, number: int, history: list[tuple]) -> tuple:
@@ -121,8 +123,8 @@ def _delivery(random: Random, number: int, history: list[tuple]) -> tuple:
 
 def _id_text(random: Random, prefix: str, busy: int) -> str | None:
     key = _key(random, busy)
-    misspelt = ["", f"{prefix.lower()}{key}", f" {prefix}{key}", f"{prefix}0{key}", f"{prefix}{key}\n"]
-    misspelt += [f"Ｃ_{key}", f"\U0001d402_{key}", prefix + "9" * 1_200]
+    misspelt = ["", f"{prefix.lower()}{key}", f" {prefix}{key}", f"{prefix}0{key}"]
+    misspelt += [f"{prefix}{key}\n", f"Ｃ_{key}", f"\U0001d402_{key}", prefix + "9" * 1_200]
     if key is None:
         return None
     return random.choice(misspelt) if random.random() < 0.15 else f"{prefix}{key}"

@@ -132,7 +132,7 @@ def _optimize(counts: DataFrame, fits: dict[str, _Fit]) -> None:
             return
         for sums in _newton_sums(counts, trials):
             fits[sums.model_name].update(sums)
-    raise InputError(f"The scores of {', '.join(trials)} separate the classes too well to be fitted.")
+    raise InputError(f"The scores of {', '.join(trials)} separate the classes too well to fit.")
 
 
 def _newton_sums(counts: DataFrame, trials: dict[str, list[float]]) -> list[Row]:

@@ -34,7 +34,9 @@ def profile(features: DataFrame) -> DataFrame:
     )
 
 
-def quantiles(features: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)) -> DataFrame:
+def quantiles(
+    features: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
+) -> DataFrame:
     """Each feature's percentiles by class, from sketches that err by under 0.1% of the rows."""
     shares = ", ".join(f"{percent / 100}D" for percent in percents)
     sketch = f"approx_percentile(value, array({shares}), {_SKETCH_ACCURACY})"
@@ -50,7 +52,7 @@ def quantiles(features: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75,
 
 
 def fraud_rates(features: DataFrame) -> DataFrame:
-    """The fraud rate at each weekday, hour, activity and recent-fraud count, and of large amounts."""
+    """The fraud rate by weekday, hour, activity and recent-fraud count, and of large amounts."""
     values = features.selectExpr(
         LABEL,
         *(f"bigint({name}) AS {name}" for name in _COUNTED_FEATURES),
@@ -116,8 +118,8 @@ def _baseline_edges(monthly: DataFrame) -> dict[int, list[float]]:
         .count()
     )
     ranks = (-(-step * size // _DRIFT_BINS) for step in range(1, _DRIFT_BINS))
-    holds_rank = " OR ".join(f"{rank} BETWEEN last_rank - count + 1 AND last_rank" for rank in ranks)
-    ranked = running_totals(counts, ["slot"], ["value"], {"last_rank": "count"})
+    holds_rank = " OR ".join(f"{rank} BETWEEN so_far - count + 1 AND so_far" for rank in ranks)
+    ranked = running_totals(counts, ["slot"], ["value"], {"so_far": "count"})
     for slot, value in ranked.where(holds_rank).select("slot", "value").collect():
         edges[slot].append(value)
     return edges

@@ -10,7 +10,7 @@ from tillguard.functions.values import finite
 _PAYMENT = ("tx_datetime", "customer_id", "terminal_id", "tx_amount")
 
 # 2 ** 14 registers give a standard error of 0.8%.
-_SKETCH_SIZE_LOG2 = 14
+_SKETCH_BITS = 14
 
 
 def batch_totals(loaded: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def id_counts(transactions: DataFrame) -> DataFrame:
     """
     daily = transactions.groupBy(F.to_date("tx_datetime").alias("tx_date")).agg(
         F.expr("count(*) AS transactions"),
-        *(F.hll_sketch_agg(kind.id_column, _SKETCH_SIZE_LOG2).alias(kind.name) for kind in KEY_KINDS),
+        *(F.hll_sketch_agg(kind.id_column, _SKETCH_BITS).alias(kind.name) for kind in KEY_KINDS),
     )
 
     def distinct_ids(days_back: int | str) -> str:

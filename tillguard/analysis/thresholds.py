@@ -92,13 +92,14 @@ def cheapest_cutoffs(scores: DataFrame, review_cost: float = DEFAULT_REVIEW_COST
 def ranking_metrics(scores: DataFrame) -> DataFrame:
     """Each model's exact area under the ROC curve and average precision, without binning."""
     pairs_in_order = "sum(legitimate * (tp - frauds / 2))"
+    all_pairs = "double(sum(frauds)) * sum(legitimate)"
     return (
         _curve(_counts_by_score(scores))
         .groupBy("model_name")
         .agg(
             F.expr("sum(frauds + legitimate) AS transactions"),
             F.expr("sum(frauds) AS frauds"),
-            F.expr(f"try_divide({pairs_in_order}, double(sum(frauds)) * sum(legitimate)) AS roc_auc"),
+            F.expr(f"try_divide({pairs_in_order}, {all_pairs}) AS roc_auc"),
             F.expr("try_divide(sum(frauds * (tp / (tp + fp))), sum(frauds)) AS average_precision"),
         )
     )

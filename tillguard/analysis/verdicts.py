@@ -79,9 +79,8 @@ def review_queue(scores: DataFrame, length: int = 25) -> DataFrame:
 
     Spark applies the limit in every task before the last shuffle, so a day is never gathered whole.
     """
-    by_suspicion = Window.partitionBy("model_name", "tx_date").orderBy(
-        F.desc("top_score"), "customer_id"
-    )
+    day, the_rest = ("model_name", "tx_date"), "* EXCEPT (model_name, tx_date)"
+    by_suspicion = Window.partitionBy(*day).orderBy(F.desc("top_score"), "customer_id")
     return (
         scores.where("customer_id IS NOT NULL")
         .groupBy("model_name", F.to_date("tx_datetime").alias("tx_date"), "customer_id")
@@ -91,9 +90,8 @@ def review_queue(scores: DataFrame, length: int = 25) -> DataFrame:
             F.expr("count_if(is_flagged) AS flagged_rows"),
             F.expr(f"bool_or({LABEL} = 1) AS had_fraud"),
         )
-        .withColumn("queue_rank", F.row_number().over(by_suspicion))
+        .select(*day, F.row_number().over(by_suspicion).alias("queue_rank"), F.expr(the_rest))
         .where(F.col("queue_rank") <= length)
-        .selectExpr("model_name", "tx_date", "queue_rank", "* EXCEPT (model_name, tx_date, queue_rank)")
     )
 
 

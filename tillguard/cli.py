@@ -20,7 +20,9 @@ from tillguard.streaming.monitoring import follow_metrics
 from tillguard.streaming.scoring import answer_cold, answer_from_snapshot, answer_live
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> DataFrame:
+def query(
+    spark: SparkSession, name: str, data_dir: str, output_path: str | None = None
+) -> DataFrame:
     """Run a named query over a data folder, and store its result if an output path is given."""
     queries = named_queries()
     if name not in queries:
@@ -34,6 +36,11 @@ def compact(spark: SparkSession, table_path: str) -> DataFrame:
     return StoredTable(spark, table_path).compact().read()
 
 
+def unused_folders(spark: SparkSession, table_path: str) -> list[str]:
+    """List the folders of a stored table that its current version no longer needs."""
+    return StoredTable(spark, table_path).unused_folders()
+
+
 COMMANDS = (
     ingest.ingest_pickles,
     ingest.load_batches,
@@ -52,6 +59,7 @@ COMMANDS = (
     models.train,
     models.evaluate,
     models.evaluate_imported,
+    models.export_trees,
     models.retrain,
     scoring.score,
     scoring.score_with_history,
@@ -66,6 +74,7 @@ COMMANDS = (
     answer_live,
     query,
     compact,
+    unused_folders,
 )
 
 _OPTION_TYPES = {date: date.fromisoformat, int | None: int, str | None: str}
@@ -82,8 +91,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    else:
+    elif isinstance(result, DataFrame):
         result.show(truncate=False)
+    else:
+        sys.stdout.writelines(f"{line}\n" for line in result)
     return 0
 
 

@@ -110,7 +110,7 @@ def of_kind(kind: KeyKind, value: str, name: str) -> Column:
 
 
 def _keyed(rows: DataFrame, kind: KeyKind) -> DataFrame:
-    """Rows without an id travel with id 0, whose code they share, but take no part in its history."""
+    """Rows without an id travel with id 0, whose code they share, but stay out of its history."""
     return rows.withColumn("_key", id_or_zero(rows, kind))
 
 

@@ -29,7 +29,7 @@ class IdCodes:
         def table(kind: KeyKind) -> DataFrame:
             return number_rows(_distinct_ids(rows, kind), ["key_id"], "code")
 
-        return cls._for_each_kind(rows.sparkSession, table)
+        return cls._per_kind(rows.sparkSession, table)
 
     @classmethod
     def for_training(cls, transactions: DataFrame) -> "IdCodes":
@@ -48,7 +48,7 @@ class IdCodes:
             )
             return number_rows(first_rows, ["first_row"], "code").drop("first_row")
 
-        return cls._for_each_kind(transactions.sparkSession, table)
+        return cls._per_kind(transactions.sparkSession, table)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "IdCodes":
@@ -66,11 +66,11 @@ class IdCodes:
             new_codes = number_rows(new_ids, ["key_id"], "code", start=saved.count())
             return stored.append(new_codes).read()
 
-        return cls._for_each_kind(spark, table)
+        return cls._per_kind(spark, table)
 
     def save(self, spark: SparkSession, path: str) -> "IdCodes":
         """Store both tables under ``path``, replacing older ones, and return the stored codes."""
-        return self._for_each_kind(
+        return self._per_kind(
             spark, lambda kind: _stored(spark, path, kind).replace(self.tables[kind]).read()
         )
 
@@ -93,7 +93,7 @@ class IdCodes:
         return reduce(DataFrame.union, tables)
 
     @classmethod
-    def _for_each_kind(cls, spark: SparkSession, table: Callable[[KeyKind], DataFrame]) -> "IdCodes":
+    def _per_kind(cls, spark: SparkSession, table: Callable[[KeyKind], DataFrame]) -> "IdCodes":
         tables = concurrently(spark, *(partial(table, kind) for kind in KEY_KINDS))
         return cls(dict(zip(KEY_KINDS, tables, strict=True)))
 

@@ -85,9 +85,9 @@ def _reported_changes(transactions: DataFrame, reports: DataFrame) -> DataFrame:
     changes = verdict_changes(reports).selectExpr(
         "transaction_id AS id", "0 AS by_label", "change AS by_report", "reported_at"
     )
-    outline = reports.withColumnRenamed("transaction_id", "id")
+    payments, outline = _payments(transactions), reports.withColumnRenamed("transaction_id", "id")
     return salted_join(
-        changes, _payments(transactions), ["id"], spread_by="reported_at", how="inner", outline=outline
+        changes, payments, ["id"], spread_by="reported_at", how="inner", outline=outline
     )
 
 
@@ -116,7 +116,7 @@ def _spans(transactions: DataFrame, changes: DataFrame) -> DataFrame:
     """The stretch of the timeline over which each change counts.
 
     It starts once both the payment and the report are past. A history is anchored at the previous
-    payment, so it ends only after the first payment that comes a full period later, if there is one.
+    payment, so it ends only after the first payment that comes a full period later, if any.
     """
     paid = "struct(at, phase, id)"
     reported = f"struct(reported_at AS at, {_REPORTS} AS phase, id)"

@@ -28,7 +28,7 @@ def snapshot(payments: DataFrame) -> DataFrame:
 
 
 def recent_payments(payments: DataFrame) -> DataFrame:
-    """The payments that can still count towards a snapshot, with their key's ``last_tx_datetime``."""
+    """The payments that can still count in a snapshot, with their key's ``last_tx_datetime``."""
     last_times = materialize(
         payments.groupBy(*KEY).agg(F.expr("max(tx_datetime) AS last_tx_datetime"))
     )

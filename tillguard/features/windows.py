@@ -17,7 +17,7 @@ TIME_ORDER = ("tx_datetime", "transaction_id")
 def rolling_summary(
     transactions: DataFrame, key: str, value: str, period: timedelta, prefix: str
 ) -> DataFrame:
-    """Add ``<prefix>_count``, ``_sum``, ``_mean``, ``_min`` and ``_max`` of a column's finite values.
+    """Add ``<prefix>_count``, ``_sum``, ``_mean``, ``_min`` and ``_max`` of the finite values.
 
     They cover the row itself and its key's earlier rows that are less than ``period`` older. All
     are null for a null key, and all but the count are null for a window without values.

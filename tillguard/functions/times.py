@@ -40,7 +40,7 @@ def micros_between(earlier: str, later: str) -> Column:
 
 
 def period_start(time: str, length: timedelta) -> Column:
-    """Tile time into periods of ``length`` and give the start of this one, in epoch microseconds."""
+    """Tile time into periods of ``length``, and give this one's start in epoch microseconds."""
     at = micros_between(_EPOCH, time)
     return at - F.pmod(at, F.lit(micros(length)))
 

@@ -60,7 +60,7 @@ class TreeEnsemble:
 
         @F.arrow_udf("double")
         def margin(*columns: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([self.margins(part) for part in feature_blocks(columns)]))
+            return pa.array(np.hstack([self.margins(part) for part in feature_blocks(columns)]))
 
         return rows.withColumn("fraud_probability", sigmoid(margin(*FEATURES)))
 

@@ -87,11 +87,13 @@ def nearest(
     infinite distance. The others are cut into small blocks, of which a point skips all that lie
     beyond its k-th nearest so far.
     """
+    best_ids = np.full((len(points.ids), k), _NO_ID)
+    best = np.broadcast_to(np.reshape(radii, (-1, 1)), best_ids.shape).copy()
+    if not len(points.ids):
+        return best_ids, best
     others = others[np.argsort(others.ids)]
     layout = Cells.fit(others.vectors, _BLOCK_POINTS)
     blocks = {number: others[own] for number, own in _by_cell(layout.homes(others.vectors))}
-    best_ids = np.full((len(points.ids), k), _NO_ID)
-    best = np.broadcast_to(np.reshape(radii, (-1, 1)), best_ids.shape).copy()
 
     def compare(block: Points, visitors: np.ndarray) -> None:
         vectors = points.vectors[visitors]

@@ -7,7 +7,7 @@
 """
 
 from collections.abc import Sequence
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,6 @@ from tillguard.operators.slicing import Slicing
 from tillguard.storage.scratch import materialize
 
 _MIN_CELL_POINTS = 128
-_COMFORTABLE_CELL_POINTS = 250_000
 _MAX_CELLS = 32_768
 _SAMPLES_PER_CELL = 32
 
@@ -62,7 +61,7 @@ def nearest_neighbors(
 
 def _search(points: DataFrame, size: int, k: int, allowed_misses: float) -> DataFrame:
     tasks = settings.shuffle_partitions(points.sparkSession)
-    cells = _plan_cells(points, size, tasks)
+    cells = _plan_cells(points, size)
 
     @F.arrow_udf("int")
     def home(vectors: pa.Array) -> pa.Array:
@@ -89,10 +88,12 @@ def _search(points: DataFrame, size: int, k: int, allowed_misses: float) -> Data
     return _ranked(at_home.where("size(visits) = 0")).union(merged)
 
 
-def _plan_cells(points: DataFrame, size: int, tasks: int) -> Cells:
-    """Fit cells to a sample, whose size ``_MAX_CELLS`` bounds however many points there are."""
-    even_share = min(ceil(size / (2 * tasks)), _COMFORTABLE_CELL_POINTS)
-    cell_points = max(even_share, _MIN_CELL_POINTS, ceil(size / _MAX_CELLS))
+def _plan_cells(points: DataFrame, size: int) -> Cells:
+    """Fit cells to a sample, whose size ``_MAX_CELLS`` bounds however many points there are.
+
+    Cells grow in both size and number with the data, and depend on nothing but the data.
+    """
+    cell_points = max(8 * isqrt(size), _MIN_CELL_POINTS, ceil(size / _MAX_CELLS))
     stride = cell_points // _SAMPLES_PER_CELL
     sample = points.where(f"xxhash64(id) % {stride} = 0").select("vector").toArrow()
     return Cells.fit(_matrix(sample["vector"].combine_chunks()), _SAMPLES_PER_CELL)
@@ -102,8 +103,7 @@ def _search_away(at_home: DataFrame, k: int, tasks: int) -> DataFrame:
     """What rows find in the cells that they visit. A much visited cell is served by many tasks."""
 
     def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        hosts = _points(residents if len(visitors) else residents[:0])
-        found = nearest(_points(visitors), hosts, k, np.asarray(visitors["radius"]))
+        found = nearest(_points(visitors), _points(residents), k, np.asarray(visitors["radius"]))
         return visitors.select(["id"]).append_column("finds", _finds(*found))
 
     radius = f"coalesce(get(finds, {k - 1}).distance, double('infinity')) AS radius"

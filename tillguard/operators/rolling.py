@@ -21,7 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
+from tillguard.errors import InputError
 from tillguard.functions.times import interval_sql
 from tillguard.operators import sliding
 from tillguard.operators.slicing import SLICE, Slicing
@@ -51,6 +53,8 @@ class Timeline:
         row_id: str = "transaction_id",
         row_count: int | None = None,
     ):
+        if outline.select(time).schema[0].dataType != TimestampNTZType():
+            raise InputError(f"{time} must be a timestamp_ntz, so that every day has 24 hours.")
         self._key, self._time, self._statistics = list(key), time, dict(statistics)
         conditions = [f"({is_member})", *(f"{name} IS NOT NULL" for name in key)]
         self._is_member = F.expr(" AND ".join(conditions))

@@ -30,7 +30,7 @@ class Slicing:
 
     The cuts come from a sample, but they decide only where a row is processed, never a result.
     ``settings.MAX_BUSY_KEYS`` bounds their number whatever the size of the table. They are
-    constants of the plan, so a task that is run again after a failure gives each row the same slice.
+    constants of the plan, so a task that is run again after a failure finds the same slices.
     """
 
     def __init__(
@@ -40,7 +40,7 @@ class Slicing:
         order: Sequence[str],
         row_count: int | None = None,
     ):
-        """Sample ``rows`` for keys that are too large. A rough ``row_count`` saves counting them."""
+        """Sample ``rows`` for busy keys. A rough ``row_count`` saves counting the rows."""
         self.key, self.order = list(key), list(order)
         self._rows = rows
         self._key_hash = f"xxhash64({', '.join(key)})"
@@ -71,7 +71,7 @@ class Slicing:
         return F.get(borders, place - 1).cast("int"), F.get(borders, place).cast("int")
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Give each row its slice, by a binary search that is unrolled to stay in generated code."""
+        """Give each row its slice, by a binary search, unrolled to stay in generated code."""
         if not self.has_cuts:
             return rows
         rows = rows.withColumns(
@@ -87,7 +87,9 @@ class Slicing:
         if not self.has_cuts:
             return table
         slices = F.when(self.is_busy, F.sequence(*self.slice_range)).otherwise(F.lit([0]))
-        return table.withColumn(SLICE, F.explode(slices))
+        # Equal keys hash alike only if they have the same type.
+        keys = {name: F.col(name).try_cast(self._rows.schema[name].dataType) for name in self.key}
+        return table.withColumns(keys).withColumn(SLICE, F.explode(slices))
 
     def join(self, assigned: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
         """Join rows that have their slices to a table with one row per key."""
@@ -101,11 +103,12 @@ class Slicing:
         slice_rows = ceil(busy_rows / _SLICES_PER_SHARE)
         stride = ceil(slice_rows / _SAMPLES_PER_SLICE)
         in_order = Window.partitionBy(*self.key).orderBy(*self.order)
+        position = F.to_json(F.expr(self._position), _EXACT_TIMES)
         found = (
             self._rows.where(f"xxhash64({', '.join([*self.key, *self.order])}) % {stride} = 0")
             .withColumn("_rank", F.row_number().over(in_order))
             .where(f"_rank % {ceil(slice_rows / stride)} = 0")
-            .select(F.expr(self._key_hash), "_rank", F.to_json(F.expr(self._position), _EXACT_TIMES))
+            .select(F.expr(self._key_hash), "_rank", position)
             .collect()
         )
         per_key = Counter(key_hash for key_hash, _, _ in found)

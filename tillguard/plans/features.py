@@ -31,7 +31,9 @@ def rolling_time_window(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = table(spark, data_dir, "tx_history").select(
         "transaction_id", "terminal_id", "tx_datetime", "tx_amount"
     )
-    rolled = windows.rolling_summary(payments, "terminal_id", "tx_amount", timedelta(days=28), "amount")
+    rolled = windows.rolling_summary(
+        payments, key="terminal_id", value="tx_amount", period=timedelta(days=28), prefix="amount"
+    )
     statistics = (f"amount_{name}" for name in ("count", "sum", "mean", "min", "max"))
     return rolled.select("transaction_id", "terminal_id", *statistics)
 
@@ -53,7 +55,7 @@ def encode_sorted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct request with its text ids replaced by their ranks; a null id has no code."""
     asked = table(spark, data_dir, "scoring_requests")
     codes = IdCodes.in_sorted_order(asked).save(spark, scratch_folder(spark, "codes"))
-    coded = codes.encode(asked.dropDuplicates(["request_id"]), "request_id", missing=None)
+    coded = codes.encode(asked.distinct(), "request_id", missing=None)
     return coded.select("request_id", *_CODES)
 
 
@@ -111,7 +113,7 @@ def cold_start_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model input of each distinct, timed request, from the history before its own time."""
     history = table(spark, data_dir, "tx_history")
-    asked = requests.timed(table(spark, data_dir, "scoring_requests")).dropDuplicates(["request_id"])
+    asked = requests.timed_once(table(spark, data_dir, "scoring_requests"))
     codes = IdCodes.for_training(history)
     features = requests.point_in_time_features(asked, payments_by_key(history), codes)
     return features.select("request_id", *FEATURES)

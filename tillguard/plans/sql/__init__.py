@@ -11,4 +11,5 @@ from string import Template
 def statement(name: str) -> str:
     """The complete statement ``name``, over views that are named after the tables."""
     template = Template(files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
-    return template.substitute({part: f"(\n{statement(part)})" for part in template.get_identifiers()})
+    subqueries = {part: f"(\n{statement(part)})" for part in template.get_identifiers()}
+    return template.substitute(subqueries)

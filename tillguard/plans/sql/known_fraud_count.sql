@@ -1,6 +1,7 @@
 WITH payments AS (SELECT * FROM $keyed_payments WHERE key_kind = 'terminal'),
 histories AS (
-    SELECT own.transaction_id, own.tx_datetime, earlier.transaction_id AS earlier_id, earlier.is_fraud
+    SELECT own.transaction_id, own.tx_datetime,
+           earlier.transaction_id AS earlier_id, earlier.is_fraud
     FROM payments own
     JOIN payments earlier USING (key_id)
     WHERE earlier.place < own.place AND earlier.tx_datetime > own.previous_at - INTERVAL 28 DAY

@@ -5,7 +5,8 @@ trees AS (
 ),
 margins AS (
     SELECT row_key, model_version, place::INT AS trees_used,
-           sum(leaves.leaf_value) OVER (PARTITION BY row_key, model_version ORDER BY place) AS margin,
+           sum(leaves.leaf_value) OVER (PARTITION BY row_key, model_version ORDER BY place)
+               AS margin,
            margin > 0 AS is_flagged
     FROM $reached_leaves leaves JOIN trees USING (tree_id)
 )

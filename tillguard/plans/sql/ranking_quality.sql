@@ -12,6 +12,7 @@ sizes AS (
     FROM scores
     GROUP BY ALL
 )
-SELECT model_name, transactions, frauds, avg(beaten) AS roc_auc, avg(fraud_share) AS average_precision
+SELECT model_name, transactions, frauds,
+       avg(beaten) AS roc_auc, avg(fraud_share) AS average_precision
 FROM sizes LEFT JOIN per_fraud USING (model_name)
 GROUP BY ALL

@@ -1,12 +1,13 @@
 -- The leaf that each row of model_input, told apart by row_key, reaches in each of the trees.
--- The walk down to a leaf narrows the range of each slot; a row reaches the leaf whose ranges hold it.
+-- The walk down to a leaf narrows the range of each slot. The ranges decide which rows reach it.
 WITH RECURSIVE walk AS (
     SELECT tree_id, 1 AS node,
            repeat(['-infinity'::DOUBLE], 11) AS above, repeat(['infinity'::DOUBLE], 11) AS up_to
     FROM trees
     UNION ALL
     SELECT tree_id, 1 + if(goes_left, left_child[node], right_child[node]),
-           [if(NOT goes_left AND slot = split_slot[node] + 1, greatest(bound, threshold[node]), bound)
+           [if(NOT goes_left AND slot = split_slot[node] + 1,
+               greatest(bound, threshold[node]), bound)
             FOR bound, slot IN above],
            [if(goes_left AND slot = split_slot[node] + 1, least(bound, threshold[node]), bound)
             FOR bound, slot IN up_to]

@@ -78,20 +78,25 @@ def stream_score_with_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_live_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per arriving request, with the features that live history gave it."""
-    codes = scratch_folder(spark, "codes")
+    model, codes = table_path(data_dir, "model_trees"), scratch_folder(spark, "codes")
     save_codes(spark, table_path(data_dir, "tx_history"), codes)
-    job = partial(scoring.answer_live, model_path=table_path(data_dir, "model_trees"), codes_path=codes)
+    job = partial(scoring.answer_live, model_path=model, codes_path=codes)
     sources = ["scoring_requests", "tx_history", "fraud_reports"]
     return _replayed(spark, data_dir, job, sources, "verdicts")
 
 
 def _replayed(
-    spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], sources: list[str], result: str
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[..., StreamingQuery],
+    sources: list[str],
+    result: str,
 ) -> DataFrame:
     """Run a job, whose first arguments are one inbox per source, and read its table ``result``."""
     work = scratch_folder(spark, "stream")
     recordings = [
-        Recording(table(spark, data_dir, name), _ARRIVAL[name], f"{work}/{name}") for name in sources
+        Recording(table(spark, data_dir, name), _ARRIVAL[name], f"{work}/{name}")
+        for name in sources
     ]
     inboxes = [recording.inbox for recording in recordings]
     replay(partial(job, spark, *inboxes, output_path=f"{work}/output"), *recordings)

@@ -47,7 +47,7 @@ def balancing_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_and_promote(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)
 ) -> DataFrame:
-    """A retrained model against the newest tree model on the latest rows, and which is published."""
+    """A retrained model against the newest tree model, and which of them is published."""
     return jobs.retrain(
         spark,
         input_path=table_path(data_dir, "tx_history"),

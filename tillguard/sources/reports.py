@@ -54,7 +54,7 @@ def match_reports(
 
 
 def verdict_changes(reports: DataFrame) -> DataFrame:
-    """The moments at which a transaction becomes (``change`` 1) or stops being (-1) a known fraud."""
+    """The times when a transaction becomes (``change`` 1) or stops being (-1) a known fraud."""
     standing = (
         _decided(reports)
         .groupBy("transaction_id", "reported_at")

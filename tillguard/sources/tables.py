@@ -15,10 +15,12 @@ from tillguard.storage.files import Location
 from tillguard.storage.stored_table import StoredTable
 
 # The stored types, besides itself, that each declared type can be read from without loss.
+# A time with a zone is read as its wall-clock time in UTC.
 _READABLE_FROM = {
     "int": {"tinyint", "smallint"},
     "bigint": {"tinyint", "smallint", "int"},
     "double": {"float"},
+    "timestamp_ntz": {"timestamp"},
 }
 
 

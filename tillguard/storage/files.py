@@ -11,23 +11,25 @@ class Location:
     """A path on HDFS, an object store or a mounted disk, opened with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._text = path
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = path
+        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        return self._system.exists(self._path)
+        return self._system.exists(self._handle)
 
     def is_folder(self) -> bool:
-        return self._system.isDirectory(self._path)
+        return self._system.isDirectory(self._handle)
 
     def address(self) -> str:
         """The path in full, with its scheme and host."""
-        return self._system.makeQualified(self._path).toString()
+        return self._system.makeQualified(self._handle).toString()
+
+    def child_names(self) -> list[str]:
+        return [child.getPath().getName() for child in self._system.listStatus(self._handle)]
 
     def read_text(self) -> str:
-        stream = self._system.open(self._path)
+        stream = self._system.open(self._handle)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -35,19 +37,24 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create the file so that a reader sees all of it or nothing. It must not exist yet."""
-        draft = self._path.suffix(f".{uuid4().hex}.draft")
+        draft = self._handle.suffix(f".{uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft, self._path):
-            raise SetupError(f"Another job wrote {self._text} first; run one writer at a time.")
-
-    def new_temporary_folder(self, label: str) -> str:
-        """Create a uniquely named sub-folder that is removed when the application ends."""
-        path = f"{self._text.rstrip('/')}/{label}-{uuid4().hex}"
-        folder = Location(self._spark, path)._path
-        self._system.mkdirs(folder)
-        self._system.deleteOnExit(folder)
-        return path
+        if self.exists() or not self._system.rename(draft, self._handle):
+            raise SetupError(f"Another job wrote {self.path} first; run one writer at a time.")
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
+        self._system.mkdirs(self._handle)
+        self._system.deleteOnExit(self._handle)
+
+    def remove(self) -> None:
+        self._system.delete(self._handle, True)
+        self._system.cancelDeleteOnExit(self._handle)

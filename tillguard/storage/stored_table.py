@@ -12,6 +12,8 @@ from tillguard.errors import InputError
 from tillguard.operators.latest import latest_per_key
 from tillguard.storage.versions import VersionedFolder
 
+# Beyond either number a table is compacted, so that reading it stays cheap.
+_MAX_PARTS = 256
 _MAX_OVERRIDING_PARTS = 16
 
 
@@ -35,12 +37,10 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. The result is not affected by later changes."""
-        if not self.exists():
-            raise InputError(f"No table is stored at {self._folder.path}.")
         table = None
         for (key, condition), run in groupby(self._parts, _overrides):
-            parts = list(run)
-            rows = self._newest(parts, key) if key else self._scan(parts[-1:] if condition else parts)
+            parts = list(run)[-1:] if condition else list(run)
+            rows = self._newest(parts, key) if key else self._scan(parts)
             if table is None:
                 table = rows
                 continue
@@ -66,15 +66,22 @@ class StoredTable:
         return self._add(rows, batch_id, key=list(key))
 
     def replace_where(self, rows: DataFrame, condition: str) -> "StoredTable":
-        """Replace exactly the rows that meet the SQL ``condition``, even if none take their place."""
+        """Replace exactly the rows that meet the SQL ``condition``, even if none replace them."""
         return self._add(rows.where(condition), None, condition=condition)
 
     def compact(self) -> "StoredTable":
         """Rewrite the table as a single Parquet folder."""
         return self.replace(self.read())
 
+    def unused_folders(self) -> list[str]:
+        """What older versions and stopped runs have left. It can go once no job is running."""
+        in_use = {part["folder"] for part in self._parts}
+        return sorted(map(self._folder.resolve, set(self._folder.data_names()) - in_use))
+
     @property
     def _parts(self) -> list[dict]:
+        if not self.exists():
+            raise InputError(f"No table is stored at {self._folder.path}.")
         return self._folder.manifest["parts"]
 
     @property
@@ -94,7 +101,8 @@ class StoredTable:
         part = self._write(rows.to(self._schema)) | overrides
         self._publish([*self._parts, part], self._schema, batch_id)
         overriding = sum(any(_overrides(part)) for part in self._parts)
-        return self.compact() if overriding > _MAX_OVERRIDING_PARTS else self
+        is_fragmented = overriding > _MAX_OVERRIDING_PARTS or len(self._parts) > _MAX_PARTS
+        return self.compact() if is_fragmented else self
 
     def _write(self, rows: DataFrame) -> dict:
         name = self._folder.new_name()

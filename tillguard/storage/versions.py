@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from tillguard.storage.files import Location
 
+_DATA_PREFIX = "data-"
+
 
 class VersionedFolder:
     """An output folder, as of its newest manifest when it was opened. One writer at a time."""
@@ -29,11 +31,16 @@ class VersionedFolder:
     @staticmethod
     def new_name() -> str:
         """A name for a sub-folder that no other attempt uses."""
-        return f"data-{uuid4().hex}"
+        return f"{_DATA_PREFIX}{uuid4().hex}"
 
     def resolve(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def data_names(self) -> list[str]:
+        """The sub-folders of all versions and attempts."""
+        children = Location(self._spark, self.path).child_names()
+        return [name for name in children if name.startswith(_DATA_PREFIX)]
+
     def publish(self, manifest: dict) -> None:
         """Make ``manifest`` the newest. This fails if another writer has published meanwhile."""
         self._manifest_file(self._versions).create_text(json.dumps(manifest, indent=1))

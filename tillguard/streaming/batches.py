@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillguard.errors import InputError
 from tillguard.storage.files import Location
-from tillguard.storage.scratch import materialize
+from tillguard.storage.scratch import materialize, scratch_scope
 from tillguard.storage.stored_table import StoredTable
 
 
@@ -75,7 +75,8 @@ def for_each_batch(
     """Start or resume the stream, calling ``handle`` on each micro-batch."""
 
     def run(rows: DataFrame, number: int) -> None:
-        handle(MicroBatch(rows, number, output_path))
+        with scratch_scope():
+            handle(MicroBatch(rows, number, output_path))
 
     writer = stream.writeStream.foreachBatch(run)
     if every_seconds is None:

@@ -47,7 +47,7 @@ def _update_history(batch: MicroBatch) -> None:
 
 
 def _update_snapshot(batch: MicroBatch) -> None:
-    """Measure the batch's keys again. Payments that are out of reach for good are pruned at times."""
+    """Measure the batch's keys again, and now and then prune payments that are out of reach."""
     arrivals = payments_by_key(batch.rows)
     recent, keys = concurrently(
         batch.spark,

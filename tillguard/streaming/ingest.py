@@ -18,7 +18,8 @@ def follow_feed(
 
     A delivery that arrives after a newer one changes nothing, so arrival order does not matter.
     """
-    return for_each_batch(arriving(spark, inbox, FEED), _merge_deliveries, output_path, every_seconds)
+    stream = arriving(spark, inbox, FEED)
+    return for_each_batch(stream, _merge_deliveries, output_path, every_seconds)
 
 
 def follow_reports(
@@ -41,9 +42,10 @@ def _merge_deliveries(batch: MicroBatch) -> None:
     winners, table = feed.winning_deliveries(checked), batch.table("transactions")
     if table.exists():
         delivery = F.struct(*feed.DELIVERY_ORDER)
-        rivals = table.read().join(winners, "transaction_id", "left_semi")
+        stored = table.read().select("transaction_id", delivery.alias("rival"))
+        rivals = stored.join(winners, "transaction_id", "left_semi")
         winners = (
-            winners.join(rivals.select("transaction_id", delivery.alias("rival")), "transaction_id", "left")
+            winners.join(rivals, "transaction_id", "left")
             .where(F.isnull("rival") | (delivery > F.col("rival")))
             .drop("rival")
         )

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,8 +21,7 @@ class Recording:
 
     def deliver(self, borders: list[str], batch: int) -> None:
         passed = [F.expr(f"int({self._clock} > TIMESTAMP_NTZ '{border}')") for border in borders]
-        own_batch: Column = sum(passed, F.lit(0))
-        self.rows.where(own_batch == batch).write.mode("append").parquet(self.inbox)
+        self.rows.where(sum(passed, F.lit(0)) == batch).write.mode("append").parquet(self.inbox)
 
     def borders(self, batches: int) -> list[str]:
         """The times that divide the rows into batches of about the same size."""
