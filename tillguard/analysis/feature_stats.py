@@ -1,9 +1,9 @@
 """Descriptions of the feature table: spread, fraud rates and drift."""
 
-from collections import defaultdict
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillguard.operators.scan import running_totals
@@ -20,7 +20,7 @@ _DRIFT_BINS = 10
 def profile(features: DataFrame) -> DataFrame:
     """Each feature's scale, spread and number of zeros, by class."""
     return (
-        _by_slot(features, FEATURES, LABEL)
+        _by_slot(features, LABEL)
         .groupBy("slot", LABEL)
         .agg(
             F.expr("count(*) AS transactions"),
@@ -41,7 +41,7 @@ def quantiles(
     shares = ", ".join(f"{percent / 100}D" for percent in percents)
     sketch = f"approx_percentile(value, array({shares}), {_SKETCH_ACCURACY})"
     return (
-        _by_slot(features, FEATURES, LABEL)
+        _by_slot(features, LABEL)
         .groupBy("slot", LABEL)
         .agg(F.expr("count(*) AS transactions"), F.expr(f"{sketch} AS estimate"))
         .withColumn("pct", F.lit(list(percents)))
@@ -82,19 +82,18 @@ def drift(features: DataFrame) -> DataFrame:
         )
     )
     edges = _baseline_edges(monthly)
-    bins = [_bin_of(name, edges[slot]) for slot, name in enumerate(FEATURES)]
-    bin_counts = F.lit([len(edges[slot]) + 1 for slot in range(len(FEATURES))])
+    bin_counts = F.lit([len(own) + 1 for own in edges])
     share = "(coalesce(sizes[bin], 0) + 0.5D) / (transactions + 0.5D * bins)"
     terms = "zip_with(shares, baseline, (p, q) -> (p - q) * ln(p / q))"
     from_first_month = Window.partitionBy("slot").orderBy("month_start")
     return (
-        _by_slot(monthly, bins, "month_start")
-        .groupBy("slot", "month_start", "value")
+        _by_slot(monthly, "month_start")
+        .groupBy("slot", "month_start", _bin_of_value(edges).alias("bin"))
         .count()
         .groupBy("slot", "month_start")
         .agg(
             F.expr("sum(count) AS transactions"),
-            F.expr("map_from_entries(collect_list(struct(value, count))) AS sizes"),
+            F.expr("map_from_entries(collect_list(struct(bin, count))) AS sizes"),
         )
         .withColumn("bins", F.get(bin_counts, "slot"))
         .withColumn("shares", F.expr(f"transform(sequence(0, bins - 1), bin -> {share})"))
@@ -105,15 +104,15 @@ def drift(features: DataFrame) -> DataFrame:
     )
 
 
-def _baseline_edges(monthly: DataFrame) -> dict[int, list[float]]:
+def _baseline_edges(monthly: DataFrame) -> list[list[float]]:
     """The distinct deciles of the first month: at most nine values for each slot."""
-    edges = defaultdict(list)
+    edges = [[] for _ in FEATURES]
     baseline = monthly.groupBy("month_start").count().orderBy("month_start").first()
     if baseline is None:
         return edges
     first_month, size = baseline
     counts = materialize(
-        _by_slot(monthly.where(F.col("month_start") == first_month), FEATURES)
+        _by_slot(monthly.where(F.col("month_start") == first_month))
         .groupBy("slot", "value")
         .count()
     )
@@ -125,13 +124,16 @@ def _baseline_edges(monthly: DataFrame) -> dict[int, list[float]]:
     return edges
 
 
-def _bin_of(feature: str, edges: list[float]) -> str:
-    return " + ".join(f"int({feature} > double('{edge!r}'))" for edge in edges) or "0"
+def _bin_of_value(edges: list[list[float]]) -> Column:
+    """How many of its slot's edges lie strictly below ``value``."""
+    all_edges = f"from_json('{json.dumps(edges)}', 'array<array<double>>')"
+    below = (f"IF(get({all_edges}[slot], {edge}) < value, 1, 0)" for edge in range(_DRIFT_BINS - 1))
+    return F.expr(" + ".join(below))
 
 
-def _by_slot(rows: DataFrame, values: Sequence[str], *kept: str) -> DataFrame:
+def _by_slot(features: DataFrame, *kept: str) -> DataFrame:
     """One row per ``slot`` and ``value``. Slots are much cheaper to group by than names."""
-    return rows.selectExpr(*kept, f"posexplode(array({', '.join(values)})) AS (slot, value)")
+    return features.selectExpr(*kept, f"posexplode(array({', '.join(FEATURES)})) AS (slot, value)")
 
 
 def _name_slots(rows: DataFrame) -> DataFrame:

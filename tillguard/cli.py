@@ -13,6 +13,7 @@ from tillguard.errors import InputError, TillguardError
 from tillguard.jobs import features, ingest, models, scoring
 from tillguard.plans.catalog import named_queries
 from tillguard.session import build_session
+from tillguard.storage.scratch import scratch_folder
 from tillguard.storage.stored_table import StoredTable
 from tillguard.streaming.features import follow_history, follow_snapshot
 from tillguard.streaming.ingest import follow_feed, follow_reports
@@ -85,7 +86,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(argv))
     job = options.pop("job")
     try:
-        result = job(build_session(f"tillguard {_dashed(job.__name__)}"), **options)
+        spark = build_session(f"tillguard {_dashed(job.__name__)}")
+        # Checkpoints in a scratch folder of the shared one are removed when the run ends.
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+        result = job(spark, **options)
     except TillguardError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

@@ -73,6 +73,9 @@ KEY_KINDS = (CUSTOMER, TERMINAL)
 
 def by_key(rows: DataFrame) -> DataFrame:
     """Each row twice, with ``key_kind`` and ``key_id`` in place of its two ids."""
-    keys = ", ".join(f"'{kind.name}', {kind.id_column}" for kind in KEY_KINDS)
-    stacked = F.expr(f"stack({len(KEY_KINDS)}, {keys}) AS (key_kind, key_id)")
-    return rows.select("*", stacked).drop(*(kind.id_column for kind in KEY_KINDS))
+    ids = " ".join(f"WHEN '{kind.name}' THEN {kind.id_column}" for kind in KEY_KINDS)
+    return (
+        rows.withColumn("key_kind", F.explode(F.lit([kind.name for kind in KEY_KINDS])))
+        .withColumn("key_id", F.expr(f"CASE key_kind {ids} END"))
+        .drop(*(kind.id_column for kind in KEY_KINDS))
+    )

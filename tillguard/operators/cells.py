@@ -39,6 +39,11 @@ class Cells:
 
         return divide(points)
 
+    @property
+    def size(self) -> int:
+        """The number of cells."""
+        return sum(half.size for half in self.halves) or 1
+
     def homes(self, points: np.ndarray) -> np.ndarray:
         """The number of the cell that each point lies in."""
         found = np.full(len(points), self.number or 0, dtype=np.int32)

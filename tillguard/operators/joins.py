@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from tillguard import settings
 from tillguard.operators.slicing import SLICE, Slicing
@@ -49,11 +49,19 @@ def salted_join(
 
 
 def measured_bytes(table: DataFrame) -> int:
-    """The uncompressed size of a table of scalars, text and arrays of numbers."""
-    parts = [f"{_WORD_BYTES * (len(table.columns) + 1)}L"]
-    for field in table.schema:
+    """The uncompressed size of a table of scalars, text, structs and arrays of numbers."""
+    row_bytes = _struct_bytes("", table.schema)
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+
+def _struct_bytes(prefix: str, fields: StructType) -> str:
+    parts = [f"{_WORD_BYTES * (len(fields) + 1)}L"]
+    for field in fields:
+        column = f"{prefix}`{field.name}`"
         if isinstance(field.dataType, StringType | BinaryType):
-            parts.append(f"coalesce(octet_length({field.name}), 0)")
+            parts.append(f"coalesce(octet_length({column}), 0)")
         elif isinstance(field.dataType, ArrayType):
-            parts.append(f"coalesce(array_size({field.name}), 0) * {_WORD_BYTES}L")
-    return table.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0]
+            parts.append(f"coalesce(array_size({column}), 0) * {_WORD_BYTES}L")
+        elif isinstance(field.dataType, StructType):
+            parts.append(_struct_bytes(f"{column}.", field.dataType))
+    return " + ".join(parts)

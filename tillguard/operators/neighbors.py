@@ -60,8 +60,9 @@ def nearest_neighbors(
 
 
 def _search(points: DataFrame, size: int, k: int, allowed_misses: float) -> DataFrame:
-    tasks = settings.shuffle_partitions(points.sparkSession)
     cells = _plan_cells(points, size)
+    # Searching is costly per byte, so the number of tasks is fixed where Spark would merge them.
+    tasks = min(cells.size, settings.shuffle_partitions(points.sparkSession))
 
     @F.arrow_udf("int")
     def home(vectors: pa.Array) -> pa.Array:

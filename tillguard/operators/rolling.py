@@ -61,8 +61,8 @@ class Timeline:
         self._outline = outline.withColumn(IS_MEMBER, self._is_member)
 
         event_count = 2 * (outline.count() if row_count is None else row_count)
-        events = self._exits(self._outline, and_entries=True)
-        self._slicing = Slicing(events, key, [time, IS_MEMBER, row_id], event_count)
+        events, order = self._exits(self._outline, and_entries=True), [time, IS_MEMBER, row_id]
+        self._slicing = Slicing(events, key, order, row_count=event_count, row_id=row_id)
         self._context = self._find_context() if self._slicing.has_cuts else None
 
     def with_own_window(self, rows: DataFrame) -> DataFrame:

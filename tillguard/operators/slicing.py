@@ -38,14 +38,20 @@ class Slicing:
         rows: DataFrame,
         key: Sequence[str],
         order: Sequence[str],
+        *,
         row_count: int | None = None,
+        row_id: str | None = None,
     ):
-        """Sample ``rows`` for busy keys. A rough ``row_count`` saves counting the rows."""
+        """Sample ``rows`` for busy keys.
+
+        A rough ``row_count`` saves counting the rows, and a ``row_id`` is cheaper to sample by.
+        """
         self.key, self.order = list(key), list(order)
         self._rows = rows
         self._key_hash = f"xxhash64({', '.join(key)})"
         self._position = f"struct({self._key_hash} AS _key_hash, {', '.join(order)})"
-        found = sorted(self._sample_cuts(rows.count() if row_count is None else row_count))
+        total = rows.count() if row_count is None else row_count
+        found = sorted(self._sample_cuts(total, row_id or ", ".join([*key, *order])))
         self._cuts = [cut for _, _, cut in found]
         self._cuts_per_key = Counter(key_hash for key_hash, _, _ in found)
 
@@ -95,7 +101,7 @@ class Slicing:
         """Join rows that have their slices to a table with one row per key."""
         return assigned.join(self.repeat(table), self.partition_columns, how)
 
-    def _sample_cuts(self, total: int) -> list[tuple[int, int, str]]:
+    def _sample_cuts(self, total: int, sampled_by: str) -> list[tuple[int, int, str]]:
         """Each cut as its key's hash, its rank in that key's sample and its position in JSON."""
         busy_rows = settings.busy_rows(self._rows.sparkSession, total)
         if total <= busy_rows:
@@ -105,7 +111,7 @@ class Slicing:
         in_order = Window.partitionBy(*self.key).orderBy(*self.order)
         position = F.to_json(F.expr(self._position), _EXACT_TIMES)
         found = (
-            self._rows.where(f"xxhash64({', '.join([*self.key, *self.order])}) % {stride} = 0")
+            self._rows.where(f"xxhash64({sampled_by}) % {stride} = 0")
             .withColumn("_rank", F.row_number().over(in_order))
             .where(f"_rank % {ceil(slice_rows / stride)} = 0")
             .select(F.expr(self._key_hash), "_rank", position)

@@ -7,6 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillguard.operators.joins import lookup
 from tillguard.operators.neighbors import nearest_neighbors
 from tillguard.operators.numbering import number_rows
 from tillguard.operators.stratify import DEFAULT_SEED
@@ -62,7 +63,7 @@ def oversample(
         f"{random_bits} / {2**_MANTISSA_BITS}D AS gap",
     )
     types = dict(rows.dtypes)
-    synthetic = draws.join(pairs, "pair", "left").selectExpr(
+    synthetic = lookup(draws, pairs, ["pair"], spread_by="row_id").selectExpr(
         "true AS is_synthetic",
         "row_id",
         "base_id",

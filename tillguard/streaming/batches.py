@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -44,15 +44,24 @@ class MicroBatch:
         return self.rows.where(f"{name} IS NOT NULL").select(f"{name}.*")
 
     def unseen(self, rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
-        """One of ``rows`` for each key that the table ``name`` does not hold yet."""
+        """One of ``rows`` for each key that the table ``name`` does not hold yet.
+
+        The last column of the key should be an id that tends to rise with time.
+        """
         fresh, table = rows.dropDuplicates(key), self.table(name)
         if table.exists():
+            nearby = table.read().where(F.col(key[-1]).between(*value_range(rows, key[-1])))
             # Narrowing the table to the batch first lets Spark broadcast a small batch.
-            seen = table.read().join(fresh, list(key), "left_semi")
-            fresh = fresh.join(seen, list(key), "left_anti")
+            fresh = fresh.join(nearby.join(fresh, list(key), "left_semi"), list(key), "left_anti")
         return materialize(fresh.select(*rows.columns))
 
 
+def value_range(rows: DataFrame, column: str) -> list[Column]:
+    """A column's least and greatest value as constants, by which a Parquet scan can skip data."""
+    ends = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
+    return [F.lit(end).cast(rows.schema[column].dataType) for end in ends]
+
+
 def arriving(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that arrive in ``inbox``, as a stream."""
     if not Location(spark, inbox).is_folder():

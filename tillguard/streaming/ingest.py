@@ -1,14 +1,20 @@
 """Streams that keep transactions and labels current."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillguard.schema import FEED, REPORTS, TRANSACTIONS
 from tillguard.session import concurrently
 from tillguard.sources import feed
-from tillguard.sources.reports import match_reports
-from tillguard.streaming.batches import MicroBatch, arriving, for_each_batch, interleave
+from tillguard.sources.reports import REPORTING_PERIOD, match_reports
+from tillguard.streaming.batches import (
+    MicroBatch,
+    arriving,
+    for_each_batch,
+    interleave,
+    value_range,
+)
 
 
 def follow_feed(
@@ -62,13 +68,22 @@ def _match_arrivals(batch: MicroBatch) -> None:
     The reports are stored last, so a repeated batch still finds the same ones to be new.
     """
     new_payments = batch.part("transactions").drop("tx_amount", "tx_fraud")
-    payments, new_reports = concurrently(
+    payments, new_reports, paid, reported = concurrently(
         batch.spark,
         lambda: batch.append("payments", new_payments).read(),
         lambda: batch.unseen(batch.part("reports"), "reports", ["report_id"]),
+        lambda: value_range(new_payments, "tx_datetime"),
+        lambda: value_range(batch.part("reports"), "reported_at"),
     )
-    matches = match_reports(new_reports, payments)
-    if (earlier_reports := batch.table("reports")).exists():
-        matches = matches.union(match_reports(earlier_reports.read(), new_payments))
+    matches = match_reports(new_reports, _near(payments, "tx_datetime", *reported))
+    if (stored := batch.table("reports")).exists():
+        earlier_reports = _near(stored.read(), "reported_at", *paid)
+        matches = matches.union(match_reports(earlier_reports, new_payments))
     batch.append("matches", matches)
     batch.append("reports", new_reports)
+
+
+def _near(stored: DataFrame, time: str, first: Column, last: Column) -> DataFrame:
+    """The stored rows that are close enough in time to match something in the batch."""
+    period = F.lit(REPORTING_PERIOD)
+    return stored.where(F.col(time).between(first - period, last + period))
