@@ -4,7 +4,7 @@ from operator import attrgetter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.untidy_data import read_rows, write_parquet
 from tillguard.errors import InputError
 from tillguard.features.id_codes import IdCodes
@@ -12,8 +12,10 @@ from tillguard.features.requests import with_cold_start_features
 from tillguard.features.table import build_feature_table, model_features
 from tillguard.features.windows import TIME_ORDER
 from tillguard.jobs.features import build_features
+from tillguard.plans.data_folder import table
 from tillguard.plans.features import label_leak_audit
 from tillguard.plans.sampling import stratified_split
+from tillguard.plans.sql import statement
 from tillguard.schema import FEATURES, REQUESTS, TRANSACTIONS
 
 # Made-up payments, each with the features it should get.
@@ -90,6 +92,16 @@ def test_the_table_is_shuffled_once_per_key_even_without_broadcasts(payments, co
     assert plan.count("FileScan") == 1 and "SinglePartition" not in plan
 
 
+def test_adaptive_skew_handling_never_splits_a_timeline(spark, untidy_data, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", True)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 100)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 100)
+    features = model_features(table(spark, untidy_data, "tx_history").repartition(4))
+    assert_matches_sql(features, statement("transaction_features"), untidy_data)
+
+
 def test_a_cold_request_depends_only_on_amount_and_time(spark, tmp_path):
     monday = datetime(2024, 1, 15, 14, 30)
     rows = [(1, monday, 250.0, "C_1", "T_100"), (2, monday, 250.0, "", None)]

@@ -68,6 +68,12 @@ def test_a_repeated_batch_is_skipped_even_after_compaction(table, rows, monkeypa
     assert len({Path(file).parent for file in table().read().inputFiles()}) == 1
 
 
+def test_a_stream_that_lost_its_checkpoint_is_stopped(table, rows):
+    table().append(rows(("a", 1)), batch_id=5)
+    with pytest.raises(SetupError, match="checkpoint"):
+        table().append(rows(("b", 2)), batch_id=0)
+
+
 def test_a_second_writer_cannot_undo_the_first(table, rows):
     first, second = table(), table()
     first.append(rows(("first", 1)))

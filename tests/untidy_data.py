@@ -102,7 +102,8 @@ def _time_text(random: Random) -> str | None:
     broken = [None, "", "2024-02-30 10:00:00", "0000-01-01 00:00:00", "2024-03-01 24:00:00"]
     broken += ["2024-03-01 10:00:60", "2024-03-01", f"{time}Z", f"{time}\n", f"\t{time}"]
     valid = [str(time), str(time), time.isoformat(), f" {time}  "]
-    return random.choice([*valid, random.choice(broken)])
+    remote = ["0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-31T23:59:59.999999"]
+    return random.choice([*valid, random.choice(broken + remote)])
 
 
 def _delivery(random: Random, number: int, history: list[tuple]) -> tuple:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillguard.features.history import of_kind
-from tillguard.features.keys import CUSTOMER, KEY_KINDS, TERMINAL
+from tillguard.features.keys import CUSTOMER, KEY_KINDS, TERMINAL, of_kind
 from tillguard.functions.values import finite
 
 _PAYMENT = ("tx_datetime", "customer_id", "terminal_id", "tx_amount")

@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 
 from tillguard.errors import InputError
 from tillguard.features.id_codes import UNKNOWN_CODE, IdCodes, id_or_zero
-from tillguard.features.keys import CUSTOMER, KEY, KEY_KINDS, STATISTICS, TERMINAL, KeyKind, by_key
+from tillguard.features.keys import (
+    CUSTOMER,
+    KEY,
+    KEY_KINDS,
+    STATISTICS,
+    TERMINAL,
+    KeyKind,
+    by_key,
+    of_kind,
+)
 from tillguard.functions.values import binary_label
 from tillguard.operators.rolling import Timeline
 from tillguard.schema import LABEL, TRANSACTIONS
@@ -27,7 +36,7 @@ class History:
     """The customer and terminal timelines of a table of transactions."""
 
     def __init__(self, transactions: DataFrame):
-        size = count_checked(transactions)
+        size = _count_checked(transactions)
         self._rows = transactions.withColumn(LABEL, binary_label())
         self._timelines = concurrently(
             transactions.sparkSession, *(partial(self._timeline, kind, size) for kind in _PASSES)
@@ -66,18 +75,6 @@ class History:
         )
 
 
-def count_checked(transactions: DataFrame) -> int:
-    """Count the transactions, failing if a column is absent or a row cannot be put in order."""
-    require_columns(transactions, TRANSACTIONS, "the transactions")
-    size, *filled = transactions.selectExpr(
-        "count(*)", "count(tx_datetime)", "count(transaction_id)"
-    ).first()
-    for column, present in zip(("tx_datetime", "transaction_id"), filled, strict=True):
-        if present < size:
-            raise InputError(f"{column} is missing in {size - present} of {size} transactions.")
-    return size
-
-
 def payments_by_key(transactions: DataFrame) -> DataFrame:
     """Each transaction once for each key that it has, with a 0/1 label."""
     labelled = transactions.select(*TRANSACTIONS.names).withColumn(LABEL, binary_label())
@@ -104,9 +101,16 @@ def features_from_measures() -> list[Column]:
     ]
 
 
-def of_kind(kind: KeyKind, value: str, name: str) -> Column:
-    """An aggregate that takes ``value`` from the one row of this kind in a group."""
-    return F.expr(f"max({value}) FILTER (WHERE key_kind = '{kind.name}') AS {name}")
+def _count_checked(transactions: DataFrame) -> int:
+    """Count the transactions, failing if a column is absent or a row cannot be put in order."""
+    require_columns(transactions, TRANSACTIONS, "the transactions")
+    size, *filled = transactions.selectExpr(
+        "count(*)", "count(tx_datetime)", "count(transaction_id)"
+    ).first()
+    for column, present in zip(("tx_datetime", "transaction_id"), filled, strict=True):
+        if present < size:
+            raise InputError(f"{column} is missing in {size - present} of {size} transactions.")
+    return size
 
 
 def _keyed(rows: DataFrame, kind: KeyKind) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillguard.errors import InputError
+from tillguard.errors import InputError, SetupError
 from tillguard.operators.latest import latest_per_key
 from tillguard.storage.versions import VersionedFolder
 
@@ -20,8 +20,9 @@ _MAX_OVERRIDING_PARTS = 16
 class StoredTable:
     """A table kept as a list of Parquet folders, of which later ones can override earlier ones.
 
-    A change writes only its own rows, so its cost does not depend on the size of the table. Stream
-    jobs pass their ``batch_id``, which makes a write that is repeated after a restart do nothing.
+    A change writes only its own rows, in the table's columns, so its cost does not depend on the
+    size of the table. Stream jobs pass their ``batch_id``, which makes a write that is repeated
+    after a restart do nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -31,10 +32,6 @@ class StoredTable:
     def exists(self) -> bool:
         return self._folder.manifest is not None
 
-    def has_batch(self, batch_id: int | None) -> bool:
-        """Whether this micro-batch, or a later one, has been written."""
-        return batch_id is not None and batch_id <= self._last_batch
-
     def read(self) -> DataFrame:
         """The current rows. The result is not affected by later changes."""
         table = None
@@ -57,6 +54,7 @@ class StoredTable:
         return self
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> "StoredTable":
+        """Add ``rows`` to those that are there."""
         return self._add(rows, batch_id)
 
     def upsert(
@@ -93,8 +91,10 @@ class StoredTable:
         return self._folder.manifest["last_batch"] if self.exists() else -1
 
     def _add(self, rows: DataFrame, batch_id: int | None, **overrides: object) -> "StoredTable":
-        if self.has_batch(batch_id):
+        if batch_id == self._last_batch:
             return self
+        if batch_id is not None and batch_id < self._last_batch:
+            raise SetupError(f"{self._folder.path} is ahead of its stream. Is the checkpoint lost?")
         if not self.exists():
             self._publish([self._write(rows)], rows.schema, batch_id)
             return self
