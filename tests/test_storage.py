@@ -43,11 +43,11 @@ def test_changes_apply_in_order(table, rows):
     assert_same_rows(table().compact().read(), expected)
 
 
-def test_a_reader_is_not_disturbed_by_a_replacement(table, rows):
+def test_a_reader_is_not_disturbed_by_a_replacement(spark, table, rows, tmp_path):
     before = table().replace(rows(("old", 1))).read()
     table().replace(before.selectExpr("'new' AS note", "id"))
     assert (before.collect(), table().read().collect()) == ([("old", 1)], [("new", 1)])
-    (unused,) = table().unused_folders()
+    (unused,) = VersionedFolder(spark, f"{tmp_path}/table").unused_folders()
     assert all(unused in file for file in before.inputFiles())
 
 

@@ -15,6 +15,7 @@ from tillguard.plans.catalog import named_queries
 from tillguard.session import build_session
 from tillguard.storage.scratch import scratch_folder
 from tillguard.storage.stored_table import StoredTable
+from tillguard.storage.versions import VersionedFolder
 from tillguard.streaming.features import follow_history, follow_snapshot
 from tillguard.streaming.ingest import follow_feed, follow_reports
 from tillguard.streaming.monitoring import follow_metrics
@@ -37,9 +38,9 @@ def compact(spark: SparkSession, table_path: str) -> DataFrame:
     return StoredTable(spark, table_path).compact().read()
 
 
-def unused_folders(spark: SparkSession, table_path: str) -> list[str]:
-    """List the folders of a stored table that its current version no longer needs."""
-    return StoredTable(spark, table_path).unused_folders()
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """List the folders of a stored table or model that its current version does not need."""
+    return VersionedFolder(spark, path).unused_folders()
 
 
 COMMANDS = (

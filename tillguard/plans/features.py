@@ -113,8 +113,11 @@ def cold_start_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model input of each distinct, timed request, from the history before its own time."""
     history = table(spark, data_dir, "tx_history")
-    asked = requests.timed_once(table(spark, data_dir, "scoring_requests"))
-    codes = IdCodes.for_training(history)
+    asked, codes = concurrently(
+        spark,
+        lambda: requests.timed_once(table(spark, data_dir, "scoring_requests")),
+        lambda: IdCodes.for_training(history),
+    )
     features = requests.point_in_time_features(asked, payments_by_key(history), codes)
     return features.select("request_id", *FEATURES)
 

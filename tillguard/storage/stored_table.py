@@ -71,11 +71,6 @@ class StoredTable:
         """Rewrite the table as a single Parquet folder."""
         return self.replace(self.read())
 
-    def unused_folders(self) -> list[str]:
-        """What older versions and stopped runs have left. It can go once no job is running."""
-        in_use = {part["folder"] for part in self._parts}
-        return sorted(map(self._folder.resolve, set(self._folder.data_names()) - in_use))
-
     @property
     def _parts(self) -> list[dict]:
         if not self.exists():

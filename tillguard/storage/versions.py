@@ -12,6 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from tillguard.errors import InputError
 from tillguard.storage.files import Location
 
 _DATA_PREFIX = "data-"
@@ -36,10 +37,13 @@ class VersionedFolder:
     def resolve(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def data_names(self) -> list[str]:
-        """The sub-folders of all versions and attempts."""
-        children = Location(self._spark, self.path).child_names()
-        return [name for name in children if name.startswith(_DATA_PREFIX)]
+    def unused_folders(self) -> list[str]:
+        """What older versions and stopped runs have left. It can go once no job is running."""
+        if self.manifest is None:
+            raise InputError(f"Nothing is stored at {self.path}.")
+        names, in_use = Location(self._spark, self.path).child_names(), json.dumps(self.manifest)
+        unused = (name for name in names if name.startswith(_DATA_PREFIX) and name not in in_use)
+        return sorted(map(self.resolve, unused))
 
     def publish(self, manifest: dict) -> None:
         """Make ``manifest`` the newest. This fails if another writer has published meanwhile."""
