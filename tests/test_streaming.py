@@ -5,13 +5,14 @@ import re
 from datetime import timedelta
 from functools import partial
 from operator import attrgetter
+from pathlib import Path
 from statistics import fmean
 
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stopping import stopped_before_publishing
-from tests.untidy_data import read_rows, write_parquet
+from tests.untidy_data import START, read_rows, write_parquet
 from tillguard.errors import InputError, ModelNotFoundError
 from tillguard.jobs.features import publish_snapshot, save_codes
 from tillguard.plans.data_folder import TABLES, table_path
@@ -132,6 +133,37 @@ def test_live_requests_see_only_what_has_arrived(run_with_a_stop, untidy_data, p
     assert verdicts.where("is_flagged <> (fraud_probability > 0.5)").isEmpty()
 
 
+def test_a_running_stream_remembers_batches_without_requests(spark, published, tmp_path):
+    def hour(number):
+        return START + timedelta(hours=number)
+
+    # Made-up events at one terminal: a request, a payment with its report, and another request.
+    batches = [
+        {"scoring_requests": (1, hour(1), 9.0, "C_1", "T_1", hour(1))},
+        {"tx_history": (5, hour(2), 1, 1, 40.0, 0, None), "fraud_reports": (8, 5, hour(3), 1)},
+        {"scoring_requests": (2, hour(4), 9.0, "C_1", "T_1", hour(4))},
+    ]
+    inboxes = [tmp_path / name for name in ("scoring_requests", "tx_history", "fraud_reports")]
+    for inbox in inboxes:
+        inbox.mkdir()
+    stream = scoring.answer_live(
+        spark, *map(str, inboxes), output_path=f"{tmp_path}/output", every_seconds=1, **published
+    )
+    try:
+        for number, batch in enumerate(batches):
+            for name, row in batch.items():
+                draft = Path(write_parquet(tmp_path / "draft", [row], TABLES[name]))
+                draft.rename(tmp_path / name / f"{number}.parquet")
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    verdicts = StoredTable(spark, f"{tmp_path}/output/verdicts").read()
+    assert_same_rows(
+        verdicts.select("request_id", "cust_avg_amt_7d", "term_fraud_count_28d"),
+        [(1, 0.0, 0.0), (2, 40.0, 1.0)],
+    )
+
+
 def test_a_stream_fails_clearly_without_its_inbox_or_model(spark, tmp_path):
     with pytest.raises(InputError, match="inbox"):
         ingest.follow_feed(spark, f"{tmp_path}/nowhere", f"{tmp_path}/output")

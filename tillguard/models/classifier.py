@@ -15,7 +15,7 @@ from tillguard.storage.scratch import materialize
 
 # Boosting runs one Spark job per level of each tree, so tasks must be neither tiny nor huge.
 _MIN_ROWS_PER_TASK = 5_000
-_MAX_ROWS_PER_TASK = 2_000_000
+_MAX_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)

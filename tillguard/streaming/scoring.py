@@ -97,6 +97,8 @@ def answer_live(
             lambda: batch.append("transactions", batch.part("transactions")).read(),
             lambda: batch.append("reports", batch.part("reports")).read(),
         )
+        if batch.table("verdicts").exists() and arrived.isEmpty():
+            return
         features = _live_features(requests, transactions, reports, current_codes())
         verdicts = with_verdicts(model, features, threshold)
         _write_answers(batch, arrived, verdicts.select("request_id", *VERDICT, *FEATURES))
