@@ -76,12 +76,14 @@ def label_leaks(
 
 
 def _payments(transactions: DataFrame) -> DataFrame:
+    """Each payment's place on its terminal's timeline."""
     return transactions.selectExpr(
         "terminal_id", "tx_datetime AS at", f"{_PAYMENTS} AS phase", "transaction_id AS id"
     )
 
 
 def _reported_changes(transactions: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each change of verdict, at the place of the payment that it is about."""
     changes = verdict_changes(reports).selectExpr(
         "transaction_id AS id", "0 AS by_label", "change AS by_report", "reported_at"
     )

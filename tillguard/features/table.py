@@ -43,6 +43,11 @@ def model_features(transactions: DataFrame) -> DataFrame:
     return rows.select(*FEATURE_TABLE_COLUMNS)
 
 
+def uncoded_features(transactions: DataFrame) -> DataFrame:
+    """All features but the two id codes, which take passes of their own to make."""
+    return with_payment_features(History(transactions.select(*TRANSACTIONS.names)).features())
+
+
 def with_payment_features(payments: DataFrame) -> DataFrame:
     """Add the features that a payment has by itself: its cleaned amount and its calendar fields."""
     return payments.withColumns({"tx_amount": or_zero(finite("tx_amount")), **calendar_fields()})

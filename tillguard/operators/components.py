@@ -24,6 +24,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame, step: int) -> DataFrame:
+    """Merge nodes, solve the smaller graph of the edges that remain, and hand its answer back.
+
+    A merged node without any remaining edge is a whole component, named by this step and itself.
+    """
     renamed = edges.selectExpr("a", "b", f"xxhash64({step}, a)", f"xxhash64({step}, b)")
     stars = materialize(renamed.mapInArrow(_local_stars, "node bigint, center bigint"))
     merged = stars.groupBy("node").agg(F.expr("min(center) AS a"))
@@ -47,6 +51,7 @@ def _contract(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Resolve a task's edges, a bounded number at a time."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
@@ -66,6 +71,7 @@ def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
     )
     center = np.arange(len(names))
     ends = ends.reshape(2, -1)
+    # Hang the higher end of each edge under the lower, then point every node at its root.
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(center, ends.max(axis=0), ends.min(axis=0))
         while ((above := center[center]) != center).any():

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillguard.analysis import feature_stats, fraud_patterns, loads
-from tillguard.features.table import model_features
+from tillguard.features.table import model_features, uncoded_features
 from tillguard.plans.data_folder import table
 
 
@@ -29,7 +29,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_rate_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud rate at each value of the countable features, and of large amounts."""
-    return feature_stats.fraud_rates(_features(spark, data_dir))
+    return feature_stats.fraud_rates(uncoded_features(table(spark, data_dir, "tx_history")))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

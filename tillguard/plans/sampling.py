@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillguard.features.table import model_features
 from tillguard.functions.values import binary_label
 from tillguard.models.training import prepared_features
 from tillguard.operators import stratify
@@ -9,6 +10,8 @@ from tillguard.operators.neighbors import nearest_neighbors
 from tillguard.operators.smote import DEFAULT_NEIGHBORS, Minority, oversample
 from tillguard.plans.data_folder import table
 from tillguard.schema import FEATURES, LABEL
+from tillguard.session import concurrently
+from tillguard.storage.scratch import materialize
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,4 +37,8 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _minority_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Minority.of(prepared_features(table(spark, data_dir, "tx_history")).rows).rows
+    history = table(spark, data_dir, "tx_history").withColumn(LABEL, binary_label())
+    features, minority = concurrently(
+        spark, lambda: model_features(history), lambda: Minority.of(history)
+    )
+    return materialize(features.where(f"{LABEL} = {minority.label}"))
