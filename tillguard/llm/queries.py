@@ -3,11 +3,23 @@
 import os
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillguard.errors import SetupError
-from tillguard.llm import main_text, packing, vector_search, web_archives
+from tillguard.llm import (
+    decontamination,
+    jaccard_join,
+    language,
+    main_text,
+    packing,
+    pii,
+    quality,
+    toxicity,
+    vector_search,
+    web_archives,
+)
+from tillguard.llm.pii_patterns import KINDS
 from tillguard.plans.data_folder import table_path
 from tillguard.storage.scratch import scratch_folder
 
@@ -20,6 +32,75 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_held_out() -> Column:
+    """Marks the fifth of the documents that no model learns from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies, linked where 80% of their five-word shingles are shared."""
+    return jaccard_join.near_duplicate_groups(corpus_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, and the share of its words that are in it."""
+    docs = corpus_table(spark, data_dir, "documents")
+    model = language.train_language_model(docs.where(~is_held_out()))
+    return language.with_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", is_held_out(), F.col("language.lang").alias("lang_pred"), "language.score"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being of good quality. From 0.3 on it is predicted to be."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality.train_quality_model(docs, _training_labels(spark, data_dir, "quality"))
+    return _predictions(quality.with_quality(docs, model), threshold=0.3)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. From 0.5 on it is predicted to be."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.train_toxicity_model(docs, _training_labels(spark, data_dir, "toxic"))
+    return _predictions(toxicity.with_toxicity(docs, model), threshold=0.5)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the base spans."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    listing = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    return (
+        pii.with_pii_spans(docs, pii.train_pii_tagger(docs))
+        .withColumn("base", F.expr("filter(pii, s -> s.is_base)"))
+        .selectExpr(
+            "doc_id",
+            *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+            f"sha2({listing.format('base')}, 256) AS base_sha256",
+            f"{listing.format('pii')} AS spans",
+        )
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which they are, and the largest overlap."""
+    docs = corpus_table(spark, data_dir, "documents")
+    leaks = (
+        decontamination.find_leaks(docs, corpus_table(spark, data_dir, "benchmark"))
+        .groupBy("doc_id")
+        .agg(F.expr("array_sort(collect_set(item_id)) AS items"), F.expr("max(overlap) AS overlap"))
+    )
+    return (
+        docs.select("doc_id")
+        .join(leaks, "doc_id", "left")
+        .selectExpr(
+            "doc_id",
+            "overlap IS NOT NULL AS contaminated",
+            "coalesce(overlap, 0) AS overlap",
+            "coalesce(items, array()) AS item_ids",
+        )
+    )
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the largest inner product."""
     embeddings = corpus_table(spark, data_dir, "embeddings")
@@ -69,3 +150,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         "original.page_id AS refers_to",
     )
+
+
+def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    labels = corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out(), "score", predicted)
