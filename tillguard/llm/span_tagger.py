@@ -60,8 +60,7 @@ class SpanTagger:
 
     def _doubtful_characters(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places where a tag other than "outside" can be on the best path, and their scores."""
-        moves = self.weights["transitions"]
-        gain = (moves - moves[:, :1]).max(axis=0) + (moves - moves[:1]).max(axis=1)
+        gain = _greatest_gains(self.weights["transitions"])
         windows = np.lib.stride_tricks.sliding_window_view(symbols, _CORE + 2 * _MARGIN)[::_CORE]
         places, scores = [], []
         for first in range(0, len(windows), _WINDOWS_AT_ONCE):
@@ -202,6 +201,11 @@ def _emissions(weights: dict, hidden: np.ndarray) -> np.ndarray:
     return weights["output"] @ hidden + weights["bias"]
 
 
+def _greatest_gains(moves: np.ndarray) -> np.ndarray:
+    """The most that each tag can gain over "outside" from the transitions into it and out of it."""
+    return (moves - moves[:, [_OUTSIDE]]).max(axis=0) + (moves - moves[_OUTSIDE]).max(axis=1)
+
+
 def _lay_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts on one tape, each starting a core and a margin away from the one before it."""
     points, lengths = code_points(texts)
