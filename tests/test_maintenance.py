@@ -138,6 +138,28 @@ def test_a_backfill_replaces_only_its_dates(spark, source, path, stored):
     assert_same_rows(stored("history"), expected)
 
 
+def test_backfill_and_refresh_keep_the_other_columns_of_a_feature_table(spark, path, stored):
+    def payment(number, customer, amount):
+        return number, datetime(2024, number, 1), customer, 10, amount, 0, date(2024, number, 1)
+
+    def build(name, rows):
+        given = spark.read.parquet(write_parquet(path(f"{name}.parquet"), rows, LOADED_TRANSACTIONS))
+        given.selectExpr("*", "nullif(transaction_id, 4) AS memo").write.parquet(path(f"{name}-in"))
+        return features.build_features(spark, path(f"{name}-in"), path(name)).collect()
+
+    payments = [payment(1, 7, 5.0), payment(2, 8, None), payment(3, 7, 9.0)]
+    before, february = build("built", payments), date(2024, 2, 1)
+    features.backfill_history(spark, path("built.parquet"), path("built/features"), february, february)
+    assert_same_rows(stored("built/features"), before)
+
+    changes = [payment(1, 8, 6.0), payment(4, 7, 1.0)]
+    deliveries = [(n, paid, n, str(paid), *rest) for n, paid, *rest, _ in changes]
+    ingest.store_transactions(spark, path("built.parquet"), path("table"))
+    feed = write_parquet(path("feed"), deliveries, FEED)
+    features.refresh_history(spark, feed, path("table"), path("built/features"), path("rejected"))
+    assert_same_rows(stored("built/features"), build("rebuilt", changes + payments[1:]))
+
+
 def test_extending_codes_again_adds_nothing(spark, untidy_data, source, path):
     features.save_codes(spark, source("tx_history"), path("codes"))
     with stopped_before_publishing("terminal"):

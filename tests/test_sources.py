@@ -2,6 +2,7 @@ import io
 import pickle
 from contextlib import suppress
 from datetime import date, datetime
+from functools import partial
 
 import pandas as pd
 import pytest
@@ -13,6 +14,7 @@ from tillguard.errors import InputError
 from tillguard.jobs import ingest
 from tillguard.plans.ingest import ingest_pickled_batches
 from tillguard.schema import LOADED_TRANSACTIONS, REQUEST_LINES, REQUESTS, TRANSACTIONS
+from tillguard.sources.formatted_times import Source
 from tillguard.sources.tables import read_table
 from tillguard.storage.stored_table import StoredTable
 
@@ -71,6 +73,50 @@ def test_pickles_become_one_numbered_table(spark, pickle_folder, tmp_path, at_an
     assert_same_rows(unreadable.select("file_name"), [("a-cut.pkl",), ("a-list.pkl",)])
 
 
+def test_underscored_pickles_are_loaded_and_empty_ones_are_listed(spark, tmp_path):
+    pd.DataFrame({"TX_AMOUNT": [1.0]}).to_pickle(tmp_path / "_b.pkl")
+    for name in ("empty.pkl", "_empty.pkl", ".empty.pkl"):
+        (tmp_path / name).touch()
+    rows = ingest.ingest_pickles(spark, str(tmp_path), f"{tmp_path}/out", trusted=True)
+    assert rows.select("file_name", "tx_amount").collect() == [("_b.pkl", 1.0)]
+    unreadable = stored(spark, tmp_path / "out/unreadable").select("file_name")
+    assert_same_rows(unreadable, [("empty.pkl",), ("_empty.pkl",)])
+
+
+def test_text_ids_in_pickles_are_kept_or_refused(spark, tmp_path):
+    ids = {"CUSTOMER_ID": ["C_1", None, " é"], "TERMINAL_ID": [7.0, None, 8.0]}
+    pd.DataFrame({"TX_DATETIME": "08.07.2024 12h", **ids}).to_pickle(tmp_path / "a.pkl")
+    load = partial(ingest.ingest_pickles, spark, str(tmp_path), f"{tmp_path}/out", trusted=True)
+    with pytest.raises(InputError, match="a.pkl has the id 'C_1'"):
+        load()
+    rows = load(text_ids=True, time_format="dd.MM.yyyy HH'h'").select(TRANSACTIONS.names[1:4])
+    assert_same_rows(rows, [(NOON, "C_1", "7"), (NOON, None, None), (NOON, " é", "8")])
+
+
+def test_a_column_that_only_a_later_file_has_is_passed_through(spark, tmp_path):
+    write_parquet(tmp_path / "a.parquet", [PAYMENT[:6]], TRANSACTIONS)
+    write_parquet(tmp_path / "b.parquet", [PAYMENT], LOADED_TRANSACTIONS)
+    rows = read_table(spark, str(tmp_path), TRANSACTIONS, keep_extra=True)
+    assert_same_rows(rows, [(*PAYMENT[:6], None), PAYMENT])
+
+
+def test_each_source_has_its_own_time_format(spark, tmp_path):
+    as_text = StructType.fromDDL(TRANSACTIONS.toDDL().replace("TIMESTAMP_NTZ", "STRING"))
+
+    def source(name, text, pattern=""):
+        path = write_parquet(tmp_path / name, [(1, text, *PAYMENT[2:6])], as_text)
+        return Source.parse(path + pattern)
+
+    # The second time does not exist in the zone of the test session.
+    good = [source("a", "2024-07-08T12:00"), source("b", "10 Mar 24 2:30 AM", "::d MMM yy h:mm a")]
+    for _ in range(2):
+        rows = ingest.load_sources(spark, good, f"{tmp_path}/table").select("source", "tx_datetime")
+    assert_same_rows(rows, [(0, NOON), (1, datetime(2024, 3, 10, 2, 30))])
+    for text in (None, "", "02/30/2024", "07/08/2024 12:00", "2024-07-08"):
+        with pytest.raises(InputError, match="does not fit MM/dd/yyyy"):
+            ingest.load_sources(spark, [source("c", text, "::MM/dd/yyyy")], f"{tmp_path}/table")
+
+
 def test_pickles_need_trust_and_a_matching_file(spark, pickle_folder, tmp_path):
     with pytest.raises(InputError, match="trusted"):
         ingest.ingest_pickles(spark, pickle_folder, f"{tmp_path}/out")
@@ -116,6 +162,10 @@ def test_request_lines_are_held_to_standard_json(spark, tmp_path):
         "bad_amount": [line(f', "TX_AMOUNT": {text}') for text in ('"1"', "true", "[]", "{}")],
         "bad_id": [line(f', "TERMINAL_ID": {text}') for text in ("1.0", "1e2", "false", "[1]")],
     }
+    accepted[line(', "TX_AMOUNT": "1", "TX_AMOUNT":\n2, "CUSTOMER_ID":\t": "')] = (2.0, ": ", None)
+    faults["bad_amount"].append(line(', "TX_AMOUNT": {"a": 1, "a": 2}'))
+    faults["bad_id"].append(line(', "CUSTOMER_ID": [{"a": 1, "a": 2}]'))
+    faults["bad_id"].append(line(', "CUSTOMER_ID": 5, "CUSTOMER_ID": 1.5'))
     expected = {body: ("ok", NOON, *fields) for body, fields in accepted.items()} | {
         body: (status, None, None, None, None) for status in faults for body in faults[status]
     }
@@ -133,7 +183,7 @@ def test_request_lines_are_held_to_standard_json(spark, tmp_path):
 def test_a_batch_folder_is_read_by_column_name_and_without_recursion(spark, tmp_path):
     for name in ("a.parquet", "a.bak", "old/a.parquet", "day=1/a.parquet", "b.parquet/a.parquet"):
         write_parquet(tmp_path / "in" / name, [PAYMENT], LOADED_TRANSACTIONS)
-    write_parquet(tmp_path / "in/reversed.parquet", [PAYMENT[::-1]], LOADED_TRANSACTIONS[::-1])
+    write_parquet(tmp_path / "in/_reversed.parquet", [PAYMENT[::-1]], LOADED_TRANSACTIONS[::-1])
     write_parquet(tmp_path / "in/short.parquet", [PAYMENT[:5]], LOADED_TRANSACTIONS[:5])
     (tmp_path / "in/old/never-opened.parquet").write_text("not Parquet")
     loaded = ingest.load_batches(spark, f"{tmp_path}/in/", f"{tmp_path}/table")

@@ -1,5 +1,8 @@
-from pathlib import Path
+import re
+from datetime import datetime
+from functools import partial
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 
@@ -8,6 +11,7 @@ from tillguard.errors import InputError, SetupError
 from tillguard.session import concurrently, small_table
 from tillguard.storage import stored_table
 from tillguard.storage.files import Location
+from tillguard.storage.layouts import by_key, by_month
 from tillguard.storage.scratch import (
     CHECKPOINT_DIR,
     scratch_folder,
@@ -16,6 +20,7 @@ from tillguard.storage.scratch import (
     stage_table,
 )
 from tillguard.storage.stored_table import StoredTable
+from tillguard.storage.table_folder import TableFolder
 from tillguard.storage.versions import VersionedFolder
 
 
@@ -24,10 +29,11 @@ def rows(spark):
     return lambda *pairs: small_table(spark, pairs, "note string, id int").coalesce(1)
 
 
-@pytest.fixture
-def table(spark, tmp_path):
+@pytest.fixture(params=["plain", "by key"])
+def table(spark, tmp_path, request):
     """Opens the table anew on every call, as a new run would."""
-    return lambda: StoredTable(spark, f"{tmp_path}/table")
+    layout = by_key(spark, "id") if request.param == "by key" else None
+    return lambda: StoredTable(spark, f"{tmp_path}/table", layout)
 
 
 def test_changes_apply_in_order(table, rows):
@@ -43,12 +49,71 @@ def test_changes_apply_in_order(table, rows):
     assert_same_rows(table().compact().read(), expected)
 
 
-def test_a_reader_is_not_disturbed_by_a_replacement(spark, table, rows, tmp_path):
+def test_a_table_can_be_replaced_from_itself(spark, table, rows, tmp_path):
     before = table().replace(rows(("old", 1))).read()
     table().replace(before.selectExpr("'new' AS note", "id"))
-    assert (before.collect(), table().read().collect()) == ([("old", 1)], [("new", 1)])
-    (unused,) = VersionedFolder(spark, f"{tmp_path}/table").unused_folders()
-    assert all(unused in file for file in before.inputFiles())
+    assert table().read().collect() == [("new", 1)]
+    (unused,) = TableFolder(spark, f"{tmp_path}/table").unused_folders()
+    assert pd.read_parquet(unused)["note"].tolist() == ["old"]
+
+
+def test_plain_readers_get_each_row_once_after_a_rerun(spark, table, rows, tmp_path):
+    for _ in range(2):
+        table().replace(rows(("a", 1), ("a", 2), ("a", 3))).upsert(rows(("b", 2)), ["id"])
+    path, expected = f"{tmp_path}/table", [("a", 1), ("b", 2), ("a", 3)]
+    assert_same_rows(spark.read.parquet(path).select("note", "id"), expected)
+    assert_same_rows(pd.read_parquet(path)[["note", "id"]].values.tolist(), expected)
+
+
+def test_moves_that_a_stop_left_undone_are_completed(table, rows, monkeypatch):
+    table().replace(rows(("old", 1), ("old", 2)))
+    move = Location.move
+
+    def move_one_and_stop(*arguments):
+        move(*arguments)
+        raise RuntimeError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Location, "move", move_one_and_stop)
+        table().replace(rows(("new", 2), ("new", 3)))
+    assert_same_rows(table().read(), [("new", 2), ("new", 3)])
+
+
+def test_small_upserts_leave_other_months_alone(spark, tmp_path, capsys):
+    def payments(*rows):
+        return small_table(spark, rows, "transaction_id bigint, tx_datetime timestamp_ntz")
+
+    def january_files():
+        return {file: file.stat().st_mtime_ns for file in tmp_path.glob("*=202401/*.parquet")}
+
+    january, february, march = (datetime(2024, month, 1) for month in (1, 2, 3))
+    table = StoredTable(spark, str(tmp_path), by_month())
+    table.replace(payments((1, january), (2, january), (100, february)))
+    before = january_files()
+    for number in range(40):
+        table.upsert(payments((100 + number // 2, march)), ["transaction_id"])
+    assert before and january_files() == before
+    assert table.read().count() == 22 and len(list(tmp_path.glob("*=202403/*.parquet"))) < 10
+
+    table.read(table.layout.dates(january.date(), january.date())).explain("formatted")
+    assert re.search(r"PartitionFilters: .*<= 202401", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("listed_keys", [4096, 1])
+def test_a_lookup_finds_its_rows_null_keys_included(table, rows, monkeypatch, listed_keys):
+    monkeypatch.setattr(stored_table, "_LISTED_KEYS", listed_keys)
+    stored = table().replace(rows(*(("a", number) for number in [None, *range(50)])))
+    found = {row.id for row in stored.read_like(rows(("", 7), ("", 9), ("", None)), ["id"]).collect()}
+    assert {7, 9, None} <= found <= {7, 8, 9, None}
+
+
+def test_a_write_that_lacks_a_column_is_refused(table, rows):
+    stored, narrow = table().replace(rows(("a", 1))), rows(("b", 1)).drop("note")
+    for write in (stored.append, partial(stored.upsert, key=["id"])):
+        with pytest.raises(InputError, match="lack note"):
+            write(narrow)
+    with pytest.raises(InputError, match="lack note"):
+        stored.replace_where(narrow, "id = 1")
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, rows):
@@ -60,12 +125,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, rows):
 
 
 def test_a_repeated_batch_is_skipped_even_after_compaction(table, rows, monkeypatch):
-    monkeypatch.setattr(stored_table, "_MAX_OVERRIDING_PARTS", 1)
+    monkeypatch.setattr(stored_table, "_MERGE_EVERY_CHANGES", 1)
     for batch_id in range(3):
         table().upsert(rows(("first try", batch_id)), ["id"], batch_id)
         table().upsert(rows(("second try", batch_id)), ["id"], batch_id)
     assert_same_rows(table().read(), [("first try", number) for number in range(3)])
-    assert len({Path(file).parent for file in table().read().inputFiles()}) == 1
+    folders = [file.rpartition("/")[0] for file in table().read().inputFiles()]
+    assert len(set(folders)) == len(folders)
 
 
 def test_a_stream_that_lost_its_checkpoint_is_stopped(table, rows):

@@ -2,10 +2,12 @@
 
 import math
 import re
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 from functools import partial
 from operator import attrgetter
 from pathlib import Path
+from random import Random
+from shutil import copytree
 from statistics import fmean
 
 import pytest
@@ -13,11 +15,14 @@ import pytest
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stopping import stopped_before_publishing
 from tests.untidy_data import START, read_rows, write_parquet
+from tillguard import settings
 from tillguard.errors import InputError, ModelNotFoundError
 from tillguard.jobs.features import publish_snapshot, save_codes
+from tillguard.plans import streams
 from tillguard.plans.data_folder import TABLES, table_path
 from tillguard.plans.sql import statement
 from tillguard.schema import HISTORY_FEATURES
+from tillguard.storage import stored_table
 from tillguard.storage.stored_table import StoredTable
 from tillguard.streaming import features, ingest, monitoring, scoring
 
@@ -68,7 +73,7 @@ def test_late_transactions_correct_earlier_features(run_with_a_stop, untidy_data
 
 
 def test_pruning_does_not_change_the_snapshot(run_with_a_stop, untidy_data, monkeypatch):
-    monkeypatch.setattr(features, "PRUNE_EVERY_BATCHES", 1)
+    monkeypatch.setattr(stored_table, "_MERGE_EVERY_CHANGES", 1)
     snapshot = run_with_a_stop(features.follow_snapshot, ["tx_history"], "snapshot", "snapshot")
     assert_matches_sql(snapshot, statement("feature_snapshot"), untidy_data)
 
@@ -87,7 +92,7 @@ def test_retries_are_answered_once(spark, run_with_a_stop, untidy_data, publishe
 
 def live_features(request, history, reports):
     """A request's six history features, by brute force over the rows that have arrived."""
-    _, asked_at, _, customer, terminal, _ = request
+    _, asked_at, _, customer, terminal, received_at = request
 
     def window(id_text, prefix, column, days):
         named = re.fullmatch(rf"{prefix}(0|[1-9][0-9]*)", id_text or "")
@@ -103,7 +108,7 @@ def live_features(request, history, reports):
     standing = {
         report.transaction_id: report.verdict
         for report in sorted(reports, key=attrgetter("reported_at", "report_id"))
-        if report.verdict is not None and report.reported_at < asked_at
+        if report.verdict is not None and report.reported_at <= received_at
     }
     spent = amounts(window(customer, "C_", "customer_id", 7))
     taken = amounts(window(terminal, "T_", "terminal_id", 7))
@@ -133,6 +138,45 @@ def test_live_requests_see_only_what_has_arrived(run_with_a_stop, untidy_data, p
     assert verdicts.where("is_flagged <> (fraud_probability > 0.5)").isEmpty()
 
 
+def test_a_backlog_is_answered_by_arrival_time(spark, untidy_data, tmp_path):
+    names = ["scoring_requests", "tx_history", "fraud_reports", "model_trees"]
+    requests, history, reports, _ = tables = [read_rows(untidy_data, name) for name in names]
+    random, delays = Random(1), [timedelta(seconds=2), timedelta(seconds=3), timedelta(days=20)]
+    arrivals = {row.transaction_id: row.tx_datetime + random.choice(delays) for row in history[50:]}
+    for name, rows in zip([*names, "tx_arrivals"], [*tables, arrivals.items()], strict=True):
+        write_parquet(table_path(str(tmp_path), name), rows, TABLES[name])
+    for row in history[:50]:
+        arrivals[row.transaction_id] = datetime.combine(row.batch_date + timedelta(days=1), time())
+
+    expected = []
+    for request in {row.request_id: row for row in requests if row.tx_datetime}.values():
+        arrived = [row for row in history if arrivals[row.transaction_id] <= request.received_at]
+        expected.append((request.request_id, *live_features(request, arrived, reports)))
+    verdicts = streams.stream_live_scoring(spark, str(tmp_path))
+    assert_same_rows(verdicts.select("request_id", *HISTORY_FEATURES), expected)
+
+
+def test_a_checkpoint_lost_after_the_first_batch_stops_the_stream(spark, untidy_data, tmp_path):
+    name, model = "scoring_requests", table_path(untidy_data, "model_trees")
+    write_parquet(tmp_path / "in/0.parquet", read_rows(untidy_data, name), TABLES[name])
+    start = partial(scoring.answer_cold, spark, f"{tmp_path}/in", model)
+    start(f"{tmp_path}/out").awaitTermination()
+    copytree(tmp_path / "out/verdicts", tmp_path / "restored/verdicts")
+    with pytest.raises(Exception, match="checkpoint lost"):
+        start(f"{tmp_path}/restored").awaitTermination()
+
+
+def test_a_backlog_can_be_taken_in_bounded_batches(spark, untidy_data, configure, tmp_path):
+    configure(settings.MAX_BATCH_BYTES, 1)
+    for part in range(3):
+        rows = read_rows(untidy_data, "tx_feed")[part::3]
+        write_parquet(tmp_path / f"in/{part}.parquet", rows, TABLES["tx_feed"])
+    ingest.follow_feed(spark, f"{tmp_path}/in", f"{tmp_path}/out").awaitTermination()
+    assert (tmp_path / "out/_checkpoint/commits/2").exists()
+    merged = StoredTable(spark, f"{tmp_path}/out/transactions").read()
+    assert_matches_sql(merged, statement("stream_merge_feed"), untidy_data)
+
+
 def test_a_running_stream_remembers_batches_without_requests(spark, published, tmp_path):
     def hour(number):
         return START + timedelta(hours=number)

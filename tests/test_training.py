@@ -1,23 +1,29 @@
 """Trained models have no fixed output, so they are held to invariants and to held-out accuracy."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime, timedelta
 from functools import partial
 from math import ceil
 from pathlib import Path
 
+import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.stopping import stopped_before_publishing
+from tests.untidy_data import write_parquet
 from tillguard.errors import InputError, ModelNotFoundError, TooFewRowsError
 from tillguard.jobs import models, scoring
+from tillguard.jobs.end_to_end import train_and_score
+from tillguard.jobs.features import build_features
 from tillguard.models import experiments, store
 from tillguard.models.classifier import Classifier, Recipe
 from tillguard.models.training import prepared_features
 from tillguard.plans.data_folder import table, table_path
 from tillguard.plans.sampling import stratified_split
+from tillguard.schema import FEATURES, FEED, REQUESTS, TRANSACTIONS
 from tillguard.storage.stored_table import StoredTable
 from tillguard.storage.versions import VersionedFolder
 from tillguard.streaming.replay import Recording, replay
@@ -209,3 +215,70 @@ def test_a_tree_table_can_be_published(spark, source, tmp_path):
     store.copy_model(spark, source("model_trees"), f"{tmp_path}/published")
     original = store.load_model(spark, source("model_trees"))
     assert store.load_model(spark, f"{tmp_path}/published").trees == original.trees
+
+
+def test_the_model_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    columns = (f"abs(hash(id, '{name}')) / 2e9 AS {name}" for name in FEATURES)
+    rows = spark.range(70_000).selectExpr("id AS transaction_id", *columns)
+    rows = rows.withColumn("tx_fraud", F.expr("int(tx_amount * tx_hour_of_day > 0.4)"))
+
+    def probabilities(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        classifier = Classifier.fit(rows.repartition(cores), Recipe(trees=2, balance=False))
+        return classifier.score(rows.limit(2000)).select("transaction_id", "fraud_probability")
+
+    assert_same_rows(probabilities(2), probabilities(7).collect())
+
+
+def payments_of_ten_customers(first_id, count):
+    """Made-up payments from New Year on, of which exactly those of customer 5 are frauds."""
+    times = (datetime(2024, 1, 1) + timedelta(days=number // 10) for number in range(count))
+    return [(first_id + n, at, n % 10, 1, 9.0, int(n % 10 == 5)) for n, at in enumerate(times)]
+
+
+def test_each_model_is_measured_with_its_own_id_codes(spark, tmp_path):
+    history = write_parquet(tmp_path / "history", payments_of_ten_customers(0, 600), TRANSACTIONS)
+    newcomers = [(-n, datetime(2024, 2, 20), -n, 2, 9.0, 0) for n in (1, 2, 3)]
+    deliveries = [(row_id, at, row_id, str(at), *rest) for row_id, at, *rest in newcomers]
+    feed, trees = write_parquet(tmp_path / "feed", deliveries, FEED), f"{tmp_path}/trees"
+    build_features(spark, history, f"{tmp_path}/features")
+    first = models.train_and_export(spark, f"{tmp_path}/features", trees, trees=1).collect()
+    assert FEATURES.index("customer_id_enc") in first[0].split_slot
+
+    contest = models.retrain(spark, history, feed, trees, f"{tmp_path}/next", date(2024, 2, 15), 1)
+    assert contest.select("f1", "is_published").collect() == [(1.0, False), (1.0, True)]
+    assert store.saved_codes(spark, f"{tmp_path}/next/published").stacked().count() == 10 + 1
+
+    assert models.export_trees(spark, f"{tmp_path}/next/candidate", trees).first().model_version == 2
+    assert store.read_trees(spark, trees).where("model_version = 1").collect() == first
+    grown = write_parquet(tmp_path / "grown", payments_of_ten_customers(0, 600) + newcomers, TRANSACTIONS)
+    measured = models.evaluate_imported(spark, grown, trees).select("model_version", "f1")
+    assert_same_rows(measured, [(1, 1.0), (2, 1.0)])
+
+
+def test_text_ids_go_from_pickles_to_verdicts_with_history(spark, tmp_path):
+    columns = [name.upper() for name in TRANSACTIONS.names]
+    frame = pd.DataFrame(payments_of_ten_customers(0, 300), columns=columns)
+    customers = frame["CUSTOMER_ID"].map({1: "C_1", 2: "C_2", 5: "C_10"})
+    frame.assign(CUSTOMER_ID=customers, TERMINAL_ID="T_100").to_pickle(tmp_path / "a.pkl")
+    ids = [("C_1", "T_100"), ("C_10", "T_100"), ("c_1", None)]
+    asked = [(number, datetime(2024, 2, 1), 9.0, *pair) for number, pair in enumerate(ids)]
+    paths = write_parquet(tmp_path / "asked", asked, REQUESTS), f"{tmp_path}/model", f"{tmp_path}/out"
+    verdicts = train_and_score(spark, str(tmp_path), *paths, trusted=True, text_ids=True, trees=1)
+    assert_same_rows(
+        verdicts.select("customer_id_enc", "cust_tx_count_7d", "term_fraud_count_28d", "is_flagged"),
+        [(0, 7.0, 28.0, False), (1, 7.0, 28.0, True), (-1, 0.0, 0.0, False)],
+    )
+    assert pd.read_parquet(f"{tmp_path}/out/measurements")["f1"].tolist() == [1.0, 1.0]
+
+
+def test_tuning_never_sees_the_holdout(spark, source, fitted_ids, tmp_path):
+    trials = models.tune(spark, source("tx_history"), str(tmp_path), [2, 8], [30], trees=2).collect()
+    best = min(trials, key=lambda trial: (-trial.tp, trial.fp, trial.max_leaves))
+    assert [trial for trial in trials if trial.is_chosen or trial.test_tp is not None] == [best]
+    holdout = {row.transaction_id for row in store.load_trained(spark, str(tmp_path)).holdout.collect()}
+    first, second, refit = fitted_ids
+    assert first == second < refit and len(refit - first) == best.validation_rows
+    assert holdout.isdisjoint(refit) and sum(best[-4:]) == len(holdout)
+    recipe = VersionedFolder(spark, str(tmp_path)).manifest["notes"]["recipe"]
+    assert (2 ** recipe["max_depth"], recipe["learning_rate"]) == (best.max_leaves, 0.3)

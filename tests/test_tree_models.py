@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.untidy_data import random_tree, write_parquet
 from tillguard.errors import ModelNotFoundError
 from tillguard.functions.metrics import confusion_counts, quality_ratios
+from tillguard.models.diagnostics import compare_versions, for_all_versions
 from tillguard.models.ensemble import TreeEnsemble
 from tillguard.models.store import load_model
 from tillguard.schema import FEATURES, MODEL_TREES
@@ -39,6 +40,18 @@ def test_a_missing_or_empty_model_fails_clearly(spark, tmp_path):
         load_model(spark, write_parquet(tmp_path / "trees", [], MODEL_TREES))
 
 
+def test_a_table_may_hold_any_number_of_versions(spark, tmp_path):
+    leaves = [(version, index, version - 200.5) for version in range(1, 202) for index in range(100)]
+    trees = [(n, *place, [-1], [0], [0], [0], [value]) for n, (*place, value) in enumerate(leaves)]
+    path = write_parquet(tmp_path / "trees", trees, MODEL_TREES)
+    newest = load_model(spark, path)
+    assert (newest.version, len(newest.trees)) == (201, 100)
+    fraud = spark.range(1).selectExpr("1 AS tx_fraud", *(f"0 AS {name}" for name in FEATURES))
+    measured = for_all_versions(compare_versions, fraud.coalesce(1), spark.read.parquet(path))
+    caught = dict(measured.select("model_version", "tp").collect())
+    assert caught == dict.fromkeys(range(1, 201), 0) | {201: 1}
+
+
 def test_ratios_describe_the_fraud_class_and_are_zero_without_flags(spark):
     cells = [(0, False, 345_880), (0, True, 2_015), (1, False, 526), (1, True, 2_410)]
     verdicts = small_table(spark, cells, "tx_fraud int, is_flagged boolean, size int").withColumn(

@@ -5,17 +5,20 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillguard.errors import InputError, TillguardError
 from tillguard.jobs import features, ingest, models, scoring
+from tillguard.jobs.end_to_end import train_and_score
 from tillguard.plans.catalog import named_queries
 from tillguard.session import build_session
+from tillguard.sources.formatted_times import Source
 from tillguard.storage.scratch import scratch_folder
 from tillguard.storage.stored_table import StoredTable
-from tillguard.storage.versions import VersionedFolder
+from tillguard.storage.table_folder import TableFolder
 from tillguard.streaming.features import follow_history, follow_snapshot
 from tillguard.streaming.ingest import follow_feed, follow_reports
 from tillguard.streaming.monitoring import follow_metrics
@@ -34,18 +37,19 @@ def query(
 
 
 def compact(spark: SparkSession, table_path: str) -> DataFrame:
-    """Rewrite a stored table as a single Parquet folder."""
+    """Merge the small files of a stored table."""
     return StoredTable(spark, table_path).compact().read()
 
 
 def unused_folders(spark: SparkSession, path: str) -> list[str]:
     """List the folders of a stored table or model that its current version does not need."""
-    return VersionedFolder(spark, path).unused_folders()
+    return TableFolder(spark, path).unused_folders()
 
 
 COMMANDS = (
     ingest.ingest_pickles,
     ingest.load_batches,
+    ingest.load_sources,
     ingest.store_transactions,
     ingest.ingest_request_lines,
     ingest.check_feed,
@@ -59,13 +63,17 @@ COMMANDS = (
     features.save_codes,
     features.extend_codes,
     models.train,
+    models.train_on_features,
+    models.tune,
     models.evaluate,
     models.evaluate_imported,
     models.export_trees,
+    models.train_and_export,
     models.retrain,
     scoring.score,
     scoring.score_with_history,
     scoring.rescore,
+    train_and_score,
     follow_feed,
     follow_reports,
     follow_history,
@@ -79,7 +87,7 @@ COMMANDS = (
     unused_folders,
 )
 
-_OPTION_TYPES = {date: date.fromisoformat, int | None: int, str | None: str}
+_OPTION_TYPES = {date: date.fromisoformat, int | None: int, str | None: str, Source: Source.parse}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -120,14 +128,16 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         flag, kind = f"--{_dashed(parameter.name)}", parameter.annotation
-        parse = _OPTION_TYPES.get(kind, kind)
+        is_list = get_origin(kind) is Sequence
+        kind = get_args(kind)[0] if is_list else kind
+        parsing = {"type": _OPTION_TYPES.get(kind, kind), "nargs": "+" if is_list else None}
         if kind is bool:
             command.add_argument(flag, action="store_true")
         elif parameter.default is parameter.empty:
-            command.add_argument(flag, type=parse, required=True)
+            command.add_argument(flag, required=True, **parsing)
         else:
             command.add_argument(
-                flag, type=parse, default=parameter.default, help="default: %(default)s"
+                flag, default=parameter.default, help="default: %(default)s", **parsing
             )
 
 

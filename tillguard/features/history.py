@@ -5,11 +5,13 @@ than 7 or 28 days older than *that*. So a customer who returns after months is d
 last active week, and a row's own amount and label never enter its own features.
 """
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillguard import settings
 from tillguard.errors import InputError
 from tillguard.features.id_codes import UNKNOWN_CODE, IdCodes, id_or_zero
 from tillguard.features.keys import (
@@ -22,26 +24,41 @@ from tillguard.features.keys import (
     by_key,
     of_kind,
 )
-from tillguard.functions.values import binary_label
+from tillguard.functions.values import binary_label, is_one_of
 from tillguard.operators.rolling import Timeline
-from tillguard.schema import LABEL, TRANSACTIONS
+from tillguard.schema import KEY_IDS, LABEL, TRANSACTIONS
 from tillguard.session import concurrently
 from tillguard.sources.tables import require_columns
+from tillguard.storage.scratch import materialize, stage_table
 
 # Terminals go first because they add fewer columns for the second shuffle to carry.
 _PASSES = (TERMINAL, CUSTOMER)
+_ORDER = ("tx_datetime", "transaction_id")
 
 
 class History:
     """The customer and terminal timelines of a table of transactions."""
 
     def __init__(self, transactions: DataFrame):
-        size = _count_checked(transactions)
+        """Count the rows of every key in one pass, and fail if a row cannot be put in order.
+
+        Only if some keys are busy does a second pass set their rows aside, to plan their slices.
+        """
+        require_columns(transactions, TRANSACTIONS, "the transactions")
         self._rows = transactions.withColumn(LABEL, binary_label())
+        self._keys = materialize(_count_by_key(transactions))
+        size = _checked_size(self._keys)
+        busy = self._busy_rows(size)
         self._timelines = concurrently(
-            transactions.sparkSession, *(partial(self._timeline, kind, size) for kind in _PASSES)
+            transactions.sparkSession,
+            *(partial(self._timeline, kind, busy.get(kind), size) for kind in _PASSES),
         )
 
+    def fresh_codes(self) -> IdCodes:
+        """The codes of ``IdCodes.for_training``, without reading the transactions again."""
+        ids = {kind: self._keys.selectExpr(f"{kind.id_column} AS key_id") for kind in KEY_KINDS}
+        return IdCodes.of_distinct({kind: own.dropna() for kind, own in ids.items()})
+
     def features(self, codes: IdCodes | None = None) -> DataFrame:
         """The transactions with a 0/1 label and the history features, in one shuffle per key.
 
@@ -65,19 +82,34 @@ class History:
             )
         return rows
 
-    def _timeline(self, kind: KeyKind, size: int) -> Timeline:
+    def _busy_rows(self, size: int) -> dict[KeyKind, DataFrame]:
+        """The rows of the keys that are too many for one task, for each kind that has such keys."""
+        # A timeline counts each row twice: when it enters the window and when it leaves.
+        busy = self._keys.where(f"2 * rows > {settings.busy_rows(self._rows.sparkSession, 2 * size)}")
+        found = busy.select("key_kind", F.xxhash64(*KEY_IDS.names)).collect()
+        tests = {
+            kind: is_one_of(f"xxhash64({id_or_zero(self._rows, kind)})", hashes)
+            for kind in KEY_KINDS
+            if (hashes := [key_hash for name, key_hash in found if name == kind.name])
+        }
+        if not tests:
+            return {}
+        staged = stage_table(self._rows.select(*TRANSACTIONS.names).where(reduce(or_, tests.values())))
+        return {kind: staged.where(test) for kind, test in tests.items()}
+
+    def _timeline(self, kind: KeyKind, busy: DataFrame | None, size: int) -> Timeline:
         return Timeline(
-            _keyed(self._rows, kind),
+            _keyed(busy or self._rows, kind),
             ["_key"],
             kind.statistics,
             is_member=f"{kind.id_column} IS NOT NULL",
-            row_count=size,
+            row_count=size if busy else 0,
         )
 
 
-def payments_by_key(transactions: DataFrame) -> DataFrame:
-    """Each transaction once for each key that it has, with a 0/1 label."""
-    labelled = transactions.select(*TRANSACTIONS.names).withColumn(LABEL, binary_label())
+def payments_by_key(transactions: DataFrame, *extra: str) -> DataFrame:
+    """Each transaction once for each key that it has, with a 0/1 label and any ``extra`` columns."""
+    labelled = transactions.select(*TRANSACTIONS.names, *extra).withColumn(LABEL, binary_label())
     return by_key(labelled).where("key_id IS NOT NULL")
 
 
@@ -101,21 +133,33 @@ def features_from_measures() -> list[Column]:
     ]
 
 
-def _count_checked(transactions: DataFrame) -> int:
-    """Count the transactions, failing if a column is absent or a row cannot be put in order."""
-    require_columns(transactions, TRANSACTIONS, "the transactions")
-    size, *filled = transactions.selectExpr(
-        "count(*)", "count(tx_datetime)", "count(transaction_id)"
-    ).first()
-    for column, present in zip(("tx_datetime", "transaction_id"), filled, strict=True):
+def _count_by_key(transactions: DataFrame) -> DataFrame:
+    """Per customer and per terminal, its ``rows`` and how many of them have a time and an id."""
+    own_ids = [
+        F.expr(f"IF(key_kind = '{kind.name}', {id_or_zero(transactions, kind)}, NULL)").alias(
+            kind.id_column
+        )
+        for kind in KEY_KINDS
+    ]
+    return (
+        transactions.withColumn("key_kind", F.explode(F.lit([kind.name for kind in KEY_KINDS])))
+        .groupBy("key_kind", *own_ids)
+        .agg(F.expr("count(*) AS rows"), *(F.count(name).alias(name) for name in _ORDER))
+    )
+
+
+def _checked_size(keys: DataFrame) -> int:
+    totals = (f"coalesce(sum({name}), 0)" for name in ("rows", *_ORDER))
+    size, *filled = keys.where(F.col("key_kind") == TERMINAL.name).selectExpr(*totals).first()
+    for column, present in zip(_ORDER, filled, strict=True):
         if present < size:
             raise InputError(f"{column} is missing in {size - present} of {size} transactions.")
     return size
 
 
 def _keyed(rows: DataFrame, kind: KeyKind) -> DataFrame:
-    """Rows without an id travel with id 0, whose code they share, but stay out of its history."""
-    return rows.withColumn("_key", id_or_zero(rows, kind))
+    """Rows without a number travel with id 0, whose code they share, but stay out of its history."""
+    return rows.withColumn("_key", F.expr(id_or_zero(rows, kind)))
 
 
 def _with_mean(measured: DataFrame) -> DataFrame:

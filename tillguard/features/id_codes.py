@@ -4,17 +4,21 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillguard.features.keys import KEY_KINDS, KeyKind
+from tillguard.features.keys import KEY, KEY_KINDS, KeyKind, shared_id_type
+from tillguard.functions.values import is_one_of
 from tillguard.operators.joins import lookup
 from tillguard.operators.numbering import number_rows
 from tillguard.session import concurrently
+from tillguard.storage.layouts import Layout
 from tillguard.storage.stored_table import StoredTable
 
 UNKNOWN_CODE = -1
 
+_LISTED_KEYS = 4096
+
 
 @dataclass(frozen=True)
 class IdCodes:
@@ -25,17 +29,19 @@ class IdCodes:
     @classmethod
     def in_sorted_order(cls, rows: DataFrame) -> "IdCodes":
         """Code the non-null ids in ascending order: numbers by value, text by code point."""
-
-        def table(kind: KeyKind) -> DataFrame:
-            return number_rows(_distinct_ids(rows, kind), ["key_id"], "code")
-
-        return cls._per_kind(rows.sparkSession, table)
+        return cls.of_distinct({kind: _distinct_ids(rows, kind) for kind in KEY_KINDS})
 
     @classmethod
     def for_training(cls, transactions: DataFrame) -> "IdCodes":
-        """The codes that a model is trained on: sorted, with a missing id counting as id 0."""
+        """The codes that a model is trained on: sorted, with a missing number counting as id 0."""
         return cls.in_sorted_order(_missing_as_zero(transactions))
 
+    @classmethod
+    def of_distinct(cls, ids: Mapping[KeyKind, DataFrame]) -> "IdCodes":
+        """Code each kind's distinct, non-null ``key_id`` values in ascending order."""
+        spark = ids[KEY_KINDS[0]].sparkSession
+        return cls._per_kind(spark, lambda kind: number_rows(ids[kind], ["key_id"], "code"))
+
     @classmethod
     def in_first_seen_order(cls, transactions: DataFrame) -> "IdCodes":
         """Code the non-null ids as they first appear in time. Later rows never change a code."""
@@ -84,10 +90,27 @@ class IdCodes:
             return coded
         return coded.fillna(missing, [kind.code_column for kind in self.tables])
 
+    def recode(self, features: DataFrame) -> DataFrame:
+        """Give feature rows these codes in place of the ones they have."""
+        uncoded = features.drop(*(kind.code_column for kind in KEY_KINDS))
+        return self.encode(_missing_as_zero(uncoded), "transaction_id")
+
+    def of_keys(self, keyed: DataFrame) -> "IdCodes":
+        """At least the codes of some rows by key. For few keys, stored codes are mostly skipped."""
+        few = keyed.select(*KEY).dropna().distinct().limit(_LISTED_KEYS + 1).collect()
+        if len(few) > _LISTED_KEYS:
+            return self
+        ids = {kind: [row.key_id for row in few if row.key_kind == kind.name] for kind in KEY_KINDS}
+        return IdCodes({kind: self.tables[kind].where(is_one_of("key_id", ids[kind])) for kind in ids})
+
+    def id_type(self, kind: KeyKind) -> str:
+        return dict(self.tables[kind].dtypes)["key_id"]
+
     def stacked(self) -> DataFrame:
         """Both tables as one, with ``key_kind``."""
+        common = shared_id_type(map(self.id_type, KEY_KINDS))
         tables = (
-            table.selectExpr(f"'{kind.name}' AS key_kind", "key_id", "code")
+            table.selectExpr(f"'{kind.name}' AS key_kind", f"{common}(key_id) AS key_id", "code")
             for kind, table in self.tables.items()
         )
         return reduce(DataFrame.union, tables)
@@ -98,13 +121,14 @@ class IdCodes:
         return cls(dict(zip(KEY_KINDS, tables, strict=True)))
 
 
-def id_or_zero(rows: DataFrame, kind: KeyKind) -> Column:
-    """The id, or id 0 in the column's own type where it is missing."""
-    return F.expr(f"coalesce({kind.id_column}, CAST(0 AS {dict(rows.dtypes)[kind.id_column]}))")
+def id_or_zero(rows: DataFrame, kind: KeyKind) -> str:
+    """SQL for the id that gets a code. A missing number counts as 0; a missing text gets none."""
+    id_type = dict(rows.dtypes)[kind.id_column]
+    return kind.id_column if id_type == "string" else f"coalesce({kind.id_column}, {id_type}(0))"
 
 
 def _missing_as_zero(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({kind.id_column: id_or_zero(rows, kind) for kind in KEY_KINDS})
+    return rows.withColumns({kind.id_column: F.expr(id_or_zero(rows, kind)) for kind in KEY_KINDS})
 
 
 def _distinct_ids(rows: DataFrame, kind: KeyKind) -> DataFrame:
@@ -112,4 +136,4 @@ def _distinct_ids(rows: DataFrame, kind: KeyKind) -> DataFrame:
 
 
 def _stored(spark: SparkSession, path: str, kind: KeyKind) -> StoredTable:
-    return StoredTable(spark, f"{path}/{kind.name}")
+    return StoredTable(spark, f"{path}/{kind.name}", Layout(order=["key_id"]))

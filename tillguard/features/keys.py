@@ -1,6 +1,6 @@
 """The two keys that have a history, customers and terminals, and what is measured for each."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -71,9 +71,15 @@ TERMINAL = KeyKind(
 KEY_KINDS = (CUSTOMER, TERMINAL)
 
 
+def shared_id_type(id_types: Iterable[str]) -> str:
+    """The SQL type of a column that holds the ids of both kinds."""
+    return "string" if "string" in id_types else "bigint"
+
+
 def by_key(rows: DataFrame) -> DataFrame:
     """Each row twice, with ``key_kind`` and ``key_id`` in place of its two ids."""
-    ids = " ".join(f"WHEN '{kind.name}' THEN {kind.id_column}" for kind in KEY_KINDS)
+    common = shared_id_type(dict(rows.dtypes)[kind.id_column] for kind in KEY_KINDS)
+    ids = " ".join(f"WHEN '{kind.name}' THEN {common}({kind.id_column})" for kind in KEY_KINDS)
     return (
         rows.withColumn("key_kind", F.explode(F.lit([kind.name for kind in KEY_KINDS])))
         .withColumn("key_id", F.expr(f"CASE key_kind {ids} END"))

@@ -14,10 +14,10 @@ from tillguard.schema import LABEL
 from tillguard.sources.reports import verdict_changes
 from tillguard.storage.scratch import materialize
 
-# A place on a terminal's timeline. At one instant requests come first, then payments in id order,
-# then reports. ``mark`` is null for payments and requests, and puts other events just after them.
+# A place on a terminal's timeline. At one instant expiries come first, then payments in id order,
+# then reports. ``mark`` is null for payments, and puts other events just after them.
 _PLACE = ("at", "phase", "id", "mark")
-_REQUESTS, _PAYMENTS, _REPORTS = range(3)
+_EXPIRIES, _PAYMENTS, _REPORTS = range(3)
 
 
 def known_fraud_counts(transactions: DataFrame, reports: DataFrame) -> DataFrame:
@@ -37,17 +37,6 @@ def known_fraud_counts(transactions: DataFrame, reports: DataFrame) -> DataFrame
     )
 
 
-def known_frauds_at_requests(
-    requests: DataFrame, transactions: DataFrame, reports: DataFrame
-) -> DataFrame:
-    """``known_fraud_count_28d`` for distinct requests that have a time and a numeric terminal."""
-    readers = requests.selectExpr(
-        "terminal_id", "tx_datetime AS at", f"{_REQUESTS} AS phase", "request_id AS id"
-    )
-    counted = _count_at(readers, transactions, _reported_changes(transactions, reports))
-    return counted.selectExpr("id AS request_id", "double(reported) AS known_fraud_count_28d")
-
-
 def label_leaks(
     transactions: DataFrame, test_share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -128,7 +117,7 @@ def _spans(transactions: DataFrame, changes: DataFrame) -> DataFrame:
                 "start": F.expr(f"greatest({paid}, {reported})"),
                 "mark": F.xxhash64("id", "reported_at"),
                 "at": F.col("at") + F.lit(FRAUD_PERIOD),
-                "phase": F.lit(_REQUESTS),
+                "phase": F.lit(_EXPIRIES),
             }
         )
     )

@@ -9,8 +9,6 @@ from tillguard.features.id_codes import IdCodes
 from tillguard.functions.times import calendar_fields
 from tillguard.functions.values import finite, or_zero
 from tillguard.schema import FEATURES, LABEL, TRANSACTIONS
-from tillguard.session import concurrently
-from tillguard.sources.tables import require_columns
 
 FEATURE_TABLE_COLUMNS = ("transaction_id", "tx_date", *FEATURES, LABEL)
 
@@ -28,18 +26,14 @@ def build_feature_table(transactions: DataFrame, codes: IdCodes | None = None) -
 
     Ids are coded afresh unless ``codes`` are given, such as those saved with a model.
     """
-    require_columns(transactions, TRANSACTIONS, "the transactions")
-    history, codes = concurrently(
-        transactions.sparkSession,
-        lambda: History(transactions),
-        lambda: codes or IdCodes.for_training(transactions),
-    )
+    history = History(transactions)
+    codes = codes or history.fresh_codes()
     return FeatureTable(with_payment_features(history.features(codes)), codes)
 
 
-def model_features(transactions: DataFrame) -> DataFrame:
+def model_features(transactions: DataFrame, codes: IdCodes | None = None) -> DataFrame:
     """Only the id, date, features and label of every transaction."""
-    rows = build_feature_table(transactions.select(*TRANSACTIONS.names)).rows
+    rows = build_feature_table(transactions.select(*TRANSACTIONS.names), codes).rows
     return rows.select(*FEATURE_TABLE_COLUMNS)
 
 

@@ -24,6 +24,15 @@ def parse_iso_time(text: Column) -> Column:
     return F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
 
 
+def parse_time(text: Column, time_format: str | None = None) -> Column:
+    """Parse by a Spark datetime pattern with English names, or else as ISO. Misfits give null."""
+    if time_format is None:
+        return parse_iso_time(text)
+    # Of Spark's parsers, only this one neither raises on a misfit nor applies the session's zone.
+    document = F.to_json(F.struct(text.alias("time")))
+    return F.from_json(document, "time timestamp_ntz", {"timestampNTZFormat": time_format})["time"]
+
+
 def micros(length: timedelta) -> int:
     """The length of a period in microseconds."""
     return length // timedelta(microseconds=1)
@@ -39,9 +48,13 @@ def micros_between(earlier: str, later: str) -> Column:
     return F.expr(f"({later} - {earlier}) div INTERVAL '0.000001' SECOND")
 
 
+def epoch_micros(time: str) -> Column:
+    return micros_between(_EPOCH, time)
+
+
 def period_start(time: str, length: timedelta) -> Column:
     """Tile time into periods of ``length``, and give this one's start in epoch microseconds."""
-    at = micros_between(_EPOCH, time)
+    at = epoch_micros(time)
     return at - F.pmod(at, F.lit(micros(length)))
 
 

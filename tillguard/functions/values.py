@@ -37,3 +37,14 @@ def prefixed_id(column: str, prefix: str) -> Column:
 def long_array(numbers: Iterable[int]) -> Column:
     """A constant array, sent to the JVM in one piece however long it is."""
     return F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>")
+
+
+def is_one_of(expression: str, values: Iterable[int | str | None]) -> Column:
+    """A test against constants that a scan can use, sent to the JVM in one piece."""
+    values = set(values)
+    constants = [
+        f"string(X'{value.encode().hex()}')" if isinstance(value, str) else str(value)
+        for value in sorted(values - {None})
+    ]
+    tests = [f"{expression} IN ({', '.join(constants)})"] if constants else ["false"]
+    return F.expr(" OR ".join(tests + [f"{expression} IS NULL"] * (None in values)))

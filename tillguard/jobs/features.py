@@ -1,30 +1,38 @@
 """Jobs that build and maintain stored features and id codes."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillguard.features import incremental
 from tillguard.features.history import payments_by_key
 from tillguard.features.id_codes import IdCodes
 from tillguard.features.snapshot import snapshot
 from tillguard.features.table import build_feature_table
-from tillguard.jobs.ingest import read_checked_feed
+from tillguard.jobs.ingest import read_checked_feed, set_aside
 from tillguard.operators.latest import overlay
-from tillguard.schema import KEY_IDS, TRANSACTIONS
+from tillguard.schema import KEY_IDS
 from tillguard.session import concurrently
 from tillguard.sources import feed
 from tillguard.sources.tables import read_table, read_transactions
+from tillguard.storage.layouts import by_key, by_month
 from tillguard.storage.scratch import materialize
 from tillguard.storage.stored_table import StoredTable
 
+_ID = ["transaction_id"]
 
-def build_features(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+
+def build_features(
+    spark: SparkSession, input_path: str, output_path: str, time_format: str | None = None
+) -> DataFrame:
     """Write the table ``features``, with all input columns, and both id tables under ``codes``."""
-    table = build_feature_table(read_transactions(spark, input_path, keep_extra=True))
+    transactions = read_transactions(spark, input_path, keep_extra=True, time_format=time_format)
+    table = build_feature_table(transactions)
     stored, _ = concurrently(
         spark,
-        lambda: StoredTable(spark, f"{output_path}/features").replace(table.rows),
+        lambda: StoredTable(spark, f"{output_path}/features", by_month()).replace(table.rows),
         lambda: table.codes.save(spark, f"{output_path}/codes"),
     )
     return stored.read()
@@ -32,8 +40,8 @@ def build_features(spark: SparkSession, input_path: str, output_path: str) -> Da
 
 def build_history(spark: SparkSession, input_path: str, history_path: str) -> DataFrame:
     """Write the six history features of every transaction, for later refreshes and backfills."""
-    history = incremental.history_table(read_table(spark, input_path, TRANSACTIONS))
-    return StoredTable(spark, history_path).replace(history).read()
+    history = incremental.history_table(read_transactions(spark, input_path))
+    return StoredTable(spark, history_path, by_month()).replace(history).read()
 
 
 def refresh_history(
@@ -41,6 +49,7 @@ def refresh_history(
 ) -> DataFrame:
     """Merge a feed into the stored transactions, and update the history features that it changes.
 
+    ``history_path`` holds the table of ``build_history``, or the ``features`` of ``build_features``.
     The transactions are written last. A run that stops before then finds the same changes again.
     """
     table, history = StoredTable(spark, table_path), StoredTable(spark, history_path)
@@ -49,39 +58,44 @@ def refresh_history(
     winners = materialize(feed.as_loaded(feed.winning_deliveries(checked)))
 
     def update_history() -> None:
-        changes = materialize(incremental.changed_versions(transactions, winners))
-        merged = overlay(transactions, winners, ["transaction_id"])
-        updates = incremental.history_updates(merged, stored_history, changes)
-        history.upsert(updates, ["transaction_id"])
-
-    concurrently(
-        spark,
-        update_history,
-        lambda: StoredTable(spark, quarantine_path).upsert(feed.rejected(checked), ["delivery_id"]),
-    )
-    table.upsert(winners, ["transaction_id"])
+        changes = materialize(incremental.changed_versions(table.read_like(winners, _ID), winners))
+        merged = overlay(transactions, winners, _ID)
+        stored_like = partial(history.read_like, columns=_ID)
+        updates = incremental.history_updates(payments_by_key(merged), stored_like, changes)
+        history.upsert(incremental.in_columns_of(stored_history, updates, merged), _ID)
+
+    concurrently(spark, update_history, lambda: set_aside(checked, quarantine_path))
+    table.upsert(winners, _ID)
     return history.read()
 
 
 def backfill_history(
     spark: SparkSession, input_path: str, history_path: str, first_date: date, last_date: date
 ) -> DataFrame:
-    """Replace the stored history features of a range of dates, both included, and return them."""
-    transactions = read_table(spark, input_path, TRANSACTIONS)
-    in_range = f"date(tx_datetime) BETWEEN DATE '{first_date}' AND DATE '{last_date}'"
+    """Replace the stored history features of a range of dates, both included, and return them.
+
+    The rows of a table with further columns, such as that of ``build_features``, keep those.
+    """
+    transactions = read_transactions(spark, input_path, keep_extra=True)
+    history = StoredTable(spark, history_path, by_month())
     rebuilt = incremental.history_between(transactions, first_date, last_date)
-    return StoredTable(spark, history_path).replace_where(rebuilt, in_range).read().where(in_range)
+    if history.exists():
+        own = transactions.where(F.to_date("tx_datetime").between(first_date, last_date))
+        rebuilt = incremental.in_columns_of(history.read(), rebuilt, own)
+    in_range = history.layout.dates(first_date, last_date)
+    return history.replace_where(rebuilt, in_range).read(in_range)
 
 
 def publish_snapshot(spark: SparkSession, input_path: str, snapshot_path: str) -> DataFrame:
     """Replace the lookup table of every customer's and terminal's current history features."""
-    payments = payments_by_key(read_table(spark, input_path, TRANSACTIONS))
-    return StoredTable(spark, snapshot_path).replace(snapshot(payments)).read()
+    payments = payments_by_key(read_transactions(spark, input_path))
+    stored = StoredTable(spark, snapshot_path, by_key(spark, "key_id"))
+    return stored.replace(snapshot(payments)).read()
 
 
 def save_codes(spark: SparkSession, input_path: str, codes_path: str) -> DataFrame:
     """Save the id codes that training on these transactions would use."""
-    codes = IdCodes.for_training(read_table(spark, input_path, TRANSACTIONS))
+    codes = IdCodes.for_training(read_transactions(spark, input_path))
     return codes.save(spark, codes_path).stacked()
 
 
@@ -91,6 +105,6 @@ def extend_codes(spark: SparkSession, input_path: str, codes_path: str) -> DataF
     Returns all codes, with ``is_new`` for those that this run added.
     """
     ids = read_table(spark, input_path, KEY_IDS)
-    saved = IdCodes.load(spark, codes_path).stacked().selectExpr("*", "false AS is_new")
-    extended = IdCodes.extend_saved(codes_path, ids).stacked()
-    return extended.join(saved, extended.columns, "left").fillna({"is_new": True})
+    sizes = {kind: codes.count() for kind, codes in IdCodes.load(spark, codes_path).tables.items()}
+    saved = F.coalesce(*(F.when(F.col("key_kind") == kind.name, sizes[kind]) for kind in sizes))
+    return IdCodes.extend_saved(codes_path, ids).stacked().withColumn("is_new", F.col("code") >= saved)

@@ -16,6 +16,7 @@ from tillguard.storage.scratch import materialize
 # Boosting runs one Spark job per level of each tree, so tasks must be neither tiny nor huge.
 _MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 1_000_000
+_USUAL_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -85,5 +86,6 @@ def _feature_vector() -> Column:
 
 
 def _task_count(training: DataFrame) -> int:
-    size, cores = training.count(), training.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, ceil(size / _MIN_ROWS_PER_TASK)), ceil(size / _MAX_ROWS_PER_TASK), 1)
+    """Depends on the rows alone, so that the same rows give the same model on any cluster."""
+    size = training.count()
+    return max(min(_USUAL_TASKS, ceil(size / _MIN_ROWS_PER_TASK)), ceil(size / _MAX_ROWS_PER_TASK), 1)

@@ -1,6 +1,8 @@
 """Measuring given tree models, and variations of them, in one pass over the feature table."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,22 @@ from tillguard.functions.metrics import CELLS, quality_ratios, sigmoid, summed_c
 from tillguard.models.ensemble import TreeEnsemble, feature_blocks
 from tillguard.models.training import Model, with_verdicts
 from tillguard.schema import FEATURES, LABEL
+from tillguard.storage.scratch import materialize, stage_table
+
+
+def for_all_versions(
+    measure: Callable[[DataFrame, Sequence[TreeEnsemble]], DataFrame],
+    features: DataFrame,
+    trees: DataFrame,
+) -> DataFrame:
+    """Apply one of the next two measures to a tree table of any size, one group at a time."""
+    groups = TreeEnsemble.in_groups(trees)
+    first_two = list(islice(groups, 2))
+    if len(first_two) == 1:
+        return measure(features, first_two[0])
+    features = stage_table(features)
+    results = (materialize(measure(features, models)) for models in chain(first_two, groups))
+    return reduce(DataFrame.union, results)
 
 
 def compare_versions(features: DataFrame, models: Sequence[TreeEnsemble]) -> DataFrame:

@@ -6,16 +6,15 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillguard.errors import InputError, ModelNotFoundError
+from tillguard.errors import ModelNotFoundError
 from tillguard.functions.metrics import sigmoid
 from tillguard.models.leaves import LeafTables
 from tillguard.schema import FEATURES
 
-MAX_TREES = 20_000
-
+_TREES_PER_GROUP = 4096
 _TREES_PER_TABLE = 128
 _ROWS_IN_CACHE = 512
 
@@ -29,19 +28,26 @@ class TreeEnsemble:
         self._tables = [LeafTables(some) for some in batched(self.trees, _TREES_PER_TABLE)]
 
     @classmethod
-    def all_versions(cls, trees: DataFrame) -> list["TreeEnsemble"]:
-        """Every model in the table, oldest first. ``MAX_TREES`` bounds what is sent to tasks."""
-        ordered = trees.orderBy("model_version", "tree_index", "tree_id")
-        rows = [row.asDict() for row in ordered.limit(MAX_TREES + 1).collect()]
-        if not rows:
-            raise ModelNotFoundError("The model table holds no trees.")
-        if len(rows) > MAX_TREES:
-            raise InputError(f"A model table may hold at most {MAX_TREES} trees.")
-        return [cls(version, own) for version, own in groupby(rows, itemgetter("model_version"))]
+    def in_groups(cls, trees: DataFrame) -> Iterator[list["TreeEnsemble"]]:
+        """Every model in the table, oldest first, fetched a few thousand trees at a time."""
+        group, held = [], 0
+        for version, size in _version_sizes(trees):
+            if group and held + size > _TREES_PER_GROUP:
+                yield cls._fetch(trees, group)
+                group, held = [], 0
+            group.append(version)
+            held += size
+        yield cls._fetch(trees, group)
 
     @classmethod
     def newest(cls, trees: DataFrame) -> "TreeEnsemble":
-        return cls.all_versions(trees)[-1]
+        return cls._fetch(trees, [_version_sizes(trees)[-1].model_version])[0]
+
+    @classmethod
+    def _fetch(cls, trees: DataFrame, versions: list[int]) -> list["TreeEnsemble"]:
+        rows = trees.where(F.col("model_version").between(versions[0], versions[-1])).toArrow()
+        rows = sorted(rows.to_pylist(), key=itemgetter("model_version", "tree_index", "tree_id"))
+        return [cls(version, own) for version, own in groupby(rows, itemgetter("model_version"))]
 
     def leaf_values(self, features: np.ndarray) -> np.ndarray:
         """What each tree, in order, adds to the margin of each row."""
@@ -69,3 +75,9 @@ def feature_blocks(columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
     """Arrow columns as matrices of few enough rows for the work on one to stay in the CPU cache."""
     matrix = np.column_stack([np.asarray(column, float) for column in columns])
     yield from np.array_split(matrix, len(matrix) // _ROWS_IN_CACHE + 1)
+
+
+def _version_sizes(trees: DataFrame) -> list[Row]:
+    if sizes := sorted(trees.groupBy("model_version").count().collect()):
+        return sizes
+    raise ModelNotFoundError("The model table holds no trees.")

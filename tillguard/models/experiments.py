@@ -1,10 +1,11 @@
 """Tests of the training recipe itself. The models of one experiment are fitted side by side."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillguard.models.classifier import Classifier, Recipe
@@ -81,6 +82,18 @@ def compare_balancing(
     return plain.union(balanced)
 
 
+def try_recipes(training: DataFrame, recipes: Sequence[Recipe]) -> list[Row]:
+    """Fit each recipe on four fifths of ``training`` and measure it on the remaining fifth."""
+    rows = stratified_split(training.drop("split"), DEFAULT_TEST_SHARE, recipes[0].seed)
+
+    def try_recipe(recipe: Recipe) -> Row:
+        classifier = Classifier.fit(rows.where("split = 'train'"), recipe)
+        measured = measure(classifier, rows.where("split = 'test'"))
+        return measured.withColumn("fitted_rows", F.lit(classifier.fitted_rows)).first()
+
+    return concurrently(rows.sparkSession, *(partial(try_recipe, recipe) for recipe in recipes))
+
+
 def rank_features(spark: SparkSession, classifier: Classifier) -> DataFrame:
     """The features by how much the classifier relies on them. Ties go to the smaller slot."""
     shares = classifier.importances()

@@ -28,9 +28,10 @@ class Slicing:
     equal rows cannot be separated. Slice numbers rise by one along that order, and a key that is
     not cut has the single slice 0.
 
-    The cuts come from a sample, but they decide only where a row is processed, never a result.
-    ``settings.MAX_BUSY_KEYS`` bounds their number whatever the size of the table. They are
-    constants of the plan, so a task that is run again after a failure finds the same slices.
+    The cuts come from a sample. They decide where a row is processed, and so the order in which
+    floating-point values are added, but no other part of a result. There are about four for every
+    ``settings.busy_rows`` rows of a busy key. They are constants of the plan, so a task that is run
+    again after a failure finds the same slices.
     """
 
     def __init__(

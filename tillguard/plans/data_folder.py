@@ -7,6 +7,7 @@ from tillguard.sources.tables import read_table
 
 TABLES = {
     "tx_history": schema.LOADED_TRANSACTIONS,
+    "tx_arrivals": schema.ARRIVALS,
     "tx_feed": schema.FEED,
     "batch_files": schema.BATCH_FILES,
     "scoring_requests": schema.RECEIVED_REQUESTS,

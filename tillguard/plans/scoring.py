@@ -50,8 +50,8 @@ def evaluate_imported_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_by_boosting_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tree model's loss and confusion counts after each of its trees."""
-    models = TreeEnsemble.all_versions(table(spark, data_dir, "model_trees"))
-    return diagnostics.trace_boosting(model_features(table(spark, data_dir, "tx_history")), models)
+    trees, history = (table(spark, data_dir, name) for name in ("model_trees", "tx_history"))
+    return diagnostics.for_all_versions(diagnostics.trace_boosting, model_features(history), trees)
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillguard.jobs.features import publish_snapshot, save_codes
@@ -77,12 +78,24 @@ def stream_score_with_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_live_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One verdict per arriving request, with the features that live history gave it."""
+    """One verdict per request, with the features that what had arrived by then gave it.
+
+    A transaction arrives when ``tx_arrivals`` says, or else with its batch at the end of that day.
+    """
     model, codes = table_path(data_dir, "model_trees"), scratch_folder(spark, "codes")
     save_codes(spark, table_path(data_dir, "tx_history"), codes)
     job = partial(scoring.answer_live, model_path=model, codes_path=codes)
-    sources = ["scoring_requests", "tx_history", "fraud_reports"]
-    return _replayed(spark, data_dir, job, sources, "verdicts")
+    transactions = (
+        table(spark, data_dir, "tx_history")
+        .join(table(spark, data_dir, "tx_arrivals"), "transaction_id", "left")
+        .withColumn("arrived_at", F.expr("coalesce(arrived_at, (batch_date + 1)::timestamp_ntz)"))
+    )
+    requests, reports = _recorded(spark, data_dir, ["scoring_requests", "fraud_reports"])
+    return _run(spark, job, [requests, (transactions, "arrived_at"), reports], "verdicts")
+
+
+def _recorded(spark: SparkSession, data_dir: str, names: list[str]) -> list[tuple[DataFrame, str]]:
+    return [(table(spark, data_dir, name), _ARRIVAL[name]) for name in names]
 
 
 def _replayed(
@@ -91,12 +104,20 @@ def _replayed(
     job: Callable[..., StreamingQuery],
     sources: list[str],
     result: str,
+) -> DataFrame:
+    return _run(spark, job, _recorded(spark, data_dir, sources), result)
+
+
+def _run(
+    spark: SparkSession,
+    job: Callable[..., StreamingQuery],
+    sources: list[tuple[DataFrame, str]],
+    result: str,
 ) -> DataFrame:
     """Run a job, whose first arguments are one inbox per source, and read its table ``result``."""
     work = scratch_folder(spark, "stream")
     recordings = [
-        Recording(table(spark, data_dir, name), _ARRIVAL[name], f"{work}/{name}")
-        for name in sources
+        Recording(*source, f"{work}/inbox-{number}") for number, source in enumerate(sources)
     ]
     inboxes = [recording.inbox for recording in recordings]
     replay(partial(job, spark, *inboxes, output_path=f"{work}/output"), *recordings)

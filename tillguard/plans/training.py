@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillguard.jobs import models as jobs
+from tillguard.jobs.features import build_features
 from tillguard.models import experiments
 from tillguard.models.store import load_trained
 from tillguard.models.training import prepared_features
@@ -23,6 +24,19 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.evaluate(spark, table_path(data_dir, "tx_history"), new_model(spark, data_dir))
 
 
+def export_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored trees of a classifier that was trained on a stored feature table and exported."""
+    features = scratch_folder(spark, "features")
+    build_features(spark, table_path(data_dir, "tx_history"), features)
+    exported = jobs.train_and_export(spark, features, scratch_folder(spark, "trees"))
+    return exported.drop("tree_id", "model_version")
+
+
+def tune_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four settings measured on validation rows, and the best of them on the holdout."""
+    return jobs.tune(spark, table_path(data_dir, "tx_history"), scratch_folder(spark, "model"))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven features, ranked by how much a newly trained classifier relies on them."""
     trained = load_trained(spark, new_model(spark, data_dir))

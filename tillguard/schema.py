@@ -48,6 +48,10 @@ TRANSACTIONS = _table(
 
 LOADED_TRANSACTIONS = StructType([*TRANSACTIONS, StructField("batch_date", DateType())])
 
+ARRIVED_TRANSACTIONS = StructType([*TRANSACTIONS, StructField("arrived_at", TimestampNTZType())])
+
+ARRIVALS = _table(transaction_id=LongType(), arrived_at=TimestampNTZType())
+
 KEY_IDS = _table(customer_id=LongType(), terminal_id=LongType())
 
 FEED = _table(
@@ -104,3 +108,9 @@ MODEL_TREES = _table(
     right_child=ArrayType(IntegerType()),
     leaf_value=ArrayType(DoubleType()),
 )
+
+
+def with_id_type(table: StructType, text_ids: bool) -> StructType:
+    """The table's columns, with customer and terminal ids as text if ``text_ids`` is set."""
+    as_text = dict.fromkeys(KEY_IDS.names if text_ids else (), StringType())
+    return _table(**{field.name: as_text.get(field.name, field.dataType) for field in table})

@@ -1,15 +1,18 @@
-"""Tuning settings, read from the Spark session. They decide how work is divided, not its result."""
+"""Tuning settings, read from the Spark session.
+
+They decide how work is divided. That can change the order in which amounts are added, and so the
+last bits of a sum or a mean, but nothing else about a result.
+"""
 
 from math import ceil
 
 from pyspark.sql import SparkSession
 
 MIN_BUSY_ROWS = "spark.tillguard.minBusyRows"
+MAX_KEY_ROWS = "spark.tillguard.maxKeyRows"
 MAX_BROADCAST_BYTES = "spark.tillguard.maxBroadcastBytes"
-
-MAX_BUSY_KEYS = 65_536
-
-_COMFORTABLE_KEY_ROWS = 16_000_000
+KEY_BUCKETS = "spark.tillguard.keyBuckets"
+MAX_BATCH_BYTES = "spark.tillguard.maxBatchBytes"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -20,16 +23,24 @@ def busy_rows(spark: SparkSession, total_rows: int) -> int:
     """From how many rows on a key is divided between tasks, in a table of ``total_rows``.
 
     That is one task's even share of the table, unless so few rows are not worth dividing or so
-    many would not be comfortable to hold.
+    many would not fit a task. Neither limit depends on the table.
     """
     even_share = ceil(total_rows / shuffle_partitions(spark))
-    return max(
-        min(even_share, _COMFORTABLE_KEY_ROWS),
-        int(spark.conf.get(MIN_BUSY_ROWS, "65536")),
-        ceil(total_rows / MAX_BUSY_KEYS),
-    )
+    fewest = int(spark.conf.get(MIN_BUSY_ROWS, "65536"))
+    return min(max(even_share, fewest), int(spark.conf.get(MAX_KEY_ROWS, "8000000")))
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a lookup table is sent to every executor."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 1024 * 1024)))
+
+
+def key_buckets(spark: SparkSession) -> int:
+    """Into how many folders a new table that is looked up by key is divided."""
+    return int(spark.conf.get(KEY_BUCKETS, str(min(shuffle_partitions(spark), 1024))))
+
+
+def max_batch_bytes(spark: SparkSession) -> int | None:
+    """How much of an inbox's backlog one micro-batch takes. By default it takes all."""
+    limit = spark.conf.get(MAX_BATCH_BYTES, None)
+    return int(limit) if limit else None

@@ -8,8 +8,10 @@ from tillguard.functions.values import finite
 from tillguard.operators.latest import latest_per_key
 from tillguard.schema import FEED, TRANSACTIONS
 from tillguard.sources.tables import require_columns
+from tillguard.storage.layouts import by_month
 
 DELIVERY_ORDER = ("delivered_at", "delivery_id")
+QUARANTINE_LAYOUT = by_month(*DELIVERY_ORDER)
 
 _STATUS = """
     CASE WHEN transaction_id IS NULL THEN 'no_id'

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillguard.errors import InputError
-from tillguard.functions.times import parse_iso_time
+from tillguard.functions.times import parse_time
 from tillguard.schema import KEY_IDS, TRANSACTIONS
 from tillguard.storage.files import Location
+from tillguard.storage.scratch import scratch_folder
 from tillguard.storage.stored_table import StoredTable
 
 # The stored types, besides itself, that each declared type can be read from without loss.
@@ -34,9 +35,10 @@ def read_table(
 ) -> DataFrame:
     """Read a Parquet file, a folder of them or a ``StoredTable``, with the columns of ``schema``.
 
-    Column names match in any case. ``keep_extra`` passes further columns through, and the columns
-    in ``may_be_text`` stay text if they are stored as text.
+    Column names match in any case. ``keep_extra`` passes through the further columns of any file.
+    Customer and terminal ids, and the columns in ``may_be_text``, stay text if stored as text.
     """
+    may_be_text = [*may_be_text, *KEY_IDS.names]
 
     def checked(found: StructType) -> StructType:
         extra = [field for field in found if keep_extra and field.name.lower() not in schema.names]
@@ -49,18 +51,19 @@ def read_table(
         rows = stored.read()
         return rows.to(checked(rows.schema))
 
-    found = _stored_schema(spark, path, every_file=False)
+    found = _stored_schema(spark, path, every_file=keep_extra)
     if _absent(found, schema):
         found = _stored_schema(spark, path, every_file=True)
     return spark.read.schema(checked(found)).parquet(path)
 
 
-def read_transactions(spark: SparkSession, path: str, *, keep_extra: bool = False) -> DataFrame:
-    """Read labelled transactions. Ids may be numbers or text, and times may be ISO text."""
-    may_be_text = ["tx_datetime", *KEY_IDS.names]
-    rows = read_table(spark, path, TRANSACTIONS, keep_extra=keep_extra, may_be_text=may_be_text)
+def read_transactions(
+    spark: SparkSession, path: str, *, keep_extra: bool = False, time_format: str | None = None
+) -> DataFrame:
+    """Read labelled transactions. Times may be text: ISO, or in a Spark datetime pattern."""
+    rows = read_table(spark, path, TRANSACTIONS, keep_extra=keep_extra, may_be_text=["tx_datetime"])
     if rows.schema["tx_datetime"].dataType == StringType():
-        return rows.withColumn("tx_datetime", parse_iso_time(F.col("tx_datetime")))
+        return rows.withColumn("tx_datetime", parse_time(F.col("tx_datetime"), time_format))
     return rows
 
 
@@ -73,11 +76,26 @@ def read_batch_folder(spark: SparkSession, folder: str, schema: StructType) -> D
         raise InputError(f"The batch folder {folder} does not exist.")
     reader = spark.read.schema(schema).options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
     rows = directly_in(reader.parquet(folder), folder)
+    if copies := copy_underscored(spark, folder, "*.parquet"):
+        rows = rows.union(reader.parquet(copies))
     if rows.isEmpty():
         raise InputError(f"The batch folder {folder} holds no .parquet file with rows.")
     return rows
 
 
+def copy_underscored(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """A scratch folder with the files that Spark would skip for the underscore they begin with.
+
+    Each copy has one more character in front of its name. Without such files there is no folder.
+    """
+    source = Location(spark, folder)
+    names = [name for name, _ in source.file_sizes(f"_{pattern}")]
+    copies = scratch_folder(spark, "underscored") if names else None
+    for name in names:
+        source.copy(name, Location(spark, f"{copies}/x{name}"))
+    return copies
+
+
 def directly_in(files: DataFrame, folder: str) -> DataFrame:
     """Leave out the sub-folders of a file scan. Spark skips their files without opening them."""
     depth = len(re.findall("[^/]+", Location(files.sparkSession, folder).address()))

@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark itself can reach."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._jvm = spark._jvm
+        self._handle = self._hadoop("Path")(path)
         self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -28,6 +30,35 @@ class Location:
     def child_names(self) -> list[str]:
         return [child.getPath().getName() for child in self._system.listStatus(self._handle)]
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths in this folder that match ``pattern``, relative to it."""
+        depth = pattern.count("/") + 1
+        paths = (status.getPath().toString() for status in self._matches(pattern))
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+    def count(self, pattern: str) -> int:
+        return len(self._matches(pattern))
+
+    def file_sizes(self, pattern: str) -> Iterator[tuple[str, int]]:
+        for status in self._matches(pattern):
+            if status.isFile():
+                yield status.getPath().getName(), status.getLen()
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file within this folder, unless another job has done so already."""
+        source, target = self._child(source), self._child(target)
+        if not self._system.exists(source):
+            return
+        if not self._system.exists(target.getParent()):
+            self._system.mkdirs(target.getParent())
+        if not self._system.rename(source, target) and self._system.exists(source):
+            raise SetupError(f"Could not move {source.toString()} to {target.toString()}.")
+
+    def copy(self, name: str, target: "Location") -> None:
+        source, configuration = self._child(name), self._system.getConf()
+        copy = self._hadoop("FileUtil").copy
+        copy(self._system, source, target._system, target._handle, False, configuration)
+
     def read_text(self) -> str:
         stream = self._system.open(self._handle)
         try:
@@ -46,15 +77,34 @@ class Location:
         if self.exists() or not self._system.rename(draft, self._handle):
             raise SetupError(f"Another job wrote {self.path} first; run one writer at a time.")
 
+    def _matches(self, pattern: str) -> list:
+        return self._system.globStatus(self._child(pattern)) or []
+
+    def _child(self, name: str) -> object:
+        return self._hadoop("Path")(f"{self.path}/{name}")
+
+    def _hadoop(self, name: str) -> type:
+        return getattr(self._jvm, f"org.apache.hadoop.fs.{name}")
 
-class TemporaryFolder(Location):
-    """A new, uniquely named folder that is removed when the application ends, if not before."""
+
+class OwnFolder(Location):
+    """A new, uniquely named folder. It is the only kind that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
         self._system.mkdirs(self._handle)
-        self._system.deleteOnExit(self._handle)
 
     def remove(self) -> None:
         self._system.delete(self._handle, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """An own folder that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent, label)
+        self._system.deleteOnExit(self._handle)
+
+    def remove(self) -> None:
+        super().remove()
         self._system.cancelDeleteOnExit(self._handle)

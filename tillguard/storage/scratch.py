@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise SetupError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="tillguard-")
+        folder = TemporaryFolder(spark, tempfile.gettempdir(), "tillguard").path
     if in_use is None or not in_use.startswith(Location(spark, folder).address()):
         context.setCheckpointDir(folder)
     return folder

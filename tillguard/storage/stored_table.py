@@ -1,131 +1,213 @@
-"""Parquet tables that can be replaced, extended and upserted safely."""
+"""Partitioned Parquet tables that can be replaced, extended and upserted safely."""
 
-from collections.abc import Sequence
-from functools import reduce
-from itertools import groupby
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillguard.errors import InputError, SetupError
-from tillguard.operators.latest import latest_per_key
-from tillguard.storage.versions import VersionedFolder
+from tillguard.functions.values import is_one_of
+from tillguard.storage.layouts import Layout
+from tillguard.storage.scratch import stage_table
+from tillguard.storage.table_folder import DATA_FILES, TableFolder
 
-# Beyond either number a table is compacted, so that reading it stays cheap.
-_MAX_PARTS = 256
-_MAX_OVERRIDING_PARTS = 16
+Prune = Callable[[DataFrame], DataFrame]
+
+_MERGE_EVERY_CHANGES = 16
+_SMALL_FILE_BYTES = 16 << 20
+_LISTED_KEYS = 4096
+_KEY_TYPES = ("int", "bigint", "string")
+# Small pages let a lookup in a sorted file skip nearly all of it.
+_ROWS_PER_PAGE = 1024
 
 
 class StoredTable:
-    """A table kept as a list of Parquet folders, of which later ones can override earlier ones.
+    """An ordinary Parquet folder that holds the current rows and nothing else.
 
-    A change writes only its own rows, in the table's columns, so its cost does not depend on the
-    size of the table. Stream jobs pass their ``batch_id``, which makes a write that is repeated
-    after a restart do nothing.
+    A change rewrites only the files that hold a row it replaces. Such files then move away, so a
+    DataFrame from ``read`` must be used or materialized before the next change. ``layout`` applies
+    when the table is created or replaced. Stream jobs pass their ``stream`` id and each
+    ``batch_id``, which makes a write that is repeated after a restart do nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._folder = VersionedFolder(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout | None = None, stream: str | None = None
+    ):
+        self._spark, self._new_layout, self._stream = spark, layout, stream
+        self._folder = TableFolder(spark, path)
 
     def exists(self) -> bool:
-        return self._folder.manifest is not None
-
-    def read(self) -> DataFrame:
-        """The current rows. The result is not affected by later changes."""
-        table = None
-        for (key, condition), run in groupby(self._parts, _overrides):
-            parts = list(run)[-1:] if condition else list(run)
-            rows = self._newest(parts, key) if key else self._scan(parts)
-            if table is None:
-                table = rows
-                continue
-            if key:
-                table = table.join(self._scan(parts), key, "left_anti").select(*table.columns)
-            elif condition:
-                table = table.where(f"({condition}) IS NOT TRUE")
-            table = table.unionByName(rows)
-        return table
+        return "layout" in (self._folder.manifest or {})
+
+    @property
+    def layout(self) -> Layout:
+        return Layout(**self._notes["layout"]) if self.exists() else self._new_layout or Layout()
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._notes["schema"])
+
+    def read(self, condition: str | Column = "true") -> DataFrame:
+        """The current rows that meet a ``condition``, which may name the partition column."""
+        return self._scan.where(condition).select(*map(_quoted, self.schema.names))
+
+    def read_like(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """At least the stored rows that equal one of ``rows`` in all ``columns``.
+
+        Only the partitions and pages that can hold such rows are read.
+        """
+        return self.read(self._could_equal(rows, columns))
 
     def replace(self, rows: DataFrame) -> "StoredTable":
         """Make ``rows`` the whole table."""
-        self._publish([self._write(rows)], rows.schema)
-        return self
+        layout = self._new_layout or self.layout
+        fits = {layout.source, *layout.order} <= {None, *rows.columns}
+        return self._change(rows, None, layout if fits else Layout())
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> "StoredTable":
-        """Add ``rows`` to those that are there."""
-        return self._add(rows, batch_id)
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, prune: Prune | None = None
+    ) -> "StoredTable":
+        """Add ``rows``. When small files are merged, ``prune`` may leave out rows that are spent."""
+        if not self._has_batch(batch_id):
+            self._change(self._in_columns(rows), [], self.layout, batch_id)._merge_if_due(prune)
+        return self
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        batch_id: int | None = None,
+        unchanging: Sequence[str] = (),
     ) -> "StoredTable":
-        """Add ``rows``, which are unique in the non-null ``key``, in place of their namesakes."""
-        return self._add(rows, batch_id, key=list(key))
+        """Add ``rows``, which are unique in the non-null ``key``, in place of their namesakes.
+
+        Naming columns that are ``unchanging`` for a key narrows the search for those.
+        """
+        if not self.exists() or self._has_batch(batch_id):
+            return self.append(rows, batch_id)
+        rows, key = stage_table(self._in_columns(rows)), list(key)
+        nearby = self._scan.where(self._could_equal(rows, [*key, *unchanging]))
+        files = _distinct(nearby.select(*key, self._file).join(rows, key, "left_semi"), "_file")
+        others = self._rows_of(files).join(rows, key, "left_anti")
+        return self._change(rows.unionByName(others), files, self.layout, batch_id)._merge_if_due()
 
     def replace_where(self, rows: DataFrame, condition: str) -> "StoredTable":
         """Replace exactly the rows that meet the SQL ``condition``, even if none replace them."""
-        return self._add(rows.where(condition), None, condition=condition)
-
-    def compact(self) -> "StoredTable":
-        """Rewrite the table as a single Parquet folder."""
-        return self.replace(self.read())
+        rows = self.layout.assign(rows).where(condition).select(*map(_quoted, rows.columns))
+        if not self.exists():
+            return self.append(rows)
+        files = _distinct(self._scan.where(condition), self._file)
+        others = self._rows_of(files, F.expr(f"({condition}) IS NOT TRUE"))
+        return self._change(self._in_columns(rows).union(others), files, self.layout)
+
+    def compact(self, prune: Prune | None = None) -> "StoredTable":
+        """Merge the small files of each partition that has some from more than one change."""
+        small = self._scan.where(f"_metadata.file_size < {_SMALL_FILE_BYTES}").select(
+            *self.layout.columns, self._file, F.expr("split_part(_metadata.file_name, '-', 1) AS _age")
+        )
+        crowded = (
+            small.groupBy(*self.layout.columns)
+            .agg(F.collect_set("_file").alias("files"), F.expr("min(_age) < max(_age) AS is_mixed"))
+            .where("is_mixed")
+        )
+        if files := _distinct(crowded, F.explode("files")):
+            rows = self._rows_of(files)
+            self._change(self._in_columns(prune(rows)) if prune else rows, files, self.layout)
+        return self
 
     @property
-    def _parts(self) -> list[dict]:
+    def _notes(self) -> dict:
         if not self.exists():
             raise InputError(f"No table is stored at {self._folder.path}.")
-        return self._folder.manifest["parts"]
+        return self._folder.manifest
 
-    @property
-    def _schema(self) -> StructType:
-        return StructType.fromJson(self._folder.manifest["schema"])
+    @cached_property
+    def _scan(self) -> DataFrame:
+        schema = self.schema
+        for column in set(self.layout.columns) - set(schema.names):
+            schema.add(column, "integer")
+        return self._spark.read.schema(schema).parquet(self._folder.path, pathGlobFilter=DATA_FILES)
 
     @property
-    def _last_batch(self) -> int:
-        return self._folder.manifest["last_batch"] if self.exists() else -1
-
-    def _add(self, rows: DataFrame, batch_id: int | None, **overrides: object) -> "StoredTable":
-        if batch_id == self._last_batch:
-            return self
-        if batch_id is not None and batch_id < self._last_batch:
+    def _file(self) -> Column:
+        depth = len(self.layout.columns) + 1
+        return F.substring_index("_metadata.file_path", "/", -depth).alias("_file")
+
+    def _rows_of(self, files: list[str], condition: Column | bool = True) -> DataFrame:
+        names = [file.rpartition("/")[2] for file in files]
+        return self.read(is_one_of("_metadata.file_name", names) & condition)
+
+    def _could_equal(self, rows: DataFrame, columns: Sequence[str]) -> Column:
+        """Constants that the scan can use: the partitions, and the keys or their range."""
+        layout, condition = self.layout, F.lit(True)
+        wanted = rows.to(StructType([field for field in self.schema if field.name in columns]))
+        partition = layout.columns if layout.source in columns else []
+        keys = [name for name, kind in wanted.dtypes if kind in _KEY_TYPES and name not in partition]
+        key = [name for name in (*layout.order, *keys) if name in keys][:1]
+        if not partition + key:
+            return condition
+        wanted = (layout.assign(wanted) if partition else wanted).select(*partition, *key)
+        few = wanted.distinct().limit(_LISTED_KEYS + 1).collect()
+        if len(few) <= _LISTED_KEYS:
+            for name in wanted.columns:
+                condition &= is_one_of(name, {row[name] for row in few})
+            return condition
+        summary = wanted.selectExpr(
+            *(f"collect_set({name}) AS {name}" for name in partition),
+            *(f"array(min({name}), max({name})) AS {name}" for name in key),
+        ).first()
+        for name in partition:
+            condition &= is_one_of(name, [None, *summary[name]])
+        for name in key:
+            condition &= F.col(name).between(*summary[name]) | F.isnull(name)
+        return condition
+
+    def _has_batch(self, batch_id: int | None) -> bool:
+        last = self._notes["last_batch"] if self.exists() else None
+        if batch_id is None or last is None:
+            return False
+        if last["stream"] != self._stream or last["number"] > batch_id:
             raise SetupError(f"{self._folder.path} is ahead of its stream. Is the checkpoint lost?")
+        return last["number"] == batch_id
+
+    def _in_columns(self, rows: DataFrame) -> DataFrame:
         if not self.exists():
-            self._publish([self._write(rows)], rows.schema, batch_id)
-            return self
-        part = self._write(rows.to(self._schema)) | overrides
-        self._publish([*self._parts, part], self._schema, batch_id)
-        overriding = sum(any(_overrides(part)) for part in self._parts)
-        is_fragmented = overriding > _MAX_OVERRIDING_PARTS or len(self._parts) > _MAX_PARTS
-        return self.compact() if is_fragmented else self
-
-    def _write(self, rows: DataFrame) -> dict:
-        name = self._folder.new_name()
-        rows.write.parquet(self._folder.resolve(name))
-        return {"folder": name}
-
-    def _publish(self, parts: list[dict], schema: StructType, batch_id: int | None = None) -> None:
-        self._folder.publish(
-            {
-                "parts": parts,
-                "last_batch": self._last_batch if batch_id is None else batch_id,
-                "schema": schema.toNullable().jsonValue(),
-            }
-        )
+            return rows
+        if absent := [name for name in self.schema.names if name not in rows.columns]:
+            raise InputError(f"The rows for {self._folder.path} lack {', '.join(absent)}.")
+        return rows.to(self.schema)
 
-    def _scan(self, parts: list[dict]) -> DataFrame:
-        folders = [self._folder.resolve(part["folder"]) for part in parts]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+    def _merge_if_due(self, prune: Prune | None = None) -> "StoredTable":
+        return self if self._folder.version % _MERGE_EVERY_CHANGES else self.compact(prune)
 
-    def _newest(self, upserts: list[dict], key: list[str]) -> DataFrame:
-        if len(upserts) == 1:
-            return self._scan(upserts)
-        numbered = (
-            self._scan([part]).withColumn("_part", F.lit(number))
-            for number, part in enumerate(upserts)
-        )
-        return latest_per_key(reduce(DataFrame.union, numbered), key, ["_part"]).drop("_part")
+    def _change(
+        self, rows: DataFrame, files: list[str] | None, layout: Layout, batch_id: int | None = None
+    ) -> "StoredTable":
+        """Put ``rows`` in place of ``files``, or of the whole table."""
+        last_batch = self._notes["last_batch"] if self.exists() else None
+        if batch_id is not None:
+            last_batch = {"stream": self._stream, "number": batch_id}
+        notes = {"layout": asdict(layout), "schema": rows.schema.toNullable().jsonValue()}
+        rows = layout.assign(rows)
+        # A whole table already comes in large parts, and there are few months or versions.
+        if files is not None or layout.is_by_key:
+            rows = rows.hint("rebalance", *layout.columns)
+        if layout.order:
+            rows = rows.sortWithinPartitions(*layout.columns, *layout.order)
+        writer = rows.write.partitionBy(*layout.columns)
+        if layout.order:
+            writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        self._folder.change(writer.parquet, files, notes | {"last_batch": last_batch})
+        vars(self).pop("_scan", None)
+        return self
+
+
+def _distinct(rows: DataFrame, file: str | Column) -> list[str]:
+    return [name for (name,) in rows.select(file).distinct().collect()]
 
 
-def _overrides(part: dict) -> tuple[list[str] | None, str | None]:
-    return part.get("key"), part.get("condition")
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"

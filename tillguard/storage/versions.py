@@ -24,10 +24,10 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.path = path.rstrip("/")
-        self._versions = self._count_versions()
+        self.version = self._count_versions()
         self.manifest: dict | None = None
-        if self._versions:
-            self.manifest = json.loads(self._manifest_file(self._versions - 1).read_text())
+        if self.version:
+            self.manifest = json.loads(self._manifest_file(self.version - 1).read_text())
 
     @staticmethod
     def new_name() -> str:
@@ -47,8 +47,8 @@ class VersionedFolder:
 
     def publish(self, manifest: dict) -> None:
         """Make ``manifest`` the newest. This fails if another writer has published meanwhile."""
-        self._manifest_file(self._versions).create_text(json.dumps(manifest, indent=1))
-        self._versions += 1
+        self._manifest_file(self.version).create_text(json.dumps(manifest, indent=1))
+        self.version += 1
         self.manifest = manifest
 
     def _manifest_file(self, version: int) -> Location:

@@ -1,16 +1,19 @@
 """Reading arriving files, and handling each micro-batch exactly once."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillguard import settings
 from tillguard.errors import InputError
 from tillguard.storage.files import Location
+from tillguard.storage.layouts import Layout
 from tillguard.storage.scratch import materialize, scratch_scope
 from tillguard.storage.stored_table import StoredTable
 
@@ -20,9 +23,11 @@ class MicroBatch:
     """The rows of one micro-batch, and the tables of the job that is handling it.
 
     After a stop Spark hands over the same batch again. The tables that have it already skip it.
+    ``stream`` names the checkpoint, so they also notice when numbering has started all over.
     """
 
     rows: DataFrame
+    stream: str
     number: int
     output_path: str
 
@@ -30,14 +35,16 @@ class MicroBatch:
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
-    def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.output_path}/{name}")
+    def table(self, name: str, layout: Layout | None = None) -> StoredTable:
+        return StoredTable(self.spark, f"{self.output_path}/{name}", layout, self.stream)
 
-    def append(self, name: str, rows: DataFrame) -> StoredTable:
-        return self.table(name).append(rows, self.number)
+    def append(self, name: str, rows: DataFrame, layout: Layout | None = None) -> StoredTable:
+        return self.table(name, layout).append(rows, self.number)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> StoredTable:
-        return self.table(name).upsert(rows, key, self.number)
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], layout: Layout | None = None
+    ) -> StoredTable:
+        return self.table(name, layout).upsert(rows, key, self.number)
 
     def part(self, name: str) -> DataFrame:
         """The rows that came from one of the streams given to ``interleave``."""
@@ -46,27 +53,24 @@ class MicroBatch:
     def unseen(self, rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
         """One of ``rows`` for each key that the table ``name`` does not hold yet.
 
-        The last column of the key should be an id that tends to rise with time.
+        Rows with the same key must be exact copies, so that they lie in the same partition.
         """
         fresh, table = rows.dropDuplicates(key), self.table(name)
         if table.exists():
-            nearby = table.read().where(F.col(key[-1]).between(*value_range(rows, key[-1])))
+            nearby = table.read_like(rows, rows.columns)
             # Narrowing the table to the batch first lets Spark broadcast a small batch.
             fresh = fresh.join(nearby.join(fresh, list(key), "left_semi"), list(key), "left_anti")
         return materialize(fresh.select(*rows.columns))
 
 
-def value_range(rows: DataFrame, column: str) -> list[Column]:
-    """A column's least and greatest value as constants, by which a Parquet scan can skip data."""
-    ends = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
-    return [F.lit(end).cast(rows.schema[column].dataType) for end in ends]
-
-
 def arriving(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that arrive in ``inbox``, as a stream."""
     if not Location(spark, inbox).is_folder():
         raise InputError(f"The inbox {inbox} does not exist.")
-    return spark.readStream.schema(schema).parquet(inbox)
+    reader = spark.readStream.schema(schema)
+    if limit := settings.max_batch_bytes(spark):
+        reader = reader.option("maxBytesPerTrigger", limit)
+    return reader.parquet(inbox)
 
 
 def interleave(**streams: DataFrame) -> DataFrame:
@@ -82,14 +86,16 @@ def for_each_batch(
     every_seconds: int | None,
 ) -> StreamingQuery:
     """Start or resume the stream, calling ``handle`` on each micro-batch."""
+    checkpoint = f"{output_path}/_checkpoint"
 
     def run(rows: DataFrame, number: int) -> None:
+        metadata = json.loads(Location(rows.sparkSession, f"{checkpoint}/metadata").read_text())
         with scratch_scope():
-            handle(MicroBatch(rows, number, output_path))
+            handle(MicroBatch(rows, metadata["id"], number, output_path))
 
     writer = stream.writeStream.foreachBatch(run)
     if every_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every_seconds} seconds")
-    return writer.option("checkpointLocation", f"{output_path}/_checkpoint").start()
+    return writer.option("checkpointLocation", checkpoint).start()

@@ -8,53 +8,57 @@ from tillguard.features.history import payments_by_key
 from tillguard.features.incremental import history_table, history_updates
 from tillguard.features.keys import KEY
 from tillguard.features.snapshot import recent_payments, snapshot
-from tillguard.operators.joins import lookup
-from tillguard.schema import TRANSACTIONS
-from tillguard.session import concurrently
-from tillguard.storage.scratch import materialize
+from tillguard.schema import TRANSACTIONS, with_id_type
+from tillguard.storage.layouts import by_key, by_month
 from tillguard.streaming.batches import MicroBatch, arriving, for_each_batch
-
-PRUNE_EVERY_BATCHES = 16
+from tillguard.streaming.payments import recall, remember
 
 
 def follow_history(
-    spark: SparkSession, inbox: str, output_path: str, every_seconds: int | None = None
+    spark: SparkSession,
+    inbox: str,
+    output_path: str,
+    every_seconds: int | None = None,
+    text_ids: bool = False,
 ) -> StreamingQuery:
     """Keep ``history`` as if all transactions had been known at once.
 
     A late transaction corrects the features of the later ones of its customer and its terminal.
     """
-    stream = arriving(spark, inbox, TRANSACTIONS)
+    stream = arriving(spark, inbox, with_id_type(TRANSACTIONS, text_ids))
     return for_each_batch(stream, _update_history, output_path, every_seconds)
 
 
 def follow_snapshot(
-    spark: SparkSession, inbox: str, output_path: str, every_seconds: int | None = None
+    spark: SparkSession,
+    inbox: str,
+    output_path: str,
+    every_seconds: int | None = None,
+    text_ids: bool = False,
 ) -> StreamingQuery:
     """Keep ``snapshot`` at the current features of every customer and terminal."""
-    stream = arriving(spark, inbox, TRANSACTIONS)
+    stream = arriving(spark, inbox, with_id_type(TRANSACTIONS, text_ids))
     return for_each_batch(stream, _update_snapshot, output_path, every_seconds)
 
 
 def _update_history(batch: MicroBatch) -> None:
-    transactions = batch.append("transactions", batch.rows).read()
-    if (history := batch.table("history")).exists():
-        arrivals = batch.rows.withColumn("is_current", F.lit(True))
-        updates = history_updates(transactions, history.read(), arrivals)
+    arrivals = payments_by_key(batch.rows)
+    stored, history = remember(batch, arrivals), batch.table("history", by_month())
+    if history.exists():
+        touches = arrivals.groupBy(*KEY).agg(F.expr("min(tx_datetime) AS since"))
+        updates = history_updates(
+            recall(stored, touches),
+            lambda rows: history.read_like(rows, ["transaction_id", "tx_datetime"]),
+            batch.rows.withColumn("is_current", F.lit(True)),
+        )
     else:
-        updates = history_table(transactions)
-    batch.upsert("history", updates, ["transaction_id"])
+        updates = history_table(batch.rows)
+    history.upsert(updates, ["transaction_id"], batch.number, unchanging=["tx_datetime"])
 
 
 def _update_snapshot(batch: MicroBatch) -> None:
-    """Measure the batch's keys again, and now and then prune payments that are out of reach."""
+    """Measure the batch's keys again. Payments out of reach are dropped when files are merged."""
     arrivals = payments_by_key(batch.rows)
-    recent, keys = concurrently(
-        batch.spark,
-        lambda: batch.append("recent_payments", arrivals),
-        lambda: materialize(arrivals.select(*KEY).distinct()),
-    )
-    touched = lookup(recent.read(), keys, KEY, spread_by="transaction_id", how="left_semi")
-    batch.upsert("snapshot", snapshot(touched), KEY)
-    if (batch.number + 1) % PRUNE_EVERY_BATCHES == 0:
-        recent.replace(recent_payments(recent.read()).select(*arrivals.columns))
+    stored = remember(batch, arrivals, prune=recent_payments)
+    touches = arrivals.groupBy(*KEY).agg(F.expr("max(tx_datetime) AS since"))
+    batch.upsert("snapshot", snapshot(recall(stored, touches)), KEY, by_key(batch.spark, "key_id"))

@@ -1,30 +1,32 @@
 """Streams that keep transactions and labels current."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillguard.schema import FEED, REPORTS, TRANSACTIONS
+from tillguard.schema import FEED, REPORTS, TRANSACTIONS, with_id_type
 from tillguard.session import concurrently
 from tillguard.sources import feed
 from tillguard.sources.reports import REPORTING_PERIOD, match_reports
-from tillguard.streaming.batches import (
-    MicroBatch,
-    arriving,
-    for_each_batch,
-    interleave,
-    value_range,
-)
+from tillguard.storage.layouts import by_key, by_month
+from tillguard.storage.stored_table import StoredTable
+from tillguard.streaming.batches import MicroBatch, arriving, for_each_batch, interleave
+
+_ID = ["transaction_id"]
 
 
 def follow_feed(
-    spark: SparkSession, inbox: str, output_path: str, every_seconds: int | None = None
+    spark: SparkSession,
+    inbox: str,
+    output_path: str,
+    every_seconds: int | None = None,
+    text_ids: bool = False,
 ) -> StreamingQuery:
     """Keep ``transactions`` at each one's newest valid delivery, and the rest in ``quarantine``.
 
     A delivery that arrives after a newer one changes nothing, so arrival order does not matter.
     """
-    stream = arriving(spark, inbox, FEED)
+    stream = arriving(spark, inbox, with_id_type(FEED, text_ids))
     return for_each_batch(stream, _merge_deliveries, output_path, every_seconds)
 
 
@@ -34,10 +36,11 @@ def follow_reports(
     reports_inbox: str,
     output_path: str,
     every_seconds: int | None = None,
+    text_ids: bool = False,
 ) -> StreamingQuery:
     """Append to ``matches`` each report with its payment, once, whichever of them arrives first."""
     both = interleave(
-        transactions=arriving(spark, transactions_inbox, TRANSACTIONS),
+        transactions=arriving(spark, transactions_inbox, with_id_type(TRANSACTIONS, text_ids)),
         reports=arriving(spark, reports_inbox, REPORTS),
     )
     return for_each_batch(both, _match_arrivals, output_path, every_seconds)
@@ -45,21 +48,25 @@ def follow_reports(
 
 def _merge_deliveries(batch: MicroBatch) -> None:
     checked = feed.check_deliveries(batch.rows)
-    winners, table = feed.winning_deliveries(checked), batch.table("transactions")
-    if table.exists():
-        delivery = F.struct(*feed.DELIVERY_ORDER)
-        stored = table.read().select("transaction_id", delivery.alias("rival"))
-        rivals = stored.join(winners, "transaction_id", "left_semi")
-        winners = (
-            winners.join(rivals, "transaction_id", "left")
-            .where(F.isnull("rival") | (delivery > F.col("rival")))
-            .drop("rival")
-        )
-    concurrently(
-        batch.spark,
-        lambda: batch.upsert("quarantine", feed.rejected(checked).drop("copies"), ["delivery_id"]),
-        lambda: batch.upsert("transactions", winners, ["transaction_id"]),
-    )
+
+    def merge() -> None:
+        winners = feed.winning_deliveries(checked)
+        table = batch.table("transactions", by_key(batch.spark, "transaction_id"))
+        if table.exists():
+            delivery = F.struct(*feed.DELIVERY_ORDER)
+            stored = table.read_like(batch.rows, _ID).select(*_ID, delivery.alias("rival"))
+            winners = (
+                winners.join(stored.join(winners, _ID, "left_semi"), _ID, "left")
+                .where(F.isnull("rival") | (delivery > F.col("rival")))
+                .drop("rival")
+            )
+        table.upsert(winners, _ID, batch.number)
+
+    def set_aside() -> None:
+        rejected = batch.unseen(feed.rejected(checked).drop("copies"), "quarantine", ["delivery_id"])
+        batch.append("quarantine", rejected, feed.QUARANTINE_LAYOUT)
+
+    concurrently(batch.spark, set_aside, merge)
 
 
 def _match_arrivals(batch: MicroBatch) -> None:
@@ -68,22 +75,22 @@ def _match_arrivals(batch: MicroBatch) -> None:
     The reports are stored last, so a repeated batch still finds the same ones to be new.
     """
     new_payments = batch.part("transactions").drop("tx_amount", "tx_fraud")
-    payments, new_reports, paid, reported = concurrently(
+    payments, new_reports = concurrently(
         batch.spark,
-        lambda: batch.append("payments", new_payments).read(),
+        lambda: batch.append("payments", new_payments, by_month()),
         lambda: batch.unseen(batch.part("reports"), "reports", ["report_id"]),
-        lambda: value_range(new_payments, "tx_datetime"),
-        lambda: value_range(batch.part("reports"), "reported_at"),
     )
-    matches = match_reports(new_reports, _near(payments, "tx_datetime", *reported))
+    matches = match_reports(new_reports, _near(payments, new_reports, "reported_at"))
     if (stored := batch.table("reports")).exists():
-        earlier_reports = _near(stored.read(), "reported_at", *paid)
+        earlier_reports = _near(stored, new_payments, "tx_datetime")
         matches = matches.union(match_reports(earlier_reports, new_payments))
-    batch.append("matches", matches)
-    batch.append("reports", new_reports)
+    batch.append("matches", matches, by_month())
+    batch.append("reports", new_reports, by_month("reported_at"))
 
 
-def _near(stored: DataFrame, time: str, first: Column, last: Column) -> DataFrame:
-    """The stored rows that are close enough in time to match something in the batch."""
-    period = F.lit(REPORTING_PERIOD)
-    return stored.where(F.col(time).between(first - period, last + period))
+def _near(stored: StoredTable, rows: DataFrame, time: str) -> DataFrame:
+    """The stored rows that are close enough, in id and in ``time``, to match one of ``rows``."""
+    ends = rows.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
+    (first, last), period = (F.lit(end).cast("timestamp_ntz") for end in ends), F.lit(REPORTING_PERIOD)
+    is_close = F.col(stored.layout.source).between(first - period, last + period)
+    return stored.read_like(rows, _ID).where(is_close)

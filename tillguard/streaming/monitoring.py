@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillguard.analysis.verdicts import SCORE_KEY, usable_scores
 from tillguard.functions.metrics import confusion_counts, quality_ratios, summed_cells
 from tillguard.schema import LABEL, SCORE_LOG
+from tillguard.storage.layouts import by_month
 from tillguard.streaming.batches import MicroBatch, arriving, for_each_batch
 
 _WINDOW_KEY = ["model_name", "window_start"]
@@ -34,7 +35,7 @@ def follow_metrics(
         totals = counts.groupBy(*_WINDOW_KEY).agg(*summed_cells())
         # The scores are marked last, so a repeated batch still finds the same ones uncounted.
         batch.upsert("metrics", totals.withColumns(quality_ratios()), _WINDOW_KEY)
-        batch.append("counted", uncounted.select(*SCORE_KEY))
+        batch.append("counted", uncounted.select(*SCORE_KEY, "tx_datetime"), by_month())
 
     return for_each_batch(arriving(spark, inbox, SCORE_LOG), update, output_path, every_seconds)
 

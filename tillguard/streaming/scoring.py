@@ -14,17 +14,25 @@ from tillguard.errors import InputError
 from tillguard.features import requests as request_features
 from tillguard.features.history import payments_by_key
 from tillguard.features.id_codes import IdCodes
-from tillguard.features.incremental import payments_since
-from tillguard.features.keys import TERMINAL
-from tillguard.features.known_labels import known_frauds_at_requests
+from tillguard.features.keys import KEY, TERMINAL
+from tillguard.features.live import features_on_arrival
 from tillguard.functions.metrics import DEFAULT_THRESHOLD
 from tillguard.jobs.scoring import VERDICT, cold_start_verdicts
 from tillguard.models.store import load_model, saved_codes
 from tillguard.models.training import with_verdicts
-from tillguard.schema import FEATURES, REPORTS, REQUESTS, TRANSACTIONS
+from tillguard.schema import (
+    ARRIVED_TRANSACTIONS,
+    FEATURES,
+    RECEIVED_REQUESTS,
+    REPORTS,
+    REQUESTS,
+    with_id_type,
+)
 from tillguard.session import concurrently
+from tillguard.storage.layouts import by_key
 from tillguard.storage.stored_table import StoredTable
 from tillguard.streaming.batches import MicroBatch, arriving, for_each_batch, interleave
+from tillguard.streaming.payments import recall, remember
 
 
 def answer_cold(
@@ -58,11 +66,10 @@ def answer_from_snapshot(
     model, current_codes = load_model(spark, model_path), _codes(spark, model_path, codes_path)
 
     def answer(batch: MicroBatch) -> None:
-        features = request_features.snapshot_features(
-            _unanswered(batch, batch.rows),
-            StoredTable(batch.spark, snapshot_path).read(),
-            current_codes(),
-        )
+        requests, codes = _unanswered(batch, batch.rows), current_codes()
+        asked = request_features.requests_by_key(requests, codes)
+        published = StoredTable(batch.spark, snapshot_path).read_like(asked, KEY)
+        features = request_features.snapshot_features(requests, published, codes.of_keys(asked))
         verdicts = with_verdicts(model, features, threshold).select("request_id", *VERDICT)
         _write_answers(batch, batch.rows, verdicts)
 
@@ -79,33 +86,37 @@ def answer_live(
     codes_path: str | None = None,
     threshold: float = DEFAULT_THRESHOLD,
     every_seconds: int | None = None,
+    text_ids: bool = False,
 ) -> StreamingQuery:
     """Score each request once, in the micro-batch that brings it, from live history.
 
-    A request sees the transactions that have arrived and were paid before it. A payment's own label
-    is not known while it is new, so the terminal's fraud count comes from the reports that have
-    arrived and stood at the request's time. The features are kept with each verdict, because later
+    A request sees the earlier payments and the reports that had arrived by its ``received_at``,
+    going by their ``arrived_at`` and ``reported_at``. So working off a backlog gives the verdicts
+    that answering at once would have given. Files without those two arrival columns count as having
+    arrived together with their micro-batch. The features are kept with each verdict, because later
     arrivals would change them.
     """
     model, current_codes = load_model(spark, model_path), _codes(spark, model_path, codes_path)
 
     def answer(batch: MicroBatch) -> None:
         arrived = batch.part("requests")
-        requests, transactions, reports = concurrently(
+        requests, payments, reports = concurrently(
             batch.spark,
             lambda: _unanswered(batch, arrived),
-            lambda: batch.append("transactions", batch.part("transactions")).read(),
-            lambda: batch.append("reports", batch.part("reports")).read(),
+            lambda: remember(batch, payments_by_key(batch.part("transactions"), "arrived_at")),
+            lambda: batch.append("reports", batch.part("reports"), by_key(spark, "transaction_id")),
         )
         if batch.table("verdicts").exists() and arrived.isEmpty():
             return
-        features = _live_features(requests, transactions, reports, current_codes())
+        features = _live_features(requests, payments, reports, current_codes())
         verdicts = with_verdicts(model, features, threshold)
         _write_answers(batch, arrived, verdicts.select("request_id", *VERDICT, *FEATURES))
 
     streams = interleave(
-        requests=arriving(spark, requests_inbox, REQUESTS),
-        transactions=arriving(spark, transactions_inbox, TRANSACTIONS),
+        requests=arriving(spark, requests_inbox, RECEIVED_REQUESTS),
+        transactions=arriving(
+            spark, transactions_inbox, with_id_type(ARRIVED_TRANSACTIONS, text_ids)
+        ),
         reports=arriving(spark, reports_inbox, REPORTS),
     )
     return for_each_batch(streams, answer, output_path, every_seconds)
@@ -121,23 +132,16 @@ def _codes(spark: SparkSession, model_path: str, codes_path: str | None) -> Call
 
 
 def _live_features(
-    requests: DataFrame, transactions: DataFrame, reports: DataFrame, codes: IdCodes
+    requests: DataFrame, payments: StoredTable, reports: StoredTable, codes: IdCodes
 ) -> DataFrame:
-    asked = request_features.requests_by_key(requests)
-    payments = payments_since(payments_by_key(transactions), asked)
-    features, known = concurrently(
-        requests.sparkSession,
-        lambda: request_features.point_in_time_features(requests, payments, codes),
-        lambda: known_frauds_at_requests(_at_terminals(asked), _at_terminals(payments), reports),
-    )
-    return features.join(known, "request_id").withColumn(
-        "term_fraud_count_28d", F.col("known_fraud_count_28d")
+    asked = request_features.requests_by_key(requests, codes, "received_at")
+    touches = asked.groupBy(*KEY).agg(
+        F.expr("min(tx_datetime) AS since"), F.expr("min(received_at) AS first_received")
     )
-
-
-def _at_terminals(keyed: DataFrame) -> DataFrame:
-    own = keyed.where(F.col("key_kind") == TERMINAL.name)
-    return own.withColumnRenamed("key_id", TERMINAL.id_column)
+    needed = recall(payments, touches, is_known="(arrived_at > first_received) IS NOT TRUE")
+    at_terminals = needed.where(F.col("key_kind") == TERMINAL.name)
+    about_them = reports.read_like(at_terminals, ["transaction_id"])
+    return features_on_arrival(asked, needed, about_them, codes.of_keys(asked))
 
 
 def _unanswered(batch: MicroBatch, requests: DataFrame) -> DataFrame:
@@ -148,5 +152,5 @@ def _write_answers(batch: MicroBatch, requests: DataFrame, verdicts: DataFrame)
     concurrently(
         batch.spark,
         lambda: batch.append("untimed", request_features.untimed(requests)),
-        lambda: batch.append("verdicts", verdicts),
+        lambda: batch.append("verdicts", verdicts, by_key(batch.spark, "request_id")),
     )
