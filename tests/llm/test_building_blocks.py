@@ -24,7 +24,7 @@ TEXTS = st.lists(st.text("ab Z9.\t\n\x0b\x00é́ß中🙂\xa0", max_size=90), ma
 def test_words_and_their_positions_equal_a_plain_scan(texts):
     words = Words(pa.array(["skipped", *texts], pa.string())[1:], is_letter)
     masks = ["".join("x" if category(sign)[0] in "LM" else " " for sign in text) for text in texts]
-    spans = [(n, *match.span()) for n, mask in enumerate(masks) for match in re.finditer("x+", mask)]
+    spans = [(n, *run.span()) for n, mask in enumerate(masks) for run in re.finditer("x+", mask)]
     assert list(zip(words.texts(), *words.positions(np.arange(len(spans))))) == spans
     vocabulary, places = words.vocabulary()
     assert vocabulary.take(places).to_pylist() == [texts[n][start:end] for n, start, end in spans]

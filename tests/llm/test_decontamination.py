@@ -14,7 +14,8 @@ from tillguard.session import small_table
 
 
 def benchmark_of(spark, texts):
-    return with_clashing_columns(small_table(spark, enumerate(texts), "item_id bigint, text string"))
+    items = small_table(spark, enumerate(texts), "item_id bigint, text string")
+    return with_clashing_columns(items)
 
 
 def pairs(leaks):
@@ -29,10 +30,11 @@ def test_the_distributed_decomposition_equals_the_exact_one(spark):
     rng = np.random.default_rng(1)
     topics = rng.integers(2, 90, (6, latent_space.PASSAGE_WORDS), np.int32)
     rows, idf = topics[rng.integers(6, size=200)], rng.uniform(1, 5, 90).astype(np.float32)
-    passages = small_table(spark, [(row.tobytes(), 1.0) for row in rows], "terms binary, weight double")
+    weighted = [(row.tobytes(), 1.0) for row in rows]
+    passages = small_table(spark, weighted, "terms binary, weight double")
     vectors = latent_space.fit_term_vectors(passages.repartition(3), idf, rank=4, seed=0)
 
-    matrix = np.array([np.bincount(row, minlength=90) * idf / np.linalg.norm(idf[row]) for row in rows])
+    matrix = [np.bincount(row, minlength=90) * idf / np.linalg.norm(idf[row]) for row in rows]
     _, values, directions = np.linalg.svd(matrix)
     exact = directions[:4].T / np.sqrt(1 + values[:4] ** 2) * idf[:, None]
     assert vectors @ vectors.T == pytest.approx(exact @ exact.T, abs=1e-4)
@@ -65,7 +67,8 @@ def test_the_answer_decides_a_loose_paraphrase(spark):
     half = " und ".join(question[::2])
     texts = [f"{half} is forty two", f"{half} is forty one", "forty two " * 30]
     docs = documents(spark, texts + [prose(Random(seed), 20) for seed in range(200)])
-    given = [(1, " ".join(question), "Forty-two"), (2, " ".join(question) + " Answer: forty one", None)]
+    asked = " ".join(question)
+    given = [(1, asked, "Forty-two"), (2, f"{asked} Answer: forty one", None)]
     benchmark = small_table(spark, given, "item_id bigint, text string, answer string")
     found = find_leaks(docs, benchmark).select("doc_id", "item_id", "has_answer")
     assert_same_rows(found, [(0, 1, True), (1, 2, True)])
@@ -74,7 +77,8 @@ def test_the_answer_decides_a_loose_paraphrase(spark):
 def test_an_item_that_a_third_of_the_documents_hold_is_still_found(spark):
     random = Random(5)
     items = [prose(random, 12) for _ in range(30)]
-    texts = [f"{prose(random, 40 + n % 16)} {items[0] * (n < 100)} {prose(random, 40)}" for n in range(300)]
+    planted = [items[0]] * 100 + [""] * 200
+    texts = [f"{prose(random, n % 64)} {own} {prose(random, 40)}" for n, own in enumerate(planted)]
     found = find_leaks(documents(spark, texts), benchmark_of(spark, items))
     assert pairs(found) == {(doc, 0) for doc in range(100)}
 
@@ -101,10 +105,11 @@ def test_the_sample_documents_against_a_plain_search(spark, medium_data):
     def plain(text):
         return " ".join("".join(sign if sign.isalnum() else " " for sign in text.lower()).split())
 
-    docs, items = (
-        [(row[0], plain(row.text)) for row in queries.corpus_table(spark, medium_data, name).collect()]
-        for name in ("documents", "benchmark")
-    )
+    def read(name):
+        rows = queries.corpus_table(spark, medium_data, name).collect()
+        return [(row[0], plain(row.text)) for row in rows]
+
+    docs, items = read("documents"), read("benchmark")
     held = {doc: sorted(number for number, item in items if item in text) for doc, text in docs}
     found = queries.benchmark_leaks(spark, medium_data).drop("overlap")
     assert any(held.values())

@@ -44,12 +44,12 @@ def texts():
     for length in (6, 9, 13, 24, 40, 75, 130, 400):
         original = words(random, length)
         made += [edited(random, original, random.randint(0, 1 + length // 35)) for _ in range(9)]
-        made += [original + words(random, extra) for extra in range((length - 4) // 4, length // 4 + 1)]
+        made += [original + words(random, length // 4 - spare) for spare in (0, 1)]
     tape, crowd, notice = words(random, 200), words(random, 90), words(random, 30)
     made += [tape[start : start + 49] for start in range(0, 150, 5)]
     made += [edited(random, crowd, random.choice([0, 1, 1, 2, 3])) for _ in range(150)]
     made += [notice + words(random, random.randint(1, 20)) for _ in range(50)]
-    made = [" ".join(tokens) for tokens in made] + ["KA  mi\x0bTO", "ka mi to", "ka\xa0mi to", "É", "é"]
+    made = [*map(" ".join, made), "KA  mi\x0bTO", "ka mi to", "ka\xa0mi to", "É", "é"]
     return random.sample(made + ODD_TEXTS, len(made) + len(ODD_TEXTS))
 
 
@@ -95,7 +95,7 @@ def test_groups_equal_brute_force(spark, texts, monkeypatch, request, block_sets
 def test_every_link_between_classes_is_found(spark, texts, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_BLOCK_SETS", 4)
     first_with = {}
-    classes = [first_with.setdefault(shingles(text, 3) or doc, doc) for doc, text in enumerate(texts)]
+    classes = [first_with.setdefault(shingles(text, 3) or n, n) for n, text in enumerate(texts)]
     links, members = similar_pairs(documents(spark, texts), n=3, percent=70)
     sets = {doc: shingles(texts[doc], 3) for doc in sorted(set(classes))}
     assert_same_rows(links, all_links(sets, 70))

@@ -43,7 +43,7 @@ def test_a_template_without_telling_markup_is_found_by_comparison(spark, at_any_
         top, middle, bottom = (f"<div>{prose(random, 25)}</div>" for _ in range(3))
         for _ in range(size):
             title, *story = (prose(random, count) for count in (6, 20, 15))
-            html = f"{top}<h1>{title}</h1><div>{story[0]}</div>{middle}<div>{story[1]}</div>{bottom}"
+            html = f"{top}<h1>{title}</h1><p>{story[0]}</p>{middle}<p>{story[1]}</p>{bottom}"
             site = random.choice([f"http://{host}.test", f"https://WWW.{host}.test:443"])
             expected.append((len(rows), "\n".join([title, *story])))
             rows.append((len(rows), f"{site}/{section}/{random.random()}#top", html))

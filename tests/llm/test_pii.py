@@ -66,7 +66,8 @@ def test_backpropagation_matches_the_loss():
     windows, tags = rng.integers(0, 128, (9, 1)), rng.integers(0, 5, 9)
 
     def loss(weights):
-        scores = (weights["output"] @ span_tagger.run_lstm(weights, windows) + weights["bias"])[..., 0]
+        hidden = span_tagger.run_lstm(weights, windows)
+        scores = (weights["output"] @ hidden + weights["bias"])[..., 0]
         totals, moves, own = scores[0], weights["transitions"], scores[np.arange(9), tags].sum()
         for row in scores[1:]:
             totals = np.logaddexp.reduce(totals[:, None] + moves) + row
@@ -74,14 +75,16 @@ def test_backpropagation_matches_the_loss():
         return chain + np.logaddexp.reduce(scores, axis=1).sum() - own
 
     weights, cell = random_weights(4), np.zeros((2, span_tagger._HIDDEN, 1))
-    assert_gradients_match(weights, span_tagger.gradients(weights, windows, tags[:, None], cell), loss)
+    gradients = span_tagger.gradients(weights, windows, tags[:, None], cell)
+    assert_gradients_match(weights, gradients, loss)
 
 
 def test_skipping_certain_characters_changes_no_path(monkeypatch):
     weights = random_weights(5)
     weights["output"] *= 20
     weights["bias"][0] += 3
-    tagger, texts = span_tagger.SpanTagger("xy", weights), pa.array([prose(Random(6), 900), "", "ka"])
+    tagger = span_tagger.SpanTagger("xy", weights)
+    texts = pa.array([prose(Random(6), 900), "", "ka"])
     symbols, _ = span_tagger._lay_out(texts)
     skipping, decoded = tagger.find(texts), len(tagger._doubtful_characters(symbols)[0])
     monkeypatch.setattr(span_tagger, "_greatest_gains", lambda moves: np.full(len(moves), np.inf))
@@ -107,7 +110,8 @@ def test_loose_forms_are_found_across_any_window_border(tagger, kind, value):
 
 def test_spans_count_code_points_and_base_spans_stay(spark, tagger):
     text = "🙂é a@b.co ka +4 111 111 111 119 mi 415-555-0134"
-    *odd, spans = column_by_id(pii.with_pii_spans(documents(spark, [*ODD_TEXTS, text]), tagger), "pii")
+    docs = documents(spark, [*ODD_TEXTS, text])
+    *odd, spans = column_by_id(pii.with_pii_spans(docs, tagger), "pii")
     assert odd == [[]] * len(ODD_TEXTS)
     assert [(span.kind, text[span.start : span.end], span.is_base) for span in spans] == [
         ("email", "a@b.co", True),

@@ -11,7 +11,8 @@ from tillguard.llm import quality, queries
 
 def junk(random, count):
     """Text that is corrupted on purpose."""
-    return " ".join(word.upper() + random.choice(["!!", " |", "$$"]) for word in words(random, count))
+    marks = ["!!", " |", "$$"]
+    return " ".join(word.upper() + random.choice(marks) for word in words(random, count))
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +25,8 @@ def model(spark):
 
 def test_backpropagation_matches_the_scorer():
     rng = np.random.default_rng(1)
-    weights = {name: rng.normal(0, 0.2, w.shape) for name, w in quality.initial_weights(rng).items()}
+    shapes = quality.initial_weights(rng)
+    weights = {name: rng.normal(0, 0.2, values.shape) for name, values in shapes.items()}
     chunks, labels = rng.integers(33, 127, (4, quality.CHUNK_BYTES)), np.array([0, 1, 1, 0])
     texts = pa.array([bytes(chunk.tolist()).decode() for chunk in chunks])
 

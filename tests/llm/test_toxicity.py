@@ -17,7 +17,8 @@ INSULTS = ["blockhead", "dimwit", "loser", "nincompoop"]
 def edit_distance(a, b):
     table = {(i, j): i + j for i in range(len(a) + 1) for j in range(len(b) + 1)}
     for i, j in (cell for cell in table if all(cell)):
-        options = [table[i - 1, j] + 1, table[i, j - 1] + 1, table[i - 1, j - 1] + (a[i - 1] != b[j - 1])]
+        options = [table[i - 1, j] + 1, table[i, j - 1] + 1]
+        options.append(table[i - 1, j - 1] + (a[i - 1] != b[j - 1]))
         if i > 1 and j > 1 and a[i - 2 : i] == b[j - 2 : j][::-1]:
             options.append(table[i - 2, j - 2] + 1)
         table[i, j] = min(options)
@@ -32,7 +33,8 @@ def model(spark):
         return " ".join(random.sample(both := words(random, 60) + extra, len(both)))
 
     crowd = text(["dimwit", "loser", "bystander"])
-    toxic = [text(random.sample(INSULTS, 2)) for _ in range(60)] + [f"{crowd} {n}" for n in range(40)]
+    toxic = [text(random.sample(INSULTS, 2)) for _ in range(60)]
+    toxic += [f"{crowd} {number}" for number in range(40)]
     clean = [text(["closer"] * (number < 5)) for number in range(300)] + [None]
     labels = labels_of(spark, [1] * len(toxic) + [0] * len(clean) + [None, 1])
     return toxicity.train_toxicity_model(documents(spark, toxic + clean), labels)

@@ -20,14 +20,15 @@ def found_by_search(spark, rows, asked, k):
 def found_by_brute_force(rows, asked, k):
     found = []
     for query_id, query in asked:
-        scores = [(-np.cumsum(np.multiply(query, row))[-1], id) for id, row in rows if id != query_id]
+        others = (row for row in rows if row[0] != query_id)
+        scores = [(-np.cumsum(np.multiply(query, vector))[-1], vec_id) for vec_id, vector in others]
         best = enumerate(sorted(scores)[:k], start=1)
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in best]
     return sorted(found)
 
 
 def recall(found, expected):
-    pairs = [{(query, vec_id, score) for query, _, vec_id, score in rows} for rows in (found, expected)]
+    pairs = [{(row[0], *row[2:]) for row in rows} for rows in (found, expected)]
     return len(pairs[0] & pairs[1]) / len(expected)
 
 
@@ -46,7 +47,8 @@ def test_uneven_lengths_and_many_copies_in_small_blocks(spark, monkeypatch):
     vectors = (rng.normal(size=(900, 24)) + 1) * rng.lognormal(size=(900, 1))
     vectors[::3] = 4 * vectors[0]
     rows = list(enumerate(vectors.tolist()))
-    found, expected = found_by_search(spark, rows, rows[::5], 8), found_by_brute_force(rows, rows[::5], 8)
+    found = found_by_search(spark, rows, rows[::5], k=8)
+    expected = found_by_brute_force(rows, rows[::5], k=8)
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert recall(found, expected) >= 0.99
 

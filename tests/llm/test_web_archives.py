@@ -77,13 +77,15 @@ def test_large_equal_payloads_revisit_the_largest_id(spark, tmp_path, at_any_siz
 
 
 def test_packages_from_elsewhere_are_read_and_damage_is_reported(spark, tmp_path):
-    http = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nhe\r\n3;x\r\nllo\r\n0\r\n\r\n"
+    http = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+    http += b"2\r\nhe\r\n3;x\r\nllo\r\n0\r\n\r\n"
     head = b"WARC/1.0\r\nwarc-type: response\r\ncontent-type: application/http\r\n"
     record = head + b"Content-Length: %d\r\n\r\n%s\r\n\r\n" % (len(http), http)
     places = [(len(record), 0, "a.warc"), (20, 3, "a.warc"), (9, 0, "missing.warc")]
-    lines = [" CDX N b a m s k r M S V g", *("k 1 u m 200 d - - %d %d %s" % each for each in places)]
+    lines = [" CDX N b a m s k r M S V g\n"]
+    lines += ["k 1 u m 200 d - - {} {} {}\n".format(*place) for place in places]
     with zipfile.ZipFile(tmp_path / "good.wacz", "w") as package:
-        package.writestr("indexes/a.cdx.gz", b"".join(gzip.compress(f"{x}\n".encode()) for x in lines))
+        package.writestr("indexes/a.cdx.gz", b"".join(map(gzip.compress, map(str.encode, lines))))
         package.writestr("archive/a.warc", record)
     (tmp_path / "cut.wacz").write_bytes((tmp_path / "good.wacz").read_bytes()[:-30])
     found = records_in(spark, tmp_path).collect()

@@ -99,7 +99,8 @@ class _Join:
     def groups(self) -> DataFrame:
         families = stage_table(self._families())
         followers = families.where("is_family AND id <> leader").select("id", "leader")
-        edges = stage_table(self._connections(self.blocks(families)).union(followers).toDF("a", "b"))
+        connections = self._connections(self.blocks(families))
+        edges = stage_table(connections.union(followers).toDF("a", "b"))
         nodes = connected_components(edges)
         lowest = nodes.groupBy("component").agg(F.min("node").alias("component_id"))
         named = salted_join(nodes, lowest, ["component"], spread_by="node")
@@ -218,7 +219,8 @@ def _unsettled_blocks(units: DataFrame, found: DataFrame, blocks: DataFrame) ->
     linked = found.select("a", "b").distinct().withColumn("is_linked", F.lit(True))
     pairs = units.join(linked, ["a", "b"], "left")
     for side in "ab":
-        pairs = pairs.join(blocks.selectExpr(f"block AS {side}", f"is_family AS whole_{side}"), side)
+        kinds = blocks.selectExpr(f"block AS {side}", f"is_family AS whole_{side}")
+        pairs = pairs.join(kinds, side)
     pairs = pairs.where("(is_linked AND whole_a AND whole_b) IS NOT TRUE")
     for side in "ab":
         pairs = pairs.join(blocks.selectExpr(f"unit AS {side}", f"block AS block_{side}"), side)

@@ -40,9 +40,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     marked-up article it must be in all such neighbours, and in three at least, because two stories
     may well share a sentence. A page without a URL or without neighbours relies on its markup.
 
-    Null or empty HTML gives an empty text. Equal URLs are ordered by a hash of the id, repeated rows get
-    the same result, and other columns are ignored. Only hashes of lines are sorted and compared,
-    in groups of a fixed size, so a host may be of any size.
+    Null or empty HTML gives an empty text. Equal URLs are ordered by a hash of the id, repeated
+    rows get the same result, and other columns are ignored. Only hashes of lines are sorted and
+    compared, in groups of a fixed size, so a host may be of any size.
     """
     pages = pages.select(
         "page_id",
@@ -54,7 +54,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     outline = map_texts(_outlines, "html", "binary").alias("outline")
     outlines = stage_table(pages.select(*_PAGE_KEY, *_host_and_path("url"), outline))
     ordered = number_rows(outlines, ["host", "path", *_PAGE_KEY], "place")
-    groups = f"sequence((place - {_REACH}) DIV {_GROUP_PAGES}, (place + {_REACH}) DIV {_GROUP_PAGES})"
+    first, last = (f"(place {sign} {_REACH}) DIV {_GROUP_PAGES}" for sign in "-+")
+    groups = f"sequence({first}, {last})"
     verdicts = stage_table(
         ordered.withColumn("group", F.explode(F.expr(groups)))
         .groupBy("group")

@@ -50,7 +50,8 @@ def with_pii_spans(docs: DataFrame, tagger: SpanTagger, name: str = "pii") -> Da
 def mask_pii(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     """Replace each span of ``text`` with its kind, as in ``[EMAIL]``. All else stays, nulls too."""
     mask = shared(docs.sparkSession, partial(_masked_texts, tagger))
-    rows = docs.select(F.struct("*").alias("row"), map_texts(mask, "text", "string").alias("masked"))
+    masked = map_texts(mask, "text", "string").alias("masked")
+    rows = docs.select(F.struct("*").alias("row"), masked)
     text = F.coalesce("masked", "row.text")
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
@@ -89,7 +90,7 @@ def _span_lists(tagger: SpanTagger, texts: pa.Array) -> pa.Array:
 def _masked_texts(tagger: SpanTagger, texts: pa.Array) -> pa.Array:
     """Only the texts that change are sent back; the others are null."""
     found = _find(tagger, texts)
-    return pa.array([_mask(text, spans) if spans else None for text, spans, _ in found], pa.string())
+    return pa.array([_mask(text, spans) if spans else None for text, spans, _ in found], "string")
 
 
 def _mask(text: str, spans: list[Span]) -> str:

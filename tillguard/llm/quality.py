@@ -74,7 +74,8 @@ def with_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> D
 
     A null or empty text is scored as one chunk of padding. Nothing is shuffled.
     """
-    return docs.withColumn(name, map_texts(shared(docs.sparkSession, model.score), "text", "double"))
+    score = shared(docs.sparkSession, model.score)
+    return docs.withColumn(name, map_texts(score, "text", "double"))
 
 
 def initial_weights(rng: np.random.Generator) -> dict[str, np.ndarray]:

@@ -86,7 +86,8 @@ class SegmentedSets:
         wholes, shorter = self.whole_keys(), self.deletion_keys() | WHOLE
         longer = wholes ^ WHOLE
         first = list_lengths(wholes)
-        second = list_lengths(longer) + np.bincount(self._segment, list_lengths(shorter), len(first))
+        second = np.bincount(self._segment, list_lengths(shorter), len(first))
+        second += list_lengths(longer)
         # The sort is stable, so a segment's second level never comes before its first.
         visit = np.tile(self._visit, 2)
         order = np.lexsort((np.concatenate([first, np.maximum(first, second)]), visit))

@@ -50,7 +50,7 @@ def candidate_units(blocks: DataFrame, bands: SizeBands) -> DataFrame:
     index = entries.select("signature", "key", "unit").distinct()
     lengths = (
         index.groupBy("signature")
-        .agg(F.expr("count_if(key & 1 = 1) AS wholes"), F.expr("count_if(key & 1 = 0) AS deletions"))
+        .agg(F.expr("sum(key & 1) AS wholes"), F.expr("sum(~key & 1) AS deletions"))
         .where("wholes > 0 AND wholes + deletions > 1")
     )
     # A whole subset can probe both lists of its signature, less itself; a deletion only one.

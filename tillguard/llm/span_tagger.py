@@ -158,7 +158,8 @@ def gradients(weights: dict, windows: np.ndarray, tags: np.ndarray, cell: np.nda
     length, count = windows.shape
     hidden = run_lstm(weights, windows, cell, trace := [])
     emissions = _emissions(weights, hidden).transpose(1, 2, 0).reshape(-1, count * length)
-    posterior = Posterior(emissions, weights["transitions"], np.arange(count * length) % length == 0)
+    is_first = np.arange(count * length) % length == 0
+    posterior = Posterior(emissions, weights["transitions"], is_first)
     by_emissions, by_transitions = posterior.gradients(tags.T.ravel())
     alone = np.exp(emissions - emissions.max(axis=0))
     by_emissions += alone / alone.sum(axis=0) - (np.arange(len(alone))[:, None] == tags.T.ravel())

@@ -13,14 +13,14 @@ _BATCH_LIMITS = {
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Size the session's batches for rows that hold whole documents, unless they are set already."""
+    """Size the session's batches for rows that hold whole documents, unless they are set."""
     for name, limit in _BATCH_LIMITS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, limit)
 
 
 def shared(spark: SparkSession, function: Callable) -> Callable:
-    """``function``, sent to each executor once with the model of bounded size that it is bound to."""
+    """``function``, sent to each executor once, with the bounded model that it is bound to."""
     use_small_batches(spark)
     broadcast = spark.sparkContext.broadcast(_WithCode(function))
     return lambda *arguments: broadcast.value(*arguments)

@@ -104,7 +104,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") ->
 
     A null or empty text scores like any text without a match. Nothing is shuffled.
     """
-    return docs.withColumn(name, map_texts(shared(docs.sparkSession, model.score), "text", "double"))
+    score = shared(docs.sparkSession, model.score)
+    return docs.withColumn(name, map_texts(score, "text", "double"))
 
 
 def context_factor(text: str, start: int, end: int) -> float:
@@ -186,7 +187,8 @@ def _fit_curve(measures: np.ndarray, is_toxic: np.ndarray, class_sizes: Counter)
     Rows are weighted back to the shares that their classes have among all labels.
     """
     toxic_share = class_sizes[1] / class_sizes.total()
-    weights = np.where(is_toxic, toxic_share / is_toxic.mean(), (1 - toxic_share) / (~is_toxic).mean())
+    weights = np.where(is_toxic, toxic_share, 1 - toxic_share)
+    weights /= np.where(is_toxic, is_toxic.mean(), 1 - is_toxic.mean())
     curve = _PRIOR_CURVE.copy()
     for _ in range(60):
         chances = sigmoid(measures @ curve)

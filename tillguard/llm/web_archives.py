@@ -166,7 +166,8 @@ def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
 def _record_id() -> Column:
     """A name-based UUID, which a repeated task gives to the same record again."""
     name = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _file_system(address: str) -> tuple[fs.FileSystem, str]:
