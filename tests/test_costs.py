@@ -38,7 +38,7 @@ def compute(rows):
 
 
 @pytest.mark.parametrize("job", [follow_history, answer_live])
-def test_a_micro_batch_reads_no_more_when_other_keys_grow_tenfold(spark, untidy_data, tmp_path, job):
+def test_a_batch_reads_no_more_when_other_keys_grow_tenfold(spark, untidy_data, tmp_path, job):
     def rows_read(size):
         folder = tmp_path / str(size)
         payments(spark, size).write.parquet(f"{folder}/paid")
@@ -73,7 +73,9 @@ def test_one_request_shuffles_only_the_rows_of_its_own_keys(spark):
     assert 0 < moved["shuffled"] < 100
 
 
-@pytest.mark.parametrize("terminal, passes", [("id DIV 40", 2.5), ("IF(id % 7 = 0, -1, id DIV 40)", 4.5)])
+@pytest.mark.parametrize(
+    "terminal, passes", [("id DIV 40", 2.5), ("IF(id % 7 = 0, -1, id DIV 40)", 4)]
+)
 def test_the_feature_table_takes_few_passes(spark, configure, terminal, passes):
     configure(settings.MIN_BUSY_ROWS, 1000)
     history = stage_table(payments(spark, 20_000, terminal))

@@ -143,13 +143,15 @@ def test_backfill_and_refresh_keep_the_other_columns_of_a_feature_table(spark, p
         return number, datetime(2024, number, 1), customer, 10, amount, 0, date(2024, number, 1)
 
     def build(name, rows):
-        given = spark.read.parquet(write_parquet(path(f"{name}.parquet"), rows, LOADED_TRANSACTIONS))
+        write_parquet(path(f"{name}.parquet"), rows, LOADED_TRANSACTIONS)
+        given = spark.read.parquet(path(f"{name}.parquet"))
         given.selectExpr("*", "nullif(transaction_id, 4) AS memo").write.parquet(path(f"{name}-in"))
         return features.build_features(spark, path(f"{name}-in"), path(name)).collect()
 
     payments = [payment(1, 7, 5.0), payment(2, 8, None), payment(3, 7, 9.0)]
     before, february = build("built", payments), date(2024, 2, 1)
-    features.backfill_history(spark, path("built.parquet"), path("built/features"), february, february)
+    paths = path("built.parquet"), path("built/features")
+    features.backfill_history(spark, *paths, february, february)
     assert_same_rows(stored("built/features"), before)
 
     changes = [payment(1, 8, 6.0), payment(4, 7, 1.0)]

@@ -75,7 +75,7 @@ def reports(spark):
 
 @pytest.fixture(scope="module")
 def stumps():
-    """Adds 2 above an amount of 100 and else -1, then 1 after a fraud at the terminal or else -1."""
+    """Adds 2 above an amount of 100 and 1 after a fraud at the terminal, and else -1 for each."""
 
     def stump(slot, threshold, high):
         shape = {"left_child": [1, -1, -1], "right_child": [2, -1, -1]}
@@ -97,7 +97,8 @@ def feature_rows(spark):
 
 
 def test_confusion_cells(model_a):
-    expected = [("a", 0, 0, 2, 1.0), ("a", 0, 1, 1, 10.0), ("a", 1, 0, 2, 12.0), ("a", 1, 1, 1, 100.0)]
+    cells = [(0, 0, 2, 1.0), (0, 1, 1, 10.0), (1, 0, 2, 12.0), (1, 1, 1, 100.0)]
+    expected = [("a", *cell) for cell in cells]
     assert_same_rows(verdicts.confusion_cells(model_a), expected)
 
 

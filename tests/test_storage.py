@@ -103,7 +103,8 @@ def test_small_upserts_leave_other_months_alone(spark, tmp_path, capsys):
 def test_a_lookup_finds_its_rows_null_keys_included(table, rows, monkeypatch, listed_keys):
     monkeypatch.setattr(stored_table, "_LISTED_KEYS", listed_keys)
     stored = table().replace(rows(*(("a", number) for number in [None, *range(50)])))
-    found = {row.id for row in stored.read_like(rows(("", 7), ("", 9), ("", None)), ["id"]).collect()}
+    wanted = rows(("", 7), ("", 9), ("", None))
+    found = {row.id for row in stored.read_like(wanted, ["id"]).collect()}
     assert {7, 9, None} <= found <= {7, 8, 9, None}
 
 

@@ -249,9 +249,11 @@ def test_each_model_is_measured_with_its_own_id_codes(spark, tmp_path):
     assert contest.select("f1", "is_published").collect() == [(1.0, False), (1.0, True)]
     assert store.saved_codes(spark, f"{tmp_path}/next/published").stacked().count() == 10 + 1
 
-    assert models.export_trees(spark, f"{tmp_path}/next/candidate", trees).first().model_version == 2
+    second = models.export_trees(spark, f"{tmp_path}/next/candidate", trees)
+    assert second.first().model_version == 2
     assert store.read_trees(spark, trees).where("model_version = 1").collect() == first
-    grown = write_parquet(tmp_path / "grown", payments_of_ten_customers(0, 600) + newcomers, TRANSACTIONS)
+    everyone = payments_of_ten_customers(0, 600) + newcomers
+    grown = write_parquet(tmp_path / "grown", everyone, TRANSACTIONS)
     measured = models.evaluate_imported(spark, grown, trees).select("model_version", "f1")
     assert_same_rows(measured, [(1, 1.0), (2, 1.0)])
 
@@ -263,20 +265,23 @@ def test_text_ids_go_from_pickles_to_verdicts_with_history(spark, tmp_path):
     frame.assign(CUSTOMER_ID=customers, TERMINAL_ID="T_100").to_pickle(tmp_path / "a.pkl")
     ids = [("C_1", "T_100"), ("C_10", "T_100"), ("c_1", None)]
     asked = [(number, datetime(2024, 2, 1), 9.0, *pair) for number, pair in enumerate(ids)]
-    paths = write_parquet(tmp_path / "asked", asked, REQUESTS), f"{tmp_path}/model", f"{tmp_path}/out"
+    write_parquet(tmp_path / "asked", asked, REQUESTS)
+    paths = [f"{tmp_path}/{name}" for name in ("asked", "model", "out")]
+    shown = "customer_id_enc", "cust_tx_count_7d", "term_fraud_count_28d", "is_flagged"
     verdicts = train_and_score(spark, str(tmp_path), *paths, trusted=True, text_ids=True, trees=1)
     assert_same_rows(
-        verdicts.select("customer_id_enc", "cust_tx_count_7d", "term_fraud_count_28d", "is_flagged"),
+        verdicts.select(*shown),
         [(0, 7.0, 28.0, False), (1, 7.0, 28.0, True), (-1, 0.0, 0.0, False)],
     )
     assert pd.read_parquet(f"{tmp_path}/out/measurements")["f1"].tolist() == [1.0, 1.0]
 
 
 def test_tuning_never_sees_the_holdout(spark, source, fitted_ids, tmp_path):
-    trials = models.tune(spark, source("tx_history"), str(tmp_path), [2, 8], [30], trees=2).collect()
+    paths = source("tx_history"), str(tmp_path)
+    trials = models.tune(spark, *paths, [2, 8], [30], trees=2).collect()
     best = min(trials, key=lambda trial: (-trial.tp, trial.fp, trial.max_leaves))
     assert [trial for trial in trials if trial.is_chosen or trial.test_tp is not None] == [best]
-    holdout = {row.transaction_id for row in store.load_trained(spark, str(tmp_path)).holdout.collect()}
+    holdout = {row[0] for row in store.load_trained(spark, str(tmp_path)).holdout.collect()}
     first, second, refit = fitted_ids
     assert first == second < refit and len(refit - first) == best.validation_rows
     assert holdout.isdisjoint(refit) and sum(best[-4:]) == len(holdout)

@@ -41,7 +41,7 @@ def test_a_missing_or_empty_model_fails_clearly(spark, tmp_path):
 
 
 def test_a_table_may_hold_any_number_of_versions(spark, tmp_path):
-    leaves = [(version, index, version - 200.5) for version in range(1, 202) for index in range(100)]
+    leaves = [(version, tree, version - 200.5) for version in range(1, 202) for tree in range(100)]
     trees = [(n, *place, [-1], [0], [0], [0], [value]) for n, (*place, value) in enumerate(leaves)]
     path = write_parquet(tmp_path / "trees", trees, MODEL_TREES)
     newest = load_model(spark, path)

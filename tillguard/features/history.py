@@ -85,7 +85,8 @@ class History:
     def _busy_rows(self, size: int) -> dict[KeyKind, DataFrame]:
         """The rows of the keys that are too many for one task, for each kind that has such keys."""
         # A timeline counts each row twice: when it enters the window and when it leaves.
-        busy = self._keys.where(f"2 * rows > {settings.busy_rows(self._rows.sparkSession, 2 * size)}")
+        limit = settings.busy_rows(self._rows.sparkSession, 2 * size)
+        busy = self._keys.where(f"2 * rows > {limit}")
         found = busy.select("key_kind", F.xxhash64(*KEY_IDS.names)).collect()
         tests = {
             kind: is_one_of(f"xxhash64({id_or_zero(self._rows, kind)})", hashes)
@@ -94,7 +95,8 @@ class History:
         }
         if not tests:
             return {}
-        staged = stage_table(self._rows.select(*TRANSACTIONS.names).where(reduce(or_, tests.values())))
+        is_busy = reduce(or_, tests.values())
+        staged = stage_table(self._rows.select(*TRANSACTIONS.names).where(is_busy))
         return {kind: staged.where(test) for kind, test in tests.items()}
 
     def _timeline(self, kind: KeyKind, busy: DataFrame | None, size: int) -> Timeline:
@@ -108,7 +110,7 @@ class History:
 
 
 def payments_by_key(transactions: DataFrame, *extra: str) -> DataFrame:
-    """Each transaction once for each key that it has, with a 0/1 label and any ``extra`` columns."""
+    """Each transaction once for each key that it has, with a 0/1 label and ``extra`` columns."""
     labelled = transactions.select(*TRANSACTIONS.names, *extra).withColumn(LABEL, binary_label())
     return by_key(labelled).where("key_id IS NOT NULL")
 
@@ -158,7 +160,7 @@ def _checked_size(keys: DataFrame) -> int:
 
 
 def _keyed(rows: DataFrame, kind: KeyKind) -> DataFrame:
-    """Rows without a number travel with id 0, whose code they share, but stay out of its history."""
+    """Rows without a number travel with id 0, whose code they share, but not in its history."""
     return rows.withColumn("_key", F.expr(id_or_zero(rows, kind)))
 
 

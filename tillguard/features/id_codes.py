@@ -101,7 +101,8 @@ class IdCodes:
         if len(few) > _LISTED_KEYS:
             return self
         ids = {kind: [row.key_id for row in few if row.key_kind == kind.name] for kind in KEY_KINDS}
-        return IdCodes({kind: self.tables[kind].where(is_one_of("key_id", ids[kind])) for kind in ids})
+        is_wanted = {kind: is_one_of("key_id", own) for kind, own in ids.items()}
+        return IdCodes({kind: table.where(is_wanted[kind]) for kind, table in self.tables.items()})
 
     def id_type(self, kind: KeyKind) -> str:
         return dict(self.tables[kind].dtypes)["key_id"]

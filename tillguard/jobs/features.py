@@ -49,7 +49,7 @@ def refresh_history(
 ) -> DataFrame:
     """Merge a feed into the stored transactions, and update the history features that it changes.
 
-    ``history_path`` holds the table of ``build_history``, or the ``features`` of ``build_features``.
+    ``history_path`` holds the table of ``build_history`` or the features of ``build_features``.
     The transactions are written last. A run that stops before then finds the same changes again.
     """
     table, history = StoredTable(spark, table_path), StoredTable(spark, history_path)
@@ -107,4 +107,5 @@ def extend_codes(spark: SparkSession, input_path: str, codes_path: str) -> DataF
     ids = read_table(spark, input_path, KEY_IDS)
     sizes = {kind: codes.count() for kind, codes in IdCodes.load(spark, codes_path).tables.items()}
     saved = F.coalesce(*(F.when(F.col("key_kind") == kind.name, sizes[kind]) for kind in sizes))
-    return IdCodes.extend_saved(codes_path, ids).stacked().withColumn("is_new", F.col("code") >= saved)
+    extended = IdCodes.extend_saved(codes_path, ids).stacked()
+    return extended.withColumn("is_new", F.col("code") >= saved)

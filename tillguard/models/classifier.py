@@ -88,4 +88,5 @@ def _feature_vector() -> Column:
 def _task_count(training: DataFrame) -> int:
     """Depends on the rows alone, so that the same rows give the same model on any cluster."""
     size = training.count()
-    return max(min(_USUAL_TASKS, ceil(size / _MIN_ROWS_PER_TASK)), ceil(size / _MAX_ROWS_PER_TASK), 1)
+    fewest, most = ceil(size / _MAX_ROWS_PER_TASK), ceil(size / _MIN_ROWS_PER_TASK)
+    return max(min(_USUAL_TASKS, most), fewest, 1)

@@ -31,7 +31,9 @@ def totals_as_known(events: DataFrame, probes: DataFrame, key: Sequence[str]) ->
     columns = probes.columns
     events = events.withColumns(keyed).select(*keyed, "at", "known_at", "value")
     probes = probes.withColumns(keyed)
-    sides = events.selectExpr("_bucket", "true AS is_event").union(probes.selectExpr("_bucket", "false"))
+    sides = events.selectExpr("_bucket", "true AS is_event").union(
+        probes.selectExpr("_bucket", "false")
+    )
     parts = F.broadcast(
         sides.groupBy("_bucket").agg(
             F.expr(f"count_if(is_event) DIV {_PART_ROWS} + 1 AS _event_parts"),
@@ -41,7 +43,7 @@ def totals_as_known(events: DataFrame, probes: DataFrame, key: Sequence[str]) ->
     tile = ["_bucket", "_event_part", "_probe_part"]
     events = events.join(parts, "_bucket").withColumns(_tiles(events, "_event_part", "_probe_part"))
     probes = probes.join(parts, "_bucket").withColumns(_tiles(probes, "_probe_part", "_event_part"))
-    totals = {name: F.expr("bigint(NULL)" if name == "last_at" else "double(NULL)") for name in _TOTALS}
+    totals = dict.fromkeys(_TOTALS, F.expr("double(NULL)")) | {"last_at": F.expr("bigint(NULL)")}
     return (
         events.groupBy(tile)
         .cogroup(probes.toDF(*probes.columns).groupBy(tile))

@@ -35,7 +35,8 @@ def read_sources(spark: SparkSession, sources: Sequence[Source]) -> DataFrame:
         raise InputError("Name at least one source folder.")
     tables = (_read(spark, number, source) for number, source in enumerate(sources))
     rows = reduce(DataFrame.unionByName, tables)
-    if unfit := rows.where("tx_datetime IS NULL").select("source", "transaction_id", "time_text").first():
+    untimed = rows.where("tx_datetime IS NULL").select("source", "transaction_id", "time_text")
+    if unfit := untimed.first():
         path, time_format = sources[unfit.source]
         raise InputError(
             f"Transaction {unfit.transaction_id} in {path} has the time {unfit.time_text!r}, "
@@ -47,7 +48,8 @@ def read_sources(spark: SparkSession, sources: Sequence[Source]) -> DataFrame:
 def _read(spark: SparkSession, number: int, source: Source) -> DataFrame:
     rows = read_table(spark, source.path, TRANSACTIONS, may_be_text=["tx_datetime"])
     text = F.col("tx_datetime").cast("string")
-    parsed = rows.withColumns({"time_text": text, "tx_datetime": parse_time(text, source.time_format)})
+    time = parse_time(text, source.time_format)
+    parsed = rows.withColumns({"time_text": text, "tx_datetime": time})
     return parsed.withColumns({"tx_amount": finite("tx_amount"), **calendar_fields()}).select(
         "transaction_id",
         F.lit(number).alias("source"),

@@ -34,7 +34,11 @@ class StoredTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, layout: Layout | None = None, stream: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout | None = None,
+        stream: str | None = None,
     ):
         self._spark, self._new_layout, self._stream = spark, layout, stream
         self._folder = TableFolder(spark, path)
@@ -70,7 +74,7 @@ class StoredTable:
     def append(
         self, rows: DataFrame, batch_id: int | None = None, prune: Prune | None = None
     ) -> "StoredTable":
-        """Add ``rows``. When small files are merged, ``prune`` may leave out rows that are spent."""
+        """Add ``rows``. When small files are merged, ``prune`` may leave out spent rows."""
         if not self._has_batch(batch_id):
             self._change(self._in_columns(rows), [], self.layout, batch_id)._merge_if_due(prune)
         return self
@@ -106,7 +110,9 @@ class StoredTable:
     def compact(self, prune: Prune | None = None) -> "StoredTable":
         """Merge the small files of each partition that has some from more than one change."""
         small = self._scan.where(f"_metadata.file_size < {_SMALL_FILE_BYTES}").select(
-            *self.layout.columns, self._file, F.expr("split_part(_metadata.file_name, '-', 1) AS _age")
+            *self.layout.columns,
+            self._file,
+            F.expr("split_part(_metadata.file_name, '-', 1) AS _age"),
         )
         crowded = (
             small.groupBy(*self.layout.columns)
@@ -145,7 +151,7 @@ class StoredTable:
         layout, condition = self.layout, F.lit(True)
         wanted = rows.to(StructType([field for field in self.schema if field.name in columns]))
         partition = layout.columns if layout.source in columns else []
-        keys = [name for name, kind in wanted.dtypes if kind in _KEY_TYPES and name not in partition]
+        keys = [name for name, kind in wanted.drop(*partition).dtypes if kind in _KEY_TYPES]
         key = [name for name in (*layout.order, *keys) if name in keys][:1]
         if not partition + key:
             return condition

@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 from tillguard.storage.files import Location, OwnFolder
 from tillguard.storage.versions import VersionedFolder
 
+Files = list[str]
+
 # A file's name starts with the version that brought it, so names sort by age.
 DATA_FILES = "v[0-9]*.parquet"
 _INCOMING, _SUPERSEDED = "_incoming", "_superseded"
@@ -27,8 +29,8 @@ class TableFolder(VersionedFolder):
         if change and self._at(f"{_INCOMING}/{change['name']}").exists():
             self._move_files(**change)
 
-    def change(self, write: Callable[[str], None], superseded: list[str] | None, notes: dict) -> None:
-        """Put the files that ``write`` makes in place of the ``superseded`` ones, or else of all."""
+    def change(self, write: Callable[[str], None], superseded: Files | None, notes: dict) -> None:
+        """Put the files that ``write`` makes in place of the ``superseded`` ones, or of all."""
         incoming = OwnFolder(self._spark, self.resolve(_INCOMING), "change")
         write(f"{incoming.path}/rows")
         change = {"name": posixpath.basename(incoming.path), "superseded": superseded}
@@ -40,7 +42,7 @@ class TableFolder(VersionedFolder):
         left_over = self._root.glob(f"{{{_INCOMING},{_SUPERSEDED}}}/*")
         return super().unused_folders() + sorted(map(self.resolve, left_over))
 
-    def _move_files(self, name: str, superseded: list[str] | None) -> None:
+    def _move_files(self, name: str, superseded: Files | None) -> None:
         prefix, written = f"v{self.version:010d}", f"{_INCOMING}/{name}/rows"
         if superseded is None:
             present = _files_in(self._root, DATA_FILES)
@@ -55,5 +57,5 @@ class TableFolder(VersionedFolder):
         return Location(self._spark, self.resolve(name))
 
 
-def _files_in(folder: Location, pattern: str) -> list[str]:
+def _files_in(folder: Location, pattern: str) -> Files:
     return folder.glob(pattern) + folder.glob(f"*=*/{pattern}")

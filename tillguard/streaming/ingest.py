@@ -63,8 +63,8 @@ def _merge_deliveries(batch: MicroBatch) -> None:
         table.upsert(winners, _ID, batch.number)
 
     def set_aside() -> None:
-        rejected = batch.unseen(feed.rejected(checked).drop("copies"), "quarantine", ["delivery_id"])
-        batch.append("quarantine", rejected, feed.QUARANTINE_LAYOUT)
+        rejected = batch.unseen(feed.rejected(checked), "quarantine", ["delivery_id"])
+        batch.append("quarantine", rejected.drop("copies"), feed.QUARANTINE_LAYOUT)
 
     concurrently(batch.spark, set_aside, merge)
 
@@ -91,6 +91,7 @@ def _match_arrivals(batch: MicroBatch) -> None:
 def _near(stored: StoredTable, rows: DataFrame, time: str) -> DataFrame:
     """The stored rows that are close enough, in id and in ``time``, to match one of ``rows``."""
     ends = rows.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
-    (first, last), period = (F.lit(end).cast("timestamp_ntz") for end in ends), F.lit(REPORTING_PERIOD)
+    first, last = (F.lit(end).cast("timestamp_ntz") for end in ends)
+    period = F.lit(REPORTING_PERIOD)
     is_close = F.col(stored.layout.source).between(first - period, last + period)
     return stored.read_like(rows, _ID).where(is_close)

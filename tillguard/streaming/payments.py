@@ -37,6 +37,7 @@ def recall(stored: StoredTable, touches: DataFrame, is_known: str = "true") -> D
     lately = F.lit(typical).cast("timestamp_ntz") - F.lit(FRAUD_PERIOD)
     is_recent = F.col("tx_datetime") > lately - F.lit(FRAUD_PERIOD)
     recent = of_keys(touches, is_recent)
-    anchored = recent.where(F.col("tx_datetime") >= lately).where(f"tx_datetime < since AND {is_known}")
+    is_anchor = (F.col("tx_datetime") >= lately) & F.expr(f"tx_datetime < since AND {is_known}")
+    anchored = recent.where(is_anchor)
     others = touches.join(anchored.select(*KEY).distinct(), list(KEY), "left_anti")
     return recent.unionByName(of_keys(materialize(others), ~is_recent)).select(*stored.schema.names)
