@@ -29,9 +29,10 @@ def extracted(spark, rows):
         ('<p hidden>a<p style="display: none">b<p>c<button>d</button><svg/>e', ["ce"]),
         ('<nav>a</nav><div class="x ad">b</div><div class="read has-sidebar">c', ["c"]),
         ('a<div id="comments"><article>b</article></div><form>c</form><a href="cut', ["a"]),
+        ('<form><nav>a</nav><div class="content-sidebar-wrap"><h1>b</h1><p>c', ["b", "c"]),
         ("<div>" * 50_000 + "a" + "</b>" * 50_000 + '<a x="' * 50_000, ["a"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_untidy_markup(html, lines):
     assert [line.text for line in read_lines(html) if line.zone != Zone.FURNITURE] == lines

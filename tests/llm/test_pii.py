@@ -123,8 +123,8 @@ def test_spans_count_code_points_and_base_spans_stay(spark, tagger):
 
 def test_masking_changes_nothing_but_the_spans(spark, tagger):
     clean = [*ODD_TEXTS, "ka 3.10.2 mi 2024-05-17 to $12.50 na 1,234,567", prose(Random(8), 9000)]
-    before = documents(spark, [*clean, "é +4 111 111 111 119, 10.0.0.1 ka a@b.co"])
-    after = documents(spark, [*clean, "é [PHONE], [IP] ka [EMAIL]"])
+    before = documents(spark, [*clean, "é +4 111 111 111 119 10.20.30.1 ka a@b.co"])
+    after = documents(spark, [*clean, "é [PHONE] [IP] ka [EMAIL]"])
     assert_same_rows(pii.mask_pii(before, tagger), after.collect())
     assert pii.mask_pii(documents(spark, []), tagger).collect() == []
 

@@ -42,7 +42,7 @@ _BLOCKS = frozenset(
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 _NOT_PROSE = frozenset("audio button canvas object select svg template video".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 
 # Words in a class, id or role that commonly name what surrounds an article.
 _FURNITURE_NAMES = frozenset(
@@ -66,9 +66,18 @@ class _Element(NamedTuple):
 def read_lines(html: str) -> list[Line]:
     """The visible blocks in page order, with references decoded and white space collapsed.
 
-    Unclosed, stray and cut-off tags are tolerated, and the time taken is linear in the page.
+    Unclosed, stray and cut-off tags are tolerated, and the time taken is linear in the page. If a
+    form or a misleading class name wraps the whole page, headline and all, those hints are ignored.
     """
-    reader = _Reader()
+    lines = _read(html, trusts_wrappers=True)
+    is_all_furniture = all(line.zone == Zone.FURNITURE for line in lines)
+    if is_all_furniture and any(line.tag == "h1" for line in lines):
+        return _read(html, trusts_wrappers=False)
+    return lines
+
+
+def _read(html: str, trusts_wrappers: bool) -> list[Line]:
+    reader = _Reader(trusts_wrappers)
     for text, _, slash, tag, attributes, bracket in _TOKENS.findall(html):
         if text or bracket:
             reader.add_text(text or bracket)
@@ -81,7 +90,8 @@ def read_lines(html: str) -> list[Line]:
 
 
 class _Reader:
-    def __init__(self):
+    def __init__(self, trusts_wrappers: bool):
+        self._trusts_wrappers = trusts_wrappers
         self.lines: list[Line] = []
         self._open = [_Element("", "", Zone.UNMARKED, False, False)]
         self._depths = Counter()
@@ -103,7 +113,7 @@ class _Reader:
         if tag in _ENDED_BY_SIBLING and self._open[-1].tag == tag:
             self._leave(tag)
         if tag not in _EMPTY and not (tag in _NOT_PROSE and attributes.endswith("/")):
-            self._open.append(_child(self._open[-1], tag, attributes))
+            self._open.append(_child(self._open[-1], tag, attributes, self._trusts_wrappers))
             self._depths[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -124,9 +134,9 @@ class _Reader:
             self._depths[self._open.pop().tag] -= 1
 
 
-def _child(parent: _Element, tag: str, attributes: str) -> _Element:
+def _child(parent: _Element, tag: str, attributes: str, trusts_wrappers: bool) -> _Element:
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    zone = _zone(parent.zone, tag, values)
+    zone = _zone(parent.zone, tag, values, trusts_wrappers)
     is_link = parent.is_link or tag == "a" and "href" in values
     is_hidden = (
         parent.is_hidden
@@ -140,7 +150,7 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
     return _Element(tag, parent.block, parent.zone, is_link, is_hidden or is_inline_furniture)
 
 
-def _zone(around: Zone, tag: str, attributes: dict[str, str]) -> Zone:
+def _zone(around: Zone, tag: str, attributes: dict[str, str], trusts_wrappers: bool) -> Zone:
     if attributes.get("itemprop") == "articlebody":
         return Zone.ARTICLE
     if tag == "main" or attributes.get("role") == "main":
@@ -149,7 +159,8 @@ def _zone(around: Zone, tag: str, attributes: dict[str, str]) -> Zone:
         return Zone.FURNITURE
     if tag == "header" and around == Zone.UNMARKED:
         return Zone.FURNITURE
-    if attributes and tag not in ("html", "body") and _names_furniture(attributes):
+    is_named = attributes and tag not in ("html", "body") and _names_furniture(attributes)
+    if trusts_wrappers and (is_named or tag == "form"):
         return Zone.FURNITURE
     return Zone.ARTICLE if tag == "article" else around
 

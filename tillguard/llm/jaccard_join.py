@@ -16,6 +16,7 @@ with one of their texts, and other columns are ignored.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ from tillguard.storage.scratch import stage_table
 
 _FINGERPRINT = ["owner", "checksum"]
 _BLOCK_SHINGLES, _BLOCK_SETS = 1 << 17, 256
+_REMEMBERED_SETS = 1 << 18
 
 
 def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -236,17 +238,21 @@ def _describe(texts: pa.Array, n: int, bands: SizeBands) -> pa.Array:
     )
 
 
-def _filled_subsets(batch: pa.RecordBatch, n: int, bands: SizeBands) -> Iterator[Postings]:
-    """The subsets of each set, owned by its fingerprint. Copies within a batch are sent once."""
-    texts, seen = batch.column(0), {}
-    for part in text_portions(texts):
-        sets = ShingleSets.of_texts(texts[part], n)
+def _filled_subsets(
+    batches: Iterator[pa.RecordBatch], n: int, bands: SizeBands
+) -> Iterator[Postings]:
+    """The subsets of each set, owned by its fingerprint. A task sends those of copies only once."""
+    columns = (batch.column(0) for batch in batches)
+    first_rows, numbers = {}, count()
+    for texts in (column[part] for column in columns for part in text_portions(column)):
+        sets = ShingleSets.of_texts(texts, n)
         owners = sets.fingerprints()[0]
-        rows = enumerate(owners.tolist(), part.start)
-        is_first = np.array([seen.setdefault(owner, row) == row for row, owner in rows])
+        rows = zip(owners.tolist(), numbers, strict=False)
+        is_first = np.array([first_rows.setdefault(owner, row) == row for owner, row in rows])
         keys, holders = SegmentedSets(sets, bands).filled_keys()
-        is_sent = is_first[holders]
-        yield keys[is_sent], owners[holders[is_sent]]
+        yield keys[is_first[holders]], owners[holders[is_first[holders]]]
+        if len(first_rows) > _REMEMBERED_SETS:
+            first_rows.clear()
 
 
 def _shingle(texts: pa.Array, n: int) -> pa.Array:

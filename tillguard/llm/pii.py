@@ -6,6 +6,7 @@ or a mistyped card number. Nothing is shuffled, and equal texts get equal result
 """
 
 import re
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from tillguard.llm.text import map_texts
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "is_base": "bool"})
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, is_base: boolean>>"
 _FEWEST_DIGITS = {"ip": 4, "card": 12, "phone": 9}
+_FREE, _UNPADDED = re.compile(rb"\x00+"), re.compile(r"\S(?:.*\S)?", re.DOTALL)
 _AT_SIGN = re.compile(r"\w ?(?:@|[\[(]at[\])]) ?\w", re.IGNORECASE)
 
 
@@ -61,18 +63,22 @@ def _find(tagger: SpanTagger, texts: pa.Array) -> list[tuple[str, list[Span], se
     found = []
     for text, tagged in zip(texts.to_pylist(), tagger.find(texts), strict=True):
         base = pattern_spans(text)
-        is_taken = bytearray(len(text) if base else 0)
-        for _, start, end in base:
-            is_taken[start:end] = b"\1" * (end - start)
-        added = [
-            span
-            for span in tagged
-            if 1 not in is_taken[span.start : span.end] and _can_identify(text, span)
-        ]
+        added = [span for span in _outside(base, tagged, text) if _can_identify(text, span)]
         found.append((text, in_order(base + added), set(base)))
     return found
 
 
+def _outside(base: list[Span], tagged: list[Span], text: str) -> Iterator[Span]:
+    """The parts of the ``tagged`` spans that no base span covers, without blanks at their ends."""
+    is_taken = bytearray(len(text) if tagged else 0)
+    for _, start, end in base:
+        is_taken[start:end] = b"\1" * (end - start)
+    for kind, start, end in tagged:
+        for free in _FREE.finditer(is_taken, start, end):
+            if part := _UNPADDED.search(text, *free.span()):
+                yield Span(kind, *part.span())
+
+
 def _can_identify(text: str, span: Span) -> bool:
     """Whether a tagged span is more than a fragment."""
     value = text[span.start : span.end]
@@ -94,9 +100,13 @@ def _masked_texts(tagger: SpanTagger, texts: pa.Array) -> pa.Array:
 
 
 def _mask(text: str, spans: list[Span]) -> str:
-    parts, done = [], 0
-    for kind, start, end in spans:
-        if start >= done:
-            parts += [text[done:start], f"[{kind.upper()}]"]
-        done = max(done, end)
-    return "".join(parts) + text[done:]
+    """Masking one number can free its neighbour to match a pattern, which is then masked too."""
+    while spans:
+        parts, done = [], 0
+        for kind, start, end in spans:
+            if start >= done:
+                parts += [text[done:start], f"[{kind.upper()}]"]
+            done = max(done, end)
+        text = "".join(parts) + text[done:]
+        spans = pattern_spans(text)
+    return text

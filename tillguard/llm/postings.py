@@ -1,7 +1,6 @@
 """Finding the few signatures that several owners share, among many that occur only once."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -21,7 +20,9 @@ _LONG_LIST = 8
 
 
 def shared_postings(
-    rows: DataFrame, postings_of: Callable[[pa.RecordBatch], Iterable[Postings]], expected: int
+    rows: DataFrame,
+    postings_of: Callable[[Iterator[pa.RecordBatch]], Iterable[Postings]],
+    expected: int,
 ) -> DataFrame:
     """The ``key`` and ``owner`` of each posting whose signature another owner has too.
 
@@ -36,7 +37,7 @@ def shared_postings(
     buckets = max(ceil(expected / _BUCKET_POSTINGS), _BUCKETS_PER_TASK * tasks)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, owners in _gathered(chain.from_iterable(map(postings_of, batches))):
+        for keys, owners in _gathered(postings_of(batches)):
             yield _packed(keys, owners, buckets)
 
     packed = rows.mapInArrow(deal, "bucket bigint, keys binary, owners binary")

@@ -21,6 +21,7 @@ from tillguard.llm import (
 )
 from tillguard.llm.pii_patterns import KINDS
 from tillguard.plans.data_folder import table_path
+from tillguard.sources.tables import spread_over_cores
 from tillguard.storage.scratch import scratch_folder
 
 SEQUENCE_TOKENS = 1024
@@ -46,31 +47,31 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, and the share of its words that are in it."""
     docs = corpus_table(spark, data_dir, "documents")
     model = language.train_language_model(docs.where(~is_held_out()))
-    return language.with_language(docs.select("doc_id", "text"), model).select(
+    return language.with_language(_texts(docs), model).select(
         "doc_id", is_held_out(), F.col("language.lang").alias("lang_pred"), "language.score"
     )
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being of good quality. From 0.3 on it is predicted to be."""
-    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = corpus_table(spark, data_dir, "documents")
     model = quality.train_quality_model(docs, _training_labels(spark, data_dir, "quality"))
-    return _predictions(quality.with_quality(docs, model), threshold=0.3)
+    return _predictions(quality.with_quality(_texts(docs), model), threshold=0.3)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic. From 0.5 on it is predicted to be."""
-    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = corpus_table(spark, data_dir, "documents")
     model = toxicity.train_toxicity_model(docs, _training_labels(spark, data_dir, "toxic"))
-    return _predictions(toxicity.with_toxicity(docs, model), threshold=0.5)
+    return _predictions(toxicity.with_toxicity(_texts(docs), model), threshold=0.5)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the base spans."""
-    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = corpus_table(spark, data_dir, "documents")
     listing = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
     return (
-        pii.with_pii_spans(docs, pii.train_pii_tagger(docs))
+        pii.with_pii_spans(_texts(docs), pii.train_pii_tagger(docs))
         .withColumn("base", F.expr("filter(pii, s -> s.is_base)"))
         .selectExpr(
             "doc_id",
@@ -114,7 +115,7 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     if not tokenizer_dir:
         raise SetupError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
     tokenizer_file = os.path.join(tokenizer_dir, TOKENIZER_FILE)
-    pieces = packing.cut_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    pieces = packing.cut_pieces(_texts(docs), tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.place_pieces(summed, SEQUENCE_TOKENS)
 
@@ -152,6 +153,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """All that a model may see of the documents, in enough tasks to keep every core busy."""
+    return spread_over_cores(docs.select("doc_id", "text"))
+
+
 def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     labels = corpus_table(spark, data_dir, "labels").where(~is_held_out())
     return labels.select("doc_id", F.col(column).alias("label"))

@@ -26,12 +26,12 @@ _POSTINGS_PER_SHINGLE = 2
 def candidate_units(blocks: DataFrame, bands: SizeBands) -> DataFrame:
     """Pairs ``a < b`` of units, among which are all that have a link between them."""
 
-    def postings_of(batch: pa.RecordBatch) -> Iterator[Postings]:
-        for block, members in zip(batch["block"].to_pylist(), batch["members"], strict=True):
+    def postings_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Postings]:
+        for block, members in _rows(batches):
             segmented = SegmentedSets(_unpack(members)[1], bands)
             keys = np.sort(np.concatenate([segmented.whole_keys(), segmented.deletion_keys()]))
             keys = keys[run_starts(keys)]
-            yield keys, np.full(len(keys), block)
+            yield keys, np.full(len(keys), block.as_py())
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,12 +79,11 @@ def verify(pairs: DataFrame, blocks: DataFrame, percent: int, *, every_link: boo
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b, left, right in zip(*batch.columns, strict=True):
-                links = _links(left, right, percent, every_link, is_same_block=a == b)
-                if count := len(links[0]):
-                    pair = [pa.repeat(a, count), pa.repeat(b, count)]
-                    yield pa.record_batch([*pair, *links], _LINK_COLUMNS)
+        for a, b, left, right in _rows(batches):
+            links = _links(left, right, percent, every_link, is_same_block=a == b)
+            if count := len(links[0]):
+                pair = [pa.repeat(a, count), pa.repeat(b, count)]
+                yield pa.record_batch([*pair, *links], _LINK_COLUMNS)
 
     # The smaller block is fetched first, because only that one is shuffled once per pair.
     sized = pairs
@@ -99,6 +98,10 @@ def verify(pairs: DataFrame, blocks: DataFrame, percent: int, *, every_link: boo
     )
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, ...]]:
+    return (row for batch in batches for row in zip(*batch.columns, strict=True))
+
+
 def _unpack(members: pa.ListScalar) -> tuple[np.ndarray, ShingleSets]:
     ids, tokens = members.values.flatten()
     return ids.to_numpy(), ShingleSets.of_bytes(tokens.to_pylist())
