@@ -149,8 +149,13 @@ def _unanswered(batch: MicroBatch, requests: DataFrame) -> DataFrame:
 
 
 def _write_answers(batch: MicroBatch, requests: DataFrame, verdicts: DataFrame) -> None:
+    def set_aside() -> None:
+        untimed = request_features.untimed(requests)
+        if not (batch.table("untimed").exists() and untimed.isEmpty()):
+            batch.append("untimed", untimed)
+
     concurrently(
         batch.spark,
-        lambda: batch.append("untimed", request_features.untimed(requests)),
+        set_aside,
         lambda: batch.append("verdicts", verdicts, by_key(batch.spark, "request_id")),
     )
