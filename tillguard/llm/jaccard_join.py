@@ -172,7 +172,7 @@ class _Join:
             .withColumn("anchor", F.coalesce("anchor", "owner"))
         )
         most_typical = F.expr("max_by(id, struct(shared / filled, id)) AS leader")
-        leaders = suspects.groupBy("anchor").agg(most_typical)
+        leaders = stage_table(suspects.groupBy("anchor").agg(most_typical))
         led = salted_join(suspects, leaders, ["anchor"], spread_by="id")
         return stage_table(led.select("id", "checksum", "n_shingles", "leader"))
 
