@@ -4,7 +4,6 @@ Pieces of one length are interchangeable, so the plan is made from the number of
 length. Its size depends on the capacity alone, and yet it covers the whole corpus at once.
 """
 
-import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from pathlib import Path
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillguard.errors import InputError
 from tillguard.llm.arrays import binary_rows, bounds_of, owners_of, ranges
-from tillguard.llm.tasks import use_small_batches
+from tillguard.llm.tasks import shared
 from tillguard.llm.text import text_of, text_portions
 from tillguard.llm.tokens import TokenEncoder
 from tillguard.operators.numbering import number_rows
@@ -39,18 +38,13 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     """
     if capacity < 1:
         raise InputError("A sequence must hold at least one token.")
-    use_small_batches(docs.sparkSession)
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    encode = shared(docs.sparkSession, TokenEncoder(Path(tokenizer_file).read_text("utf-8")).encode)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task has one core; more threads would only cost memory.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = None
         for batch in batches:
-            encoder = encoder or TokenEncoder(definition.value)
             doc_ids, texts = batch.columns
             for part in text_portions(texts, _PORTION_BYTES):
-                yield _pieces(doc_ids[part], encoder.encode(texts[part]), capacity, end_id)
+                yield _pieces(doc_ids[part], encode(texts[part]), capacity, end_id)
 
     return docs.select(F.col("doc_id").cast("bigint"), text_of("text")).mapInArrow(cut, _PIECES)
 

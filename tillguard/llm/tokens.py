@@ -1,6 +1,8 @@
 """Token ids from a ``tokenizers`` file, encoding each distinct word only once."""
 
 import json
+import os
+from codecs import charmap_decode
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,13 @@ from tillguard.llm.text import is_ascii_letter, strings_between, text_portions,
 _IDS = pa.list_(pa.uint32())
 _REMEMBERED_BYTES = 24 << 20
 _CALL_BYTES = 1 << 18
+# A blank and Latin, Greek or Cyrillic letters, which the tokenizer would not split any further.
+_PLAIN_WORD = r"^ ?[^\PL\x{530}-\x{10FFFF}]+$"
+# A byte-level vocabulary writes the bytes that do not print as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SIGNS = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 class TokenEncoder:
@@ -30,6 +39,8 @@ class TokenEncoder:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        # A task has one core; more threads would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         data, bounds = utf8_bytes(texts)
         is_cut = _word_starts(data) if self._may_cut else np.zeros(len(data), bool)
         is_cut[bounds] = True
@@ -45,15 +56,25 @@ class TokenEncoder:
         places[found_at[found_at >= 0]] = np.flatnonzero(found_at >= 0)
         new_words = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new_words))
-        calls = (new_words[part].to_pylist() for part in text_portions(new_words, _CALL_BYTES))
+        calls = (new_words[part] for part in text_portions(new_words, _CALL_BYTES))
         ids = pa.concat_arrays([self._ids, *map(self._call_tokenizer, calls)])
         if self._words.nbytes + new_words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         return ids.take(places)
 
-    def _call_tokenizer(self, words: list[str]) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], _IDS)
+    def _call_tokenizer(self, words: pa.Array) -> pa.ListArray:
+        """Plain words go straight to the tokenizer's model, the others through all its steps."""
+        is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD)) & self._may_cut
+        others = words.filter(~is_plain).to_pylist()
+        encodings = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        merge = self._tokenizer.model.tokenize
+        ids = [
+            [token.id for token in merge(charmap_decode(word, "strict", _BYTE_SIGNS)[0])]
+            if plain
+            else next(encodings).ids
+            for word, plain in zip(words.cast(pa.large_binary()).to_pylist(), is_plain, strict=True)
+        ]
+        return pa.array(ids, _IDS)
 
 
 def _encodes_words_apart(definition: dict) -> bool:
@@ -63,13 +84,16 @@ def _encodes_words_apart(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(
-            token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,")
-            for token in definition["added_tokens"]
-        )
+        and all(map(_stands_apart, definition["added_tokens"]))
     )
 
 
+def _stands_apart(token: dict) -> bool:
+    """Whether an added token can neither span a cut nor hide inside a plain word."""
+    reaches_out = token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,")
+    return not reaches_out and not token["content"].isalpha()
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Marks a blank or line feed after a visible character, and a stop or comma after a letter."""
     last, second_last, third_last = (np.roll(data, back) for back in (1, 2, 3))
