@@ -60,6 +60,10 @@ def test_only_documents_mostly_in_one_language_are_kept(spark, model):
 def test_without_labels_everything_is_undetermined(spark):
     model = language.train_language_model(small_table(spark, [], LABELLED))
     assert model.identify(pa.array(["ka"])).to_pylist() == [{"lang": "und", "score": 0.0}]
+    assert language.keep_identified(documents(spark, ["ka", None]), model).count() == 2
+
+
+def test_an_empty_table_stays_empty(spark, model):
     assert language.keep_identified(documents(spark, []), model).collect() == []
 
 

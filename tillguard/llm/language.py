@@ -117,7 +117,12 @@ def with_language_spans(docs: DataFrame, model: LanguageModel, name: str = "span
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, wanted: list[str] | None = None
 ) -> DataFrame:
-    """Keep, unchanged, the rows that are mostly in one known language, or in a ``wanted`` one."""
+    """Keep, unchanged, the rows that are mostly in one known language, or in a ``wanted`` one.
+
+    A model that knows no language has no grounds to reject a text, and keeps all rows.
+    """
+    if not model.languages:
+        return docs
     is_wanted = F.col("language.lang").isin(model.languages if wanted is None else wanted)
     return (
         with_language(docs.select("text", F.struct("*").alias("row")), model)

@@ -34,6 +34,7 @@ _OPEN_QUOTE = re.compile(r"""(?:^|[\s(:])["“„«'‘](?:[^"“”„«»'‘
 _CLOSE_QUOTE = re.compile(r"""[^\n]*?["”“»'’](?!\w)""")
 _WINDOW_CHARACTERS, _WINDOW_WORDS = 160, 5
 _QUOTED, _REPORTED, _AIMED, _MISSPELLED = 0.2, 0.4, 2.0, 0.9
+_STEM_LETTERS = 5
 
 # The curve that labels adjust: the log-odds without evidence, by its amount and by its density.
 _PRIOR_CURVE = np.array([-4.0, 2.0, 2.0])
@@ -84,7 +85,7 @@ def train_toxicity_model(
     is_original = _is_first_of_its_kind(sample.texts)
     texts, is_toxic = sample.texts.filter(is_original), sample.labels[is_original] == 1
     vocabulary, text, word = _occurrences(texts)
-    learned = vocabulary.filter(_telling_words(text, word, is_toxic)).to_pylist()
+    learned = _telling_words(vocabulary, text, word, is_toxic)
     lexicon = FuzzyLexicon(sorted({*learned, *map(str.lower, known_terms)}))
 
     terms, edits = lexicon.match(vocabulary)
@@ -158,27 +159,38 @@ def _occurrences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return merged.dictionary, text, merged.indices.to_numpy()[word]
 
 
-def _telling_words(text: np.ndarray, word: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """Marks the words that toxic texts use twenty times as readily as clean ones, beyond chance.
+def _telling_words(
+    vocabulary: pa.Array, text: np.ndarray, word: np.ndarray, is_toxic: np.ndarray
+) -> list[str]:
+    """The words that toxic texts use twenty times as readily as clean ones, beyond chance.
 
-    The test is repeated on the toxic texts that no chosen word explains yet, where the terms of a
-    rare language or topic stand out more.
+    Rare terms get two more hearings among fewer rivals: in the toxic texts that no chosen word
+    explains yet, and among the words that share their stem with a chosen one.
     """
-    size = word.max(initial=-1) + 1
-    toxic, clean = (np.bincount(word[rows[text]], minlength=size) for rows in (is_toxic, ~is_toxic))
+
+    def uses(in_texts: np.ndarray) -> np.ndarray:
+        return np.bincount(word[in_texts[text]], minlength=len(vocabulary))
+
+    toxic, clean = uses(is_toxic), uses(~is_toxic)
     is_typical = toxic * clean.sum() >= 20 * clean * toxic.sum()
-    is_chosen, is_open = np.zeros(size, bool), is_toxic.copy()
-    while toxic.any() and clean.any():
-        expected = toxic.sum() / (toxic.sum() + clean.sum())
-        share = np.clip(toxic / np.maximum(toxic + clean, 1), 1e-9, 1 - 1e-9)
-        surprise = toxic * np.log(share / expected) + clean * np.log((1 - share) / (1 - expected))
-        is_new = is_typical & (toxic > 1) & (surprise >= np.log(1 + np.count_nonzero(toxic)))
-        if not is_new.any():
-            break
+    is_chosen, is_open = np.zeros(len(vocabulary), bool), is_toxic.copy()
+    while (is_new := is_typical & _beyond_chance(uses(is_open), clean, ~is_chosen)).any():
         is_chosen |= is_new
         is_open[text[is_new[word]]] = False
-        toxic = np.bincount(word[is_open[text]], minlength=size)
-    return is_chosen
+    stems = pc.utf8_slice_codeunits(vocabulary, 0, _STEM_LETTERS)
+    is_related = np.asarray(pc.is_in(stems, stems.filter(is_chosen)))
+    is_chosen |= is_typical & _beyond_chance(toxic, clean, is_related & ~is_chosen)
+    return vocabulary.filter(is_chosen).to_pylist()
+
+
+def _beyond_chance(toxic: np.ndarray, clean: np.ndarray, is_tried: np.ndarray) -> np.ndarray:
+    """A likelihood-ratio test that about one of the tried words could pass by luck."""
+    if not (toxic.any() and clean.any()):
+        return np.zeros_like(is_tried)
+    expected = toxic.sum() / (toxic.sum() + clean.sum())
+    share = np.clip(toxic / np.maximum(toxic + clean, 1), 1e-9, 1 - 1e-9)
+    surprise = toxic * np.log(share / expected) + clean * np.log((1 - share) / (1 - expected))
+    return is_tried & (toxic > 1) & (surprise >= np.log(1 + np.count_nonzero(toxic[is_tried])))
 
 
 def _fit_curve(measures: np.ndarray, is_toxic: np.ndarray, class_sizes: Counter) -> np.ndarray:
