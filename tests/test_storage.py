@@ -108,6 +108,11 @@ def test_a_lookup_finds_its_rows_null_keys_included(table, rows, monkeypatch, li
     assert {7, 9, None} <= found <= {7, 8, 9, None}
 
 
+def test_a_column_named_like_the_partitions_is_kept(table, rows):
+    stored = table().replace(rows(("mine", 1)).toDF("key_bucket", "id"))
+    assert stored.read().collect() == [("mine", 1)]
+
+
 def test_a_write_that_lacks_a_column_is_refused(table, rows):
     stored, narrow = table().replace(rows(("a", 1))), rows(("b", 1)).drop("note")
     for write in (stored.append, partial(stored.upsert, key=["id"])):

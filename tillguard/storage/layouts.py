@@ -1,7 +1,7 @@
 """How a stored table is divided into partition folders and sorted within its files."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from tillguard import settings
 
-_MONTH = "year_month"
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -29,20 +27,28 @@ class Layout:
     def is_by_key(self) -> bool:
         return self.source in self.order
 
+    def fitted_to(self, columns: Sequence[str]) -> "Layout":
+        """This layout if a table with ``columns`` can have it, under a name that hides none."""
+        if not {self.source, *self.order} <= {None, *columns}:
+            return Layout()
+        if self.column != self.source and self.column in map(str.lower, columns):
+            return replace(self, column=f"{self.column}_").fitted_to(columns)
+        return self
+
     def assign(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.column, F.expr(self.expression)) if self.column else rows
 
     def dates(self, first: date, last: date, time: str = "tx_datetime") -> str:
         """A condition for the dates from ``first`` to ``last``, which skips the other months."""
         condition = f"date({time}) BETWEEN DATE '{first}' AND DATE '{last}'"
-        if (self.column, self.source) == (_MONTH, time):
-            return f"{_MONTH} BETWEEN {first:%Y%m} AND {last:%Y%m} AND {condition}"
+        if self.expression == by_month(time).expression:
+            return f"{self.column} BETWEEN {first:%Y%m} AND {last:%Y%m} AND {condition}"
         return condition
 
 
 def by_month(time: str = "tx_datetime", row_id: str = "transaction_id") -> Layout:
     """For tables that are read by date, and whose changes are mostly recent."""
-    return Layout([row_id], time, _MONTH, f"100 * year({time}) + month({time})")
+    return Layout([row_id], time, "year_month", f"100 * year({time}) + month({time})")
 
 
 def by_key(spark: SparkSession, key: str, *order: str) -> Layout:

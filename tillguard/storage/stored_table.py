@@ -67,9 +67,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> "StoredTable":
         """Make ``rows`` the whole table."""
-        layout = self._new_layout or self.layout
-        fits = {layout.source, *layout.order} <= {None, *rows.columns}
-        return self._change(rows, None, layout if fits else Layout())
+        return self._change(rows, None, self._new_layout or self.layout)
 
     def append(
         self, rows: DataFrame, batch_id: int | None = None, prune: Prune | None = None
@@ -196,6 +194,7 @@ class StoredTable:
         last_batch = self._notes["last_batch"] if self.exists() else None
         if batch_id is not None:
             last_batch = {"stream": self._stream, "number": batch_id}
+        layout = layout.fitted_to(rows.columns)
         notes = {"layout": asdict(layout), "schema": rows.schema.toNullable().jsonValue()}
         rows = layout.assign(rows)
         # A whole table already comes in large parts, and there are few months or versions.
