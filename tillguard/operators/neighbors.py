@@ -139,16 +139,17 @@ def _search_home(residents: pa.Table, cells: Cells, k: int, allowed_misses: floa
     points, own_cell = _points(residents), residents["cell"][0].as_py()
     found_ids, distances = nearest(points, points, k)
 
-    visits, clearance = [[] for _ in points.ids], np.full(len(residents), np.inf)
+    visits, clearance = [np.empty((2, 0), int)], np.full(len(residents), np.inf)
     for cell, visitors, gaps in cells.within_reach(points.vectors, distances[:, -1]):
         if cell != own_cell:
             clearance[visitors] = np.minimum(clearance[visitors], gaps)
-            for index in visitors:
-                visits[index].append(cell)
-    for index in _may_stay(distances, clearance, allowed_misses):
-        visits[index] = []
+            visits.append(np.broadcast_arrays(visitors, cell))
+    visits = np.hstack(visits)
+    visits = visits[:, ~np.isin(visits[0], _may_stay(distances, clearance, allowed_misses))]
+    visitor, visited = visits[:, np.argsort(visits[0], kind="stable")].astype(np.int32)
+    offsets = np.searchsorted(visitor, np.arange(len(residents) + 1)).astype(np.int32)
     return residents.append_column("finds", _finds(found_ids, distances)).append_column(
-        "visits", pa.array(visits, pa.list_(pa.int32()))
+        "visits", pa.ListArray.from_arrays(offsets, visited)
     )
 
 
