@@ -103,8 +103,8 @@ class _Join:
         followers = families.where("is_family AND id <> leader").select("id", "leader")
         connections = self._connections(self.blocks(families))
         edges = stage_table(connections.union(followers).toDF("a", "b"))
-        nodes = connected_components(edges)
-        lowest = nodes.groupBy("component").agg(F.min("node").alias("component_id"))
+        nodes = stage_table(connected_components(edges))
+        lowest = stage_table(nodes.groupBy("component").agg(F.min("node").alias("component_id")))
         named = salted_join(nodes, lowest, ["component"], spread_by="node")
         classes = self.classes.join(named.selectExpr("node AS id", "component_id"), "id", "left")
         return self.members(classes).selectExpr(
@@ -130,8 +130,9 @@ class _Join:
         group = ["leader", "is_family"]
         weight = F.greatest("n_shingles", F.lit(_BLOCK_SHINGLES // _BLOCK_SETS))
         parts = families.groupBy(group).agg(F.ceil(F.sum(weight) / _BLOCK_SHINGLES).alias("parts"))
-        places = salted_join(families, parts, group, spread_by="id").selectExpr(
-            "id", "is_family", "pmod(xxhash64(id), parts) AS part"
+        large = stage_table(parts.where("parts > 1"))
+        places = lookup(families, large, group, spread_by="id").selectExpr(
+            "id", "is_family", "pmod(xxhash64(id), coalesce(parts, 1)) AS part"
         )
         return stage_table(
             lookup(self.sets, stage_table(places), ["id"], spread_by="id")
