@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tillguard.llm.arrays import bounds_of, ranges
+from tillguard.llm.arrays import bounds_of
 from tillguard.llm.chains import Posterior, best_labels
 from tillguard.llm.learning import Adam, random_weights
 from tillguard.llm.text import code_points
@@ -22,6 +22,7 @@ _EMBEDDING, _HIDDEN = 7, 12
 _CORE, _MARGIN = 384, 24
 _WINDOWS_AT_ONCE = 384
 _TRAINING_WINDOW, _TRAINING_BATCH = 64, 96
+_PLACES_PER_CHARACTER = 1000
 _OUTSIDE = 0
 
 
@@ -90,11 +91,7 @@ def train_span_tagger(
             tags[offset + start : offset + end] = 2 * kinds.index(kind) + 2
             tags[offset + start] -= 1
     rng = np.random.default_rng(seed)
-    frequencies = np.bincount(symbols)[symbols]
-    is_unusual = (tags == _OUTSIDE) & (rng.random(len(symbols)) * frequencies < 1000)
-    pools = [np.flatnonzero(each) for each in (tags % 2, tags, is_unusual, symbols != _GAP)]
-    pools = [pool for pool in pools if len(pool)]
-
+    pools = _places_to_learn_from(symbols, tags, rng)
     weights = initial_weights(rng, 2 * len(kinds) + 1)
     optimiser = Adam(weights, rate=0.03, steps=steps)
     cell = np.zeros((2, _HIDDEN, _TRAINING_BATCH), np.float32)
@@ -198,6 +195,17 @@ def gradients(weights: dict, windows: np.ndarray, tags: np.ndarray, cell: np.nda
     }
 
 
+def _places_to_learn_from(
+    symbols: np.ndarray, tags: np.ndarray, rng: np.random.Generator
+) -> list[np.ndarray]:
+    """Starts of spans, places in spans, equally many of every other character, and any at all."""
+    others = (np.flatnonzero((symbols == symbol) & (tags == _OUTSIDE)) for symbol in range(_GAP))
+    varied = [rng.choice(each, min(len(each), _PLACES_PER_CHARACTER)) for each in others]
+    anywhere = rng.integers(len(symbols), size=_GAP * _PLACES_PER_CHARACTER)
+    pools = np.flatnonzero(tags % 2), np.flatnonzero(tags), np.concatenate(varied), anywhere
+    return [pool for pool in pools if len(pool)]
+
+
 def _emissions(weights: dict, hidden: np.ndarray) -> np.ndarray:
     return weights["output"] @ hidden + weights["bias"]
 
@@ -212,7 +220,8 @@ def _lay_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     points, lengths = code_points(texts)
     bounds = bounds_of(-(-(lengths + _MARGIN) // _CORE) * _CORE) + _MARGIN
     symbols = np.full(bounds[-1] + _MARGIN, _GAP, np.uint8)
-    symbols[ranges(bounds[:-1], lengths)] = np.minimum(points, _BEYOND_ASCII)
+    for start, own in zip(bounds, np.split(points, np.cumsum(lengths)), strict=True):
+        symbols[start : start + len(own)] = np.minimum(own, _BEYOND_ASCII)
     return symbols, bounds[:-1]
 
 
