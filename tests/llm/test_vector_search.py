@@ -61,6 +61,20 @@ def test_unusable_repeated_and_tied_vectors(spark):
     assert found == [(5, 1, 2, 1.0), (5, 2, 3, 1.0), (5, 3, 9, -2.0)]
 
 
+def test_ties_and_repeated_ids_across_the_blocks_of_one_task(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "_BLOCK_COMPONENTS", 128 * 20)
+    vectors = np.random.default_rng(3).integers(1, 4, size=(800, 3)).astype(float)
+    ids = np.arange(len(vectors)) % 300
+    rows = list(zip(ids.tolist(), vectors.tolist(), strict=True))
+    expected = []
+    for query_id, query in rows[:30]:
+        scores = vectors @ query
+        best = [(-scores[ids == other].max(), other) for other in range(300) if other != query_id]
+        ranked = enumerate(sorted(best)[:40], start=1)
+        expected += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in ranked]
+    assert found_by_search(spark, rows, rows[:30], k=40) == expected
+
+
 def test_an_empty_side_gives_no_rows(spark):
     assert found_by_search(spark, [], [(1, [1.0, 2.0])], k=3) == []
     assert found_by_search(spark, [(1, [1.0, 2.0])], [], k=3) == []

@@ -7,7 +7,7 @@ upper bound reaches a query's best exact scores are scored exactly.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +15,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillguard.errors import InputError
-from tillguard.llm.arrays import binary_rows, places_in_runs
+from tillguard.llm.arrays import binary_rows, places_in_runs, run_starts
 from tillguard.storage.scratch import stage_table
 
 _CODES = "vec_id bigint, vector array<double>, bits binary, scale double, spread double"
 _MIN_BITS = 256
 _BLOCK_COMPONENTS = 1 << 20
+_MAX_TILE_BLOCKS = 8
 _WORKING_CELLS = 1 << 20
 
+_Found = tuple[np.ndarray, np.ndarray, np.ndarray]
+_NOTHING: _Found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+
 
 @dataclass(frozen=True)
 class VectorIndex:
@@ -71,37 +75,41 @@ def search(index: VectorIndex, queries: DataFrame, k: int, confidence: float = 3
     than ``k``. Queries are usable as vectors are. An id that occurs twice, on either side, counts
     once with its best score. ``confidence`` is the error bound in standard deviations.
 
-    Each task compares one block of queries with one block of codes. Blocks are dealt by id, so
-    copies of a vector spread evenly.
+    Each task compares one share of the queries with one share of the codes, block after block, and
+    the best scores so far rule out most of each further block. Shares are bounded and dealt by id,
+    so copies of a vector spread evenly.
     """
+    if k < 1:
+        raise InputError("Ask for at least one neighbour.")
     centre, seed = index.centre, index.seed
     queries = stage_table(_usable(queries, "query_id"))
     block_rows = max(_BLOCK_COMPONENTS // max(len(centre), _MIN_BITS // 2), 1)
-    code_blocks, query_blocks = (
-        max(ceil(rows / block_rows), 1) for rows in (index.size, queries.count())
-    )
+    code_shares = _shares(index.size, block_rows)
+    query_shares = _shares(queries.count(), block_rows)
     code_tiles = index.codes.select(
         "*",
-        _own_block("vec_id", code_blocks).alias("code_block"),
-        _every_block(query_blocks).alias("query_block"),
+        _own_share("vec_id", code_shares).alias("code_share"),
+        _every_share(query_shares).alias("query_share"),
     )
     query_tiles = queries.select(
         "*",
-        _every_block(code_blocks).alias("code_block"),
-        _own_block("query_id", query_blocks).alias("query_block"),
+        _every_share(code_shares).alias("code_share"),
+        _own_share("query_id", query_shares).alias("query_share"),
     )
 
     def search_tile(codes: pa.Table, asked: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if codes.num_rows and asked.num_rows:
-            block = _CodeBlock(codes, centre, random_rotation(len(centre), seed), k)
-            ids, vectors = asked["query_id"].to_numpy(), _matrix(asked["vector"], len(centre))
-            for part in _steps(len(ids), _WORKING_CELLS // codes.num_rows):
-                found.append(block.nearest(ids[part], vectors[part], confidence))
-        columns = [np.concatenate(column) for column in zip(*found, strict=True)]
-        return pa.table(columns, ["query_id", "vec_id", "score"])
-
-    tile = ["code_block", "query_block"]
+        rotation = random_rotation(len(centre), seed)
+        ids, vectors = asked["query_id"].to_numpy(), _matrix(asked["vector"], len(centre))
+        parts = _steps(len(ids), _WORKING_CELLS // block_rows)
+        rankings = [_Ranking(ids[part], vectors[part], k) for part in parts]
+        for rows in _steps(codes.num_rows, block_rows):
+            block = _CodeBlock(codes[rows], centre, rotation, k)
+            for ranking in rankings:
+                ranking.visit(block, confidence)
+        columns = zip(_NOTHING, *(ranking.found() for ranking in rankings), strict=True)
+        return pa.table(list(map(np.concatenate, columns)), ["query_id", "vec_id", "score"])
+
+    tile = ["code_share", "query_share"]
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         code_tiles.groupBy(tile)
@@ -111,7 +119,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, confidence: float = 3
         .groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"))
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= _positive(k))
+        .where(F.col("rank") <= k)
     )
 
 
@@ -151,19 +159,17 @@ class _CodeBlock:
         self._centre, self._rotation, self._k = centre, rotation, k
         self._repeated_ids = len(kept) - len(np.unique(self._ids))
 
-    def nearest(self, ids: np.ndarray, queries: np.ndarray, confidence: float) -> tuple:
-        """Query ids, vector ids and exact scores of each query's best ``k`` in this block."""
+    def rerank(self, queries: np.ndarray, floors: np.ndarray, confidence: float) -> _Found:
+        """Query numbers, ids and exact scores of the vectors that may reach a query's floor."""
         norms = np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), np.finfo(float).tiny)
         products = (queries / norms @ self._rotation).astype(np.float32) @ self._signs.T
         estimates = products * self._scale
-        floors = self._floors(queries, estimates)
+        if np.isneginf(floors).any():
+            floors = np.maximum(floors, self._floors(queries, estimates))
         needed = (floors - 1e-9 * np.abs(floors) - queries @ self._centre)[:, None] / norms
-        is_candidate = ~(estimates + confidence * self._spread < needed)
-        query, row = np.nonzero(is_candidate & (ids[:, None] != self._ids))
-        scores = self._exact(queries, query, row)
-        order = np.lexsort((self._ids[row], -scores, query))
-        best = order[places_in_runs(query[order]) < self._k + self._repeated_ids]
-        return ids[query[best]], self._ids[row[best]], scores[best]
+        estimates += confidence * self._spread
+        query, row = np.divmod(np.flatnonzero(~(estimates < needed)), len(self._ids))
+        return query, self._ids[row], self._exact(queries, query, row)
 
     def _floors(self, queries: np.ndarray, estimates: np.ndarray) -> np.ndarray:
         """A score that ``k`` other vectors are known to reach, from the most promising ones.
@@ -187,6 +193,33 @@ class _CodeBlock:
         return scores
 
 
+class _Ranking:
+    """The best ``k`` ids that each of a few queries has met, and the score needed to join them."""
+
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int):
+        self._ids, self._queries, self._k = ids, queries, k
+        self._best, self._floors = _NOTHING, np.full(len(ids), -np.inf)
+
+    def visit(self, block: _CodeBlock, confidence: float) -> None:
+        query, ids, scores = met = block.rerank(self._queries, self._floors, confidence)
+        is_rival = (ids != self._ids[query]) & ~(scores < self._floors[query])
+        query, ids, scores = (
+            np.concatenate([old, new[is_rival]]) for old, new in zip(self._best, met, strict=True)
+        )
+        by_id = np.lexsort((-scores, ids, query))
+        once = by_id[run_starts(query[by_id], ids[by_id])]
+        order = once[np.lexsort((ids[once], -scores[once], query[once]))]
+        places = places_in_runs(query[order])
+        best, last = order[places < self._k], order[places == self._k - 1]
+        self._best = query[best], ids[best], scores[best]
+        self._floors[query[last]] = scores[last]
+
+    def found(self) -> _Found:
+        """Query ids, vector ids and exact scores."""
+        query, ids, scores = self._best
+        return self._ids[query], ids, scores
+
+
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     is_finite = "forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
     return (
@@ -199,18 +232,18 @@ def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     )
 
 
-def _positive(k: int) -> int:
-    if k < 1:
-        raise InputError("Ask for at least one neighbour.")
-    return k
+def _shares(rows: int, block_rows: int) -> int:
+    """The other side is shuffled once per share, so a share holds more blocks in a large table."""
+    blocks = max(ceil(rows / block_rows), 1)
+    return ceil(blocks / min(isqrt(blocks), _MAX_TILE_BLOCKS))
 
 
-def _own_block(id_column: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(id_column), F.lit(blocks)).cast("int")
+def _own_share(id_column: str, shares: int) -> Column:
+    return F.pmod(F.xxhash64(id_column), F.lit(shares)).cast("int")
 
 
-def _every_block(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+def _every_share(shares: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))
 
 
 def _steps(count: int, step: int) -> Iterator[slice]:
