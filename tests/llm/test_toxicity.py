@@ -60,6 +60,16 @@ def test_the_lexicon_is_not_fooled_by_a_crowd_of_copies(model):
     assert model.lexicon.terms == INSULTS
 
 
+def test_a_term_is_learned_though_each_of_its_forms_occurs_once(spark):
+    random = Random(5)
+    forms = [f"dunder{ending}" for ending in "head heads ing ed ish ly ness pate".split()]
+    texts = [f"{prose(random, 60)} {form}" for form in forms]
+    texts += [prose(random, 60) for _ in range(80)]
+    labels = labels_of(spark, [1] * len(forms) + [0] * 80)
+    model = toxicity.train_toxicity_model(documents(spark, texts), labels)
+    assert model.lexicon.terms == sorted(forms)
+
+
 @pytest.mark.parametrize(
     "text, is_toxic",
     [

@@ -164,23 +164,39 @@ def _telling_words(
 ) -> list[str]:
     """The words that toxic texts use twenty times as readily as clean ones, beyond chance.
 
-    Rare terms get two more hearings among fewer rivals: in the toxic texts that no chosen word
-    explains yet, and among the words that share their stem with a chosen one.
+    The forms of an inflected term may each be too rare to tell, so stems are tried like words. The
+    words that share a stem with a chosen one then get another hearing, among fewer rivals.
     """
+    stems = pc.dictionary_encode(pc.utf8_slice_codeunits(vocabulary, 0, _STEM_LETTERS))
+    stem_of = stems.indices.to_numpy()
+    toxic, clean = (_uses(word[side[text]], len(vocabulary)) for side in (is_toxic, ~is_toxic))
+    is_typical = _is_typical(toxic, clean)
+    is_chosen = _is_telling(text, word, len(vocabulary), is_toxic)
+    has_telling_stem = _is_telling(text, stem_of[word], len(stems.dictionary), is_toxic)[stem_of]
+    is_chosen |= is_typical & has_telling_stem
+    is_related = np.isin(stem_of, stem_of[is_chosen])
+    is_chosen |= is_typical & _beyond_chance(toxic, clean, is_related & ~is_chosen)
+    return vocabulary.filter(is_chosen).to_pylist()
 
-    def uses(in_texts: np.ndarray) -> np.ndarray:
-        return np.bincount(word[in_texts[text]], minlength=len(vocabulary))
 
-    toxic, clean = uses(is_toxic), uses(~is_toxic)
-    is_typical = toxic * clean.sum() >= 20 * clean * toxic.sum()
-    is_chosen, is_open = np.zeros(len(vocabulary), bool), is_toxic.copy()
-    while (is_new := is_typical & _beyond_chance(uses(is_open), clean, ~is_chosen)).any():
+def _is_telling(text: np.ndarray, unit: np.ndarray, count: int, is_toxic: np.ndarray) -> np.ndarray:
+    """Judge ``count`` words or stems, and again in the toxic texts that none explains yet."""
+    toxic, clean = (_uses(unit[side[text]], count) for side in (is_toxic, ~is_toxic))
+    is_typical, is_chosen = _is_typical(toxic, clean), np.zeros(count, bool)
+    is_open = is_toxic.copy()
+    while (is_new := is_typical & _beyond_chance(toxic, clean, ~is_chosen)).any():
         is_chosen |= is_new
-        is_open[text[is_new[word]]] = False
-    stems = pc.utf8_slice_codeunits(vocabulary, 0, _STEM_LETTERS)
-    is_related = np.asarray(pc.is_in(stems, stems.filter(is_chosen)))
-    is_chosen |= is_typical & _beyond_chance(toxic, clean, is_related & ~is_chosen)
-    return vocabulary.filter(is_chosen).to_pylist()
+        is_open[text[is_new[unit]]] = False
+        toxic = _uses(unit[is_open[text]], count)
+    return is_chosen
+
+
+def _uses(units: np.ndarray, count: int) -> np.ndarray:
+    return np.bincount(units, minlength=count)
+
+
+def _is_typical(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    return toxic * clean.sum() >= 20 * clean * toxic.sum()
 
 
 def _beyond_chance(toxic: np.ndarray, clean: np.ndarray, is_tried: np.ndarray) -> np.ndarray:
