@@ -62,6 +62,38 @@ def test_inside_an_article_only_what_every_neighbour_has_is_deleted(spark):
     assert_same_rows(extracted(spark, map(page, range(6))), expected)
 
 
+@pytest.mark.parametrize("copies", [100, 9000])
+def test_every_copy_in_a_long_run_loses_its_template(spark, copies):
+    random, rows, expected = Random(2), [], []
+    top, bottom = (f"<div>{prose(random, 25)}</div>" for _ in range(2))
+    for number, count in enumerate([copies, 1, 1, 100, 100, 1]):
+        title, story = prose(random, 6), prose(random, 30)
+        for copy in range(count):
+            url = f"https://a.test/{number}" + f"?utm={copy}" * (copy % 2)
+            expected.append((len(rows), f"{title}\n{story}"))
+            rows.append((len(rows), url, f"{top}<h1>{title}</h1><p>{story}</p>{bottom}"))
+    assert_same_rows(extracted(spark, rows + rows[:1] * 20), expected + expected[:1] * 20)
+
+
+def test_retellings_and_blank_pages_do_not_hide_the_other_articles(spark):
+    rows, expected = [], []
+    for number, count in enumerate([1, 300, 1, 1]):
+        for visit in range(count):
+            lines = [f"Story {number}", f"The long body of story {number}", f"Seen {len(rows)}"]
+            html = "<article><h1>{}</h1><p>{}</p><p>{}</p><p>Tip us</p></article>".format(*lines)
+            is_blank = visit % 7 == 6
+            expected.append((len(rows), "" if is_blank else "\n".join(lines)))
+            rows.append((len(rows), f"https://a.test/{number}", None if is_blank else html))
+    assert_same_rows(extracted(spark, rows), expected)
+
+
+def test_copies_of_one_other_article_are_a_single_witness(spark):
+    stories = [(f"Story {number % 2}", "To be or not to be.") for number in range(200)]
+    html = "<article><h1>{}</h1><p>{}</p></article>"
+    rows = [(n, f"https://a.test/{n:03}", html.format(*story)) for n, story in enumerate(stories)]
+    assert_same_rows(extracted(spark, rows), list(enumerate(map("\n".join, stories))))
+
+
 def test_copies_lone_pages_and_missing_values(spark):
     story, long = "<h1>Title</h1><p>The one and only story.</p>", "word " * 200_000
     rows = [

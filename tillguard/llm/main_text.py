@@ -6,7 +6,10 @@ see: adverts, footers and comments that differ from page to page.
 """
 
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ from tillguard.operators.joins import lookup
 from tillguard.operators.numbering import number_rows
 from tillguard.storage.scratch import stage_table
 
-# How many pages before and after a page, in the order of URLs, it is compared with.
+# How many other stories before and after a page, in the order of URLs, it is compared with.
 _REACH = 4
 _GROUP_PAGES = 64
 _MIN_WITNESSES = 3
@@ -38,7 +41,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     A line is template if the nearest page of the host that tells another story has it too. Inside a
     marked-up article it must be in all such neighbours, and in three at least, because two stories
-    may well share a sentence. A page without a URL or without neighbours relies on its markup.
+    may well share a sentence. Copies and retellings of a story count as one neighbour, however many
+    there are, and blank pages as none. A page without a URL or neighbours relies on its markup.
 
     Null or empty HTML gives an empty text. Equal URLs are ordered by a hash of the id, repeated
     rows get the same result, and other columns are ignored. Only hashes of lines are sorted and
@@ -53,11 +57,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
     outline = map_texts(_outlines, "html", "binary").alias("outline")
     outlines = stage_table(pages.select(*_PAGE_KEY, *_host_and_path("url"), outline))
+    outlines = outlines.withColumn("host", F.expr("IF(length(outline) > 0, host, '')"))
     ordered = number_rows(outlines, ["host", "path", *_PAGE_KEY], "place")
-    first, last = (f"(place {sign} {_REACH}) DIV {_GROUP_PAGES}" for sign in "-+")
-    groups = f"sequence({first}, {last})"
     verdicts = stage_table(
-        ordered.withColumn("group", F.explode(F.expr(groups)))
+        _in_groups(ordered, _GROUP_PAGES, outlines.count())
         .groupBy("group")
         .applyInArrow(
             _difference_group,
@@ -142,35 +145,113 @@ class _Page:
         same_headline = bool(self.headlines) and self.headlines <= shared
         return not left or same_headline and left < _RETOLD_SHARE * sum(self.story_lengths.values())
 
+    def is_same_story(self, other: "_Page") -> bool:
+        """Whether each of the two pages retells the other."""
+        if self._essential_lines != other._essential_lines:
+            return False
+        pairs = align(self.hashes, other.hashes)
+        return self.is_retold({a for a, _ in pairs}) and other.is_retold({b for _, b in pairs})
+
+    @cached_property
+    def _essential_lines(self) -> set[int]:
+        """The hashes of the lines that no retelling can lack."""
+        return {self.hashes[line] for line in self.headlines or self.story_lengths}
+
     def common_path_length(self, other: "_Page") -> int:
         differences = (place for place, (a, b) in enumerate(zip(self.path, other.path)) if a != b)
         return next(differences, min(len(self.path), len(other.path)))
 
 
+class _Stretch:
+    """Pages in the order of URLs, with the nearest other stories ``before`` and ``after`` each."""
+
+    def __init__(self, rows: pa.Table):
+        self.rows = rows.sort_by("place")
+        self.pages = list(map(_Page.of, self.rows.select(["host", "path", "outline"]).to_pylist()))
+        self.before = self._stories_passed(range(len(rows)))
+        self.after = self._stories_passed(reversed(range(len(rows))))
+
+    def own(self, span: int) -> np.ndarray:
+        """The pages within the group's ``span`` places. The others are there only as neighbours."""
+        places, groups = (self.rows[name].to_numpy() for name in ("place", "group"))
+        return np.flatnonzero(places // span == groups)
+
+    def neighbours(self, number: int) -> list[_Page]:
+        """One page for each of the other stories around a page, the most similar path first."""
+        around = chain.from_iterable(zip_longest(self.before[number], self.after[number]))
+        pages, stories = (self.pages[other] for other in around if other is not None), []
+        for page in sorted(pages, key=self.pages[number].common_path_length, reverse=True):
+            if not any(map(page.is_same_story, stories)):
+                stories.append(page)
+        return stories
+
+    def _stories_passed(self, order: Iterable[int]) -> dict[int, list[int]]:
+        passed, latest = {}, []
+        for number in order:
+            page = self.pages[number]
+            on_host = (other for other in latest if self.pages[other].host == page.host != "")
+            others = [other for other in on_host if not page.is_same_story(self.pages[other])]
+            passed[number] = others[:_REACH]
+            latest = [number, *passed[number]]
+        return passed
+
+
+def _in_groups(pages: DataFrame, span: int, total: int) -> DataFrame:
+    """Make a ``group`` of every ``span`` of the ``total`` places, and add the stories next to it.
+
+    Those may lie beyond any number of copies. So each group hands the stories at its two ends up to
+    a group of groups, which gets its own surroundings in the same way and passes the nearest down.
+    """
+    grouped = pages.withColumn("group", F.expr(f"place DIV {span}"))
+    if total <= span:
+        return grouped
+    wider_span = span * _GROUP_PAGES
+
+    def pass_down(rows: pa.Table) -> pa.Table:
+        stretch = _Stretch(rows)
+        own = stretch.own(wider_span)
+        groups = stretch.rows["place"].to_numpy()[own] // span
+        taken, receivers = [], []
+        for group in np.unique(groups).tolist():
+            members = own[groups == group].tolist()
+            around = stretch.before[members[0]] + stretch.after[members[-1]]
+            taken += around
+            receivers += [group] * len(around)
+        stories = stretch.rows.drop_columns("group").take(pa.array(taken, pa.int64()))
+        return stories.append_column("group", pa.array(receivers, pa.int64()))
+
+    schema = grouped.schema.toNullable()
+    ends = stage_table(grouped.groupBy("group").applyInArrow(_end_stories, schema))
+    around = _in_groups(ends, wider_span, total).groupBy("group").applyInArrow(pass_down, schema)
+    return grouped.unionByName(around)
+
+
+def _end_stories(rows: pa.Table) -> pa.Table:
+    """The only pages of a group that can be neighbours of a page outside it."""
+    stretch, last = _Stretch(rows), len(rows) - 1
+    return stretch.rows.take(sorted({0, *stretch.after[0], *stretch.before[last], last}))
+
+
 def _difference_group(rows: pa.Table) -> pa.Table:
     """Judge a group's own pages. The few before and after them are there only as neighbours."""
-    rows = rows.sort_by("place")
-    pages = [_Page.of(row) for row in rows.select(["host", "path", "outline"]).to_pylist()]
-    own = np.flatnonzero(rows["place"].to_numpy() // _GROUP_PAGES == rows["group"].to_numpy())
+    stretch = _Stretch(rows)
+    own = stretch.own(_GROUP_PAGES)
     counts, kept = [], []
-    for place in own.tolist():
-        page = pages[place]
-        around = (place + side * step for step in range(1, _REACH + 1) for side in (-1, 1))
-        neighbours = [pages[other] for other in around if 0 <= other < len(pages)]
-        template = _template_lines(page, [o for o in neighbours if o.host == page.host != ""])
+    for number in own.tolist():
+        page = stretch.pages[number]
+        template = _template_lines(page, stretch.neighbours(number))
         story = page.story_lengths.keys() - template
         counts.append(len(template))
         kept.append([line in story for line in range(len(page.hashes))])
     return (
-        rows.select(_PAGE_KEY)
+        stretch.rows.select(_PAGE_KEY)
         .take(own)
         .append_column("n_template_lines", pa.array(counts, pa.int32()))
         .append_column("is_kept", pa.array(kept, pa.list_(pa.bool_())))
     )
 
 
-def _template_lines(page: _Page, neighbours: list[_Page]) -> set[int]:
-    nearest_first = sorted(neighbours, key=page.common_path_length, reverse=True)
+def _template_lines(page: _Page, nearest_first: list[_Page]) -> set[int]:
     aligned = ({line for line, _ in align(page.hashes, other.hashes)} for other in nearest_first)
     witnesses = [shared for shared in aligned if not page.is_retold(shared)]
     if not witnesses:
