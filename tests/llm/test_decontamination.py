@@ -62,6 +62,20 @@ def test_retrieval_finds_what_checking_every_passage_finds(spark):
     assert found >= {(doc, doc) for doc in range(60)} and len(found) >= 0.98 * len(exhaustive) > 110
 
 
+@pytest.mark.parametrize("criteria", [Criteria(), Criteria(min_cosine=np.inf)])
+def test_every_quote_of_thirteen_words_is_found_however_common_they_are(spark, criteria):
+    random, common = Random(6), [f"c{number}" for number in range(20)]
+    items = [words(random, 22) + random.sample(common, 20) + words(random, 22) for _ in range(5)]
+    texts, expected = [" ".join(random.choices(common, k=60)) for _ in range(300)], set()
+    for number, item in enumerate(items):
+        for start in range(len(item) - 12):
+            expected.add((len(texts), number))
+            before, after = words(random, start, "zu"), words(random, start % 3 * 20, "zu")
+            texts += [" ".join(before + item[start : start + size] + after) for size in (13, 7)]
+    benchmark = benchmark_of(spark, map(" ".join, items))
+    assert pairs(find_leaks(documents(spark, texts), benchmark, criteria)) == expected
+
+
 def test_the_answer_decides_a_loose_paraphrase(spark):
     question = [f"q{number}" for number in range(20)]
     half = " und ".join(question[::2])
