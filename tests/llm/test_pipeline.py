@@ -1,13 +1,17 @@
 """Every document and address here is made up for the tests."""
 
+import os
 from random import Random
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import prose, with_clashing_columns
-from tillguard.llm.queries import sequence_layout
+from tillguard.llm.packing import assemble_sequences
+from tillguard.llm.queries import END_OF_DOCUMENT, TOKENIZER_FILE, sequence_layout
 from tillguard.session import small_table
 from tillguard.storage.scratch import stage_table
 
@@ -48,7 +52,23 @@ def test_each_stage_acts_on_all_that_the_last_one_kept(spark, data_dir):
     expected = [(doc_id, texts[doc_id], len(texts[doc_id])) for doc_id in ids]
     assert_same_rows(docs.select("doc_id", "text", "n_chars"), expected)
     _, pack = corpus_pipeline.STAGES[-1]
-    assert_same_rows(pack(spark, docs, folder), sequence_layout(docs).collect())
+    assert_same_rows(pack(spark, docs, folder).drop("ids"), sequence_layout(docs).collect())
+
+
+def test_the_result_holds_every_token_of_the_masked_texts(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    texts = ["ka mi@to.example ra", *(prose(Random(size), size) for size in (40, 80, 2000))]
+    folder = data_dir([(number, text, "ka", None, None) for number, text in enumerate(texts)], [])
+    packed = corpus_pipeline.run(spark, folder)
+    sequences = dict(assemble_sequences(packed).select("sequence_id", "ids").collect())
+    found = [[] for _ in texts]
+    for piece in packed.orderBy("piece").collect():
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4")
+        found[piece.doc_id] += ids[piece.offset : piece.offset + piece.length].tolist()
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    masked = tokenizer.encode_batch(["ka [EMAIL] ra", *texts[1:]], add_special_tokens=False)
+    assert found == [[*text.ids, END_OF_DOCUMENT] for text in masked]
 
 
 def test_an_empty_corpus_runs_through(spark, data_dir):

@@ -111,13 +111,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` goes in the training sequences, with a checksum of its ids."""
-    tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
-    if not tokenizer_dir:
-        raise SetupError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
-    tokenizer_file = os.path.join(tokenizer_dir, TOKENIZER_FILE)
-    pieces = packing.cut_pieces(_texts(docs), tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.place_pieces(summed, SEQUENCE_TOKENS)
+    return packing.place_pieces(_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
+
+
+def sequence_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The rows of ``sequence_layout``, each with the token ``ids`` that go in its place."""
+    return packing.place_pieces(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,6 +157,15 @@ def _texts(docs: DataFrame) -> DataFrame:
     return spread_over_cores(docs.select("doc_id", "text"))
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not tokenizer_dir:
+        raise SetupError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
+    tokenizer_file = os.path.join(tokenizer_dir, TOKENIZER_FILE)
+    pieces = packing.cut_pieces(_texts(docs), tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     labels = corpus_table(spark, data_dir, "labels").where(~is_held_out())
     return labels.select("doc_id", F.col(column).alias("label"))
