@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import SparkSession
 from tests.untidy_data import write_untidy_folder
 from tillguard import settings
 from tillguard.session import build_session
+from tillguard.storage import scratch
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -46,6 +48,22 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def own_scratch(
+    spark: SparkSession,
+    configure: Callable[[str, object], None],
+    monkeypatch: pytest.MonkeyPatch,
+    tmp_path: Path,
+) -> Iterator[Path]:
+    """An empty folder that takes the intermediate results of one test."""
+    usual = scratch.shared_folder(spark)
+    # Spark's own setting cannot be changed in a running session.
+    monkeypatch.setattr(scratch, "CHECKPOINT_DIR", "spark.tillguard.testScratch")
+    configure(scratch.CHECKPOINT_DIR, tmp_path / "scratch")
+    yield tmp_path / "scratch"
+    spark.sparkContext.setCheckpointDir(usual)
+
+
 @pytest.fixture
 def as_if_huge(configure: Callable[[str, object], None]) -> None:
     """Sends small tables down the paths of large ones: keys are sliced and nothing is broadcast."""

@@ -1,6 +1,6 @@
-"""Tests of the training recipe itself. The models of one experiment are fitted side by side."""
+"""Tests of the training recipe itself. Each experiment fits several models."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillguard import settings
 from tillguard.models.classifier import Classifier, Recipe
 from tillguard.models.training import MEASURES, measure, with_verdicts
 from tillguard.operators.stratify import DEFAULT_TEST_SHARE, stratified_folds, stratified_split
@@ -32,7 +33,7 @@ def cross_validate(features: DataFrame, folds: int = 5, recipe: Recipe = QUICK_R
             "transaction_id", LABEL, "fold", "fraud_probability", "int(is_flagged) AS predicted"
         )
 
-    scored = concurrently(rows.sparkSession, *(partial(score_fold, fold) for fold in range(folds)))
+    scored = _run_fits(rows, *(partial(score_fold, fold) for fold in range(folds)))
     return reduce(DataFrame.union, scored)
 
 
@@ -55,7 +56,7 @@ def backtest(features: DataFrame, months: int = 3, recipe: Recipe = QUICK_RECIPE
             measured = measure(classifier, test).select(*MEASURES).first()
         return (month, past_rows, past_frauds, test_rows, test_frauds, *measured)
 
-    results = concurrently(spark, *(partial(test_month, *month) for month in calendar[-months:]))
+    results = _run_fits(rows, *(partial(test_month, *month) for month in calendar[-months:]))
     return small_table(spark, results, _BACKTEST)
 
 
@@ -74,8 +75,8 @@ def compare_balancing(
             "*",
         )
 
-    plain, balanced = concurrently(
-        rows.sparkSession,
+    plain, balanced = _run_fits(
+        rows,
         partial(try_variant, "plain", balance=False),
         partial(try_variant, "balanced", balance=True),
     )
@@ -91,7 +92,7 @@ def try_recipes(training: DataFrame, recipes: Sequence[Recipe]) -> list[Row]:
         measured = measure(classifier, rows.where("split = 'test'"))
         return measured.withColumn("fitted_rows", F.lit(classifier.fitted_rows)).first()
 
-    return concurrently(rows.sparkSession, *(partial(try_recipe, recipe) for recipe in recipes))
+    return _run_fits(rows, *(partial(try_recipe, recipe) for recipe in recipes))
 
 
 def rank_features(spark: SparkSession, classifier: Classifier) -> DataFrame:
@@ -103,3 +104,11 @@ def rank_features(spark: SparkSession, classifier: Classifier) -> DataFrame:
         [(FEATURES[slot], slot, shares[slot], rank) for rank, slot in enumerate(ranking, start=1)],
         "feature string, slot int, importance double, importance_rank int",
     )
+
+
+def _run_fits(rows: DataFrame, *fits: Callable[[], object]) -> list:
+    """Run fits side by side, unless one alone fills the cluster and needs its memory and disk."""
+    spark = rows.sparkSession
+    if rows.count() > settings.task_rows(spark) * spark.sparkContext.defaultParallelism:
+        return [fit() for fit in fits]
+    return concurrently(spark, *fits)
