@@ -128,3 +128,29 @@ def test_the_sample_documents_against_a_plain_search(spark, medium_data):
     found = queries.benchmark_leaks(spark, medium_data).drop("overlap")
     assert any(held.values())
     assert_same_rows(found, [(doc, bool(numbers), numbers) for doc, numbers in held.items()])
+
+
+def test_the_space_is_fitted_on_every_passage(spark, monkeypatch):
+    sizes, fit = [], latent_space.fit_term_vectors
+
+    def counting_fit(passages, *arguments):
+        sizes.append(passages.selectExpr("sum(length(terms))").first()[0])
+        return fit(passages, *arguments)
+
+    monkeypatch.setattr(latent_space, "fit_term_vectors", counting_fit)
+    item = prose(Random(7), 20)
+    docs = documents(spark, [item, *(f"note {number}" for number in range(25_000))])
+    assert pairs(find_leaks(docs, benchmark_of(spark, [item]))) == {(0, 0)}
+    assert sizes == [25_002 * 4 * latent_space.PASSAGE_WORDS]
+
+
+def test_rare_and_frequent_terms_give_the_same_product(monkeypatch):
+    monkeypatch.setattr(latent_space, "_PAIRED_TERMS", 86)
+    rng = np.random.default_rng(2)
+    rows = rng.integers(0, 90, (400, latent_space.PASSAGE_WORDS), np.int32)
+    idf, weights, thin = rng.uniform(1, 5, 90), rng.random(400), rng.random((90, 5))
+    thin[:2] = 0
+    product = latent_space._PartialProduct(idf, thin)
+    product.add(rows, weights)
+    matrix = np.array([np.bincount(row, minlength=90) / np.linalg.norm(idf[row]) for row in rows])
+    assert product.total()[2:] == pytest.approx(((matrix.T * weights) @ matrix @ thin)[2:])

@@ -26,14 +26,15 @@ from tillguard.llm.subsequence import align
 from tillguard.llm.tasks import shared
 from tillguard.llm.text import map_texts, text_of, text_portions
 from tillguard.operators.joins import lookup
-from tillguard.storage.scratch import stage_table
+from tillguard.storage.scratch import scratch_scope, stage_table
 
 _MATCH = pa.struct({"item_id": pa.int64(), "overlap": pa.float64(), "has_answer": pa.bool_()})
 _MATCHES = "array<struct<item_id: bigint, overlap: double, has_answer: boolean>>"
 _ANSWER_MARK = re.compile(r"\b(?:answer|solution)\s*:", re.IGNORECASE)
 _CLOSING_WORDS = 4
 _BLOCK_BYTES = 1 << 19
-_FITTING_TASKS = 8
+_PASSAGES_PER_ROW = 32
+_FULL_WEIGHT_PASSAGES = 20_000
 _WORKING_CELLS = 1 << 19
 _HASH_FACTOR = 0x9E3779B97F4A7C15
 
@@ -48,8 +49,8 @@ class Criteria:
     ``min_words`` words in common prove nothing, so shorter items are never found.
 
     A passage is a candidate when it reaches ``min_cosine`` of the cosine of an exact copy. The
-    space has ``rank`` dimensions and is fitted on the benchmark and a sample of at most
-    ``sample_passages`` passages of the documents. Quotes are found whatever their cosine.
+    space has ``rank`` dimensions and is fitted on every passage of the benchmark and of the
+    documents. Quotes are found whatever their cosine.
     """
 
     min_overlap: float = 0.6
@@ -58,7 +59,6 @@ class Criteria:
     min_words: int = 6
     min_cosine: float = 0.33
     rank: int = 256
-    sample_passages: int = 20_000
     seed: int = 0
 
 
@@ -107,8 +107,9 @@ def _block_matches(docs: DataFrame, block: pa.Table, criteria: Criteria) -> Data
         docs, matches = docs.limit(0), F.lit(None).cast(_MATCHES)
     else:
         idf, total_words = latent_space.inverse_document_frequencies(docs, items.vocabulary)
-        fitted_on = stage_table(_fitting_passages(docs, items, total_words, criteria))
-        vectors = latent_space.fit_term_vectors(fitted_on, idf, criteria.rank, criteria.seed)
+        with scratch_scope():
+            fitted_on = stage_table(_fitting_passages(docs, items, total_words))
+            vectors = latent_space.fit_term_vectors(fitted_on, idf, criteria.rank, criteria.seed)
         matcher = _Matcher(items, idf, vectors, criteria)
         matches = map_texts(shared(docs.sparkSession, matcher.matches), "text", _MATCHES)
     return docs.select("doc_id", _row_key(), matches.alias("matches")).select(
@@ -146,34 +147,24 @@ class _Items:
         self.passages = latent_space.without_repeats(rows)
 
 
-def _fitting_passages(docs: DataFrame, items: _Items, words: int, criteria: Criteria) -> DataFrame:
-    """The items' passages, and a sample of the documents' that weighs as much in all."""
-    vocabulary, wanted = items.vocabulary, criteria.sample_passages
-    share = min(wanted * latent_space.STRIDE / max(words, 1), 1.0)
+def _fitting_passages(docs: DataFrame, items: _Items, words: int) -> DataFrame:
+    """The items' passages and all the documents', which weigh about as much unless they are few."""
+    read = shared(docs.sparkSession, items.vocabulary.read)
+    weight = len(items.passages) / max(words / latent_space.STRIDE, _FULL_WEIGHT_PASSAGES)
 
     def as_bytes(rows: np.ndarray) -> pa.Array:
-        return binary_rows(rows.ravel(), np.arange(len(rows) + 1) * PASSAGE_WORDS)
+        bounds = np.append(np.arange(0, len(rows), _PASSAGES_PER_ROW), len(rows))
+        return binary_rows(rows.ravel(), bounds * PASSAGE_WORDS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_portions(batch["text"]):
-                passages = Passages(*vocabulary.read(batch["text"][part]))
-                lots = batch["lot"][part].to_numpy()[passages.texts] + passages.offsets
-                lots = mix(lots.view(np.uint64)).view(np.int64)
-                yield pa.record_batch({"lot": lots, "terms": as_bytes(passages.rows())})
-
-    sample = (
-        docs.select(F.xxhash64("text", F.lit(criteria.seed)).alias("lot"), text_of("text"))
-        .toDF("lot", "text")
-        .where(F.col("lot") / 2.0**64 + 0.5 <= share)
-        .repartition(_FITTING_TASKS)
-        .mapInArrow(cut, "lot bigint, terms binary")
-        .orderBy("lot", "terms")
-        .limit(wanted)
-        .select("terms", F.lit(len(items.passages) / max(wanted, 1)).alias("weight"))
-    )
-    own = pa.table({"terms": as_bytes(items.passages), "weight": np.ones(len(items.passages))})
-    return sample.union(docs.sparkSession.createDataFrame(own)).repartition(_FITTING_TASKS)
+            for part in text_portions(batch.column(0)):
+                passages = Passages(*read(batch.column(0)[part]))
+                yield pa.record_batch({"terms": as_bytes(passages.rows())})
+
+    theirs = docs.select(text_of("text")).mapInArrow(cut, "terms binary")
+    own = docs.sparkSession.createDataFrame(pa.table({"terms": as_bytes(items.passages)}))
+    return theirs.withColumn("weight", F.lit(weight)).union(own.withColumn("weight", F.lit(1.0)))
 
 
 class _Quotes:

@@ -24,6 +24,10 @@ PASSAGE_WORDS = 2 * STRIDE
 
 _OVERSAMPLING, _POWER_PASSES = 16, 2
 _ROWS_AT_ONCE = 256
+_PAIRED_TERMS = 2560
+_PASSAGES_AT_ONCE = 4096
+_ADDED_AT_ONCE = 16
+_TASKS_PER_CORE = 2
 
 
 @dataclass(frozen=True)
@@ -121,8 +125,9 @@ def inverse_document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> tup
 def fit_term_vectors(passages: DataFrame, idf: np.ndarray, rank: int, seed: int) -> np.ndarray:
     """A latent vector for each term, from ``passages`` of 32-bit ``terms`` and a ``weight``.
 
-    A passage's vector is the sum of its terms' vectors. Directions are damped by their singular
-    values, so that what most passages have in common counts least.
+    A row may hold several passages of the same weight. A passage's vector is the sum of its terms'
+    vectors. Directions are damped by their singular values, so that what most passages have in
+    common counts least.
     """
     width = min(rank + _OVERSAMPLING, len(idf))
     sketch = np.random.default_rng(seed).standard_normal((len(idf), width), np.float32)
@@ -144,21 +149,20 @@ def _gram_product(passages: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np
     thin = passages.sparkSession.sparkContext.broadcast(weighted)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(thin.value.shape)
+        own = _PartialProduct(idf, thin.value)
         for batch in batches:
             rows = np.frombuffer(b"".join(batch["terms"].to_pylist()), np.int32)
-            rows = rows.reshape(len(batch), -1)
-            scales = batch["weight"].to_numpy() / np.square(idf[rows]).sum(axis=1)
-            row, place = np.nonzero(rows > UNKNOWN)
-            for column, values in enumerate(embed(rows, thin.value).T * scales):
-                total[:, column] += np.bincount(rows[row, place], values[row], len(total))
+            counts = pc.binary_length(batch["terms"]).to_numpy() // (rows.itemsize * PASSAGE_WORDS)
+            own.add(rows.reshape(-1, PASSAGE_WORDS), np.repeat(batch["weight"].to_numpy(), counts))
+        total = own.total()
         seen = np.flatnonzero(total.any(axis=1))
         bounds = np.arange(len(seen) + 1) * total.shape[1]
         yield pa.record_batch({"term": seen, "sums": list_rows(total[seen].ravel(), bounds)})
 
     add_up = f"""aggregate(collect_list(sums), array_repeat(0D, {basis.shape[1]}),
         (total, sums) -> zip_with(total, sums, (a, b) -> a + b))"""
-    partial = passages.mapInArrow(multiply, "term bigint, sums array<double>")
+    tasks = _TASKS_PER_CORE * passages.sparkSession.sparkContext.defaultParallelism
+    partial = passages.coalesce(tasks).mapInArrow(multiply, "term bigint, sums array<double>")
     terms, sums = partial.groupBy("term").agg(F.expr(add_up)).toArrow().columns
     thin.unpersist()
     product = np.zeros_like(basis)
@@ -166,5 +170,65 @@ def _gram_product(passages: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np
     return product * idf[:, None]
 
 
+class _PartialProduct:
+    """One task's share of ``_gram_product``.
+
+    Most passages hold frequent terms only. Their pairs of terms are counted in a matrix of bounded
+    size, which is multiplied once at the end. The other passages are multiplied as they come.
+    """
+
+    def __init__(self, idf: np.ndarray, thin: np.ndarray):
+        self._squares, self._thin, self._total = np.square(idf), thin, np.zeros(thin.shape)
+        self._frequent = np.argsort(idf[2:], kind="stable")[:_PAIRED_TERMS] + 2
+        size = len(self._frequent)
+        self._ranks = np.full(len(idf), size, np.int32)
+        self._ranks[self._frequent], self._ranks[[PADDING, UNKNOWN]] = np.arange(size), -1
+        self._pairs = np.zeros((size, size))
+
+    def add(self, rows: np.ndarray, weights: np.ndarray) -> None:
+        scales = weights / self._squares[rows].sum(axis=1)
+        ranks = np.sort(self._ranks[rows], axis=1)
+        is_rare = ranks[:, -1] == len(self._pairs)
+        known = np.where(is_rare, 0, np.count_nonzero(ranks >= 0, axis=1))
+        for count in range(1, PASSAGE_WORDS + 1):
+            for part in _in_parts(known == count):
+                self._count_pairs(ranks[part, -count:], scales[part])
+        for part in _in_parts(is_rare):
+            self._multiply(rows[part], scales[part])
+
+    def total(self) -> np.ndarray:
+        pairs, thin, total = self._pairs, self._thin[self._frequent], self._total.copy()
+        total[self._frequent] += pairs @ thin + pairs.T @ thin
+        return total
+
+    def _count_pairs(self, ranks: np.ndarray, scales: np.ndarray) -> None:
+        """Count each pair one way round, and half of each term's pair with itself."""
+        ranks, scales = ranks.T.astype(np.intp, order="C"), np.tile(scales, ranks.shape[1])
+        size, pairs = len(self._pairs), self._pairs.reshape(-1)
+        np.add.at(pairs, ranks.ravel() * (size + 1), scales / 2)
+        for place, starts in enumerate(ranks * size):
+            cells = (ranks[:place] + starts).ravel()
+            np.add.at(pairs, cells, scales[: len(cells)])
+
+    def _multiply(self, rows: np.ndarray, scales: np.ndarray) -> None:
+        vectors = np.zeros((len(rows) + 1, self._thin.shape[1]), self._thin.dtype)
+        np.multiply(embed(rows, self._thin), scales[:, None], vectors[:-1])
+        holders, places = np.nonzero(rows > UNKNOWN)
+        held = rows[holders, places]
+        terms, counts = np.unique(held, return_counts=True)
+        # The passages of each term are laid out in lines, and filled up with the zero vector.
+        bounds = bounds_of(-(-counts // _ADDED_AT_ONCE))
+        lines = np.full(bounds[-1] * _ADDED_AT_ONCE, len(rows))
+        lines[ranges(bounds[:-1] * _ADDED_AT_ONCE, counts)] = holders[np.argsort(held)]
+        sums = embed(lines.reshape(-1, _ADDED_AT_ONCE), vectors)
+        self._total[terms] += np.add.reduceat(sums, bounds[:-1])
+
+
+def _in_parts(is_chosen: np.ndarray) -> Iterator[np.ndarray]:
+    chosen = np.flatnonzero(is_chosen)
+    for start in range(0, len(chosen), _PASSAGES_AT_ONCE):
+        yield chosen[start : start + _PASSAGES_AT_ONCE]
+
+
 def _words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(texts), is_letter_or_digit)
