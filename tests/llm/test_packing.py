@@ -99,3 +99,11 @@ def test_the_sample_documents_are_packed_near_the_lower_bound(spark, medium_data
         *offsets, total = accumulate((piece.length for piece in pieces), initial=0)
         assert [piece.offset for piece in pieces] == offsets and total <= 1024
     assert len(sequences) <= 1.01 * ceil(sum(row.length for row in found) / 1024)
+
+
+def test_numbering_the_pieces_stores_no_further_copy_of_their_tokens(spark, own_scratch):
+    ids = "unhex(array_join(transform(sequence(1, 64), n -> sha2(concat(id, '-', n), 512)), ''))"
+    pieces = spark.range(500).selectExpr("id doc_id", "0 piece", "1024L length", f"{ids} ids")
+    placed = packing.place_pieces(pieces, 1024)
+    assert_same_rows(placed.select(pieces.columns), pieces.collect())
+    assert 0 < sum(file.stat().st_size for file in own_scratch.rglob("*")) < 1.3 * 500 * 4096

@@ -19,6 +19,7 @@ from tillguard.llm.tasks import shared
 from tillguard.llm.text import text_of, text_portions
 from tillguard.llm.tokens import TokenEncoder
 from tillguard.operators.numbering import number_rows
+from tillguard.operators.partitioning import in_bounded_tasks
 from tillguard.session import small_table
 from tillguard.storage.scratch import stage_table
 
@@ -53,23 +54,28 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add a ``sequence_id`` and an ``offset`` to each piece, in place of any columns so named.
 
     Sequences are numbered from 0 and filled without gaps. Pieces of equal ``length`` take their
-    slots in the order of ``doc_id`` and ``piece``, and repeated rows each get one. Every column
-    travels through one sort, so drop ``ids`` first if only the layout is wanted.
+    slots in the order of ``doc_id`` and ``piece``, and repeated rows each get one. Only those three
+    columns are sorted. All others travel through one join, so drop ``ids`` first if only the layout
+    is wanted.
     """
-    pieces = stage_table(pieces.drop("sequence_id", "offset"))
-    length = F.when(F.col("length").between(1, capacity), F.col("length"))
+    wrapped = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    pieces = stage_table(wrapped.withColumn("row_id", F.monotonically_increasing_id()))
+    length = F.when(F.col("row.length").between(1, capacity), F.col("row.length"))
     counts = dict(pieces.groupBy(length).count().collect())
     if None in counts:
         raise InputError(f"Every piece must hold from 1 to {capacity} tokens.")
     slots = small_table(pieces.sparkSession, _slots(plan_sequences(counts, capacity)), _SLOTS)
-    wrapped = pieces.select(F.struct("*").alias("row"))
-    numbered = number_rows(wrapped, ["row.length", "row.doc_id", "row.piece"], "place")
-    fits = F.expr("row.length = slot_length AND place >= first_place AND place < end_place")
-    return numbered.join(F.broadcast(slots), fits).selectExpr(
-        "row.*",
+    keys = pieces.select("row.length", "row.doc_id", "row.piece", "row_id")
+    numbered = number_rows(keys, keys.columns, "place")
+    fits = F.expr("length = slot_length AND place >= first_place AND place < end_place")
+    places = numbered.join(F.broadcast(slots), fits).selectExpr(
+        "row_id",
         "first_sequence + (place - first_place) DIV per_sequence AS sequence_id",
         "first_offset + (place - first_place) % per_sequence * slot_length AS offset",
     )
+    # A hash join lets the tokens stream past, where a merge join would sort and spill them.
+    places = in_bounded_tasks(places, sum(counts.values()), "row_id").hint("shuffle_hash")
+    return pieces.join(places, "row_id").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
