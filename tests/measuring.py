@@ -7,7 +7,10 @@ from pyspark.sql import SparkSession
 
 
 def rows_moved(spark: SparkSession, action: Callable[[], object]) -> Counter:
-    """The rows that ``action`` has ``read`` from storage and ``shuffled``."""
+    """The rows that ``action`` has ``read`` from storage and ``shuffled``.
+
+    ``per_task`` is the most shuffled rows that the tasks of any stage got, on average.
+    """
     context = spark.sparkContext._jsc.sc()
     first_stage = context.dagScheduler().nextStageId()
     action()
@@ -17,4 +20,6 @@ def rows_moved(spark: SparkSession, action: Callable[[], object]) -> Counter:
         if spark.sparkContext.statusTracker().getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
             moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+            per_task = stage.shuffleReadRecords() // max(stage.numTasks(), 1)
+            moved["per_task"] = max(moved["per_task"], per_task)
     return moved

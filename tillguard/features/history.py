@@ -105,7 +105,8 @@ class History:
             ["_key"],
             kind.statistics,
             is_member=f"{kind.id_column} IS NOT NULL",
-            row_count=size if busy else 0,
+            row_count=size,
+            may_be_busy=busy is not None,
         )
 
 
@@ -116,11 +117,15 @@ def payments_by_key(transactions: DataFrame, *extra: str) -> DataFrame:
 
 
 def with_previous_measures(
-    keyed: DataFrame, *, is_member: str = "true", per_key: DataFrame | None = None
+    keyed: DataFrame,
+    *,
+    is_member: str = "true",
+    per_key: DataFrame | None = None,
+    how: str = "left",
 ) -> DataFrame:
     """Add every measure of the previous window to rows in the form of ``payments_by_key``."""
     timeline = Timeline(keyed, KEY, STATISTICS, is_member=is_member)
-    return _with_mean(timeline.with_previous_window(keyed, per_key))
+    return _with_mean(timeline.with_previous_window(keyed, per_key, how))
 
 
 def features_from_measures() -> list[Column]:

@@ -26,6 +26,7 @@ from pyspark.sql.types import TimestampNTZType
 from tillguard.errors import InputError
 from tillguard.functions.times import interval_sql
 from tillguard.operators import sliding
+from tillguard.operators.partitioning import in_bounded_tasks
 from tillguard.operators.slicing import SLICE, Slicing
 from tillguard.operators.sliding import CONTEXT, IS_MEMBER, Statistic
 from tillguard.storage.scratch import materialize
@@ -38,8 +39,8 @@ class Timeline:
     Rows with a null key, or for which ``is_member`` is false, are probes: they are in no window
     and come before the members at their time, so they read the timeline without changing it.
 
-    The constructor studies ``outline`` to find the busy keys. The methods then take the same rows
-    with any further columns, and read them exactly once.
+    The constructor studies ``outline`` to find the busy keys, unless ``may_be_busy`` is false. The
+    methods then take the same rows with any further columns, and read them exactly once.
     """
 
     def __init__(
@@ -52,6 +53,7 @@ class Timeline:
         time: str = "tx_datetime",
         row_id: str = "transaction_id",
         row_count: int | None = None,
+        may_be_busy: bool = True,
     ):
         if outline.select(time).schema[0].dataType != TimestampNTZType():
             raise InputError(f"{time} must be a timestamp_ntz, so that every day has 24 hours.")
@@ -60,7 +62,8 @@ class Timeline:
         self._is_member = F.expr(" AND ".join(conditions))
         self._outline = outline.withColumn(IS_MEMBER, self._is_member)
 
-        event_count = 2 * (outline.count() if row_count is None else row_count)
+        self._row_count = outline.count() if row_count is None else row_count
+        event_count = 2 * self._row_count if may_be_busy else 0
         events, order = self._exits(self._outline, and_entries=True), [time, IS_MEMBER, row_id]
         self._slicing = Slicing(events, key, order, row_count=event_count, row_id=row_id)
         self._context = self._find_context() if self._slicing.has_cuts else None
@@ -69,15 +72,17 @@ class Timeline:
         """Add the statistics of each member's own window. They are null for probes."""
         return self._slide(self._by_slice(rows), lagged=False)
 
-    def with_previous_window(self, rows: DataFrame, per_key: DataFrame | None = None) -> DataFrame:
+    def with_previous_window(
+        self, rows: DataFrame, per_key: DataFrame | None = None, how: str = "left"
+    ) -> DataFrame:
         """Add the statistics as they stood at the key's previous member, however long ago.
 
-        They are null where there is none. ``per_key``, a table with one row per key, is left
-        joined while the rows lie together by key, which saves shuffling them again.
+        They are null where there is none. ``per_key``, a table with one row per key, is joined
+        while the rows lie together by key, which saves shuffling them again.
         """
         by_slice = self._by_slice(rows)
         if per_key is not None:
-            by_slice = self._slicing.join(by_slice, per_key)
+            by_slice = self._slicing.join(by_slice, per_key, how)
         return self._slide(by_slice, lagged=True)
 
     def _by_slice(self, rows: DataFrame) -> DataFrame:
@@ -86,7 +91,8 @@ class Timeline:
             # Spark converts a column of mostly null arrays to Arrow in quadratic time.
             own = assigned.withColumn(CONTEXT, F.array().cast("array<double>"))
             assigned = own.unionByName(self._context, allowMissingColumns=True)
-        return assigned.repartition(*self._slicing.partition_columns)
+        group = self._slicing.partition_columns
+        return in_bounded_tasks(assigned.repartition(*group), self._row_count, *group)
 
     def _slide(self, by_slice: DataFrame, lagged: bool) -> DataFrame:
         group, time, statistics = self._slicing.partition_columns, self._time, self._statistics
