@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillguard.operators.membership import KeySet
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's last row in ``order``. Every task sends on only one row per key."""
@@ -17,4 +19,5 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 def overlay(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
     """``rows`` with ``newer`` rows added, each in place of the row that has the same key."""
-    return rows.join(newer, list(key), "left_anti").select(*rows.columns).unionByName(newer)
+    joined, cleared = KeySet(newer, key, rows.schema).others(rows)
+    return cleared.unionByName(joined).unionByName(newer)
