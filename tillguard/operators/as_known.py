@@ -3,9 +3,11 @@
 Events become known in another order than they happen, so no single sort answers this. Keys are
 hashed into buckets, and a task answers a bounded part of one bucket's probes from a bounded part of
 its events with a merge-sort tree. Spark adds up the parts; no probe is paired with its events.
+The number of buckets grows with the rows, so only a bucket with a busy key has several parts.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillguard import settings
+from tillguard.operators.partitioning import in_bounded_tasks
 
 _PART_ROWS = 500_000
+_BUCKETS_PER_PART = 8
 _NEVER = np.iinfo(np.int64).min
 _TOTALS = {"last_at": "max", "count": "sum", "sum": "sum", "min": "min", "max": "max"}
 
@@ -26,11 +30,13 @@ def totals_as_known(events: DataFrame, probes: DataFrame, key: Sequence[str]) ->
     A probe sees the events of its ``key`` with ``after < at < before`` and ``known_at <= as_of``,
     all of which are 64-bit numbers. ``count``, ``sum``, ``min`` and ``max`` skip null values.
     """
-    buckets = settings.shuffle_partitions(events.sparkSession)
-    keyed = {"_key": F.to_json(F.struct(*key)), "_bucket": F.pmod(F.xxhash64(*key), F.lit(buckets))}
+    size = events.select(*key).union(probes.select(*key)).count()
+    fewest = settings.shuffle_partitions(events.sparkSession)
+    buckets = max(fewest, ceil(_BUCKETS_PER_PART * size / _PART_ROWS))
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).alias("_bucket")
     columns = probes.columns
-    events = events.withColumns(keyed).select(*keyed, "at", "known_at", "value")
-    probes = probes.withColumns(keyed)
+    events = events.select(*key, bucket, "at", "known_at", "value")
+    probes = probes.select("*", bucket)
     sides = events.selectExpr("_bucket", "true AS is_event").union(
         probes.selectExpr("_bucket", "false")
     )
@@ -44,10 +50,15 @@ def totals_as_known(events: DataFrame, probes: DataFrame, key: Sequence[str]) ->
     events = events.join(parts, "_bucket").withColumns(_tiles(events, "_event_part", "_probe_part"))
     probes = probes.join(parts, "_bucket").withColumns(_tiles(probes, "_probe_part", "_event_part"))
     totals = dict.fromkeys(_TOTALS, F.expr("double(NULL)")) | {"last_at": F.expr("bigint(NULL)")}
+
+    def answer(own_events: pa.Table, own_probes: pa.Table) -> pa.Table:
+        return _answer_tile(own_events, own_probes, key)
+
+    events, probes = (in_bounded_tasks(side, size, *tile) for side in (events, probes))
     return (
         events.groupBy(tile)
         .cogroup(probes.toDF(*probes.columns).groupBy(tile))
-        .applyInArrow(_answer_tile, probes.withColumns(totals).schema)
+        .applyInArrow(answer, probes.withColumns(totals).schema)
         .groupBy(columns)
         .agg(*(F.expr(f"{merge}({name}) AS {name}") for name, merge in _TOTALS.items()))
     )
@@ -61,12 +72,19 @@ def _tiles(rows: DataFrame, own: str, other: str) -> dict[str, Column]:
     }
 
 
-def _answer_tile(events: pa.Table, probes: pa.Table) -> pa.Table:
-    names = events["_key"].unique()
-    key, asked = (
-        pc.index_in(side["_key"], names).fill_null(-1).to_numpy().astype(np.int64)
-        for side in (events, probes)
-    )
+def _key_numbers(sides: Sequence[pa.Table], columns: Sequence[str]) -> np.ndarray:
+    """A small number for each row of the tables, which is equal where the keys are."""
+    keys = pa.concat_tables([side.select(columns) for side in sides], promote_options="permissive")
+    numbers = np.zeros(len(keys), np.int64)
+    for column in keys.columns:
+        values = column.unique()
+        pairs = pa.array(numbers * len(values) + pc.index_in(column, values).to_numpy())
+        numbers = pairs.dictionary_encode().indices.to_numpy().astype(np.int64)
+    return numbers
+
+
+def _answer_tile(events: pa.Table, probes: pa.Table, columns: Sequence[str]) -> pa.Table:
+    key, asked = np.split(_key_numbers([events, probes], columns), [len(events)])
     order = np.lexsort((events["at"].to_numpy(), key))
     at, known_at, value = (events[name].to_numpy()[order] for name in ("at", "known_at", "value"))
     times, moments, span = np.sort(at), np.sort(known_at), len(at) + 1
