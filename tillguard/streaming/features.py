@@ -11,7 +11,7 @@ from tillguard.features.snapshot import recent_payments, snapshot
 from tillguard.schema import TRANSACTIONS, with_id_type
 from tillguard.storage.layouts import by_key, by_month
 from tillguard.streaming.batches import MicroBatch, arriving, for_each_batch
-from tillguard.streaming.payments import recall, remember
+from tillguard.streaming.payments import recall, recall_nearby, remember
 
 
 def follow_history(
@@ -47,7 +47,7 @@ def _update_history(batch: MicroBatch) -> None:
     if history.exists():
         touches = arrivals.groupBy(*KEY).agg(F.expr("min(tx_datetime) AS since"))
         updates = history_updates(
-            recall(stored, touches),
+            recall_nearby(stored, touches),
             lambda rows: history.read_like(rows, ["transaction_id", "tx_datetime"]),
             batch.rows.withColumn("is_current", F.lit(True)),
         )

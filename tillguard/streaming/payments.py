@@ -27,17 +27,38 @@ def recall(stored: StoredTable, touches: DataFrame, is_known: str = "true") -> D
     ``touches`` has one row per key. A key's history is anchored at an earlier payment, which must
     meet ``is_known``, a condition on the columns of both.
     """
+    touches = materialize(touches.where("key_id IS NOT NULL"))
+    lately, is_recent = _recent_period(touches)
+    recent = _of_keys(stored, touches, is_recent)
+    is_anchor = (F.col("tx_datetime") >= lately) & F.expr(f"tx_datetime < since AND {is_known}")
+    older = _unanchored(stored, touches, recent.where(is_anchor), ~is_recent)
+    return recent.select(*stored.schema.names).union(older)
 
-    def of_keys(keys: DataFrame, period: Column) -> DataFrame:
-        nearby = stored.read_like(keys, KEY).where(period)
-        return materialize(lookup(nearby, keys, KEY, spread_by="transaction_id", how="inner"))
 
+def recall_nearby(stored: StoredTable, touches: DataFrame) -> DataFrame:
+    """The rows of ``recall`` and maybe recent ones of other keys, which saves joining them."""
     touches = materialize(touches.where("key_id IS NOT NULL"))
+    lately, is_recent = _recent_period(touches)
+    recent = stored.read_like(touches, KEY).where(is_recent)
+    firsts = recent.where(F.col("tx_datetime") >= lately).groupBy(*KEY)
+    anchored = firsts.agg(F.expr("min(tx_datetime) AS anchor")).join(touches, list(KEY))
+    return recent.union(_unanchored(stored, touches, anchored.where("anchor < since"), ~is_recent))
+
+
+def _recent_period(touches: DataFrame) -> tuple[Column, Column]:
+    """From when on most keys have an anchor, and whether a payment is within reach of that."""
     typical = touches.selectExpr("string(approx_percentile(since, 0.5))").first()[0]
     lately = F.lit(typical).cast("timestamp_ntz") - F.lit(FRAUD_PERIOD)
-    is_recent = F.col("tx_datetime") > lately - F.lit(FRAUD_PERIOD)
-    recent = of_keys(touches, is_recent)
-    is_anchor = (F.col("tx_datetime") >= lately) & F.expr(f"tx_datetime < since AND {is_known}")
-    anchored = recent.where(is_anchor)
+    return lately, F.col("tx_datetime") > lately - F.lit(FRAUD_PERIOD)
+
+
+def _unanchored(
+    stored: StoredTable, touches: DataFrame, anchored: DataFrame, period: Column
+) -> DataFrame:
     others = touches.join(anchored.select(*KEY).distinct(), list(KEY), "left_anti")
-    return recent.unionByName(of_keys(materialize(others), ~is_recent)).select(*stored.schema.names)
+    return _of_keys(stored, materialize(others), period).select(*stored.schema.names)
+
+
+def _of_keys(stored: StoredTable, keys: DataFrame, period: Column) -> DataFrame:
+    nearby = stored.read_like(keys, KEY).where(period)
+    return materialize(lookup(nearby, keys, KEY, spread_by="transaction_id", how="inner"))
