@@ -89,6 +89,7 @@ def fit_trees(
     packed = binning.binned_blocks(examples, limits).repartition(_task_count(examples, size))
     blocks = unscored = packed.rdd.map(_with_zero_margins)
     fitted, steps, gains, cached = [], [], [0.0] * len(FEATURES), []
+    counts = None
     try:
         for number in range(trees):
             if number % _TREES_PER_LINEAGE:
@@ -97,7 +98,7 @@ def fit_trees(
                 # Starting again from the shuffled blocks keeps the lineage short.
                 blocks = unscored.map(partial(_advanced, list(steps)))
             cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-            root = _grow(blocks, size, bins, max_depth, min_leaf_rows, is_first=not number)
+            root, counts = _grow(blocks, size, bins, max_depth, min_leaf_rows, counts)
             if len(cached) > 1:
                 cached.pop(0).unpersist()
             weight = 2 * (learning_rate if number else 1)
@@ -122,9 +123,10 @@ def _task_count(examples: DataFrame, size: int) -> int:
 
 
 def _grow(
-    blocks: RDD, size: int, bins: int, max_depth: int, min_leaf_rows: int, is_first: bool
-) -> _Node:
-    unit = 2.0 ** (size.bit_length() - _EXACT_BITS)
+    blocks: RDD, size: int, bins: int, max_depth: int, min_leaf_rows: int, counts: np.ndarray | None
+) -> tuple[_Node, np.ndarray]:
+    """The next tree, and the ``counts`` of rows by feature and bin, which the first tree finds."""
+    unit, is_first = 2.0 ** (size.bit_length() - _EXACT_BITS), counts is None
     rounds = 1 if blocks.getNumPartitions() <= _SUMS_AT_ONCE else 2
 
     def histograms(nodes: Sequence[_Node]) -> np.ndarray:
@@ -133,6 +135,8 @@ def _grow(
 
     root = _Node((), size)
     (whole,) = histograms([root])
+    if not is_first:
+        whole = whole + 1j * counts
     root.residual = float(whole[0].sum().real)
     level = [(root, whole)]
     for depth in range(1, max_depth + 1):
@@ -145,26 +149,48 @@ def _grow(
         counted, level = histograms([smaller for smaller, _ in pairs]), []
         for (_, both), (smaller, larger), own in zip(parents, pairs, counted, strict=True):
             level += [(smaller, own), (larger, both - own)]
-    return root
+    return root, whole.imag
 
 
 def _histograms(
     paths: list[Path], width: int, unit: float, is_first: bool, blocks: Iterator[Block]
 ) -> Iterator[np.ndarray]:
-    """Sums by node, feature and bin. Residuals are the real parts and row counts the imaginary."""
-    sums = np.zeros((len(paths), len(FEATURES), width), complex)
+    """Sums by node, feature and bin. Residuals are the real parts and row counts the imaginary.
+
+    The root holds the same rows in every tree, so only the first tree counts them.
+    """
+    is_root = paths == [()]
+    counts_rows = is_first or not is_root
+    sums = np.zeros((len(FEATURES), len(paths) * width), complex)
     for block in blocks:
-        for path, histogram in zip(paths, sums, strict=True):
-            bins, signs, margins = block
-            if path:
-                inside = np.flatnonzero(_meets(bins, path))
-                bins, signs, margins = (each.take(inside, axis=-1) for each in block)
-            with np.errstate(over="ignore"):
-                residuals = signs if is_first else 4 * signs / (1 + np.exp(signs * margins))
-            terms = np.rint(residuals / unit) * unit + 1j
-            for totals, numbers in zip(histogram, bins, strict=True):
-                np.add.at(totals, numbers.astype(np.intp), terms)
-    yield sums
+        (bins, signs, margins), starts = block, 0
+        if not is_root:
+            places = _places(bins, paths)
+            inside = np.flatnonzero(places > 0)
+            bins, signs, margins = (each.take(inside, axis=-1, mode="clip") for each in block)
+            starts = (places.take(inside).astype(np.intp) - 1) * width
+        terms = signs.astype(float) if is_first else _residuals(signs, margins, unit)
+        if counts_rows:
+            terms, cells = terms + 1j, np.empty(len(terms), np.intp)
+            for totals, numbers in zip(sums, bins, strict=True):
+                np.add.at(totals, np.add(numbers, starts, out=cells), terms)
+        else:
+            for totals, numbers in zip(sums, bins, strict=True):
+                totals += np.bincount(numbers, terms, width)
+    yield sums.reshape(len(FEATURES), len(paths), width).swapaxes(0, 1)
+
+
+def _residuals(signs: np.ndarray, margins: np.ndarray, unit: float) -> np.ndarray:
+    """``4 * sign / (1 + exp(sign * margin))``, rounded to whole units."""
+    values = signs * margins
+    with np.errstate(over="ignore"):
+        np.exp(values, out=values)
+    values += 1
+    np.divide(4 / unit, values, out=values)
+    np.rint(values, out=values)
+    values *= unit
+    values *= signs
+    return values
 
 
 def _with_zero_margins(row: Row) -> Block:
@@ -175,18 +201,28 @@ def _with_zero_margins(row: Row) -> Block:
 def _advanced(trees: list[Steps], block: Block) -> Block:
     bins, signs, margins = block
     for leaves in trees:
-        reached = np.zeros(len(signs), np.min_scalar_type(len(leaves)))
-        for number, (path, _) in enumerate(leaves):
-            reached += _meets(bins, path).view(np.uint8) * reached.dtype.type(number)
-        margins = margins + np.array([value for _, value in leaves]).take(reached)
+        paths, values = zip(*leaves, strict=True)
+        added = np.array([0.0, *values]).take(_places(bins, paths), mode="clip")
+        margins = np.add(margins, added, out=added)
     return bins, signs, margins
 
 
-def _meets(bins: np.ndarray, path: Path) -> np.ndarray:
-    meets = np.ones(bins.shape[1], bool)
-    for slot, last_bin, is_above in path:
-        meets &= bins[slot] > last_bin if is_above else bins[slot] <= last_bin
-    return meets
+def _places(bins: np.ndarray, paths: Sequence[Path]) -> np.ndarray:
+    """The number, from 1, of the one path that each row meets, or 0 if it meets none.
+
+    Tests that a path shares with the one before it are not made again.
+    """
+    places = np.zeros(bins.shape[1], np.min_scalar_type(len(paths)))
+    met = [((), np.ones(len(places), bool))]
+    for number, path in enumerate(paths, start=1):
+        while path[: len(met) - 1] != met[-1][0]:
+            met.pop()
+        for slot, last_bin, is_above in path[len(met) - 1 :]:
+            meets = bins[slot] > last_bin if is_above else bins[slot] <= last_bin
+            meets &= met[-1][1]
+            met.append((path[: len(met)], meets))
+        places += met[-1][1].view(np.uint8) * places.dtype.type(number)
+    return places
 
 
 def _node_lists(root: _Node, values: dict[Path, float], limits: Sequence[np.ndarray]) -> dict:
