@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Row
 
 from tillguard.errors import TooFewRowsError
 from tillguard.models import binning
+from tillguard.operators.narrow_rows import batches_by_count
 from tillguard.schema import FEATURES, MODEL_TREES
 
 _MIN_ROWS_PER_TASK = 100_000
@@ -85,9 +86,10 @@ def fit_trees(
         raise ValueError("Boosting takes a tree, a row per leaf, two bins and a rate in (0, 1].")
     if not size:
         raise TooFewRowsError("There are no rows to fit a classifier on.")
-    limits = binning.bin_limits(examples, size, bins)
-    packed = binning.binned_blocks(examples, limits).repartition(_task_count(examples, size))
-    blocks = unscored = packed.rdd.map(_with_zero_margins)
+    with batches_by_count(examples.select(*FEATURES)):
+        limits = binning.bin_limits(examples, size, bins)
+        packed = binning.binned_blocks(examples, limits).repartition(_task_count(examples, size))
+        blocks = unscored = packed.rdd.map(_with_zero_margins)
     fitted, steps, gains, cached = [], [], [0.0] * len(FEATURES), []
     counts = None
     try:

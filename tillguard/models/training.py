@@ -15,6 +15,7 @@ from tillguard.functions.metrics import (
 )
 from tillguard.models.classifier import Classifier, Recipe
 from tillguard.models.ensemble import TreeEnsemble
+from tillguard.operators.narrow_rows import batches_by_count
 from tillguard.schema import KEY_IDS, LABEL, TRANSACTIONS
 from tillguard.storage.scratch import stage_table
 
@@ -41,7 +42,8 @@ def prepared_features(transactions: DataFrame) -> FeatureTable:
     """The feature table, materialized for the many passes that training makes over it."""
     table = build_feature_table(transactions.select(*TRANSACTIONS.names))
     rows = table.rows.select(*FEATURE_TABLE_COLUMNS, *KEY_IDS.names)
-    return FeatureTable(stage_table(rows), table.codes)
+    with batches_by_count(rows):
+        return FeatureTable(stage_table(rows), table.codes)
 
 
 def train_on_split(rows: DataFrame, codes: IdCodes, recipe: Recipe) -> TrainedModel:
