@@ -3,6 +3,7 @@
 import pytest
 
 from tests.test_costs import payments
+from tillguard.jobs import features as feature_jobs
 from tillguard.models import binning, training
 from tillguard.models.classifier import Classifier, Recipe
 from tillguard.operators.narrow_rows import batches_by_count
@@ -48,3 +49,10 @@ def test_training_bounds_batches_by_count(spark, calls_by_count):
     features = training.prepared_features(payments(spark, 200)).rows
     Classifier.fit(features, Recipe(trees=1, balance=False))
     assert staged == binned == [True]
+
+
+def test_stored_features_are_built_in_batches_by_count(spark, calls_by_count, tmp_path):
+    written = calls_by_count(feature_jobs, "concurrently")
+    payments(spark, 200).write.parquet(f"{tmp_path}/paid")
+    stored = feature_jobs.build_features(spark, f"{tmp_path}/paid", f"{tmp_path}/built")
+    assert stored.count() == 200 and written == [True]

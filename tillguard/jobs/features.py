@@ -13,6 +13,7 @@ from tillguard.features.snapshot import snapshot
 from tillguard.features.table import build_feature_table
 from tillguard.jobs.ingest import read_checked_feed, set_aside
 from tillguard.operators.latest import overlay
+from tillguard.operators.narrow_rows import batches_by_count
 from tillguard.schema import KEY_IDS
 from tillguard.session import concurrently
 from tillguard.sources import feed
@@ -30,11 +31,12 @@ def build_features(
     """Write the table ``features``, with all input columns, and both id tables under ``codes``."""
     transactions = read_transactions(spark, input_path, keep_extra=True, time_format=time_format)
     table = build_feature_table(transactions)
-    stored, _ = concurrently(
-        spark,
-        lambda: StoredTable(spark, f"{output_path}/features", by_month()).replace(table.rows),
-        lambda: table.codes.save(spark, f"{output_path}/codes"),
-    )
+    with batches_by_count(table.rows):
+        stored, _ = concurrently(
+            spark,
+            lambda: StoredTable(spark, f"{output_path}/features", by_month()).replace(table.rows),
+            lambda: table.codes.save(spark, f"{output_path}/codes"),
+        )
     return stored.read()
 
 
