@@ -1,9 +1,11 @@
 """How narrow rows reach Python tasks. The payments and ids are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.test_costs import payments
 from tillguard.jobs import features as feature_jobs
+from tillguard.jobs import models as model_jobs
 from tillguard.models import binning, training
 from tillguard.models.classifier import Classifier, Recipe
 from tillguard.operators.narrow_rows import batches_by_count
@@ -56,3 +58,12 @@ def test_stored_features_are_built_in_batches_by_count(spark, calls_by_count, tm
     payments(spark, 200).write.parquet(f"{tmp_path}/paid")
     stored = feature_jobs.build_features(spark, f"{tmp_path}/paid", f"{tmp_path}/built")
     assert stored.count() == 200 and written == [True]
+
+
+def test_a_reloaded_model_is_measured_in_batches_by_count(spark, calls_by_count, tmp_path):
+    measured = calls_by_count(model_jobs, "materialize")
+    paid, model = f"{tmp_path}/paid", f"{tmp_path}/model"
+    payments(spark, 200).withColumn("tx_fraud", F.expr("int(tx_amount > 80)")).write.parquet(paid)
+    model_jobs.train(spark, paid, model, trees=1)
+    trained, reloaded = model_jobs.evaluate(spark, paid, model).collect()
+    assert trained[1:] == reloaded[1:] and measured == [True]
