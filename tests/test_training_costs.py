@@ -4,7 +4,10 @@ from itertools import product
 
 import numpy as np
 
+from tests.measuring import rows_moved
+from tests.test_balancing import two_classes
 from tillguard.models import boosting
+from tillguard.operators.smote import oversample
 
 
 def test_leaves_share_the_tests_of_their_ancestors():
@@ -21,3 +24,8 @@ def test_leaves_share_the_tests_of_their_ancestors():
     block = np.array(sides, np.uint8).T.view(CountedBins), np.ones(32, np.int8), np.ones(32)
     assert boosting._advanced([leaves], block)[2].tolist() == list(range(1, 33))
     assert len(reads) <= 62 and block[2].tolist() == [1] * 32
+
+
+def test_balancing_picks_the_minority_out_of_the_table_once(spark):
+    rows = two_classes(spark, legitimate=100_000, frauds=20)
+    assert rows_moved(spark, lambda: oversample(rows, features=["x"]))["read"] < 250_000

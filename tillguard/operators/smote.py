@@ -12,6 +12,7 @@ from tillguard.operators.neighbors import nearest_neighbors
 from tillguard.operators.numbering import number_rows
 from tillguard.operators.stratify import DEFAULT_SEED
 from tillguard.schema import FEATURES, LABEL
+from tillguard.storage.scratch import materialize
 
 DEFAULT_NEIGHBORS = 5
 
@@ -80,6 +81,7 @@ def oversample(
 
 
 def _neighbor_pairs(minority: DataFrame, neighbors: int, features: Sequence[str]) -> DataFrame:
+    minority = materialize(minority.select("transaction_id", *features))
     values = minority.select("transaction_id", F.struct(*features))
     return (
         nearest_neighbors(minority, features, neighbors)
