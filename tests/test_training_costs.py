@@ -3,10 +3,14 @@
 from itertools import product
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from tests.measuring import rows_moved
 from tests.test_balancing import two_classes
-from tillguard.models import boosting
+from tests.test_boosting import examples
+from tillguard.models import boosting, classifier
+from tillguard.models.classifier import Classifier, Recipe
 from tillguard.operators.smote import oversample
 
 
@@ -29,3 +33,22 @@ def test_leaves_share_the_tests_of_their_ancestors():
 def test_balancing_picks_the_minority_out_of_the_table_once(spark):
     rows = two_classes(spark, legitimate=100_000, frauds=20)
     assert rows_moved(spark, lambda: oversample(rows, features=["x"]))["read"] < 250_000
+
+
+@pytest.mark.parametrize("frauds", [20, 280])
+def test_balanced_rows_are_not_made_just_to_be_counted(spark, monkeypatch, frauds):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    def counted_oversample(*arguments):
+        balanced = oversample(*arguments)
+        return balanced.mapInArrow(count, balanced.schema)
+
+    monkeypatch.setattr(classifier, "oversample", counted_oversample)
+    rows = examples(spark, 300).withColumn("tx_fraud", F.expr(f"int(transaction_id < {frauds})"))
+    fitted = Classifier.fit(rows, Recipe(trees=1))
+    assert (fitted.fitted_rows, fitted.fitted_frauds, made.value) == (560, 280, 2 * 560)

@@ -38,9 +38,12 @@ class Classifier:
     def fit(cls, training: DataFrame, recipe: Recipe) -> "Classifier":
         """Balance and fit on exactly these feature rows, which should be materialized."""
         examples = training
+        size, legitimate, frauds = training.selectExpr(
+            "count(*)", f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)"
+        ).first()
         if recipe.balance:
             examples = oversample(training, recipe.neighbors, recipe.seed)
-        size, frauds = examples.selectExpr("count(*)", f"count_if({LABEL} = 1)").first()
+            size, frauds = size + abs(legitimate - frauds), max(legitimate, frauds)
         trees, gains = fit_trees(
             examples,
             size,
