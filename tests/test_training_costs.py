@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.measuring import rows_moved
 from tests.test_balancing import two_classes
 from tests.test_boosting import examples
-from tillguard.models import boosting, classifier
+from tillguard.models import boosting, classifier, experiments
 from tillguard.models.classifier import Classifier, Recipe
 from tillguard.operators.smote import oversample
 
@@ -52,3 +52,18 @@ def test_balanced_rows_are_not_made_just_to_be_counted(spark, monkeypatch, fraud
     rows = examples(spark, 300).withColumn("tx_fraud", F.expr(f"int(transaction_id < {frauds})"))
     fitted = Classifier.fit(rows, Recipe(trees=1))
     assert (fitted.fitted_rows, fitted.fitted_frauds, made.value) == (560, 280, 2 * 560)
+
+
+def test_recipes_that_balance_alike_share_their_examples(spark, monkeypatch):
+    balanced_with = []
+
+    def recording_oversample(rows, neighbors, seed):
+        balanced_with.append(neighbors)
+        return oversample(rows, neighbors, seed)
+
+    rows = examples(spark, 400)
+    recipes = [Recipe(trees=2, max_depth=1), Recipe(trees=2), Recipe(trees=1, neighbors=2)]
+    (alone,) = experiments.try_recipes(rows, recipes[1:2])
+    monkeypatch.setattr(classifier, "oversample", recording_oversample)
+    assert experiments.try_recipes(rows, recipes)[1] == alone
+    assert sorted(balanced_with) == [2, 5]

@@ -68,28 +68,43 @@ class _Node:
             yield from child.walk()
 
 
+@dataclass(frozen=True)
+class BinnedExamples:
+    """``size`` examples as shuffled blocks, on which any number of models can be fitted."""
+
+    blocks: RDD
+    size: int
+    bins: int
+    limits: list[np.ndarray]
+
+    @classmethod
+    def of(cls, examples: DataFrame, size: int, bins: int) -> "BinnedExamples":
+        if bins < 2:
+            raise ValueError("Boosting takes at least two bins.")
+        if not size:
+            raise TooFewRowsError("There are no rows to fit a classifier on.")
+        with batches_by_count(examples.select(*FEATURES)):
+            limits, tasks = binning.bin_limits(examples, size, bins), _task_count(examples, size)
+            packed = binning.binned_blocks(examples, limits).repartition(tasks)
+            return cls(packed.rdd.map(_with_zero_margins), size, bins, limits)
+
+
 def fit_trees(
-    examples: DataFrame,
-    size: int,
+    examples: BinnedExamples,
     *,
     trees: int,
     learning_rate: float,
     max_depth: int,
     min_leaf_rows: int,
-    bins: int,
 ) -> tuple[list[dict], list[float]]:
-    """Fit on all ``size`` examples. Gives each tree's node lists, and each feature's total gain.
+    """Fit on all examples. Gives each tree's node lists, and each feature's total gain.
 
     The first tree is fitted to the labels themselves and counts in full.
     """
-    if min(trees, min_leaf_rows, bins - 1, max_depth + 1) < 1 or not 0 < learning_rate <= 1:
-        raise ValueError("Boosting takes a tree, a row per leaf, two bins and a rate in (0, 1].")
-    if not size:
-        raise TooFewRowsError("There are no rows to fit a classifier on.")
-    with batches_by_count(examples.select(*FEATURES)):
-        limits = binning.bin_limits(examples, size, bins)
-        packed = binning.binned_blocks(examples, limits).repartition(_task_count(examples, size))
-        blocks = unscored = packed.rdd.map(_with_zero_margins)
+    if min(trees, min_leaf_rows, max_depth + 1) < 1 or not 0 < learning_rate <= 1:
+        raise ValueError("Boosting takes a tree, a row per leaf and a rate in (0, 1].")
+    size, bins, limits = examples.size, examples.bins, examples.limits
+    blocks = unscored = examples.blocks
     fitted, steps, gains, cached = [], [], [0.0] * len(FEATURES), []
     counts = None
     try:

@@ -1,15 +1,22 @@
 """The fraud classifier: gradient-boosted trees, fitted on balanced classes."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
-from tillguard.models.boosting import fit_trees
+from tillguard.models.boosting import BinnedExamples, fit_trees
 from tillguard.models.ensemble import TreeEnsemble
 from tillguard.operators.smote import DEFAULT_NEIGHBORS, oversample
 from tillguard.operators.stratify import DEFAULT_SEED
 from tillguard.schema import LABEL
 
+_preparation: ContextVar[Callable] = ContextVar("preparation")
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -37,23 +44,17 @@ class Classifier:
     @classmethod
     def fit(cls, training: DataFrame, recipe: Recipe) -> "Classifier":
         """Balance and fit on exactly these feature rows, which should be materialized."""
-        examples = training
-        size, legitimate, frauds = training.selectExpr(
-            "count(*)", f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)"
-        ).first()
-        if recipe.balance:
-            examples = oversample(training, recipe.neighbors, recipe.seed)
-            size, frauds = size + abs(legitimate - frauds), max(legitimate, frauds)
+        examples, frauds = _preparation.get(_prepare)(
+            training, recipe.balance, recipe.neighbors, recipe.seed, recipe.bins
+        )
         trees, gains = fit_trees(
             examples,
-            size,
             trees=recipe.trees,
             learning_rate=recipe.learning_rate,
             max_depth=recipe.max_depth,
             min_leaf_rows=recipe.min_leaf_rows,
-            bins=recipe.bins,
         )
-        return cls(trees, gains, size, frauds)
+        return cls(trees, gains, examples.size, frauds)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``fraud_probability`` to rows that have the eleven features."""
@@ -62,3 +63,33 @@ class Classifier:
     def importances(self) -> list[float]:
         """Each feature's share of the improvement that all the splits make, in slot order."""
         return [gain / (sum(self.gains) or 1) for gain in self.gains]
+
+
+@contextmanager
+def shared_examples() -> Iterator[None]:
+    """Let the fits inside this block balance and bin a DataFrame once, if their recipes allow."""
+    lock, remembered = Lock(), cache(_prepare)
+
+    def prepare(*arguments: object) -> tuple[BinnedExamples, int]:
+        with lock:
+            return remembered(*arguments)
+
+    token = _preparation.set(prepare)
+    try:
+        yield
+    finally:
+        _preparation.reset(token)
+
+
+def _prepare(
+    training: DataFrame, balance: bool, neighbors: int, seed: int, bins: int
+) -> tuple[BinnedExamples, int]:
+    """The examples to fit on, and how many of them are frauds."""
+    examples = training
+    size, legitimate, frauds = training.selectExpr(
+        "count(*)", f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)"
+    ).first()
+    if balance:
+        examples = oversample(training, neighbors, seed)
+        size, frauds = size + abs(legitimate - frauds), max(legitimate, frauds)
+    return BinnedExamples.of(examples, size, bins), frauds

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillguard import settings
-from tillguard.models.classifier import Classifier, Recipe
+from tillguard.models.classifier import Classifier, Recipe, shared_examples
 from tillguard.models.training import MEASURES, measure, with_verdicts
 from tillguard.operators.stratify import DEFAULT_TEST_SHARE, stratified_folds, stratified_split
 from tillguard.schema import FEATURES, LABEL
@@ -86,13 +86,15 @@ def compare_balancing(
 def try_recipes(training: DataFrame, recipes: Sequence[Recipe]) -> list[Row]:
     """Fit each recipe on four fifths of ``training`` and measure it on the remaining fifth."""
     rows = stratified_split(training.drop("split"), DEFAULT_TEST_SHARE, recipes[0].seed)
+    fitting = rows.where("split = 'train'")
 
     def try_recipe(recipe: Recipe) -> Row:
-        classifier = Classifier.fit(rows.where("split = 'train'"), recipe)
+        classifier = Classifier.fit(fitting, recipe)
         measured = measure(classifier, rows.where("split = 'test'"))
         return measured.withColumn("fitted_rows", F.lit(classifier.fitted_rows)).first()
 
-    return _run_fits(rows, *(partial(try_recipe, recipe) for recipe in recipes))
+    with shared_examples():
+        return _run_fits(rows, *(partial(try_recipe, recipe) for recipe in recipes))
 
 
 def rank_features(spark: SparkSession, classifier: Classifier) -> DataFrame:
