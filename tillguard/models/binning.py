@@ -12,6 +12,10 @@ from tillguard.schema import FEATURES, LABEL
 _BLOCK_ROWS = 60_000
 _EXACT_ROWS = 65_536
 _FRACTION_BITS, _KEPT_BITS = 52, 10
+_DROPPED_BITS = _FRACTION_BITS - _KEPT_BITS
+# The leading bits of the values whose bins are listed in a table.
+_LISTED_PREFIXES = range(*np.array([2.0**-8, 2.0**32]).view(np.int64) >> _DROPPED_BITS)
+_UNLISTED = -1
 
 
 def bin_limits(examples: DataFrame, size: int, bins: int) -> list[np.ndarray]:
@@ -20,7 +24,7 @@ def bin_limits(examples: DataFrame, size: int, bins: int) -> list[np.ndarray]:
     Every row is counted. In a large table, values that agree in their first three digits are
     counted together, so the number of counts is bounded however many rows there are.
     """
-    mask = -1 if size <= _EXACT_ROWS else -1 << (_FRACTION_BITS - _KEPT_BITS)
+    mask = -1 if size <= _EXACT_ROWS else -1 << _DROPPED_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = [(np.empty(0), np.empty(0))] * len(FEATURES)
@@ -50,8 +54,9 @@ def binned_blocks(examples: DataFrame, limits: Sequence[np.ndarray]) -> DataFram
     number_type = np.min_scalar_type(max(map(len, limits)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = list(map(_bins_by_prefix, limits))
         for *columns, labels in _blocks(batches):
-            bins = np.array(list(map(np.searchsorted, limits, columns)), number_type)
+            bins = np.array(list(map(_bin_numbers, limits, tables, columns)), number_type)
             signs = np.where(labels == 1, 1, -1).astype(np.int8)
             yield pa.record_batch({"bins": [bins.tobytes()], "signs": [signs.tobytes()]})
 
@@ -65,6 +70,24 @@ def unpack(bins: bytes, signs: bytes) -> tuple[np.ndarray, np.ndarray]:
     return matrix, np.frombuffer(signs, np.int8)
 
 
+def _bins_by_prefix(limits: np.ndarray) -> np.ndarray:
+    """The bin of each listed prefix whose values share one, between two places for all others."""
+    first = np.arange(_LISTED_PREFIXES.start, _LISTED_PREFIXES.stop) << _DROPPED_BITS
+    last = first + (2**_DROPPED_BITS - 1)
+    low, high = (np.searchsorted(limits, ends.view(float)) for ends in (first, last))
+    table = np.where(low == high, low, _UNLISTED).astype(np.int32)
+    return np.pad(table, 1, constant_values=_UNLISTED)
+
+
+def _bin_numbers(limits: np.ndarray, table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Look each value's bin up by its leading bits, and search only where they do not settle it."""
+    prefixes = values.view(np.int64) >> _DROPPED_BITS
+    numbers = table.take(prefixes - (_LISTED_PREFIXES.start - 1), mode="clip")
+    unsettled = np.flatnonzero(numbers == _UNLISTED)
+    numbers[unsettled] = np.searchsorted(limits, values[unsettled])
+    return numbers
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     def columns(held: list[pa.RecordBatch]) -> list[np.ndarray]:
         return [np.asarray(column, float) for column in pa.Table.from_batches(held).columns]
