@@ -9,6 +9,8 @@ from tillguard.jobs import models as model_jobs
 from tillguard.models import binning, training
 from tillguard.models.classifier import Classifier, Recipe
 from tillguard.operators.narrow_rows import batches_by_count
+from tillguard.plans.data_folder import table, table_path
+from tillguard.streaming import scoring
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -67,3 +69,13 @@ def test_a_reloaded_model_is_measured_in_batches_by_count(spark, calls_by_count,
     model_jobs.train(spark, paid, model, trees=1)
     trained, reloaded = model_jobs.evaluate(spark, paid, model).collect()
     assert trained[1:] == reloaded[1:] and measured == [True]
+
+
+def test_arriving_requests_are_scored_in_batches_by_count(
+    spark, calls_by_count, untidy_data, tmp_path
+):
+    written, inbox = calls_by_count(scoring, "concurrently"), f"{tmp_path}/inbox"
+    table(spark, untidy_data, "scoring_requests").write.parquet(inbox)
+    model = table_path(untidy_data, "model_trees")
+    scoring.answer_cold(spark, inbox, model, f"{tmp_path}/out").awaitTermination()
+    assert written == [True]

@@ -67,3 +67,9 @@ def test_recipes_that_balance_alike_share_their_examples(spark, monkeypatch):
     monkeypatch.setattr(classifier, "oversample", recording_oversample)
     assert experiments.try_recipes(rows, recipes)[1] == alone
     assert sorted(balanced_with) == [2, 5]
+
+
+def test_each_core_gets_few_but_bounded_tasks_per_job(spark):
+    rows, cores = examples(spark, 1), spark.sparkContext.defaultParallelism
+    assert boosting._task_count(rows, cores * 5_000_000) == cores
+    assert boosting._task_count(rows, cores * 80_000_000) == 10 * cores

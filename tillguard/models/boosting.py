@@ -29,7 +29,7 @@ from tillguard.operators.narrow_rows import batches_by_count
 from tillguard.schema import FEATURES, MODEL_TREES
 
 _MIN_ROWS_PER_TASK = 100_000
-_MAX_ROWS_PER_TASK = 4_000_000
+_MAX_ROWS_PER_TASK = 8_000_000
 _GATHERED_ROWS = 40_000
 _SUMS_AT_ONCE = 128
 # Applying a few trees again in every job costs less than caching new margins after each tree.
