@@ -1,6 +1,7 @@
 """Replacing feature values by the numbers of their bins, so that a row takes a byte per feature."""
 
 from collections.abc import Iterator, Sequence
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ from tillguard.errors import InputError
 from tillguard.schema import FEATURES, LABEL
 
 _BLOCK_ROWS = 60_000
+# Small pieces can be dealt out evenly, and every job waits for the task with the most rows.
+_PIECE_ROWS = 4_000
 _EXACT_ROWS = 65_536
 _FRACTION_BITS, _KEPT_BITS = 52, 10
 _DROPPED_BITS = _FRACTION_BITS - _KEPT_BITS
@@ -58,7 +61,7 @@ def binned_blocks(examples: DataFrame, limits: Sequence[np.ndarray]) -> DataFram
         for *columns, labels in _blocks(batches):
             bins = np.array(list(map(_bin_numbers, limits, tables, columns)), number_type)
             signs = np.where(labels == 1, 1, -1).astype(np.int8)
-            yield pa.record_batch({"bins": [bins.tobytes()], "signs": [signs.tobytes()]})
+            yield pa.record_batch({"bins": _pieces(bins), "signs": _pieces(signs)})
 
     return examples.select(*FEATURES, LABEL).mapInArrow(pack, "bins binary, signs binary")
 
@@ -70,6 +73,11 @@ def unpack(bins: bytes, signs: bytes) -> tuple[np.ndarray, np.ndarray]:
     return matrix, np.frombuffer(signs, np.int8)
 
 
+def _pieces(rows: np.ndarray) -> list[bytes]:
+    count = ceil(rows.shape[-1] / _PIECE_ROWS)
+    return [piece.tobytes() for piece in np.array_split(rows, count, axis=-1)]
+
+
 def _bins_by_prefix(limits: np.ndarray) -> np.ndarray:
     """The bin of each listed prefix whose values share one, between two places for all others."""
     first = np.arange(_LISTED_PREFIXES.start, _LISTED_PREFIXES.stop) << _DROPPED_BITS

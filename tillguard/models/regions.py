@@ -22,7 +22,7 @@ Path = tuple[tuple[int, int, bool], ...]
 def places(bins: np.ndarray, paths: Sequence[Path]) -> np.ndarray:
     """The number, from 1, of the one path of a tree that each row meets, or 0 if it meets none.
 
-    Each cut is tested once, however many paths pass it.
+    Each cut is tested once, however many paths pass it, and not below a side that no row takes.
     """
     number_type = np.min_scalar_type(len(paths)).type
     varying, constant = _numbers(bins, list(enumerate(paths, start=1)), 0, number_type)
@@ -39,9 +39,12 @@ def _numbers(
     for numbered in paths:
         slot, last_bin, is_above = numbered[1][depth]
         sides[is_above].append(numbered)
+    above = bins[slot] > last_bin
+    if (count := np.count_nonzero(above)) in (0, len(above)):
+        return _numbers(bins, sides[bool(count)], depth + 1, number_type)
     low, low_constant = _numbers(bins, sides[False], depth + 1, number_type)
     high, high_constant = _numbers(bins, sides[True], depth + 1, number_type)
-    found = (bins[slot] > last_bin).view(np.uint8).astype(number_type, copy=False)
+    found = above.view(np.uint8).astype(number_type, copy=False)
     # Unsigned numbers wrap around, so this picks high or low without a branch per row.
     high -= low
     high += (high_constant - low_constant) % 256**found.itemsize
@@ -51,6 +54,15 @@ def _numbers(
     return found, low_constant
 
 
+def order_by_sides(bins: np.ndarray, cuts: Sequence[Cut]) -> np.ndarray:
+    """The rows in order of their side of the first cut, then of the second, up to the sixteenth."""
+    sides = np.zeros(bins.shape[1], np.uint16)
+    for slot, last_bin in cuts[: np.iinfo(sides.dtype).bits]:
+        sides <<= 1
+        sides |= bins[slot] > last_bin
+    return np.argsort(sides, kind="stable")
+
+
 @dataclass(frozen=True)
 class Grid:
     """The cells into which a few sorted cuts divide all rows."""
